@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.analytics import activity, companies, hiring, languages, listings, repositories, salaries
+from talentlake.inputs import read_cleaned, read_input, read_star
 from talentlake.plans.lake import Lake
-from talentlake.plans.queries import latest_adverts, read_star
-from talentlake.plans.silver import clean_jobs, clean_repositories, clean_survey
-from talentlake.sources.parquet import read_input, replace_table
-
-
-def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_survey(read_input(spark, data_dir, "survey_responses"))
-
-
-def _repositories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_repositories(read_input(spark, data_dir, "repo_snapshots"))
+from talentlake.plans.queries import latest_adverts
+from talentlake.plans.silver import clean_jobs
+from talentlake.sources.parquet import replace_table
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -59,17 +52,17 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def advertised_vs_reported_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per country, what adverts offer with what developers say they earn."""
     markets = read_input(spark, data_dir, "job_markets")
-    return salaries.advertised_and_reported(latest_adverts(spark, data_dir), _survey(spark, data_dir), markets)
+    return salaries.advertised_and_reported(latest_adverts(spark, data_dir), read_cleaned(spark, data_dir, "survey"), markets)
 
 
 def developer_salary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare reported pay by language within each country."""
-    return salaries.reported_by_language(_survey(spark, data_dir))
+    return salaries.reported_by_language(read_cleaned(spark, data_dir, "survey"))
 
 
 def developer_salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give pay benchmarks by country, role and experience."""
-    return salaries.reported_by_experience(_survey(spark, data_dir))
+    return salaries.reported_by_experience(read_cleaned(spark, data_dir, "survey"))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,28 +93,28 @@ def company_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_use_and_wish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who uses, wants, keeps and would adopt each language."""
-    return languages.use_and_wish(_survey(spark, data_dir))
+    return languages.use_and_wish(read_cleaned(spark, data_dir, "survey"))
 
 
 def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which languages developers want to leave, and for which others."""
-    return languages.migration(_survey(spark, data_dir))
+    return languages.migration(read_cleaned(spark, data_dir, "survey"))
 
 
 def language_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of languages that many developers use together."""
-    return languages.stacks(_survey(spark, data_dir))
+    return languages.stacks(read_cleaned(spark, data_dir, "survey"))
 
 
 def language_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set employers' demand for each language against its repositories and its developers."""
     adverts, spellings = read_input(spark, data_dir, "job_adverts"), read_input(spark, data_dir, "language_names")
-    return languages.supply_and_demand(adverts, _repositories(spark, data_dir), _survey(spark, data_dir), spellings)
+    return languages.supply_and_demand(adverts, read_cleaned(spark, data_dir, "repositories"), read_cleaned(spark, data_dir, "survey"), spellings)
 
 
 def top_repositories_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the thousand most-starred repositories of each followed language."""
-    return repositories.most_starred(_repositories(spark, data_dir))
+    return repositories.most_starred(read_cleaned(spark, data_dir, "repositories"))
 
 
 def repository_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:

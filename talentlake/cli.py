@@ -1,0 +1,198 @@
+"""The command line: `python -m talentlake <command>`."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from talentlake.catalog import QUERIES
+from talentlake.operators.shaping import row_counts
+from talentlake.plans import advert_pages, export, repository_pages, serving
+from talentlake.plans.gold import silver_to_gold
+from talentlake.plans.lake import Lake
+from talentlake.plans.refresh import refresh_lake
+from talentlake.plans.silver import bronze_to_silver
+from talentlake.plans.survey_snapshots import snapshot_delivery
+from talentlake.plans.warehouse import Warehouse, load_warehouse
+from talentlake.session import build_session
+from talentlake.sources.database import Database
+from talentlake.sources.parquet import read_table
+from talentlake.streaming.events import publish
+from talentlake.streaming.fanout import EventPipeline
+from talentlake.streaming.outputs import await_all
+from talentlake.streaming.topics import open_topic
+from talentlake.views import VIEWS, view
+
+_SHOWN_ROWS = 100
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+_OPTIONS = {
+    "--lake": {"type": Lake, "required": True, "help": "the lake's root folder"},
+    "--advert-pages": {"required": True, "help": "Parquet table of fetched job-board replies"},
+    "--repository-pages": {"required": True, "help": "Parquet table of fetched repository-search replies"},
+    "--survey": {"required": True, "help": "the delivered survey, as headed CSV"},
+    "--date": {"help": "the survey's collection date, YYYYMMDD (default: today)"},
+    "--first-date": {"help": "the earliest collection date to read, YYYYMMDD"},
+    "--last-date": {"help": "the latest collection date to read, YYYYMMDD"},
+    "--batch": {"required": True, "help": "a name for this load; the same name is never loaded twice"},
+    "--mode": {"choices": export.MODES, "default": "replace", "help": "what happens to existing tables"},
+    "--polled": {"required": True, "help": "Parquet file or folder of polled events"},
+    "--topic": {"required": True, "help": "kafka://host:port/name, or a folder of messages"},
+    "--topic-option": {**_SETTINGS, "help": "an option for Spark's source or sink, such as maxOffsetsPerTrigger"},
+    "--progress": {"required": True, "help": "the folder in which progress is saved"},
+    "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up and stop)"},
+    "--data": {"required": True, "help": "the folder of input tables"},
+    "--limit": {"type": int, "help": "the page size of jobs and events, 1 to 100"},
+    "--output": {"help": f"write all rows to this new folder instead of showing the first {_SHOWN_ROWS}"},
+    "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "the format for --output"},
+    "--conf": {**_SETTINGS, "help": "a Spark setting"},
+    "view": {"choices": VIEWS},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+}
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable:
+    def register(run: Callable) -> Callable:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
+
+
+@_command("collect-adverts", "--advert-pages", "--lake")
+def _collect_adverts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land fetched advert pages in raw and bronze."""
+    advert_pages.collect_adverts(read_table(spark, args.advert_pages), args.lake.raw, args.lake.bronze)
+
+
+@_command("collect-repositories", "--repository-pages", "--lake")
+def _collect_repositories(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land fetched repository pages in raw and bronze."""
+    repository_pages.collect_repositories(read_table(spark, args.repository_pages), args.lake.raw, args.lake.bronze)
+
+
+@_command("snapshot-survey", "--survey", "--lake", "--date")
+def _snapshot_survey(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a survey delivery under its date, and make the latest one bronze."""
+    snapshot_delivery(spark, args.survey, args.lake.raw, args.lake.bronze, args.date)
+
+
+@_command("replay-repositories", "--lake", "--first-date", "--last-date")
+def _replay_repositories(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild bronze repositories from the raw zone."""
+    return repository_pages.replay_raw(spark, args.lake.raw, args.lake.bronze, args.first_date, args.last_date)
+
+
+@_command("clean", "--lake")
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the silver tables from bronze."""
+    return bronze_to_silver(spark, args.lake.bronze, args.lake.silver)
+
+
+@_command("aggregate", "--lake")
+def _aggregate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the gold tables from silver."""
+    return silver_to_gold(spark, args.lake.silver, args.lake.gold)
+
+
+@_command("load-warehouse", "--lake")
+def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the warehouse from silver and gold."""
+    return load_warehouse(spark, args.lake.silver, args.lake.gold, args.lake.warehouse)
+
+
+@_command("append-warehouse", "--lake", "--batch")
+def _append_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the silver jobs to the warehouse, keeping what it holds."""
+    warehouse = Warehouse(spark, args.lake.warehouse)
+    warehouse.append(read_table(spark, f"{args.lake.silver}/jobs"), args.batch)
+    return row_counts(warehouse.star_tables())
+
+
+@_command("refresh", "--advert-pages", "--repository-pages", "--survey", "--lake", "--date")
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run every batch stage, from fetched pages to the warehouse."""
+    adverts, repositories = read_table(spark, args.advert_pages), read_table(spark, args.repository_pages)
+    return refresh_lake(adverts, repositories, args.survey, args.lake, args.date)
+
+
+@_command("export", "--lake", "--mode")
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the warehouse into the database in spark.talentlake.jdbc.url."""
+    database = Database.from_settings(spark)
+    if database is None:
+        raise ValueError("Set spark.talentlake.jdbc.url to the database to export to")
+    export.export_tables(Warehouse(spark, args.lake.warehouse).tables(), database, args.mode)
+
+
+@_command("publish-events", "--polled", "--topic", "--topic-option", "--progress", "--every")
+def _publish_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish polled events to the topic."""
+    await_all(publish(spark, args.polled, open_topic(args.topic, dict(args.topic_option)), args.progress, args.every))
+
+
+@_command("stream-events", "--topic", "--topic-option", "--lake", "--every")
+def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed the event archive, event table and running counts, and the database if one is set."""
+    topic = open_topic(args.topic, dict(args.topic_option))
+    EventPipeline(spark, args.lake).run(topic, Database.from_settings(spark), args.every)
+
+
+@_command("view", "view", "--lake", "--limit", "--output", "--format")
+def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read one of the warehouse's fixed views."""
+    return view(spark, args.lake, args.view, args.limit)
+
+
+@_command("query", "query", "--data", "--output", "--format")
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    return QUERIES[args.query](spark, args.data)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="talentlake", description="A Spark data lake for the developer job market.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, output=None)
+        for option in (*options, "--conf"):
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command, and show or write the table that it returns."""
+    result = args.run(spark, args)
+    if result is None:
+        return
+    if args.output is None:
+        result.show(_SHOWN_ROWS, truncate=60)
+    elif args.format == "json":
+        serving.write_json_records(result, args.output)
+    else:
+        result.write.parquet(args.output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv` in a session of its own."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("talentlake").setLevel(logging.INFO)
+    with build_session(f"talentlake {args.command}", dict(args.conf)) as spark:
+        try:
+            execute(spark, args)
+        except (FileNotFoundError, ValueError) as error:
+            parser.exit(1, f"talentlake {args.command}: {error}\n")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentlake.inputs import read_cleaned, read_input
 from talentlake.models import developers, recommendations
 from talentlake.models.adverts import CategoryModel, SalaryModel
 from talentlake.models.forecast import forecast_adverts
 from talentlake.models.titles import title_families
 from talentlake.plans.lake import Lake
 from talentlake.plans.queries import latest_adverts
-from talentlake.plans.silver import clean_survey
-from talentlake.sources.parquet import read_input, replace_table
+from talentlake.sources.parquet import replace_table
 
 
 def advert_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def advert_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much each language adds to a developer's pay."""
-    return developers.pay_premium(clean_survey(read_input(spark, data_dir, "survey_responses")))
+    return developers.pay_premium(read_cleaned(spark, data_dir, "survey"))
 
 
 def developer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster developers by the languages they use, and store each segment's centre and size."""
-    segmented = developers.segments(clean_survey(read_input(spark, data_dir, "survey_responses")))
+    segmented = developers.segments(read_cleaned(spark, data_dir, "survey"))
     replace_table(developers.segment_centres(segmented), f"{Lake.fresh(spark).models}/segment_centres")
     return segmented
 

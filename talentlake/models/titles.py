@@ -32,20 +32,23 @@ def seniority(title: Column | str) -> Column:
     return F.coalesce(*[F.when(F.rlike(title, F.lit(pattern)), level) for level, pattern in patterns.items()], F.lit("regular"))
 
 
-def _share(value: str, *keys: str) -> Column:
-    """A row's part of its key's total. A key has one row per search phrase at most."""
-    return F.try_divide(value, F.sum(value).over(Window.partitionBy(*keys)))
+def _total(value: str, key: str) -> Column:
+    """The sum over a row's key, which has at most one row per search phrase."""
+    return F.sum(value).over(Window.partitionBy(key))
 
 
 def _word_votes(finds: DataFrame) -> DataFrame:
     """`WORD_EVIDENCE` per title, shared out among the families that its words point to."""
     spelled = finds.withColumn("word", F.explode(F.array_distinct(words("job_title"))))
     usage = spelled.groupBy("word", "family").agg(F.sum("evidence").alias("evidence"))
-    # Cubing lets a decisive word such as `analyst` outvote several that every occupation uses.
-    leanings = usage.select("word", "family", F.pow(_share("evidence", "word"), 3).alias("vote"))
+    # A word seen only once or twice leans weakly. Cubing lets a decisive word such as `analyst` outvote
+    # several that every occupation uses.
+    leaning = F.col("evidence") / (_total("evidence", "word") + WORD_EVIDENCE)
+    leanings = usage.select("word", "family", F.pow(leaning, 3).alias("vote"))
     cast = lookup(spelled.select("job_title", "word").distinct(), leanings, ["word"], "inner")
     votes = cast.groupBy("job_title", "family").agg(F.sum("vote").alias("vote"))
-    return votes.select("job_title", "family", (_share("vote", "job_title") * WORD_EVIDENCE).alias("evidence"))
+    share = F.col("vote") / _total("vote", "job_title")
+    return votes.select("job_title", "family", (share * WORD_EVIDENCE).alias("evidence"))
 
 
 def title_families(adverts: DataFrame) -> DataFrame:

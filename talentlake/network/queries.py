@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.analytics.activity import by_people, contributions
+from talentlake.inputs import read_input
 from talentlake.network.centrality import distance_from_hub, influence
 from talentlake.network.communities import communities
 from talentlake.network.links import components, links_of
 from talentlake.network.related import most_related
-from talentlake.sources.parquet import read_input
 
 
 def _contributor_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,22 +48,19 @@ def decode(pages: DataFrame, *outputs: str) -> DataFrame:
     The output `document` is the page's raw JSON, and `records` its adverts as maps from path to text. A
     failed request, or a body that is no JSON object, gives a page without adverts.
     """
-    replies = with_costly_column(
-        pages, "reply", json.parse_value(F.when(F.col("http_status") == 200, F.col("body")))
-    )
+    reply = json.parse_value(F.when(F.col("http_status") == 200, F.col("body")))
     results = F.try_variant_get("reply", "$.results", "array<variant>")
-    listed = replies.withColumn("adverts", F.coalesce(F.filter(results, json.is_object), F.array()))
-    optional = {"document": _document(F.col("adverts")), "records": F.transform("adverts", json.flat_fields)}
+    adverts = F.coalesce(F.filter(results, json.is_object), F.array())
+    available = {
+        "failed": ~json.is_object(F.col("reply")),
+        "record_count": F.size("adverts"),
+        "document": _document(F.col("adverts")),
+        "records": F.transform("adverts", json.flat_fields),
+    }
+    columns = [available[name].alias(name) for name in ("failed", "record_count", *outputs)]
     with configured(pages.sparkSession, json.REPEATED_FIELDS_ALLOWED):
-        return materialize(
-            listed.select(
-                "page_id",
-                *SEARCH_TAGS,
-                (~json.is_object(F.col("reply"))).alias("failed"),
-                F.size("adverts").alias("record_count"),
-                *[optional[name].alias(name) for name in outputs],
-            )
-        )
+        parsed = with_costly_column(pages, "reply", reply).withColumn("adverts", adverts)
+        return materialize(parsed.select("page_id", *SEARCH_TAGS, *columns))
 
 
 def records(decoded: DataFrame) -> DataFrame:

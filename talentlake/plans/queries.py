@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from talentlake import schemas
 from talentlake.functions.numbers import to_double, to_long
 from talentlake.functions.text import named
+from talentlake.inputs import BRONZE_INPUTS, read_bronze_inputs, read_cleaned, read_input, read_star
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending, rank_by_count
 from talentlake.operators.shaping import tag, union_all
@@ -20,10 +21,7 @@ from talentlake.plans.manifest import search_manifest
 from talentlake.plans.warehouse import Warehouse, load_warehouse
 from talentlake.session import concurrently, for_each
 from talentlake.sources.csv import read_csv
-from talentlake.sources.parquet import read_input, replace_table
-
-# The input table that holds each bronze table's rows.
-BRONZE_INPUTS = {"jobs": "job_adverts", "repositories": "repo_snapshots", "survey": "survey_responses"}
+from talentlake.sources.parquet import replace_table
 
 # Where the columns of the gold tables go when the tables are stacked.
 _STACKED_MEASURES = {
@@ -36,32 +34,24 @@ _STACKED_MEASURES = {
 _NEW_BATCH = "adverts"
 
 
-def _bronze(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return for_each(spark, names or BRONZE_INPUTS, lambda name: read_input(spark, data_dir, BRONZE_INPUTS[name]))
-
-
 def _stored_silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return silver.write_silver(spark, _bronze(spark, data_dir, name), Lake.fresh(spark).silver)[name]
+    bronze = read_input(spark, data_dir, BRONZE_INPUTS[name])
+    return silver.write_silver(spark, {name: bronze}, Lake.fresh(spark).silver)[name]
 
 
 def _served_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table, _, count = gold.INDICATORS[name]
-    cleaned = silver.CLEANERS[table](read_input(spark, data_dir, BRONZE_INPUTS[table]))
-    return serving.ranked(gold.write_indicator(name, cleaned, Lake.fresh(spark).gold), count)
+    indicator = gold.INDICATORS[name]
+    cleaned = read_cleaned(spark, data_dir, indicator.silver_table)
+    return serving.ranked(gold.write_indicator(name, cleaned, Lake.fresh(spark).gold), indicator.ranked_by)
 
 
 def _lake_up_to_gold(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.fresh(spark)
-    silver.write_silver(spark, _bronze(spark, data_dir), lake.silver)
+    silver.write_silver(spark, read_bronze_inputs(spark, data_dir), lake.silver)
     gold.silver_to_gold(spark, lake.silver, lake.gold)
     return lake
 
 
-def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The facts and the dimension members in a folder of input tables."""
-    return read_input(spark, data_dir, "warehouse_jobs"), read_input(spark, data_dir, "warehouse_members")
-
-
 def _facts_with_names(facts: DataFrame, members: DataFrame, *extra: str) -> DataFrame:
     ids = [f"{dimension}_id" for dimension in schemas.DIMENSIONS]
     details = ["salary_min", "salary_max", "contract_type", "contract_time", "created_at"]
@@ -138,7 +128,7 @@ def silver_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that do not reach silver, and count every row by its outcome."""
-    outcomes = quality.quarantine_rejects(spark, _bronze(spark, data_dir), Lake.fresh(spark).quarantine)
+    outcomes = quality.quarantine_rejects(spark, read_bronze_inputs(spark, data_dir), Lake.fresh(spark).quarantine)
     return union_all(tag(counts, table_name=BRONZE_INPUTS[name]) for name, counts in outcomes.items())
 
 
@@ -146,7 +136,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the three bronze tables."""
     return union_all(
         tag(quality.profile_text_columns(rows), table_name=BRONZE_INPUTS[name])
-        for name, rows in _bronze(spark, data_dir).items()
+        for name, rows in read_bronze_inputs(spark, data_dir).items()
     )
 
 

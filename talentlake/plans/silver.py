@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from talentlake import schemas, searches
 from talentlake.functions.numbers import to_double, to_int, to_long
-from talentlake.functions.text import as_column, folded
+from talentlake.functions.text import as_column, folded, named
 from talentlake.functions.times import to_instant
 from talentlake.operators.ranking import first_per_key
 from talentlake.operators.shaping import Conversions, convert, distinct_rows, require, row_counts

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +15,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONFIGURING = RLock()
+
 
 def build_session(app_name: str = "talentlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width come from `settings` or from spark-submit."""
@@ -25,15 +30,19 @@ def build_session(app_name: str = "talentlake", settings: Mapping[str, str] | No
 
 @contextmanager
 def configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of `defaults` that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    """Inside the block, apply those of `defaults` that the session has not set itself.
+
+    Settings belong to the whole session, so threads take turns.
+    """
+    with _CONFIGURING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

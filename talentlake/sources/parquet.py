@@ -17,16 +17,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where a folder of inputs keeps the table `name`, as one file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table from a folder of inputs."""
-    return read_table(spark, input_path(data_dir, name))
-
-
 def read_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Follow a Parquet file, or a folder that gains Parquet files, as a stream."""
     location = files.as_pattern(path) if files.is_file(spark, path) else path

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from talentlake import schemas
 from talentlake.operators.shaping import tag, union_all
 from talentlake.plans.lake import Lake
+from talentlake.sources import files
 from talentlake.sources.database import Database
-from talentlake.sources.parquet import read_stream
+from talentlake.sources.parquet import empty_table, read_stream
 from talentlake.streaming.counts import count_events, count_table
 from talentlake.streaming.events import append_to_database, archive_events
 from talentlake.streaming.outputs import append_rows, await_all
@@ -56,16 +57,20 @@ class EventPipeline:
 
     def archive(self) -> DataFrame:
         """The silver archive of events."""
-        return self.spark.read.schema(schemas.EVENTS).parquet(self._archive_path)
+        return self._stored_events(self._archive_path)
 
     def events(self) -> DataFrame:
         """The warehouse's event table."""
-        return self.spark.read.schema(schemas.EVENTS).parquet(self._path(EVENT_TABLE))
+        return self._stored_events(self._path(EVENT_TABLE))
 
     def counts(self, name: str) -> DataFrame:
         """One of the `COUNT_TABLES`."""
         return count_table(self.spark, self._path(name), COUNT_TABLES[name]).read()
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The event table and the count tables, by name."""
+        return {EVENT_TABLE: self.events(), **{name: self.counts(name) for name in COUNT_TABLES}}
+
     def summary(self) -> DataFrame:
         """The events that each `sink` holds, per `group_name` for the counts. Once caught up, all sums agree."""
         sinks = {
@@ -76,5 +81,10 @@ class EventPipeline:
         }
         return union_all(tag(rows, sink=name) for name, rows in sinks.items()).select("sink", "group_name", "event_count")
 
+    def _stored_events(self, path: str) -> DataFrame:
+        if not files.exists(self.spark, path):
+            return empty_table(self.spark, schemas.EVENTS)
+        return self.spark.read.schema(schemas.EVENTS).parquet(path)
+
     def _path(self, name: str) -> str:
         return f"{self.lake.warehouse}/{name}"

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlake import schemas
 from talentlake.functions.times import to_instant
-from talentlake.plans.silver import clean_repositories
+from talentlake.inputs import input_path, read_cleaned, read_input
 from talentlake.sources.files import new_folder
-from talentlake.sources.parquet import input_path, read_input
 from talentlake.streaming import counts, events, patterns, repositories
 from talentlake.streaming.messages import decode_messages, parse_events
 from talentlake.streaming.outputs import await_all
@@ -68,7 +67,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts per event type and the language of the event's repository."""
-    catalogue = clean_repositories(read_input(spark, data_dir, "repo_snapshots"))
+    catalogue = read_cleaned(spark, data_dir, "repositories")
     return counts.count_by_language(_events(spark, data_dir), catalogue, new_folder(spark, "language_activity")).result()
 
 

@@ -1,14 +1,15 @@
 """Comparing tables regardless of row order, and running SQL definitions."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
-from inspect import getmembers, isfunction
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _plain(value):
@@ -61,19 +62,26 @@ def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
     assert_rows(table, rows)
 
 
-def queries_in(*modules: ModuleType) -> dict[str, Callable]:
-    """The public functions that the modules define and that return a table."""
-    return {
-        name: function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__["return"] is DataFrame
-    }
+def failing(table: DataFrame) -> DataFrame:
+    """The table, made to fail in its tasks like a job that is stopped halfway."""
+    return table.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
 
 
 def final_plan(table: DataFrame) -> str:
     """The physical plan after running the table, with all adaptive changes made."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def run_ahead(checks: Mapping[Hashable, Callable[[], None]]) -> dict[Hashable, Future]:
+    """Run independent checks several at a time, as tiny Spark jobs leave most cores idle.
+
+    Each test then asks for the `result()` of its own check, which raises whatever that check raised.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {key: pool.submit(check) for key, check in checks.items()}
+
+
+def selected_parameters(request: pytest.FixtureRequest, test_name: str) -> list[dict]:
+    """The parameters of those cases of a test that this run has selected."""
+    return [item.callspec.params for item in request.session.items if item.originalname == test_name]
