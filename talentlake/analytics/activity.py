@@ -117,4 +117,5 @@ def active_actors(sketches: DataFrame) -> DataFrame:
         for name, days in spans.items()
     ]
     days = aged.groupBy(F.date_add("event_date", age).alias("event_date"))
-    return require(days.agg(F.sum(F.when(age == 0, F.col("event_count"))).alias("event_count"), *estimates), "event_count")
+    own_events = F.sum(F.when(age == 0, F.col("event_count"))).alias("event_count")
+    return require(days.agg(own_events, *estimates), "event_count")

@@ -1,13 +1,16 @@
-"""Merging the spellings of one employer."""
+"""Merging the spellings of one employer, and describing the employers that result."""
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.operators.components import connected_components, star_edges
+from talentlake.analytics.listings import reposts
+from talentlake.analytics.salaries import advertised_usd
+from talentlake.operators.components import connected_components
 from talentlake.operators.joins import lookup
-from talentlake.operators.shaping import field, require
+from talentlake.operators.percentiles import amount_percentiles
+from talentlake.operators.shaping import field, require, spread
 from talentlake.sources.parquet import materialize
 
 LEGAL_FORMS = ("inc.", "ltd", "gmbh", "sas", "b.v.", "nv")
@@ -28,10 +31,13 @@ def _typo_edges(texts: DataFrame) -> DataFrame:
     A text's patterns put `?` over one character or between two. Texts are one edit apart exactly when they
     share a pattern, so nothing is compared pair by pair.
     """
-    long_enough = texts.where(F.length("text") >= MIN_LENGTH_FOR_TYPO).select("text").distinct()
+    long_enough = spread(texts.where(F.length("text") >= MIN_LENGTH_FOR_TYPO).select("text"), "text").distinct()
     places = long_enough.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
     variants = F.array(*[F.overlay("text", F.lit("?"), "place", covered) for covered in (0, 1)])
-    return star_edges(places.select("text", F.explode(F.array_distinct(variants)).alias("pattern")), "pattern", "text")
+    # A pattern fits at most one text for each character that there is.
+    first_text = F.min("text").over(Window.partitionBy("pattern"))
+    patterns = places.select("text", F.explode(variants).alias("pattern"))
+    return patterns.select(first_text.alias("a"), F.col("text").alias("b"))
 
 
 def resolve_names(adverts: DataFrame) -> DataFrame:
@@ -50,3 +56,17 @@ def resolve_names(adverts: DataFrame) -> DataFrame:
         F.count("*").alias("variant_count"),
     )
     return lookup(grouped, groups, ["group"]).select("company", "canonical_company", "advert_count", "variant_count")
+
+
+def profiles(current: DataFrame, names: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per employer in `resolve_names`: its current adverts, their locations and reposts, and their median pay."""
+    employers = lookup(current.drop("description"), names.select("company", "canonical_company"), ["company"])
+    adverts = materialize(employers.drop("company").withColumnRenamed("canonical_company", "company"))
+    marked = adverts.join(reposts(adverts), "advert_id", "left").groupBy("company")
+    counts = marked.agg(
+        F.count("*").alias("advert_count"),
+        F.count_distinct("location").alias("location_count"),
+        F.count("previous_id").alias("repost_count"),
+    )
+    pay = amount_percentiles(advertised_usd(adverts, markets), ["company"], "usd", {"median_usd": 0.5})
+    return counts.join(pay.select("company", "median_usd"), "company", "left")

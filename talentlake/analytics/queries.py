@@ -49,10 +49,15 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.outliers(latest_adverts(spark, data_dir))
 
 
+def advert_pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raises and cuts in pay that adverts got while they were listed."""
+    return salaries.pay_changes(read_input(spark, data_dir, "job_adverts"))
+
+
 def advertised_vs_reported_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per country, what adverts offer with what developers say they earn."""
-    markets = read_input(spark, data_dir, "job_markets")
-    return salaries.advertised_and_reported(latest_adverts(spark, data_dir), read_cleaned(spark, data_dir, "survey"), markets)
+    survey, markets = read_cleaned(spark, data_dir, "survey"), read_input(spark, data_dir, "job_markets")
+    return salaries.advertised_and_reported(latest_adverts(spark, data_dir), survey, markets)
 
 
 def developer_salary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,12 @@ def company_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(companies.resolve_names(read_input(spark, data_dir, "job_adverts")), "company_names")
 
 
+def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each employer, under all its spellings, by its current adverts, places, reposts and pay."""
+    names = companies.resolve_names(read_input(spark, data_dir, "job_adverts"))
+    return companies.profiles(latest_adverts(spark, data_dir), names, read_input(spark, data_dir, "job_markets"))
+
+
 def language_use_and_wish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who uses, wants, keeps and would adopt each language."""
     return languages.use_and_wish(read_cleaned(spark, data_dir, "survey"))
@@ -109,7 +120,8 @@ def language_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set employers' demand for each language against its repositories and its developers."""
     adverts, spellings = read_input(spark, data_dir, "job_adverts"), read_input(spark, data_dir, "language_names")
-    return languages.supply_and_demand(adverts, read_cleaned(spark, data_dir, "repositories"), read_cleaned(spark, data_dir, "survey"), spellings)
+    catalogue, survey = read_cleaned(spark, data_dir, "repositories"), read_cleaned(spark, data_dir, "survey")
+    return languages.supply_and_demand(adverts, catalogue, survey, spellings)
 
 
 def top_repositories_per_language(spark: SparkSession, data_dir: str) -> DataFrame:

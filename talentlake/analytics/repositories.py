@@ -31,7 +31,9 @@ def _daily_captures(captures: DataFrame) -> DataFrame:
 
 def star_growth(captures: DataFrame) -> DataFrame:
     """Each repository's stars per collection, and the gain since its last readable count."""
-    typed = captures.withColumns({"collected_on": collection_day("collection_date"), "stars": to_int("stargazers_count")})
+    typed = captures.withColumns(
+        {"collected_on": collection_day("collection_date"), "stars": to_int("stargazers_count")}
+    )
     in_order = Window.partitionBy("repository_id").orderBy("collected_on")
     gains = _daily_captures(require(typed, "collected_on", "stars")).select(
         "repository_id",
@@ -55,4 +57,6 @@ def versions(captures: DataFrame) -> DataFrame:
         F.min("collection_date").alias("valid_from"), F.count("*").alias("collections")
     )
     valid_to = F.lead("valid_from").over(history.orderBy("version_no")).alias("valid_to")
-    return stretches.select("repository_id", "version_no", "full_name", "language", "valid_from", valid_to, "collections")
+    return stretches.select(
+        "repository_id", "version_no", "full_name", "language", "valid_from", valid_to, "collections"
+    )

@@ -1,12 +1,13 @@
 """Advertised and reported pay. Percentiles are exact unless a function says otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.numbers import finite, is_amount, years_of_experience
+from talentlake.functions.numbers import finite, is_amount, to_double, years_of_experience
 from talentlake.functions.text import answer_list
 from talentlake.operators.joins import lookup
 from talentlake.operators.percentiles import amount_percentiles
+from talentlake.operators.shaping import require
 from talentlake.sources.parquet import materialize
 
 # Pay beyond this multiple or fraction of the country's median is implausible.
@@ -17,7 +18,8 @@ _MONITORED_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
-def _advertised_usd(current: DataFrame, markets: DataFrame) -> DataFrame:
+def advertised_usd(current: DataFrame, markets: DataFrame) -> DataFrame:
+    """The adverts that state a real amount in a listed market, with their minimum pay in US dollars as `usd`."""
     priced = lookup(current, markets.select("search_country", "usd_rate"), ["search_country"], "inner")
     return priced.withColumn("usd", F.col("salary_min") * F.col("usd_rate")).where(is_amount("usd"))
 
@@ -29,7 +31,7 @@ def _paid(survey: DataFrame) -> DataFrame:
 def usd_by_category(current: DataFrame, markets: DataFrame) -> DataFrame:
     """The distribution of each category's minimum pay in US dollars, over current adverts."""
     shares = {"p25_usd": 0.25, "median_usd": 0.5, "p75_usd": 0.75, "p90_usd": 0.9}
-    spread = amount_percentiles(_advertised_usd(current, markets), ["category"], "usd", shares)
+    spread = amount_percentiles(advertised_usd(current, markets), ["category"], "usd", shares)
     return spread.select("category", F.col("count").alias("advert_count"), F.col("mean").alias("avg_usd"), *shares)
 
 
@@ -38,7 +40,7 @@ def outliers(current: DataFrame) -> DataFrame:
     low, median = F.col("salary_min"), F.col("country_median")
     stated = current.where(finite(low).isNotNull()).select("advert_id", "search_country", "salary_min", "salary_max")
     stated = materialize(stated)
-    medians = amount_percentiles(stated.where(is_amount(low)), ["search_country"], "salary_min", {"country_median": 0.5})
+    medians = amount_percentiles(stated.where(low > 0), ["search_country"], "salary_min", {"country_median": 0.5})
     reason = (
         F.when(low <= 0, "not_positive")
         .when(low < median / OUTLIER_FACTOR, "too_low")
@@ -49,9 +51,24 @@ def outliers(current: DataFrame) -> DataFrame:
     return compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def pay_changes(bronze: DataFrame) -> DataFrame:
+    """Each time that an advert's minimum pay differs from the last collection in which it stated one.
+
+    Where one collection shows several amounts for an advert, the lowest counts.
+    """
+    stated = require(bronze, "id").withColumn("salary_min", to_double("salary_min")).where(is_amount("salary_min"))
+    readings = stated.groupBy(F.col("id").alias("advert_id"), "collection_date")
+    in_order = Window.partitionBy("advert_id").orderBy("collection_date")
+    compared = readings.agg(F.min("salary_min").alias("salary_min")).withColumns(
+        {"previous_date": F.lag("collection_date").over(in_order), "previous_min": F.lag("salary_min").over(in_order)}
+    )
+    changed = compared.where(F.col("salary_min") != F.col("previous_min"))
+    return changed.withColumn("change", F.col("salary_min") / F.col("previous_min") - 1)
+
+
 def advertised_and_reported(current: DataFrame, survey: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market, the median pay that adverts offer and the median that developers report, in US dollars."""
-    offered = amount_percentiles(_advertised_usd(current, markets), ["search_country"], "usd", {"median": 0.5})
+    offered = amount_percentiles(advertised_usd(current, markets), ["search_country"], "usd", {"median": 0.5})
     earned = amount_percentiles(_paid(survey), ["country"], "salary_yearly", {"median": 0.5})
     advertised = offered.select("search_country", "count", "median")
     reported = earned.select("country", "count", "median")

@@ -4,7 +4,8 @@ WITH listings AS (
     FROM job_adverts JOIN advert_collections USING (collection_date)
     WHERE id IS NOT NULL
 ), marked AS (
-    SELECT *, lag(collection_no) OVER (PARTITION BY id ORDER BY collection_no) IS DISTINCT FROM collection_no - 1 AS opens
+    SELECT *,
+           lag(collection_no) OVER (PARTITION BY id ORDER BY collection_no) IS DISTINCT FROM collection_no - 1 AS opens
     FROM listings
 ), aged AS (
     SELECT *, collection_no + 1 - max(collection_no) FILTER (opens) OVER (PARTITION BY id ORDER BY collection_no) AS age

@@ -6,5 +6,7 @@ LEFT JOIN (
     SELECT search_country, count(*) AS adverts, median(usd) AS advertised_median FROM advertised_pay GROUP BY ALL
 ) USING (search_country)
 LEFT JOIN (
-    SELECT country AS country_name, count(pay) AS respondents, median(pay) AS reported_median FROM survey_answers GROUP BY ALL
+    SELECT country AS country_name, count(pay) AS respondents, median(pay) AS reported_median
+    FROM survey_answers
+    GROUP BY ALL
 ) USING (country_name)

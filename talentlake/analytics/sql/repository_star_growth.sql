@@ -1,6 +1,7 @@
 -- uses: typed_captures
 WITH readings AS (
-    SELECT repository_id, try_strptime(collection_date, '%Y%m%d')::DATE AS collected_on, arg_max(stars, capture_id) AS stars
+    SELECT repository_id, try_strptime(collection_date, '%Y%m%d')::DATE AS collected_on,
+           arg_max(stars, capture_id) AS stars
     FROM typed_captures
     WHERE repository_id IS NOT NULL AND stars IS NOT NULL AND length(collection_date) = 8 AND collected_on IS NOT NULL
     GROUP BY ALL

@@ -5,7 +5,8 @@ WITH daily AS (
     WHERE event_type = 'WatchEvent' AND repo_name IS NOT NULL AND actor_login IS NOT NULL
     GROUP BY ALL
 ), compared AS (
-    SELECT today.*, coalesce(sum(earlier.watchers), 0)::BIGINT AS prior_watchers, 7 * today.watchers - prior_watchers AS surge
+    SELECT today.*, coalesce(sum(earlier.watchers), 0)::BIGINT AS prior_watchers,
+           7 * today.watchers - prior_watchers AS surge
     FROM daily AS today LEFT JOIN daily AS earlier
         ON earlier.repo_name = today.repo_name AND today.event_date - earlier.event_date BETWEEN 1 AND 7
     GROUP BY 1, 2, 3

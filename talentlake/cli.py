@@ -115,7 +115,7 @@ def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _append_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the silver jobs to the warehouse, keeping what it holds."""
     warehouse = Warehouse(spark, args.lake.warehouse)
-    warehouse.append(read_table(spark, f"{args.lake.silver}/jobs"), args.batch)
+    warehouse.append(f"{args.lake.silver}/jobs", args.batch)
     return row_counts(warehouse.star_tables())
 
 

@@ -49,39 +49,36 @@ def with_fields(record: Column, columns: Sequence[str]) -> Column:
     return F.map_concat(kept, F.map_from_arrays(F.lit(list(columns)), values))
 
 
-def flat_fields(record: Column) -> Column:
-    """A variant object as a map from dotted path to text, to any depth.
+def filled_paths(record: Column) -> Column:
+    """Where a variant object, at any depth, holds something that is neither null nor an object.
 
-    A list is one value, written as JSON. Nulls and empty objects leave no entry. Where two fields spell
-    the same path, the less deeply nested one is kept.
+    Each path is a list of field names. This is slow per row, so give it one record of each shape.
     """
 
-    def entry(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), is_object(value).alias("nested"))
+    def members(parent: Column) -> Column:
+        def member(field: Column) -> Column:
+            return F.struct(F.array_append(parent["path"], field["key"]).alias("path"), field["value"].alias("value"))
 
-    def members(prefix: Column, value: Column) -> Column:
-        fields = F.map_entries(value.try_cast(_FIELDS))
-        return F.transform(fields, lambda field: entry(F.concat(prefix, field["key"]), field["value"]))
+        return F.transform(F.map_entries(parent["value"].try_cast(_FIELDS)), member)
 
     def open_one_level(entries: Column, _: Column) -> Column:
-        objects = F.filter(entries, lambda item: item["nested"])
-        inner = F.transform(objects, lambda item: members(F.concat(item["path"], F.lit(".")), item["value"]))
-        opened = F.concat(F.filter(entries, lambda item: ~item["nested"]), F.flatten(inner))
-        return F.when(F.array_contains(entries["nested"], True), opened).otherwise(entries)
-
-    def as_map(entries: Column) -> Column:
-        return F.map_from_arrays(entries["path"], entries["value"].cast("array<string>"))
-
-    def first_of_each_path(entries: Column) -> Column:
-        paths = entries["path"]
-        firsts = F.filter(entries, lambda item, index: F.array_position(paths, item["path"]) == index + 1)
-        return F.when(F.size(F.array_distinct(paths)) == F.size(entries), entries).otherwise(firsts)
-
-    # A record cannot be nested deeper than the number of objects that it has as field values.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(record), F.lit(r'":\{')))
-    leaves = F.aggregate(levels, members(F.lit(""), record), open_one_level)
-    filled = F.filter(leaves, lambda item: ~F.is_variant_null(item["value"]))
-    return _once(_once(filled, first_of_each_path), as_map)
+        return F.flatten(F.transform(entries, lambda entry: F.coalesce(members(entry), F.array(entry))))
+
+    root = F.array(F.struct(F.array(), record)).cast("array<struct<path: array<string>, value: variant>>")
+    # A record is nested no deeper than it has opening braces.
+    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(record), F.lit(r"\{")))
+    leaves = F.aggregate(levels, root, open_one_level)
+    return F.filter(leaves, lambda leaf: ~F.is_variant_null(leaf["value"]))["path"]
+
+
+def text_at(record: Column, path: Sequence[str]) -> Column:
+    """The value at a path of field names in a variant, as text. A list is JSON text, and an object is null."""
+    value = record
+    for name in path:
+        # Spark's path syntax is the fast way, but it cannot spell every name.
+        is_plain = name.isascii() and name.isidentifier()
+        value = F.try_variant_get(value, f"$.{name}", "variant") if is_plain else value.try_cast(_FIELDS)[name]
+    return F.when(~is_object(value), value.cast("string"))
 
 
 def to_record(value: Column, **options: str) -> Column:

@@ -13,7 +13,6 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 _ISO_TIME = r"^\s*(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\s*$"
-_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$"
 
 
 def to_instant(text: Column | str) -> Column:
@@ -24,8 +23,9 @@ def to_instant(text: Column | str) -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")), F.lit(default))
 
     spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    complete = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ISO_TIME), spelled_out)
-    return complete.try_cast("timestamp")
+    # Nearly all times look like 2025-05-05T08:30:00Z, and need no regular expression.
+    is_usual = (F.octet_length(text) == 20) & (F.instr(text, "T") == 11) & text.endswith("Z")
+    return F.when(is_usual, text).when(text.rlike(_ISO_TIME), spelled_out).try_cast("timestamp")
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:

@@ -37,6 +37,7 @@ class AdvertModel(ABC):
 
     target: str
     prediction: str
+    prediction_type: str
 
     def __init__(self, pipeline: PipelineModel | None):
         self.pipeline = pipeline
@@ -52,15 +53,15 @@ class AdvertModel(ABC):
 
         The model, the predictions and the test report are stored below `path`.
         """
-        labelled = adverts.withColumn(cls.target, cls._target())
         held_out = F.when(F.col("advert_id") % 5 == 0, "test").otherwise("train")
-        examples = materialize(labelled.withColumn("split", F.when(cls._is_known(), held_out).otherwise("unlabelled")))
+        split = F.when(cls._is_known(), held_out).otherwise("unlabelled").alias("split")
+        labelled = adverts.withColumns({cls.target: cls._target(), "terms": cls._terms()})
+        examples = materialize(labelled.select("advert_id", split, cls.target, "search_country", "terms"))
         train = examples.where(F.col("split") == "train")
-        model = cls(None if train.isEmpty() else cls._fit(train.withColumn("terms", cls._terms())))
+        model = cls(None if train.isEmpty() else cls._fit(train))
 
         def score() -> DataFrame:
-            predicted = model.predict(examples).select("advert_id", "split", cls.target, cls.prediction)
-            stored = replace_table(predicted, f"{path}/predictions")
+            stored = replace_table(model._score(examples).drop("search_country"), f"{path}/predictions")
             report = stored.where(F.col("split") == "test").agg(F.count("*").alias("test_adverts"), cls._quality())
             _log.info("%s: %s", cls.__name__, replace_table(report, f"{path}/test_report").first().asDict())
             return stored
@@ -69,10 +70,13 @@ class AdvertModel(ABC):
 
     def predict(self, adverts: DataFrame) -> DataFrame:
         """Add the prediction for each advert."""
+        return self._score(adverts.withColumn("terms", self._terms()))
+
+    def _score(self, examples: DataFrame) -> DataFrame:
+        kept = examples.drop("terms").columns
         if self.pipeline is None:
-            return adverts.withColumn(self.prediction, F.lit(None).cast(adverts.schema[self.target].dataType))
-        scored = self.pipeline.transform(adverts.withColumn("terms", self._terms()))
-        return scored.select(*adverts.columns, self._outcome().alias(self.prediction))
+            return examples.select(*kept, F.lit(None).cast(self.prediction_type).alias(self.prediction))
+        return self.pipeline.transform(examples).select(*kept, self._outcome().alias(self.prediction))
 
     def _save(self, path: str) -> None:
         if self.pipeline is not None:
@@ -112,7 +116,7 @@ class AdvertModel(ABC):
 class SalaryModel(AdvertModel):
     """Ridge regression of the logarithm of minimum pay, in local money, on title, place, employer and contract."""
 
-    target, prediction = "salary_min", "predicted_salary"
+    target, prediction, prediction_type = "salary_min", "predicted_salary", "double"
 
     # Day rates and slips are learnt from as if they were at most this factor from their country's median.
     PLAUSIBLE_FACTOR = 2.5
@@ -155,7 +159,7 @@ class SalaryModel(AdvertModel):
 class CategoryModel(AdvertModel):
     """Naive Bayes over the words of title and description, and the company. It trains in one pass."""
 
-    target, prediction = "category", "predicted_category"
+    target, prediction, prediction_type = "category", "predicted_category", "string"
 
     @staticmethod
     def _target() -> Column:
@@ -175,7 +179,7 @@ class CategoryModel(AdvertModel):
         numbering = StringIndexer(inputCol="category", outputCol="label").fit(train)
         stages = [
             CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.1),
+            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
             IndexToString(inputCol="prediction", outputCol="likeliest", labels=numbering.labels),
         ]
         return Pipeline(stages=stages).fit(numbering.transform(train))

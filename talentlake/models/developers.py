@@ -1,7 +1,5 @@
 """Models over survey responses: what each language adds to pay, and segments of developers."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.numbers import is_amount, years_of_experience
 from talentlake.functions.text import answer_list
 from talentlake.operators.shaping import require
-from talentlake.session import concurrently
+from talentlake.session import for_each
 from talentlake.sources.parquet import cached, empty_table, materialize, small_table
 
 _WHOLE_VOCABULARY = 2**31 - 1
@@ -64,10 +62,10 @@ def segments(survey: DataFrame, k: int = 6, attempts: int = 3) -> DataFrame:
         return empty_table(survey.sparkSession, "languages string, respondent_count bigint, segment int")
 
     points = _indicators("members", "features").fit(sets).transform(sets)
+    kmeans = KMeans(k=k, weightCol="respondent_count", maxIter=100, tol=0.01)
     with cached(points):
-        estimators = [KMeans(k=k, seed=seed, weightCol="respondent_count", maxIter=100, tol=0.01) for seed in range(attempts)]
-        fits = concurrently(survey.sparkSession, *[partial(estimator.fit, points) for estimator in estimators])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        fits = for_each(survey.sparkSession, range(attempts), lambda seed: kmeans.fit(points, {kmeans.seed: seed}))
+    best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(
         F.array_join("members", ";").alias("languages"), "respondent_count", F.col("prediction").alias("segment")
     )

@@ -6,7 +6,7 @@ from talentlake.inputs import read_cleaned, read_input
 from talentlake.models import developers, recommendations
 from talentlake.models.adverts import CategoryModel, SalaryModel
 from talentlake.models.forecast import forecast_adverts
-from talentlake.models.titles import title_families
+from talentlake.models.titles import pay_by_occupation, title_families
 from talentlake.plans.lake import Lake
 from talentlake.plans.queries import latest_adverts
 from talentlake.sources.parquet import replace_table
@@ -44,6 +44,12 @@ def job_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_families(read_input(spark, data_dir, "job_adverts"))
 
 
+def salary_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give advertised pay per country, occupation and seniority."""
+    families, markets = job_title_families(spark, data_dir), read_input(spark, data_dir, "job_markets")
+    return pay_by_occupation(latest_adverts(spark, data_dir), families, markets)
+
+
 def repository_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which repositories go together, and recommend five new ones to every developer."""
     joins = recommendations.first_joins(read_input(spark, data_dir, "event_log"))

@@ -1,6 +1,6 @@
 """Which repositories a developer is likely to join next, learnt from the order in which others joined theirs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.analytics.activity import by_people, dated
@@ -9,13 +9,13 @@ from talentlake.network.links import degrees
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import top_per_key
 from talentlake.operators.sequences import number_in_order
-from talentlake.operators.shaping import require, tag, union_all
+from talentlake.operators.shaping import both_ways, require, spread, tag, union_all
 from talentlake.sources.parquet import materialize
 
-# The model: two repositories go together when someone joined them at most this many joins apart, and a
-# repository is described by this many of its likeliest companions.
+# The model: two repositories go together when someone joined them at most `CONTEXT_JOINS` joins apart, and a
+# repository is described by its `COMPANIONS` likeliest ones.
 CONTEXT_JOINS = 5
-COMPANIONS = 25
+COMPANIONS = 10
 
 # Added to a repository's participants, so that one person's choice does not look like a rule.
 SMOOTHING = 3
@@ -33,39 +33,49 @@ def learn_companions(joins: DataFrame) -> DataFrame:
 
     Every join meets a fixed number of neighbours in time, so the work grows linearly even for a busy person.
     """
+    place = F.col("place")
     ordered = number_in_order(joins, "place", ["actor"], ["joined_at", "repo"]).select("actor", "place", "repo")
-    earlier = F.explode(F.sequence(F.greatest(F.col("place") - CONTEXT_JOINS, F.lit(1)), F.col("place") - 1))
-    later = ordered.where(F.col("place") > 1).select("actor", earlier.alias("place"), F.col("repo").alias("companion"))
-    both_ways = F.array(F.struct("repo", "companion"), F.struct(F.col("companion").alias("repo"), F.col("repo").alias("companion")))
-    together = ordered.join(later, ["actor", "place"]).select(F.inline(both_ways)).groupBy("repo", "companion").count()
-    likeliest = top_per_key(together, ["repo"], [F.desc("count"), F.asc("companion")], COMPANIONS, "place")
+    earlier = F.explode(F.sequence(F.greatest(place - CONTEXT_JOINS, F.lit(1)), place - 1)).alias("place")
+    later = ordered.where(place > 1).select("actor", earlier, F.col("repo").alias("companion"))
+    together = both_ways(ordered.join(later, ["actor", "place"]), "repo", "companion").groupBy("repo", "companion")
+    likeliest = top_per_key(together.count(), ["repo"], [F.desc("count"), F.asc("companion")], COMPANIONS, "place")
     score = F.col("count") / (F.col("repo_degree") + SMOOTHING)
     return likeliest.join(degrees(joins, "repo"), "repo").select("repo", "companion", score.alias("score"))
 
 
-def _popular(joins: DataFrame) -> DataFrame:
-    """The biggest repositories, offered to everybody, with their `popularity_rank`."""
+def _best_new(offers: DataFrame, joins: DataFrame, k: int) -> DataFrame:
+    """Per actor, the `k` offered repositories with the highest total `score` that they have not joined."""
+    totals = union_all([offers, joins]).groupBy("actor", "repo")
+    # Rounding keeps ties from depending on the order in which scores were added.
+    scored = totals.agg(F.round(F.sum("score"), 9).alias("score"), F.count("joined_at").alias("joined"))
+    new = scored.where(F.col("joined") == 0).drop("joined")
+    return top_per_key(new, ["actor"], [F.desc("score"), F.asc("repo")], k, "place")
+
+
+def _biggest_for(actors: DataFrame, joins: DataFrame) -> DataFrame:
+    """Offers of the biggest repositories, scored by their participants."""
     biggest = degrees(joins, "repo").orderBy(F.desc("repo_degree"), "repo").take(COMPANIONS)
-    names = F.lit([row.repo for row in biggest]).cast("array<string>")
-    return joins.select("actor").distinct().select("actor", F.posexplode(names).alias("popularity_rank", "companion"))
+    offers = F.array(*[F.struct(F.lit(repo), F.lit(size)) for repo, size in biggest])
+    return actors.select("actor", F.inline(offers.cast("array<struct<repo: string, score: double>>")))
 
 
 def recommend(joins: DataFrame, companions: DataFrame, k: int = 5) -> DataFrame:
-    """Each person's `k` best repositories among those they have not joined, and the one that is `because_of`.
+    """Each person's `k` likeliest repositories among those they have not joined.
 
-    A score adds up over the person's own repositories. Popular ones fill the list, with a score of zero.
+    A `score` adds up over the person's own repositories. Where these suggest too little, the biggest
+    repositories fill the list, with a score of zero.
     """
-    offers = lookup(joins, companions, ["repo"], "inner").unionByName(_popular(joins), allowMissingColumns=True)
-    scored = offers.groupBy("actor", "companion").agg(
-        F.round(F.coalesce(F.sum("score"), F.lit(0.0)), 9).alias("score"),
-        F.max(F.struct("score", "repo"))["repo"].alias("because_of"),
-        F.min("popularity_rank").alias("popularity_rank"),
-    )
-    new = scored.join(joins.withColumnRenamed("repo", "companion"), ["actor", "companion"], "left_anti")
-    order = [F.desc("score"), F.asc_nulls_last("popularity_rank"), F.asc("companion")]
-    best = top_per_key(new, ["actor"], order, k, "recommendation_rank")
-    return best.select(
-        F.col("actor").alias("actor_login"), "recommendation_rank", F.col("companion").alias("repo_name"), "score", "because_of"
+    suggested = lookup(spread(joins, "actor", "repo"), companions, ["repo"], "inner")
+    personal = materialize(_best_new(suggested.select("actor", F.col("companion").alias("repo"), "score"), joins, k))
+
+    people = union_all([joins.select("actor"), personal]).groupBy("actor")
+    short = people.agg(F.count("place").alias("filled")).where(F.col("filled") < k)
+    popular = _best_new(_biggest_for(short, joins), joins, k)
+    both = union_all([personal.drop("place"), popular.withColumn("score", F.lit(0.0))]).groupBy("actor", "repo")
+    merged = both.agg(F.max("score").alias("score"), F.max("place").alias("place"))
+    order = [F.desc("score"), F.asc_nulls_last("place"), F.asc("repo")]
+    return top_per_key(merged, ["actor"], order, k, "recommendation_rank").select(
+        F.col("actor").alias("actor_login"), "recommendation_rank", F.col("repo").alias("repo_name"), "score"
     )
 
 
@@ -78,13 +88,14 @@ def backtest(joins: DataFrame, held_out_days: int = 14, k: int = 5) -> DataFrame
     is_past = F.unix_seconds("joined_at") <= last - held_out_days * SECONDS_PER_DAY
     past = joins.where(is_past)
     later = lookup(joins.where(~is_past), past.select("actor").distinct(), ["actor"], "left_semi")
-    companions = learn_companions(past)
 
-    def judged(model: DataFrame) -> DataFrame:
-        advice = recommend(past, model, k).withColumnsRenamed({"actor_login": "actor", "repo_name": "repo"})
-        people = later.join(advice, ["actor", "repo"], "left").groupBy("actor")
-        hits = people.agg((F.count("recommendation_rank") > 0).alias("hit"))
-        return hits.agg(F.count("*").alias("actor_count"), F.avg(F.col("hit").cast("double")).alias("hit_rate"))
+    def judged(advice: DataFrame) -> DataFrame:
+        foreseen = later.join(advice.withColumn("foreseen", F.lit(1)), ["actor", "repo"], "left")
+        people = foreseen.groupBy("actor").agg(F.least(F.count("foreseen"), F.lit(1)).alias("hit"))
+        return people.agg(F.count("*").alias("actor_count"), F.avg("hit").alias("hit_rate"))
 
-    methods = {"companions": companions, "popularity": companions.limit(0)}
-    return union_all(tag(judged(model), method=name) for name, model in methods.items())
+    advice = {
+        "companions": recommend(past, learn_companions(past), k).select("actor_login", "repo_name"),
+        "popularity": _best_new(_biggest_for(later.select("actor").distinct(), past), past, k).select("actor", "repo"),
+    }
+    return union_all(tag(judged(rows.toDF("actor", "repo")), method=name) for name, rows in advice.items())

@@ -1,6 +1,7 @@
 -- uses: advert_collections
 WITH finds AS (
-    SELECT search_country, search_query, collection_no, id FROM job_adverts JOIN advert_collections USING (collection_date)
+    SELECT search_country, search_query, collection_no, id
+    FROM job_adverts JOIN advert_collections USING (collection_date)
     UNION ALL
     SELECT *, unnest((SELECT list(collection_no) FROM advert_collections)), NULL
     FROM (SELECT DISTINCT search_country, search_query FROM job_adverts)

@@ -8,8 +8,10 @@ dictionary. A rare title borrows evidence from the other titles that use its wor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.analytics.salaries import advertised_usd
 from talentlake.functions.text import folded, words
 from talentlake.operators.joins import lookup
+from talentlake.operators.percentiles import amount_percentiles
 from talentlake.operators.shaping import require
 from talentlake.sources.parquet import materialize
 
@@ -29,7 +31,8 @@ WORD_EVIDENCE = 5.0
 def seniority(title: Column | str) -> Column:
     """The highest level that a lower-cased title names, or `regular`."""
     patterns = {level: rf"(?<!\p{{L}})({'|'.join(names)})(?!\p{{L}})" for level, names in SENIORITY_WORDS.items()}
-    return F.coalesce(*[F.when(F.rlike(title, F.lit(pattern)), level) for level, pattern in patterns.items()], F.lit("regular"))
+    levels = [F.when(F.rlike(title, F.lit(pattern)), level) for level, pattern in patterns.items()]
+    return F.coalesce(*levels, F.lit("regular"))
 
 
 def _total(value: str, key: str) -> Column:
@@ -56,10 +59,9 @@ def title_families(adverts: DataFrame) -> DataFrame:
 
     A title without any word has no family.
     """
-    titled = require(adverts, "title").select(folded("title").alias("job_title"), F.col("search_query").alias("family"), "id")
-    counts = materialize(titled.groupingSets([["job_title", "family"], ["job_title"]], "job_title", "family").agg(
-        F.count_distinct("id").alias("adverts")
-    ))
+    titled = require(adverts, "title").withColumns({"job_title": folded("title"), "family": F.col("search_query")})
+    groups = titled.groupingSets([["job_title", "family"], ["job_title"]], "job_title", "family")
+    counts = materialize(groups.agg(F.count_distinct("id").alias("adverts")))
     titles = counts.where(F.col("family").isNull()).select("job_title", F.col("adverts").alias("advert_count"))
     worded = require(counts, "family").where(F.size(words("job_title")) > 0)
     finds = worded.select("job_title", "family", F.greatest("adverts", F.lit(1)).alias("evidence"))
@@ -72,3 +74,10 @@ def title_families(adverts: DataFrame) -> DataFrame:
     return titles.join(chosen, "job_title", "left").select(
         "job_title", "family", seniority("job_title").alias("seniority"), "advert_count", "confidence"
     )
+
+
+def pay_by_occupation(current: DataFrame, families: DataFrame, markets: DataFrame) -> DataFrame:
+    """Quartiles of advertised pay in US dollars per country, family and seniority: like compared with like."""
+    keys, shares = ["search_country", "family", "seniority"], {"p25_usd": 0.25, "median_usd": 0.5, "p75_usd": 0.75}
+    grouped = lookup(advertised_usd(current, markets), families, ["job_title"])
+    return amount_percentiles(grouped, keys, "usd", shares).select(*keys, F.col("count").alias("advert_count"), *shares)

@@ -9,7 +9,7 @@ from talentlake.sources.files import scratch_folder
 from talentlake.sources.parquet import materialize, small_table
 from talentlake.sources.tables import BatchedTable
 
-_ITERATIONS_PER_SAVE = 10
+_ITERATIONS_PER_SAVE = 4
 
 
 def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,7 +24,7 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         shares = scores.select(giver, (F.col("score") / F.col("degree")).alias("share"))
         received = lookup(links, shares, [giver]).groupBy(taker)
         scores = received.agg(F.count("*").alias("degree"), (F.sum("share") * damping + (1 - damping)).alias("score"))
-        if done % _ITERATIONS_PER_SAVE == 0:
+        if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
             scores = materialize(scores)
     return scores.toDF("repo_name", "contributor_count", "influence")
 
@@ -40,8 +40,7 @@ def distance_from_hub(links: DataFrame) -> DataFrame:
     rings = BatchedTable(spark, scratch_folder(spark), "repo string, distance int")
 
     def add_ring(found: DataFrame, distance: int) -> DataFrame:
-        rings.add(found.withColumn("distance", F.lit(distance)), str(distance))
-        return rings.read([str(distance)]).select("repo")
+        return rings.add(found.withColumn("distance", F.lit(distance)), str(distance)).select("repo")
 
     distance = 0
     inner = outer = add_ring(small_table(spark, list(zip(hub)), "repo string"), distance)

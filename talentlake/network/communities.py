@@ -29,7 +29,7 @@ def _volumes(ties: DataFrame) -> DataFrame:
 def _proposals(ties: DataFrame, total_links: int, resolution: float) -> DataFrame:
     """Each community whose best partner is a larger one, with that `leader` and the `gain` in links."""
     volumes = _volumes(ties)
-    borders = ties.where(F.col("a") != F.col("b")).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    borders = ties.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     sized = borders.agg(F.sum("links").alias("links"))
     for end in "ab":
         sized = lookup(sized, volumes.toDF(end, f"{end}_actors", f"{end}_repos"), [end])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.operators.components import connected_components, follow_leaders, star_edges
+from talentlake.operators.components import connected_components, follow_leaders
 from talentlake.operators.joins import lookup
 from talentlake.operators.shaping import require
 from talentlake.sources.parquet import materialize
@@ -22,9 +22,10 @@ def degrees(links: DataFrame, side: str) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """Each repository's group of those connected to it by any chain of people, named after its first member."""
-    leaders = connected_components(star_edges(links, "actor", "repo"))
-    # Every actor is counted at exactly one of their repositories.
-    homes = links.groupBy("actor").agg(F.min("repo").alias("repo"))
+    # An actor ties their repositories to the first of them, rather than pair by pair, and is counted there.
+    homes = materialize(links.groupBy("actor").agg(F.min("repo").alias("repo")))
+    edges = lookup(links.withColumnRenamed("repo", "a"), homes.withColumnRenamed("repo", "b"), ["actor"])
+    leaders = connected_components(edges)
     repos = homes.unionByName(links.select("repo"), allowMissingColumns=True).groupBy("repo")
     counted = repos.agg(F.count("actor").alias("actors")).withColumn("group", F.col("repo"))
     members = materialize(follow_leaders(counted, "group", leaders))

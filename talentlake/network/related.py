@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from talentlake.network.links import degrees
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending, top_per_key
+from talentlake.operators.shaping import both_ways
 from talentlake.sources.parquet import materialize
 
 MIN_SHARED_ACTORS = 2
@@ -83,11 +84,9 @@ def most_related(links: DataFrame, k: int = 5, busy_above: int = 128) -> DataFra
         pairs = _plus_busy_actors(materialize(_with_sizes(found, sizes)), busy)
 
     shared = F.col("shared")
-    both_ways = [F.struct(F.col(a).alias("repo_name"), F.col(b).alias("related_repo")) for a, b in (_PAIR, _PAIR[::-1])]
-    related = pairs.where(shared >= MIN_SHARED_ACTORS).select(
-        F.inline(F.array(*both_ways)),
-        shared.alias("shared_actors"),
-        (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    related = both_ways(pairs.where(shared >= MIN_SHARED_ACTORS).withColumn("similarity", similarity), *_PAIR)
+    best = top_per_key(related, ["repo"], [F.desc("similarity"), F.asc("other")], k, "related_rank")
+    return best.select("repo", "related_rank", "other", "shared", "similarity").withColumnsRenamed(
+        {"repo": "repo_name", "other": "related_repo", "shared": "shared_actors"}
     )
-    best = top_per_key(related, ["repo_name"], [F.desc("similarity"), F.asc("related_repo")], k, "related_rank")
-    return best.select("repo_name", "related_rank", "related_repo", "shared_actors", "similarity")

@@ -11,7 +11,8 @@ WITH participants AS (
     GROUP BY a.repo_name, b.repo_name, a.size, b.size
     HAVING count(*) >= 2
 )
-SELECT repo_name, row_number() OVER (PARTITION BY repo_name ORDER BY similarity DESC, related_repo)::INTEGER AS related_rank,
+SELECT repo_name,
+       row_number() OVER (PARTITION BY repo_name ORDER BY similarity DESC, related_repo)::INTEGER AS related_rank,
        related_repo, shared_actors, similarity
 FROM related
 QUALIFY related_rank <= 5

@@ -7,13 +7,6 @@ from talentlake.operators.joins import lookup
 from talentlake.sources.parquet import materialize
 
 
-def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges `a`, `b` that connect the nodes of each group through its smallest one, instead of pair by pair."""
-    ends = rows.groupBy(group).agg(F.min(node).alias("a"), F.count("*").alias("_members"))
-    edges = lookup(rows, ends.where(F.col("_members") > 1), [group], "inner")
-    return edges.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
-
-
 def follow_leaders(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))

@@ -7,12 +7,12 @@ each slice, and only one summary row per slice is passed on to the slices after
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending
-from talentlake.sources.parquet import materialize, small_table
+from talentlake.sources.parquet import materialize, read_table, small_table
 
 SLICE = "_slice"
 
@@ -27,15 +27,18 @@ def slice_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _placed(rows.repartitionByRange(*ascending(*order))).drop("_place")
 
 
-def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Number all rows from `start` without gaps, in no particular order and without a shuffle."""
-    placed = _placed(rows)
-    # One row per partition.
-    slices = placed.groupBy(SLICE).agg(F.min("_place").alias("first"), F.count("*").alias("size")).collect()
-    starts = accumulate((item["size"] for item in slices), initial=start)
-    shifts = [(item[SLICE], begin - item["first"]) for item, begin in zip(slices, starts)]
-    shifted = placed.join(small_table(rows.sparkSession, shifts, f"{SLICE} int, _shift bigint"), SLICE)
-    return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
+def read_numbered(spark: SparkSession, path: str, name: str, start: int = 1) -> DataFrame:
+    """Read a stored table with its rows numbered from `start` without gaps.
+
+    A row's number follows from its file and its place there, so it needs no shuffle and is the same in
+    every retry. Only the size of each file is collected.
+    """
+    table = read_table(spark, path)
+    placed = table.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    sizes = sorted(placed.groupBy("_file").count().collect())
+    starts = zip((file for file, _ in sizes), accumulate((size for _, size in sizes), initial=start))
+    shifted = placed.join(small_table(spark, list(starts), "_file string, _start bigint"), "_file")
+    return shifted.select((F.col("_start") + F.col("_place")).alias(name), *table.columns)
 
 
 def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -63,13 +63,27 @@ def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.select(*compared).distinct().select(*[field(rows, path).alias(path) for path in keep])
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, by `keys` if given, ahead of a step that multiplies them.
+
+    Spark sizes tasks by what goes in, and would leave a few rows that become very many to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its `copies` column says. A huge count is shared among many tasks."""
     starts = F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(_COPIES_PER_CHUNK).cast("bigint"))
-    chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    chunks = spread(rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts)))
     last = F.least(F.col("_start") + (_COPIES_PER_CHUNK - 1), F.col(copies))
-    return spread.withColumn("_copy", F.explode(F.sequence("_start", last))).drop("_start", "_copy", copies)
+    return chunks.withColumn("_copy", F.explode(F.sequence("_start", last))).drop("_start", "_copy", copies)
+
+
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row twice, the second time with two of its columns swapped, in one pass."""
+    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    others = [name for name in pairs.columns if name not in (first, second)]
+    return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,8 +1,9 @@
 """Landing job-board replies, whose fields are not known beforehand, as raw JSON and as bronze."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import json
@@ -34,38 +35,39 @@ KNOWN_FIELDS = (
 MAX_FIELDS = 10_000
 
 
-def _document(adverts: Column) -> Column:
-    metadata = F.struct(F.lit(ADVERT_SOURCE).alias("source"), *SEARCH_TAGS, "page_id", "page_no", "http_status")
-    tagged = F.transform(adverts, lambda advert: json.with_fields(advert, SEARCH_TAGS))
-    return json.to_record(
-        F.struct(metadata.alias("metadata"), F.size(adverts).alias("total_results"), tagged.alias("results"))
-    )
-
-
-def decode(pages: DataFrame, *outputs: str) -> DataFrame:
-    """Parse every page once, giving its search, whether it `failed`, its `record_count` and the `outputs`.
+def decode(pages: DataFrame, keep_adverts: bool = True) -> DataFrame:
+    """Parse every page once, giving whether it `failed`, its `record_count` and its `adverts` as variants.
 
-    The output `document` is the page's raw JSON, and `records` its adverts as maps from path to text. A
-    failed request, or a body that is no JSON object, gives a page without adverts.
+    A failed request, or a body that is no JSON object, gives a page without adverts.
     """
     reply = json.parse_value(F.when(F.col("http_status") == 200, F.col("body")))
     results = F.try_variant_get("reply", "$.results", "array<variant>")
-    adverts = F.coalesce(F.filter(results, json.is_object), F.array())
-    available = {
-        "failed": ~json.is_object(F.col("reply")),
-        "record_count": F.size("adverts"),
-        "document": _document(F.col("adverts")),
-        "records": F.transform("adverts", json.flat_fields),
-    }
-    columns = [available[name].alias(name) for name in ("failed", "record_count", *outputs)]
     with configured(pages.sparkSession, json.REPEATED_FIELDS_ALLOWED):
-        parsed = with_costly_column(pages, "reply", reply).withColumn("adverts", adverts)
-        return materialize(parsed.select("page_id", *SEARCH_TAGS, *columns))
+        decoded = (
+            with_costly_column(pages, "reply", reply)
+            .withColumn("adverts", F.coalesce(F.filter(results, json.is_object), F.array()))
+            .withColumns({"failed": ~json.is_object(F.col("reply")), "record_count": F.size("adverts")})
+            .drop("body", "reply")
+        )
+        return materialize(decoded if keep_adverts else decoded.drop("adverts"))
 
 
 def records(decoded: DataFrame) -> DataFrame:
-    """One row per advert: its page, its `list_position` there and its `fields`."""
-    return decoded.select("page_id", *SEARCH_TAGS, F.posexplode("records").alias("list_position", "fields"))
+    """One row per `advert`, with its page and its `list_position` there."""
+    return decoded.select("page_id", *SEARCH_TAGS, F.posexplode("adverts").alias("list_position", "advert"))
+
+
+def field_usage(adverts: DataFrame) -> DataFrame:
+    """Per collection and shape of advert: the `paths` that it fills, and its `record_count`."""
+    shapes = adverts.groupBy("collection_date", F.schema_of_variant("advert")).agg(
+        F.any_value("advert").alias("example"), F.count("*").alias("record_count")
+    )
+    paths = json.filled_paths(F.col("example")).alias("paths")
+    return materialize(shapes.select("collection_date", paths, "record_count"))
+
+
+def _all_paths(usage: DataFrame) -> list[tuple[str, ...]]:
+    return [tuple(path) for path in few_values(usage, F.explode("paths"), MAX_FIELDS)]
 
 
 def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
@@ -80,24 +82,27 @@ def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def flat_table(adverts: DataFrame, always: Sequence[str] = ()) -> DataFrame:
-    """A column for every path that any advert fills, and for the paths in `always`, plus the search tags."""
-    found = few_values(adverts, F.explode(F.map_keys("fields")), MAX_FIELDS)
-    paths = [path for path in dict.fromkeys([*always, *found]) if path not in SEARCH_TAGS]
-    columns = [F.col("fields")[path].alias(name) for path, name in _column_names(paths, SEARCH_TAGS).items()]
-    return adverts.select(*columns, *SEARCH_TAGS)
+def flat_table(adverts: DataFrame, usage: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The `KNOWN_FIELDS` and every other field in `usage` as text under dotted names, plus the search tags."""
+    paths = [tuple(name.split(".")) for name in KNOWN_FIELDS] + ([] if usage is None else _all_paths(usage))
+    # A field whose own name holds a dot shares its column with the nested field of the same spelling.
+    spellings = defaultdict(list)
+    for path in dict.fromkeys(paths):
+        spellings[".".join(path)].append(json.text_at(F.col("advert"), path))
+    names = _column_names([name for name in spellings if name not in SEARCH_TAGS], [*SEARCH_TAGS, *keep])
+    columns = [F.coalesce(*spellings[dotted]).alias(name) for dotted, name in names.items()]
+    return adverts.select(*columns, *SEARCH_TAGS, *keep)
 
 
-def field_coverage(adverts: DataFrame) -> DataFrame:
+def field_coverage(usage: DataFrame) -> DataFrame:
     """How many of each collection's adverts fill each field, zero included, and when it was first filled."""
-    paths = few_values(adverts, F.explode(F.map_keys("fields")), MAX_FIELDS)
-    sizes = adverts.groupBy("collection_date").agg(F.count("*").alias("record_count"))
-    grid = sizes.withColumn("field_path", F.explode(F.lit(paths).cast("array<string>")))
-    filled = (
-        adverts.select("collection_date", F.explode(F.map_keys("fields")).alias("field_path"))
-        .groupBy("collection_date", "field_path")
-        .agg(F.count("*").alias("filled"))
-    )
+    fields = F.lit(sorted({".".join(path) for path in _all_paths(usage)})).cast("array<string>")
+    sizes = usage.groupBy("collection_date").agg(F.sum("record_count").alias("record_count"))
+    grid = sizes.withColumn("field_path", F.explode(fields))
+
+    dotted = F.array_distinct(F.transform("paths", lambda path: F.array_join(path, ".")))
+    used = usage.withColumn("field_path", F.explode(dotted)).groupBy("collection_date", "field_path")
+    filled = used.agg(F.sum("record_count").alias("filled"))
     filled_on = F.when(F.col("filled").isNotNull(), F.col("collection_date"))
     return grid.join(filled, ["collection_date", "field_path"], "left").select(
         "collection_date",
@@ -108,24 +113,31 @@ def field_coverage(adverts: DataFrame) -> DataFrame:
     )
 
 
-def _land_raw(decoded: DataFrame, root: str) -> None:
-    """Each day gets its pages and a summary of what was searched and found."""
-    days = decoded.groupBy("collection_date").agg(
+def _land_raw(decoded: DataFrame, raw_dir: str) -> None:
+    """Each day gets a document for every page, and a summary of what was searched and found."""
+    sourced = tag(decoded, source=ADVERT_SOURCE)
+    page = F.struct(
+        F.struct("source", *SEARCH_TAGS, "page_id", "page_no", "http_status").alias("metadata"),
+        F.col("record_count").alias("total_results"),
+        F.transform("adverts", lambda advert: json.with_fields(advert, SEARCH_TAGS)).alias("results"),
+    )
+    days = sourced.groupBy("source", "collection_date").agg(
         F.sort_array(F.collect_set("search_country")).alias("countries"),
         F.sort_array(F.collect_set("search_query")).alias("queries"),
         F.count("*").alias("pages_requested"),
         F.sum("record_count").alias("total_results"),
     )
-    summaries = tag(days, source=ADVERT_SOURCE).select("collection_date", json.to_record(F.struct("*")))
-    pages = decoded.select("collection_date", F.col("document").alias("value"))
-    raw.land(tag(pages, content="pages").union(tag(summaries, content="summary")), root, ["content"])
+    pages = sourced.select("collection_date", json.to_record(page).alias("value"))
+    summaries = days.select("collection_date", json.to_record(F.struct("*")))
+    raw.land(tag(pages, content="pages").union(tag(summaries, content="summary")), f"{raw_dir}/jobs", ["content"])
 
 
 def collect_adverts(pages: DataFrame, raw_dir: str, bronze_dir: str) -> None:
     """Replace the pages' days in the raw zone, and replace the bronze `jobs` table by their adverts."""
-    decoded = decode(pages, "document", "records")
+    decoded = decode(pages)
+    adverts = records(decoded)
     concurrently(
         pages.sparkSession,
-        lambda: _land_raw(decoded, f"{raw_dir}/jobs"),
-        lambda: write_csv(flat_table(records(decoded), KNOWN_FIELDS), f"{bronze_dir}/jobs"),
+        lambda: _land_raw(decoded, raw_dir),
+        lambda: write_csv(flat_table(adverts, field_usage(adverts)), f"{bronze_dir}/jobs"),
     )

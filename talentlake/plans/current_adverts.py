@@ -42,10 +42,10 @@ def latest_adverts(bronze: DataFrame) -> DataFrame:
 
 def fetched_adverts(pages: DataFrame) -> DataFrame:
     """Each advert's last record on newly fetched pages, cleaned."""
-    records = advert_pages.records(advert_pages.decode(pages, "records"))
-    flat = records.select("*", *[F.col("fields")[path].alias(path) for path in advert_pages.KNOWN_FIELDS])
-    order = [F.desc("collection_date"), F.desc("page_id"), F.desc("list_position")]
-    return first_per_key(_cleaned(flat, "page_id", "list_position"), ["advert_id"], order).select(*COLUMNS)
+    arrival = ["page_id", "list_position"]
+    flat = advert_pages.flat_table(advert_pages.records(advert_pages.decode(pages)), keep=arrival)
+    order = [F.desc(name) for name in ("collection_date", *arrival)]
+    return first_per_key(_cleaned(flat, *arrival), ["advert_id"], order).select(*COLUMNS)
 
 
 def advert_table(spark: SparkSession, path: str) -> VersionedTable:

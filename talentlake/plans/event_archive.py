@@ -9,7 +9,7 @@ from talentlake.sources.parquet import materialize, replace_table
 from talentlake.streaming.messages import parse_events
 
 # Among copies of one event, the smallest by these fields is kept.
-_TIE_BREAK = ("created_at", "event_type", "repo_name", "actor_login")
+_TIE_BREAK = ("created_at", "event_type", "repo_name", "actor_login", "source")
 
 
 def merge_copies(deliveries: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def merge_copies(deliveries: DataFrame) -> DataFrame:
         created_at.alias("created_at"),
         utc_date(created_at).alias("event_date"),
         "copies",
+        "kept.source",
     )
 
 

@@ -32,7 +32,7 @@ def _source_manifest(decoded: DataFrame, source: str, expected: Sequence[tuple[s
 
 def search_manifest(advert_replies: DataFrame, repository_replies: DataFrame) -> DataFrame:
     """Pages, failed pages and records per source, date and search. Expected searches without pages get zeros."""
-    adverts = advert_pages.decode(advert_replies).withColumnRenamed("search_query", "search_term")
+    adverts = advert_pages.decode(advert_replies, keep_adverts=False).withColumnRenamed("search_query", "search_term")
     repositories = repository_pages.decode(repository_replies).withColumns(
         {"search_country": F.lit(None).cast("string"), "search_term": F.col("search_language")}
     )

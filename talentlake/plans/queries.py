@@ -11,7 +11,6 @@ from talentlake import schemas
 from talentlake.functions.numbers import to_double, to_long
 from talentlake.functions.text import named
 from talentlake.inputs import BRONZE_INPUTS, read_bronze_inputs, read_cleaned, read_input, read_star
-from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending, rank_by_count
 from talentlake.operators.shaping import tag, union_all
 from talentlake.plans import advert_pages, current_adverts, gold, quality, repository_pages, serving, silver, star
@@ -19,7 +18,7 @@ from talentlake.plans.event_archive import rewrite_archive
 from talentlake.plans.lake import Lake
 from talentlake.plans.manifest import search_manifest
 from talentlake.plans.warehouse import Warehouse, load_warehouse
-from talentlake.session import concurrently, for_each
+from talentlake.session import concurrently
 from talentlake.sources.csv import read_csv
 from talentlake.sources.parquet import replace_table
 
@@ -52,10 +51,10 @@ def _lake_up_to_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _facts_with_names(facts: DataFrame, members: DataFrame, *extra: str) -> DataFrame:
+def _ids_then_values(facts: DataFrame, *more_ids: str) -> DataFrame:
     ids = [f"{dimension}_id" for dimension in schemas.DIMENSIONS]
     details = ["salary_min", "salary_max", "contract_type", "contract_time", "created_at"]
-    return star.with_names(facts, members).select("job_id", *ids, *extra, "job_title", *schemas.DIMENSIONS, *details)
+    return facts.select("job_id", *ids, *more_ids, "job_title", *schemas.DIMENSIONS, *details)
 
 
 def collect_adverts_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +105,10 @@ def collection_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advert_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all fetched adverts as one flat table, and show which fields each collection fills."""
-    adverts = advert_pages.records(advert_pages.decode(read_input(spark, data_dir, "advert_pages"), "records"))
-    replace_table(advert_pages.flat_table(adverts), f"{Lake.fresh(spark).bronze}/advert_fields")
-    return advert_pages.field_coverage(adverts)
+    adverts = advert_pages.records(advert_pages.decode(read_input(spark, data_dir, "advert_pages")))
+    usage = advert_pages.field_usage(adverts)
+    replace_table(advert_pages.flat_table(adverts, usage), f"{Lake.fresh(spark).bronze}/advert_fields")
+    return advert_pages.field_coverage(usage)
 
 
 def silver_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_up_to_gold(spark, data_dir)
     load_warehouse(spark, lake.silver, lake.gold, lake.warehouse)
     warehouse = Warehouse(spark, lake.warehouse)
-    return _facts_with_names(warehouse.facts.read(), warehouse.members())
+    return _ids_then_values(star.with_names(warehouse.facts.read(), warehouse.members()))
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,15 +192,15 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the adverts to the filled warehouse, and return the appended facts."""
     facts, members = read_star(spark, data_dir)
-    warehouse = Warehouse(spark, Lake.fresh(spark).warehouse)
-    jobs, _ = concurrently(
-        spark, lambda: _stored_silver(spark, data_dir, "jobs"), lambda: warehouse.adopt(members, facts)
+    lake, bronze = Lake.fresh(spark), {"jobs": read_input(spark, data_dir, "job_adverts")}
+    warehouse = Warehouse(spark, lake.warehouse)
+    concurrently(
+        spark, lambda: silver.write_silver(spark, bronze, lake.silver), lambda: warehouse.adopt(members, facts)
     )
-    warehouse.append(jobs, _NEW_BATCH)
-    known = star.dimension_table(members, "company").select("company_id").distinct()
-    known = known.withColumn("known_company_id", F.col("company_id"))
-    appended = lookup(warehouse.facts.read([_NEW_BATCH]), known, ["company_id"])
-    return _facts_with_names(appended, warehouse.members(), "known_company_id")
+    appended = warehouse.append(f"{lake.silver}/jobs", _NEW_BATCH)
+    last_known = star.dimension_table(members, "company").agg(F.max("company_id")).first()[0]
+    known_id = F.when(F.col("company_id") <= F.lit(last_known), F.col("company_id"))
+    return _ids_then_values(appended.withColumn("known_company_id", known_id), "known_company_id")
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,4 +274,5 @@ def event_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the event archive, stored by day with each event once."""
     lake = Lake.fresh(spark)
     archived, messages = read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "event_messages")
-    return rewrite_archive(archived, messages, f"{lake.silver}/event_days", f"{lake.quarantine}/events_without_id")
+    stored = rewrite_archive(archived, messages, f"{lake.silver}/event_days", f"{lake.quarantine}/events_without_id")
+    return stored.drop("source")

@@ -1,7 +1,8 @@
 -- uses: advert_records, repository_records
 WITH tallies AS (
     SELECT 'adzuna' AS source, collection_date, search_country, search_query AS search_term, 1 AS pages,
-           CASE WHEN http_status = 200 AND json_valid(body) THEN (json_type(body) <> 'OBJECT')::INTEGER ELSE 1 END AS failed,
+           CASE WHEN http_status = 200 AND json_valid(body) THEN (json_type(body) <> 'OBJECT')::INTEGER
+                ELSE 1 END AS failed,
            0 AS records
     FROM advert_pages
     UNION ALL

@@ -8,7 +8,9 @@ WITH deliveries AS (
            TRY_CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS happened_at
     FROM deliveries
     WHERE event_id <> ''
-    QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY origin, created_at, event_type, repo_name, actor_login)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY event_id ORDER BY origin, created_at, event_type, repo_name, actor_login
+    )
 )
 SELECT event_id, event_type, repo_name, actor_login, happened_at AS created_at, happened_at::DATE AS event_date, copies
 FROM kept

@@ -55,6 +55,6 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     return [job.result() for job in running]
 
 
-def for_each(spark: SparkSession, names: Collection[str], action: Callable) -> dict:
-    """`action(name)` for each name, run `concurrently`."""
-    return dict(zip(names, concurrently(spark, *[partial(action, name) for name in names])))
+def for_each(spark: SparkSession, items: Collection, action: Callable) -> dict:
+    """`action(item)` by item, all run `concurrently`."""
+    return dict(zip(items, concurrently(spark, *[partial(action, item) for item in items])))

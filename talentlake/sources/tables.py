@@ -44,10 +44,11 @@ class BatchedTable:
         names = self.batches() if batches is None else batches
         return _read_folders(self.spark, [self._folder(name) for name in names], self.schema)
 
-    def add(self, rows: DataFrame, batch: str) -> None:
-        """Store `rows` under the name `batch`, unless that batch is stored already."""
+    def add(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store `rows` under the name `batch`, unless that batch is stored already, and return it as stored."""
         if not files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
             _write_folder(rows, self._folder(batch), self.schema)
+        return self.read([batch])
 
     def reset(self) -> None:
         """Replace the table by one without rows."""
@@ -89,11 +90,7 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        names = self._in_use(before)
-        rows = _read_folders(self.spark, [self._folder(name) for name in names], self._stored_schema)
-        if self.key and len(names) > 1:
-            rows = first_per_key(rows, self.key, [*self.prefer, F.desc("_version")])
-        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+        return self._merged(self._in_use(before))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
@@ -103,15 +100,16 @@ class VersionedTable:
         for name in [name for name in self._made if name not in needed and self._number(name) < version]:
             self._made.pop(name).remove()
 
-    def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> None:
-        """Merge in `rows`, which hold each key at most once, and take out the keys in `removed`."""
+    def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
+        """Merge in `rows`, which hold each key at most once, and return them as stored. `removed` keys go."""
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, version, "changes")
+        name = self._write(changes, version, "changes")
         if len(self._in_use()) > self.compact_after:
             self.replace(self.read(), version)
+        return self._merged([name])
 
     def unused_folders(self) -> list[str]:
         """Folders that neither the current version nor the one before needs, for a retention job to expire.
@@ -130,11 +128,18 @@ class VersionedTable:
         start = max((index for index, name in enumerate(names) if name.endswith("full")), default=0)
         return names[start:]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _merged(self, names: Sequence[str]) -> DataFrame:
+        rows = _read_folders(self.spark, [self._folder(name) for name in names], self._stored_schema)
+        if self.key and len(names) > 1:
+            rows = first_per_key(rows, self.key, [*self.prefer, F.desc("_version")])
+        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:012d}-{kind}"
         if not files.exists(self.spark, self._folder(name)):
             self._made[name] = files.OwnFolder(self.spark, self._folder(name))
         _write_folder(rows.withColumn("_version", F.lit(version)), self._folder(name), self._stored_schema)
+        return name
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/version={name}"

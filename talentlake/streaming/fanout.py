@@ -79,7 +79,8 @@ class EventPipeline:
             "event_types": self.counts("event_type_counts").toDF("group_name", "event_count"),
             "repositories": self.counts("repository_activity").toDF("group_name", "event_count"),
         }
-        return union_all(tag(rows, sink=name) for name, rows in sinks.items()).select("sink", "group_name", "event_count")
+        stacked = union_all(tag(rows, sink=name) for name, rows in sinks.items())
+        return stacked.select("sink", "group_name", "event_count")
 
     def _stored_events(self, path: str) -> DataFrame:
         if not files.exists(self.spark, path):

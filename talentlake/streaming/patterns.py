@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.times import MICROS_PER_SECOND, seconds_between, shifted, time_slot
+from talentlake.functions.times import seconds_between, shifted, time_slot
 from talentlake.operators.joins import lookup
 from talentlake.operators.sequences import SLICE, max_before
 from talentlake.operators.shaping import require
-from talentlake.session import concurrently
 from talentlake.sources.parquet import cached
 from talentlake.sources.tables import VersionedTable
 from talentlake.streaming.counts import LATE_AFTER_SECONDS
@@ -113,45 +112,56 @@ def track_answered_forks(
     answers = VersionedTable(spark, f"{path}/answers", schema, key=[*pair, "forked_at"])
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(batch.distinct()) as steps:
-            seen.upsert(steps, version)
-            spans = _spans(steps, pair, shifted("event_time", -within), shifted("event_time", within))
-            nearby = _within(seen.read(), spans, pair, "event_time", "event_time").select(*steps.columns)
-            answers.upsert(answered_forks(nearby, within), version)
+        steps = seen.upsert(batch.distinct(), version)
+        spans = _spans(steps, pair, shifted("event_time", -within), shifted("event_time", within))
+        nearby = _within(seen.read(), spans, pair, "event_time", "event_time").select(*steps.columns)
+        answers.upsert(answered_forks(nearby, within), version)
 
     relevant = require(timed_events(messages), *pair).where(F.col("event_type").isin("ForkEvent", "PullRequestEvent"))
     steps = relevant.select(*pair, "event_time", (F.col("event_type") == "ForkEvent").alias("is_fork"))
     return Output(for_each_batch(steps, store, path, every), answers.read)
 
 
+def _bursts(events: DataFrame, threshold: int) -> DataFrame:
+    """The alerts for the windows that lie wholly within each event's `span_start` and `span_end`."""
+    slotted = events.withColumn("slot", time_slot("event_time", BURST_SLIDE_SECONDS))
+    # Plain counts rule out the quiet stretches, which are most, before any different values are counted.
+    reach = BURST_WINDOW_SECONDS // BURST_SLIDE_SECONDS - 1
+    around = F.sum("count").over(Window.partitionBy("repo_name").orderBy("slot").rangeBetween(-reach, reach))
+    slots = slotted.groupBy("repo_name", "slot").count().withColumn("around", around)
+    lively = lookup(slotted, slots.where(F.col("around") >= threshold), ["repo_name", "slot"], "left_semi")
+
+    sliding = F.window("event_time", f"{BURST_WINDOW_SECONDS} seconds", f"{BURST_SLIDE_SECONDS} seconds")
+    windows = lively.withColumn("window", sliding).where("window.start >= span_start AND window.end <= span_end")
+    counts = windows.groupBy(F.col("window.start").alias("window_start"), "repo_name").agg(
+        F.count_distinct("event_id").alias("event_count"), F.count_distinct("actor_login").alias("actor_count")
+    )
+    return counts.where(F.col("event_count") >= threshold)
+
+
 def track_bursts(messages: DataFrame, path: str, every: str | None = None, threshold: int = BURST_EVENTS) -> Output:
     """Keep an alert for each repository and sliding hour with at least `threshold` different events.
 
     Late events raise no alert and are appended to the table `late` below `path`.
     """
     spark = messages.sparkSession
-    columns = "repo_name string, event_id string, actor_login string, event_time timestamp"
-    seen = VersionedTable(spark, f"{path}/seen", columns)
-    late = VersionedTable(spark, f"{path}/late", f"{columns}, event_type string, sent_at timestamp")
+    columns = """
+        event_id string, event_type string, repo_name string, actor_login string,
+        event_time timestamp, sent_at timestamp
+    """
+    seen, late = (VersionedTable(spark, f"{path}/{name}", columns) for name in ("seen", "late"))
     schema = "window_start timestamp, repo_name string, event_count bigint, actor_count bigint"
     alerts = VersionedTable(spark, f"{path}/alerts", schema, key=["window_start", "repo_name"])
     is_late = F.col("sent_at") > shifted("event_time", LATE_AFTER_SECONDS)
     last_start = F.timestamp_seconds(time_slot("event_time", BURST_SLIDE_SECONDS) * BURST_SLIDE_SECONDS)
     first_start = shifted(last_start, BURST_SLIDE_SECONDS - BURST_WINDOW_SECONDS)
-    sliding = F.window("event_time", f"{BURST_WINDOW_SECONDS} seconds", f"{BURST_SLIDE_SECONDS} seconds")
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            punctual = batch.where(~is_late)
-            concurrently(spark, lambda: seen.upsert(punctual, version), lambda: late.upsert(batch.where(is_late), version))
-            spans = _spans(punctual, ["repo_name"], first_start, shifted(last_start, BURST_WINDOW_SECONDS))
-            nearby = _within(seen.read(), spans, ["repo_name"], "event_time", "event_time")
-            covered = (F.col("window.start") >= F.col("span_start")) & (F.col("window.end") <= F.col("span_end"))
-            windows = nearby.withColumn("window", sliding).where(covered)
-            counts = windows.groupBy(F.col("window.start").alias("window_start"), "repo_name").agg(
-                F.count_distinct("event_id").alias("event_count"), F.count_distinct("actor_login").alias("actor_count")
-            )
-            alerts.upsert(counts.where(F.col("event_count") >= threshold), version)
+        arrived = seen.upsert(batch, version)
+        late.upsert(arrived.where(is_late), version)
+        spans = _spans(arrived.where(~is_late), ["repo_name"], first_start, shifted(last_start, BURST_WINDOW_SECONDS))
+        nearby = _within(seen.read().where(~is_late), spans, ["repo_name"], "event_time", "event_time")
+        alerts.upsert(_bursts(nearby, threshold), version)
 
     events = require(timed_events(messages), "repo_name").drop("created_at", "source")
     return Output(for_each_batch(events, store, path, every), alerts.read)

@@ -67,8 +67,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts per event type and the language of the event's repository."""
-    catalogue = read_cleaned(spark, data_dir, "repositories")
-    return counts.count_by_language(_events(spark, data_dir), catalogue, new_folder(spark, "language_activity")).result()
+    catalogue, path = read_cleaned(spark, data_dir, "repositories"), new_folder(spark, "language_activity")
+    return counts.count_by_language(_events(spark, data_dir), catalogue, path).result()
 
 
 def stream_busiest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: topic_events
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY actor_login ORDER BY event_time) + INTERVAL 1800 SECOND AS pause
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY actor_login ORDER BY event_time)
+                           + INTERVAL 1800 SECOND AS pause
     FROM topic_events
     WHERE event_time IS NOT NULL AND actor_login IS NOT NULL
 ), numbered AS (

@@ -9,4 +9,6 @@ FROM (
     FROM repository_records
 )
 WHERE repository_id IS NOT NULL
-QUALIFY 1 = row_number() OVER (PARTITION BY repository_id ORDER BY collection_date DESC, page_id DESC, list_position DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY repository_id ORDER BY collection_date DESC, page_id DESC, list_position DESC
+)

@@ -27,7 +27,7 @@ def one_edit_apart(left: str, right: str) -> bool:
 
 def brute_force_groups(adverts_by_name: dict[str, int]) -> list[tuple]:
     bare = {name: re.sub(r" (inc\.|ltd|gmbh|sas|b\.v\.|nv)\Z", "", name.lower()) for name in adverts_by_name}
-    texts = {name: "".join(sign for sign in text if sign.isalpha() or sign in "0123456789") for name, text in bare.items()}
+    texts = {name: "".join(c for c in text if c.isalpha() or c in "0123456789") for name, text in bare.items()}
     groups = {name: {name} for name in texts}
     for (a, left), (b, right) in combinations(texts.items(), 2):
         if (left and left == right) or (min(len(left), len(right)) >= 8 and one_edit_apart(left, right)):
@@ -55,11 +55,16 @@ def test_company_names_on_the_edge_of_matching(spark):
     assert_rows(companies.resolve_names(adverts), brute_force_groups(dict.fromkeys(names, 1)))
 
 
+def test_an_employer_profile_spans_its_spellings(spark, awkward_dir):
+    # Advert 2 repeats 1, advert 4 repeats 3, and adverts 13 to 15 repeat 12.
+    assert_rows(queries.employer_profiles(spark, awkward_dir), [("Acme", 12, 2, 5, 50000.0), ("", 1, 1, 0, None)])
+
+
 @ALL_TABLES
 def test_active_actor_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"SELECT event_date, list(actor_login) FROM ({definition('dated_events')}) WHERE actor_login NOT NULL GROUP BY 1"
-    logins = dict(run_sql(statement, data_dir)[1])
+    statement = f"SELECT event_date, list(actor_login) FROM ({definition('dated_events')})"
+    logins = dict(run_sql(f"{statement} WHERE actor_login IS NOT NULL GROUP BY 1", data_dir)[1])
     rows = queries.approx_active_actors(spark, data_dir).collect()
     assert {row.event_date: row.event_count for row in rows} == {day: len(names) for day, names in logins.items()}
     for day, _, *estimates in rows:

@@ -46,7 +46,8 @@ def test_raw_adverts_stay_nested_and_a_rerun_replaces_only_its_day(spark, lake):
 
 
 def test_bronze_has_every_field_however_oddly_it_is_named(spark, lake):
-    body = '{"results": [{"title": "first", "title": "last", "Title": "twin", "": 1, "a`b, c": {"d": true}}, {"z": []}]}'
+    odd = '{"title": "first", "title": "last", "Title": "twin", "": 1, "a`b, c": {"d": true}}'
+    body = '{"results": [' + odd + ', {"z": []}]}'
     advert_pages.collect_adverts(pages_of(spark, ("20250101", body)), lake.raw, lake.bronze)
     bronze = read_csv(spark, f"{lake.bronze}/jobs", schemas.BRONZE["jobs"]).drop(*advert_pages.SEARCH_TAGS)
     filled = [{name: value for name, value in row.asDict().items() if value} for row in bronze.collect()]

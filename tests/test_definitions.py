@@ -15,7 +15,8 @@ def comparisons(spark, request):
         assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
 
     cases = [(case["name"], case["tables"]) for case in selected_parameters(request, "test_query_matches_its_sql")]
-    return run_ahead({(name, tables): partial(compare, name, request.getfixturevalue(tables)) for name, tables in cases})
+    checks = {(name, tables): partial(compare, name, request.getfixturevalue(tables)) for name, tables in cases}
+    return run_ahead(checks)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -1,12 +1,13 @@
 """Column expressions, value by value. The broken texts are made up for these tests."""
 
 import json
+import math
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from talentlake.functions.json import flat_fields, parse_object, parse_value
+from talentlake.functions.json import filled_paths, parse_object, parse_value, text_at
 from talentlake.functions.numbers import floor_div, to_double, to_int, years_of_experience
 from talentlake.functions.text import answer_list, fingerprint, folded, words
 from talentlake.functions.times import checked_collection_date, collection_day, to_instant, utc_date
@@ -33,13 +34,14 @@ def test_answer_lists_drop_blanks_non_answers_and_repeats(spark):
 
 def test_fingerprints_are_short_and_tell_texts_apart(spark):
     texts = ["", "a", "a" * 31, "a" * 32, "a" * 50_000, "a" * 50_000 + "b"]
-    prints = [bytes(row[0]) for row in small_table(spark, list(zip(texts)), "t string").select(fingerprint("t")).collect()]
+    table = small_table(spark, list(zip(texts)), "text string")
+    prints = [bytes(row[0]) for row in table.select(fingerprint("text")).collect()]
     assert len(set(prints)) == len(texts)
     assert max(map(len, prints)) == 32
 
 
 def test_only_numeric_text_becomes_a_double(spark):
-    numbers = {" 12 ": 12.0, "\t-1.5e3\n": -1500.0, "+.5": 0.5, "7.": 7.0, "NaN": float("nan"), "-Infinity": -float("inf")}
+    numbers = {" 12 ": 12.0, "\t-1.5e3\n": -1500.0, "+.5": 0.5, "7.": 7.0, "NaN": math.nan, "-Infinity": -math.inf}
     check(spark, to_double, {**numbers, **dict.fromkeys(["450d", "1f", "0x1p3", "45k", "52,000", "NA", ".", "", None])})
 
 
@@ -52,7 +54,7 @@ def test_years_of_experience(spark):
 
 
 def test_floor_division_is_exact_for_negative_and_huge_numbers(spark):
-    check(spark, lambda text: floor_div(text.cast("bigint"), 10), {"-1": -1, "19": 1, str(2**62 + 9): (2**62 + 9) // 10})
+    check(spark, lambda text: floor_div(text.cast("bigint"), 10), {str(n): n // 10 for n in (-1, 19, 2**62 + 9)})
 
 
 def test_times_are_utc_unless_they_have_an_offset(spark):
@@ -84,7 +86,8 @@ def test_a_bad_collection_date_parameter_is_refused(text):
 
 def test_objects_are_parsed_strictly(spark):
     valid = {'{"a": 12}': "12", '{"a": "x", "a": "y"}': "y", '{"a": {"b": [true]}}': '{"b":[true]}', ' {"a": ""}\n': ""}
-    invalid = ['{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1}]', "{'a': 1}", '[{"a": 1}]', '{"a": 1, "b": NaN}', '{"a": 1']
+    invalid = ['{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1}]', "{'a': 1}"]
+    invalid += ['[{"a": 1}]', '{"a": 1, "b": NaN}', '{"a": 1']
     check(spark, lambda text: parse_object(text, "a string")["a"], {**valid, **dict.fromkeys(invalid)})
 
 
@@ -92,6 +95,13 @@ def test_flattening_reaches_any_depth_and_keeps_lists_whole(spark):
     deep = {"leaf": 1}
     for _ in range(30):
         deep = {"n": deep}
-    record = {**deep, "list": [{"x": 1}], "none": None, "empty": {}, "text": '{"x": 1}', "a.b": "flat", "a": {"b": "nested"}}
-    expected = {"n." * 30 + "leaf": "1", "list": '[{"x":1}]', "text": '{"x": 1}', "a.b": "flat"}
-    assert spark.range(1).select(flat_fields(parse_value(F.lit(json.dumps(record))))).first()[0] == expected
+    fields = {**deep, "list": [{"x": 1}], "none": None, "empty": {}, "text": '{"x": 1}', "a.'\"?": {"b": False}}
+    record = spark.range(1).select(parse_value(F.lit(json.dumps(fields))).alias("record"))
+    paths = [tuple(path) for path in record.select(filled_paths(F.col("record"))).first()[0]]
+    texts = record.select(*[text_at(F.col("record"), path) for path in paths]).first()
+    assert dict(zip(paths, texts)) == {
+        ("n",) * 30 + ("leaf",): "1",
+        ("list",): '[{"x":1}]',
+        ("text",): '{"x": 1}',
+        ("a.'\"?", "b"): "false",
+    }

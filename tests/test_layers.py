@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from talentlake.inputs import read_bronze_inputs, read_input
 from talentlake.plans import current_adverts, gold, quality, silver

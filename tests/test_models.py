@@ -1,7 +1,6 @@
 """The models, judged on held-out data or against a direct solution."""
 
 import math
-from datetime import timedelta
 
 import numpy
 import pandas
@@ -50,7 +49,8 @@ def test_held_out_labels_never_reach_a_model(spark, awkward_dir, lake, model, wr
     honest = rows_of(model.train_and_score(adverts, lake.models).select("advert_id", model.prediction))
     assert len(honest) == adverts.count()
     assert all(prediction and prediction != math.inf for _, prediction in honest)
-    spoiled = adverts.withColumn(model.target, F.when(F.col("advert_id") % 5 == 0, wrong_label).otherwise(F.col(model.target)))
+    label = F.when(F.col("advert_id") % 5 == 0, wrong_label).otherwise(F.col(model.target))
+    spoiled = adverts.withColumn(model.target, label)
     assert_rows(model.train_and_score(spoiled, lake.models).select("advert_id", model.prediction), honest, 1e-6)
 
 
@@ -90,9 +90,9 @@ def test_segments_are_tight_and_every_developer_is_nearest_their_own(spark, samp
 
 
 def test_fewer_sets_than_segments_each_get_one(spark, awkward_dir):
-    statement = f"SELECT array_to_string(used, ';'), count(*) FROM ({definition('survey_answers')}) WHERE len(used) GROUP BY 1"
+    statement = f"SELECT array_to_string(used, ';'), count(*) FROM ({definition('survey_answers')})"
     segmented = queries.developer_segments(spark, awkward_dir)
-    assert_rows(segmented.drop("segment"), run_sql(statement, awkward_dir)[1])
+    assert_rows(segmented.drop("segment"), run_sql(f"{statement} WHERE len(used) > 0 GROUP BY 1", awkward_dir)[1])
     assert segmented.where("segment NOT BETWEEN 0 AND 5").isEmpty()
 
 
@@ -117,7 +117,8 @@ def test_titles_in_other_languages_join_their_occupation(spark, sample_dir):
 def test_a_rare_title_follows_its_words_rather_than_a_stray_search(spark):
     finds = [("Data Analyst", "data analyst")] * 9 + [("Lead Engineer", "software engineer")] * 9
     finds += [(" Sr. Analyst ", "software engineer"), ("--", "data analyst"), (None, "data analyst")]
-    adverts = small_table(spark, [(n, *find) for n, find in enumerate(finds)], "id int, title string, search_query string")
+    rows = [(number, *find) for number, find in enumerate(finds)]
+    adverts = small_table(spark, rows, "id int, title string, search_query string")
     expected = [
         ("data analyst", "data analyst", "regular", 9),
         ("lead engineer", "software engineer", "lead", 9),
@@ -127,12 +128,18 @@ def test_a_rare_title_follows_its_words_rather_than_a_stray_search(spark):
     assert_rows(title_families(adverts).drop("confidence"), expected)
 
 
-def test_recommendations_are_new_explained_and_filled_up_with_popular_ones(spark):
+def test_pay_by_occupation_pools_the_titles_of_one_family(spark, awkward_dir):
+    french = ("fr", "data engineer", "regular", 7, 31250.0, 50000.0, 50000.0)
+    untitled = ("gb", None, "regular", 1, 90000.0, 90000.0, 90000.0)
+    assert_rows(queries.salary_by_occupation(spark, awkward_dir), [french, untitled])
+
+
+def test_recommendations_are_new_and_filled_up_with_popular_ones(spark):
     histories = {"ann": "ab", "bob": "ab", "cy": "a", "di": "z", "ed": "z", "flo": "q"}
-    rows = [(actor, repo, START + timedelta(days=day)) for actor, repos in histories.items() for day, repo in enumerate(repos)]
+    rows = [(actor, repo, START) for actor, repos in histories.items() for repo in repos]
     joins = small_table(spark, rows, "actor string, repo string, joined_at timestamp")
     advice = recommendations.recommend(joins, recommendations.learn_companions(joins), k=2)
-    assert_rows(advice.where("actor_login = 'cy'"), [("cy", 1, "b", 2 / 6, "a"), ("cy", 2, "z", 0.0, None)], 1e-6)
+    assert_rows(advice.where("actor_login = 'cy'"), [("cy", 1, "b", 2 / 6), ("cy", 2, "z", 0.0)], 1e-6)
     assert all(row.repo_name not in histories[row.actor_login] for row in advice.collect())
     assert advice.count() == 2 * len(histories)
 
@@ -150,6 +157,7 @@ def test_recommendations_foresee_later_joins_better_than_popularity(spark, sampl
         "language_pay_premium",
         "developer_segments",
         "job_title_families",
+        "salary_by_occupation",
         "repository_recommendations",
     ],
 )

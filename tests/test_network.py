@@ -68,7 +68,7 @@ def test_influence_after_an_odd_number_of_iterations(spark):
 def brute_force_related(links, k: int) -> list[tuple]:
     actors, rows = actors_by_repo(links), []
     for repo, own in actors.items():
-        overlaps = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in actors.items()]
+        overlaps = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in actors.items()]
         related = [item for item in overlaps if item[0] != repo and item[1] >= 2]
         related.sort(key=lambda item: (-item[2], item[0]))
         rows += [(repo, rank, *item) for rank, item in enumerate(related[:k], 1)]

@@ -12,7 +12,7 @@ from talentlake.operators.components import connected_components
 from talentlake.operators.joins import lookup
 from talentlake.operators.percentiles import amount_percentiles
 from talentlake.operators.ranking import first_per_key, rank_by_count, top_per_key
-from talentlake.operators.sequences import SLICE, max_before, number_in_order, number_rows, slice_evenly
+from talentlake.operators.sequences import SLICE, max_before, number_in_order, read_numbered, slice_evenly
 from talentlake.sources.parquet import small_table
 from tests.support import assert_rows, final_plan, rows_of
 
@@ -87,8 +87,10 @@ def test_counts_of_different_lengths_rank_together_and_ties_share(spark):
     assert_rows(ranked, [(count, 1 + sum(other > count for other in counts)) for count in counts])
 
 
-def test_row_numbers_have_no_gaps_even_for_equal_rows(skewed):
-    numbered = rows_of(number_rows(skewed.select("key"), "number", start=10))
+def test_row_numbers_have_no_gaps_even_for_equal_rows_in_split_files(spark, skewed, settings, lake):
+    skewed.select("key").write.option("parquet.block.size", 256).parquet(lake.root)
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    numbered = rows_of(read_numbered(spark, lake.root, "number", start=10))
     assert sorted(number for number, _ in numbered) == list(range(10, 3010))
     assert Counter(key for _, key in numbered) == Counter(key for _, key in rows_of(skewed))
 

@@ -211,7 +211,8 @@ def test_a_continuous_count_follows_new_messages(spark, tmp_path):
 
 
 def test_topic_addresses():
-    assert open_topic("kafka://a.invalid:9092,b.invalid:9092/events") == KafkaTopic("a.invalid:9092,b.invalid:9092", "events")
+    servers = "a.invalid:9092,b.invalid:9092"
+    assert open_topic(f"kafka://{servers}/events") == KafkaTopic(servers, "events")
     assert open_topic("hdfs:///topics/events") == FolderTopic("hdfs:///topics/events")
     with pytest.raises(ValueError, match="kafka://host:port/name"):
         open_topic("kafka://a.invalid:9092")

@@ -52,19 +52,32 @@ def test_an_appended_batch_reuses_member_ids_and_continues_fact_ids(spark, awkwa
     assert {fact.company for fact in facts if fact.known_company_id is not None} == {"Acme"}
 
 
+def test_appended_jobs_keep_their_own_name_where_a_stored_id_has_two(spark, lake, jobs, awkward_dir):
+    warehouse = Warehouse(spark, lake.warehouse)
+    warehouse.adopt(read_star(spark, awkward_dir)[1])
+    jobs.withColumn("company", F.lit("Zeta")).write.parquet(lake.silver)
+    appended = warehouse.append(lake.silver, "july")
+    assert_rows(appended.select("company", "company_id").distinct(), [("Zeta", 2)])
+
+
+def test_the_sample_is_appended_whole(spark, sample_dir):
+    assert_restores_silver(queries.warehouse_incremental_load(spark, sample_dir), sample_dir)
+
+
 def test_a_load_that_stopped_halfway_is_finished_without_doubling(spark, lake, jobs, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
+    jobs.write.parquet(lake.silver)
     for table in (lambda warehouse: warehouse.dimensions["location"], lambda warehouse: warehouse.facts):
         interrupted = Warehouse(spark, lake.warehouse)
         monkeypatch.setattr(table(interrupted), "add", stop)
         with pytest.raises(InterruptedError):
-            interrupted.append(jobs, "july")
+            interrupted.append(lake.silver, "july")
 
     warehouse = Warehouse(spark, lake.warehouse)
     for _ in range(2):
-        warehouse.append(jobs, "july")
+        warehouse.append(lake.silver, "july")
     facts, members = warehouse.facts.read(), warehouse.members()
     assert_rows(star.with_names(facts, members).select(*jobs.columns), rows_of(jobs))
     assert star.unique_violations(facts, members).isEmpty()
