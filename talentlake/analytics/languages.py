@@ -1,10 +1,10 @@
 """Programming languages: who uses them, who wants them, and who hires for them."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import answer_list, words
+from talentlake.functions.text import answer_list, folded, words
 from talentlake.operators.joins import lookup
 from talentlake.operators.shaping import require, union_all
 from talentlake.sources.parquet import materialize
@@ -71,21 +71,21 @@ def supply_and_demand(
 ) -> DataFrame:
     """Per standard language: the bronze adverts that mention it, its silver repositories and its developers."""
 
-    def meaning(rows: DataFrame, text: Column) -> DataFrame:
-        return lookup(rows.withColumn("spelling", F.lower(text)).drop("language"), spellings, ["spelling"], "inner")
+    def understood(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("spelling", folded("spelling")), spellings, ["spelling"], "inner")
 
     # An advert comes back unchanged week after week, so its text is split into words only once.
     texts = require(adverts, "id").select("id", F.concat_ws(" ", "title", "description").alias("text")).distinct()
-    mentions = meaning(texts.select("id", F.explode(words("text")).alias("word")), F.col("word"))
-
-    wordings = survey.groupBy("languages_used").count()
-    entries = meaning(wordings.withColumn("entry", F.explode(F.split("languages_used", ";"))), F.trim("entry"))
+    mentions = understood(texts.select("id", F.explode(words("text")).alias("spelling")))
+    projects = understood(repositories.groupBy(F.col("language").alias("spelling")).count())
+    answers = survey.groupBy("languages_used").count()
+    entries = understood(answers.withColumn("spelling", F.explode(F.split("languages_used", ";"))))
     users = entries.select("languages_used", "count", "language").distinct()
 
     sides = [
         spellings.select("language"),
         mentions.groupBy("language").agg(F.count_distinct("id").alias("advert_count")),
-        meaning(repositories, F.col("language")).groupBy("language").agg(F.count("*").alias("repo_count")),
+        projects.groupBy("language").agg(F.sum("count").alias("repo_count")),
         users.groupBy("language").agg(F.sum("count").alias("developer_count")),
     ]
     counts = [F.sum(name).alias(name) for name in ("advert_count", "repo_count", "developer_count")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from talentlake import schemas
 from talentlake.functions.json import to_record
+from talentlake.plans.timeline import collection_dates
 from talentlake.searches import REPOSITORY_SOURCE
 from talentlake.session import concurrently
 from talentlake.sources import files, raw
@@ -42,8 +43,7 @@ def land_raw(pages: DataFrame, raw_dir: str) -> None:
     if files.exists(spark, root):
         # A language that an earlier run of the same day had, and this run lacks, is emptied.
         landed = spark.read.schema("value string, collection_date string, search_language string").text(root)
-        days = pages.select("collection_date").distinct()
-        same_day = landed.select(*SEARCH_TAGS).join(days, "collection_date", "left_semi").distinct()
+        same_day = landed.where(F.col("collection_date").isin(collection_dates(pages))).drop("value").distinct()
         documents = documents.unionByName(same_day.withColumn("value", F.lit("")))
     raw.land(documents, root, ["search_language"])
 

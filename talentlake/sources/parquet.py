@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Follow a Parquet file, or a folder that gains Parquet files, as a stream."""
+    files.require(spark, path, "Stream input")
     location = files.as_pattern(path) if files.is_file(spark, path) else path
     return spark.readStream.schema(schema).options(**options).parquet(location)
 

@@ -81,6 +81,16 @@ def count_by_language(events: DataFrame, repositories: DataFrame, path: str, eve
     return Output(for_each_batch(events.select("repo_name", "event_type"), store, path, every), table.read)
 
 
+def _count_in_place(counts: DataFrame, place: int) -> int:
+    """The `place`-th largest `event_count`, or 0 if there are fewer. At most `place` rows are collected."""
+    passed = 0
+    for value, rows in counts.groupBy("event_count").count().orderBy(F.desc("event_count")).take(place):
+        passed += rows
+        if passed >= place:
+            return value
+    return 0
+
+
 def track_busiest(
     events: DataFrame, path: str, every: str | None = None, share: float = 0.0005, counters: int = 10_000
 ) -> Output:
@@ -96,12 +106,10 @@ def track_busiest(
     def store(batch: DataFrame, version: int) -> None:
         names = batch.select(F.explode(F.array("repo_name", F.lit(None))).alias("repo_name"))
         merged = names.withColumn("event_count", F.lit(1)).unionByName(table.read(before=version))
-        sums = merged.groupBy("repo_name").agg(F.sum(count).alias("event_count"))
-        with cached(sums.orderBy(count.desc(), is_total.desc()).limit(counters + 2)) as largest:
-            size, smallest = largest.agg(F.count("*"), F.min(count)).first()
-            cut = smallest if size == counters + 2 else 0
-            reduced = largest.withColumn("event_count", F.when(is_total, count).otherwise(count - cut))
-            table.replace(reduced.where(count > 0), version)
+        with cached(merged.groupBy("repo_name").agg(F.sum(count).alias("event_count"))) as sums:
+            cut = _count_in_place(sums.where(~is_total), counters + 1)
+            reduced = sums.withColumn("event_count", F.when(is_total, count).otherwise(count - cut))
+            table.replace(reduced.where(count > 0).hint("rebalance"), version)
 
     def read() -> DataFrame:
         summary = table.read()

@@ -6,6 +6,7 @@ from talentlake.plans import serving
 from talentlake.plans.gold import INDICATORS
 from talentlake.plans.lake import Lake
 from talentlake.plans.warehouse import Warehouse
+from talentlake.sources import files
 from talentlake.streaming.fanout import COUNT_TABLES, EVENT_TABLE, EventPipeline
 
 _DIMENSION_VIEWS = {"companies": "company", "locations": "location", "sources": "source", "categories": "category"}
@@ -15,6 +16,7 @@ VIEWS = ("jobs", *INDICATORS, EVENT_TABLE, *COUNT_TABLES, *_DIMENSION_VIEWS)
 
 def view(spark: SparkSession, lake: Lake, name: str, limit: int | None = None) -> DataFrame:
     """One of the `VIEWS`, in its fixed order. `limit` is the page size of `jobs` and `events`."""
+    files.require(spark, lake.warehouse, "Warehouse")
     warehouse, pipeline = Warehouse(spark, lake.warehouse), EventPipeline(spark, lake)
     page = {} if limit is None else {"limit": limit}
     if name == "jobs":
