@@ -1,6 +1,7 @@
 """Strict JSON parsing, flattening of objects whose fields are not known, and JSON output."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,12 +74,14 @@ def filled_paths(record: Column) -> Column:
 
 def text_at(record: Column, path: Sequence[str]) -> Column:
     """The value at a path of field names in a variant, as text. A list is JSON text, and an object is null."""
-    value = record
-    for name in path:
-        # Spark's path syntax is the fast way, but it cannot spell every name.
-        is_plain = name.isascii() and name.isidentifier()
-        value = F.try_variant_get(value, f"$.{name}", "variant") if is_plain else value.try_cast(_FIELDS)[name]
-    return F.when(~is_object(value), value.cast("string"))
+    # Spark's path syntax is the fast way, but it cannot spell every name.
+    if all(name.isascii() and name.isidentifier() for name in path):
+        value, text = (F.try_variant_get(record, ".".join(["$", *path]), kind) for kind in ("variant", "string"))
+    else:
+        value = reduce(lambda parent, name: parent.try_cast(_FIELDS)[name], path, record)
+        text = value.cast("string")
+    # Only text that opens with a brace can have been an object, so the costlier check is rarely reached.
+    return F.when(~(text.startswith("{") & is_object(value)), text)
 
 
 def to_record(value: Column, **options: str) -> Column:

@@ -28,6 +28,11 @@ def to_instant(text: Column | str) -> Column:
     return F.when(is_usual, text).when(text.rlike(_ISO_TIME), spelled_out).try_cast("timestamp")
 
 
+def iso_text(instant: Column | str) -> Column:
+    """A timestamp as ISO 8601 text with its offset, which `to_instant` reads back exactly."""
+    return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the `seconds`-long stretch, counted from 1970, that holds the instant."""
     return floor_div(F.unix_seconds(instant), seconds)

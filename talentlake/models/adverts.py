@@ -12,14 +12,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions.numbers import is_amount
 from talentlake.functions.text import words
 from talentlake.operators.joins import lookup
 from talentlake.session import concurrently
-from talentlake.sources.parquet import materialize, replace_table
+from talentlake.sources.parquet import materialize, read_table, replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -68,6 +68,11 @@ class AdvertModel(ABC):
 
         return concurrently(adverts.sparkSession, score, lambda: model._save(path))[0]
 
+    @staticmethod
+    def read_test_report(spark: SparkSession, path: str) -> DataFrame:
+        """How the model below `path` did on the held-out adverts."""
+        return read_table(spark, f"{path}/test_report")
+
     def predict(self, adverts: DataFrame) -> DataFrame:
         """Add the prediction for each advert."""
         return self._score(adverts.withColumn("terms", self._terms()))
@@ -191,3 +196,6 @@ class CategoryModel(AdvertModel):
     @staticmethod
     def _quality() -> Column:
         return F.avg((F.col("predicted_category") == F.col("category")).cast("double")).alias("accuracy")
+
+
+ADVERT_MODELS: dict[str, type[AdvertModel]] = {"salary": SalaryModel, "category": CategoryModel}

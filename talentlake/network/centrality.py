@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.network.links import degrees
-from talentlake.operators.joins import lookup
+from talentlake.operators.joins import lookup, without
 from talentlake.sources.files import scratch_folder
 from talentlake.sources.parquet import materialize, small_table
 from talentlake.sources.tables import BatchedTable
@@ -48,7 +48,7 @@ def distance_from_hub(links: DataFrame) -> DataFrame:
         distance += 1
         actors = lookup(links, outer, ["repo"], "left_semi").select("actor").distinct()
         reached = lookup(links, actors, ["actor"], "left_semi").select("repo").distinct()
-        inner, outer = outer, add_ring(lookup(reached, inner.union(outer), ["repo"], "left_anti"), distance)
+        inner, outer = outer, add_ring(without(reached, inner.union(outer), ["repo"]), distance)
 
     hub_repo = F.lit(hub[0] if hub else None).cast("string").alias("hub_repo")
     return repos.join(rings.read(), "repo", "left").select(F.col("repo").alias("repo_name"), hub_repo, "distance")

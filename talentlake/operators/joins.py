@@ -22,3 +22,13 @@ def lookup(
         conditions.append(where)
     joined = rows.join(table.withColumnsRenamed(renamed), reduce(Column.__and__, conditions), how)
     return joined.drop(*renamed.values())
+
+
+def without(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in a `table` that has few rows per key.
+
+    Spark may move an anti join below the aggregation that produced `rows`, and then sends every copy of a
+    hot key to one task. An outer join stays where it is written.
+    """
+    found = lookup(rows, table.select(*on, F.lit(True).alias("_found")), on)
+    return found.where(F.col("_found").isNull()).drop("_found")

@@ -16,6 +16,9 @@ from talentlake.sources.parquet import materialize, read_table, small_table
 
 SLICE = "_slice"
 
+# The paths of this many files take about 100 MB, which is far cheaper to send than their rows are to shuffle.
+_MAX_BROADCAST_FILES = 500_000
+
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Store the rows with their partition and their place in it, so that no retry can change either."""
@@ -31,13 +34,14 @@ def read_numbered(spark: SparkSession, path: str, name: str, start: int = 1) ->
     """Read a stored table with its rows numbered from `start` without gaps.
 
     A row's number follows from its file and its place there, so it needs no shuffle and is the same in
-    every retry. Only the size of each file is collected.
+    every retry. One number per file is collected, less than Spark holds about the file to plan the read.
     """
     table = read_table(spark, path)
     placed = table.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
-    sizes = sorted(placed.groupBy("_file").count().collect())
-    starts = zip((file for file, _ in sizes), accumulate((size for _, size in sizes), initial=start))
-    shifted = placed.join(small_table(spark, list(starts), "_file string, _start bigint"), "_file")
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    first_numbers = list(zip(sizes, accumulate(sizes.values(), initial=start)))
+    starts = small_table(spark, first_numbers, "_file string, _start bigint")
+    shifted = placed.join(F.broadcast(starts) if len(sizes) <= _MAX_BROADCAST_FILES else starts, "_file")
     return shifted.select((F.col("_start") + F.col("_place")).alias(name), *table.columns)
 
 

@@ -49,6 +49,12 @@ def require(rows: DataFrame, *paths: str) -> DataFrame:
     return rows.where(reduce(Column.__and__, (field(rows, path).isNotNull() for path in paths)))
 
 
+def empty_as_null(rows: DataFrame) -> DataFrame:
+    """Null for the empty text in every text column, as a round trip through CSV gives."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.nullif(named(name), F.lit("")) for name in texts})
+
+
 def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The `keep` paths, as flat columns, of the rows that differ in any column at all.
 
@@ -99,10 +105,14 @@ def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The `union_all` of named tables, with each row's table name in a first column called `label`."""
+    return union_all(tag(rows, **{label: name}) for name, rows in tables.items())
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of each table."""
-    counted = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
-    return union_all(tag(count, table_name=name) for name, count in counted.items())
+    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name")
 
 
 def few_values(rows: DataFrame, column: Column | str, limit: int) -> list:

@@ -1,17 +1,22 @@
-"""Landing job-board replies, whose fields are not known beforehand, as raw JSON and as bronze."""
+"""Landing job-board replies, whose fields are not known beforehand, as raw JSON and as bronze.
+
+Raw keeps every collection day, so bronze can be recovered from it.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talentlake import schemas
 from talentlake.functions import json
+from talentlake.functions.numbers import to_long
 from talentlake.operators.shaping import few_values, tag, with_costly_column
 from talentlake.searches import ADVERT_SOURCE
 from talentlake.session import concurrently, configured
 from talentlake.sources import raw
-from talentlake.sources.csv import write_csv
+from talentlake.sources.csv import read_csv, write_csv
 from talentlake.sources.parquet import materialize
 
 SEARCH_TAGS = ("search_country", "search_query", "collection_date")
@@ -23,6 +28,7 @@ KNOWN_FIELDS = (
     "description",
     "company.display_name",
     "location.display_name",
+    "location.area",
     "category.label",
     "salary_min",
     "salary_max",
@@ -94,6 +100,12 @@ def flat_table(adverts: DataFrame, usage: DataFrame | None = None, keep: Sequenc
     return adverts.select(*columns, *SEARCH_TAGS, *keep)
 
 
+def bronze_rows(decoded: DataFrame) -> DataFrame:
+    """One flat row per advert on the pages, with every field that any of them has."""
+    adverts = records(decoded)
+    return flat_table(adverts, field_usage(adverts))
+
+
 def field_coverage(usage: DataFrame) -> DataFrame:
     """How many of each collection's adverts fill each field, zero included, and when it was first filled."""
     fields = F.lit(sorted({".".join(path) for path in _all_paths(usage)})).cast("array<string>")
@@ -113,8 +125,8 @@ def field_coverage(usage: DataFrame) -> DataFrame:
     )
 
 
-def _land_raw(decoded: DataFrame, raw_dir: str) -> None:
-    """Each day gets a document for every page, and a summary of what was searched and found."""
+def land_raw(decoded: DataFrame, raw_dir: str) -> None:
+    """Replace the pages' days in the raw zone: a document per page, and a summary of what was searched and found."""
     sourced = tag(decoded, source=ADVERT_SOURCE)
     page = F.struct(
         F.struct("source", *SEARCH_TAGS, "page_id", "page_no", "http_status").alias("metadata"),
@@ -135,9 +147,36 @@ def _land_raw(decoded: DataFrame, raw_dir: str) -> None:
 def collect_adverts(pages: DataFrame, raw_dir: str, bronze_dir: str) -> None:
     """Replace the pages' days in the raw zone, and replace the bronze `jobs` table by their adverts."""
     decoded = decode(pages)
-    adverts = records(decoded)
     concurrently(
         pages.sparkSession,
-        lambda: _land_raw(decoded, raw_dir),
-        lambda: write_csv(flat_table(adverts, field_usage(adverts)), f"{bronze_dir}/jobs"),
+        lambda: land_raw(decoded, raw_dir),
+        lambda: write_csv(bronze_rows(decoded), f"{bronze_dir}/jobs"),
     )
+
+
+def _raw_documents(
+    spark: SparkSession, raw_dir: str, content: str, first_date: str | None, last_date: str | None
+) -> DataFrame:
+    schema = f"{schemas.ADVERT_DOCUMENT}, content string"
+    documents = raw.read_documents(spark, f"{raw_dir}/jobs", schema, first_date, last_date)
+    return documents.where(F.col("content") == content)
+
+
+def read_raw(
+    spark: SparkSession, raw_dir: str, first_date: str | None = None, last_date: str | None = None
+) -> DataFrame:
+    """The landed pages of all dates, or of a range, in the shape of decoded pages."""
+    pages = _raw_documents(spark, raw_dir, "pages", first_date, last_date)
+    return pages.select("metadata.*", F.col("results").alias("adverts"))
+
+
+def replay_raw(
+    spark: SparkSession, raw_dir: str, bronze_dir: str, first_date: str | None = None, last_date: str | None = None
+) -> DataFrame:
+    """Rebuild bronze from the raw zone alone, and set each day's adverts against the count in its summary."""
+    write_csv(bronze_rows(read_raw(spark, raw_dir, first_date, last_date)), f"{bronze_dir}/jobs")
+    rebuilt = read_csv(spark, f"{bronze_dir}/jobs", schemas.BRONZE["jobs"]).groupBy("collection_date")
+    found = rebuilt.agg(F.count("*").alias("found_adverts"), F.count_distinct(to_long("id")).alias("distinct_ids"))
+    summaries = _raw_documents(spark, raw_dir, "summary", first_date, last_date)
+    declared = summaries.select("collection_date", F.col("total_results").alias("declared_adverts"))
+    return declared.join(found, "collection_date", "full").fillna(0)

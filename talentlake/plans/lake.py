@@ -43,6 +43,11 @@ class Lake:
         """The star schema and the other tables that are served."""
         return f"{self.root}/warehouse"
 
+    @property
+    def live(self) -> str:
+        """Tables that streams keep current from the event topic."""
+        return f"{self.root}/live"
+
     @property
     def quarantine(self) -> str:
         """Rows that were set aside, with the reason."""
@@ -52,3 +57,23 @@ class Lake:
     def models(self) -> str:
         """Trained models and their test results."""
         return f"{self.root}/models"
+
+    @property
+    def current_adverts(self) -> str:
+        """The table with one row per advert, into which every collection is merged."""
+        return f"{self.silver}/current_adverts"
+
+    @property
+    def current_repositories(self) -> str:
+        """The table with one row per repository, into which arriving pages are merged."""
+        return f"{self.silver}/current_repositories"
+
+    @property
+    def event_days(self) -> str:
+        """The long-term event archive, by day and with each event once."""
+        return f"{self.silver}/event_days"
+
+    @property
+    def salary_ledger(self) -> str:
+        """The totals behind the all-time salary indicators."""
+        return f"{self.gold}/salary_ledger"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from talentlake import searches
 from talentlake.operators.shaping import tag
 from talentlake.plans import advert_pages, repository_pages
+from talentlake.sources.parquet import replace_table
 
 _SEARCH = ("collection_date", "search_country", "search_term")
 _COUNTS = ("page_count", "failed_pages", "record_count")
@@ -41,3 +42,8 @@ def search_manifest(advert_replies: DataFrame, repository_replies: DataFrame) ->
     return _source_manifest(adverts, searches.ADVERT_SOURCE, advert_searches).unionByName(
         _source_manifest(repositories, searches.REPOSITORY_SOURCE, repository_searches)
     )
+
+
+def write_manifest(advert_replies: DataFrame, repository_replies: DataFrame, gold_dir: str) -> DataFrame:
+    """Replace the stored `search_manifest`, and return it as stored."""
+    return replace_table(search_manifest(advert_replies, repository_replies), f"{gold_dir}/collection_manifest")

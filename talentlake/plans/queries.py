@@ -12,11 +12,11 @@ from talentlake.functions.numbers import to_double, to_long
 from talentlake.functions.text import named
 from talentlake.inputs import BRONZE_INPUTS, read_bronze_inputs, read_cleaned, read_input, read_star
 from talentlake.operators.ranking import ascending, rank_by_count
-from talentlake.operators.shaping import tag, union_all
+from talentlake.operators.shaping import stack, union_all
 from talentlake.plans import advert_pages, current_adverts, gold, quality, repository_pages, serving, silver, star
 from talentlake.plans.event_archive import rewrite_archive
 from talentlake.plans.lake import Lake
-from talentlake.plans.manifest import search_manifest
+from talentlake.plans.manifest import write_manifest
 from talentlake.plans.warehouse import Warehouse, load_warehouse
 from talentlake.session import concurrently
 from talentlake.sources.csv import read_csv
@@ -99,8 +99,8 @@ def collect_repositories_to_bronze(spark: SparkSession, data_dir: str) -> DataFr
 
 def collection_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what every requested search returned on each collection date."""
-    manifest = search_manifest(read_input(spark, data_dir, "advert_pages"), read_input(spark, data_dir, "repo_pages"))
-    return replace_table(manifest, f"{Lake.fresh(spark).gold}/collection_manifest")
+    adverts, repositories = read_input(spark, data_dir, "advert_pages"), read_input(spark, data_dir, "repo_pages")
+    return write_manifest(adverts, repositories, Lake.fresh(spark).gold)
 
 
 def advert_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +129,13 @@ def silver_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that do not reach silver, and count every row by its outcome."""
     outcomes = quality.quarantine_rejects(spark, read_bronze_inputs(spark, data_dir), Lake.fresh(spark).quarantine)
-    return union_all(tag(counts, table_name=BRONZE_INPUTS[name]) for name, counts in outcomes.items())
+    return stack({BRONZE_INPUTS[name]: counts for name, counts in outcomes.items()}, "table_name")
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the three bronze tables."""
-    return union_all(
-        tag(quality.profile_text_columns(rows), table_name=BRONZE_INPUTS[name])
-        for name, rows in read_bronze_inputs(spark, data_dir).items()
-    )
+    bronze = read_bronze_inputs(spark, data_dir)
+    return stack({BRONZE_INPUTS[name]: quality.profile_text_columns(bronze[name]) for name in bronze}, "table_name")
 
 
 def jobs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +160,10 @@ def developer_salary_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold, and return the four gold tables stacked."""
-    stacked = union_all(
-        tag(table.toDF("group_name", "row_count", *table.columns[2:]), gold_table=name)
-        for name, table in gold.read_gold(spark, _lake_up_to_gold(spark, data_dir).gold).items()
-    )
+    tables = gold.read_gold(spark, _lake_up_to_gold(spark, data_dir).gold)
+    renamed = {name: table.toDF("group_name", "row_count", *table.columns[2:]) for name, table in tables.items()}
     measures = [F.coalesce(*sources).alias(name) for name, sources in _STACKED_MEASURES.items()]
-    return stacked.select("gold_table", "group_name", "row_count", *measures)
+    return stack(renamed, "gold_table").select("gold_table", "group_name", "row_count", *measures)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,11 +240,11 @@ def ranked_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank event types and repositories by their all-time number of events."""
     events = read_input(spark, data_dir, "event_log")
 
-    def ranking(name: str, column: str) -> DataFrame:
+    def ranking(column: str) -> DataFrame:
         counts = events.groupBy(F.col(column).alias("group_name")).agg(F.count("*").alias("event_count"))
-        return tag(rank_by_count(counts, "event_count"), ranking=name)
+        return rank_by_count(counts, "event_count")
 
-    both = ranking("event_types", "event_type").union(ranking("repositories", "repo_name"))
+    both = stack({"event_types": ranking("event_type"), "repositories": ranking("repo_name")}, "ranking")
     return both.orderBy(*ascending("ranking", "count_rank", "group_name"))
 
 
@@ -259,7 +255,7 @@ def latest_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current adverts, merge the fetched pages into them, and show what happened to each."""
-    table = current_adverts.advert_table(spark, f"{Lake.fresh(spark).silver}/current_adverts")
+    table = current_adverts.advert_table(spark, Lake.fresh(spark).current_adverts)
     _, fetched = concurrently(
         spark,
         lambda: table.replace(latest_adverts(spark, data_dir), table.next_version()),
@@ -274,5 +270,5 @@ def event_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the event archive, stored by day with each event once."""
     lake = Lake.fresh(spark)
     archived, messages = read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "event_messages")
-    stored = rewrite_archive(archived, messages, f"{lake.silver}/event_days", f"{lake.quarantine}/events_without_id")
+    stored = rewrite_archive(archived, messages, lake.event_days, f"{lake.quarantine}/events_without_id")
     return stored.drop("source")

@@ -1,5 +1,10 @@
 """Declared schemas of everything that is read as a stream or from text, and of the warehouse."""
 
+ADVERT_DOCUMENT = """
+    metadata struct<page_id: bigint, search_country: string, search_query: string, collection_date: string>,
+    total_results bigint, results array<variant>
+"""
+
 REPOSITORY_RECORD = """
     id bigint, name string, full_name string, owner struct<login: string>, language string,
     stargazers_count bigint, forks_count bigint, open_issues_count bigint,
@@ -64,6 +69,7 @@ POLLED_EVENTS = """
 """
 
 MESSAGES = "message_offset bigint, sent_at timestamp, value binary"
+DEAD_LETTERS = "message_offset bigint, sent_at timestamp, reason string, byte_count int, value binary"
 
 EVENT_FIELDS = ("event_id", "event_type", "repo_name", "actor_login", "created_at", "source")
 EVENTS = ", ".join(f"{field} string" for field in EVENT_FIELDS)

@@ -1,6 +1,8 @@
 """Headed UTF-8 CSV in which quotes are doubled and a field may span lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -13,6 +15,8 @@ ROWS_PER_FILE = 250_000
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+_log = logging.getLogger(__name__)
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, as_text: bool = False) -> DataFrame:
     """Read a CSV file or a folder of them. Empty fields are null.
@@ -34,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, as_text:
     if as_text:
         return table
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         field = declared.get(name.lower())
         return named(name) if field is None else named(name).try_cast(field.dataType).alias(field.name)
 
@@ -53,3 +57,4 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer = flat.select(*cells).write.mode("overwrite")
     writer.options(**_DIALECT, **files.MARK_FINISHED, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
+    _log.info("Replaced %s", path)

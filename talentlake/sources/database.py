@@ -1,9 +1,16 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database, reached over JDBC.
 
+Spark commits each task's rows on their own, so a task that commits and then loses its executor stores them
+twice. No task therefore writes to a served table. Tasks fill a staging table, and one transaction moves its
+rows over if their number is right. Readers see the table as it was before or as it is after.
+"""
+
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +20,63 @@ from pyspark.sql.types import StructType
 from talentlake.sources.parquet import cached, empty_table
 
 _SETTING_PREFIX = "spark.talentlake.jdbc."
-_BATCH_ATTEMPTS = 3
+_STAGING_PREFIX = "talentlake_staging_"
+_STAGING_ATTEMPTS = 3
+
+_log = logging.getLogger(__name__)
+
+
+class _Connection:
+    """A plain JDBC connection, for the statements that Spark's reader and writer cannot issue."""
+
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str]):
+        properties = spark._jvm.java.util.Properties()
+        for key, value in options.items():
+            properties.setProperty(key, value)
+        self._jdbc = spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+        self._jdbc.setAutoCommit(False)
+        self._statement = self._jdbc.createStatement()
+        self._quote = self._jdbc.getMetaData().getIdentifierQuoteString()
+
+    def columns(self, table: str) -> dict[str, str]:
+        """The table's column names, quoted as the database spells them, by their lower case."""
+        described = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        names = [described.getColumnName(place + 1) for place in range(described.getColumnCount())]
+        return {name.lower(): f"{self._quote}{name}{self._quote}" for name in names}
+
+    def bounds(self, table: str, column: str) -> tuple[int, int]:
+        """The least and the greatest value of a whole-number column; zeros if it has none."""
+        name = self.columns(table)[column.lower()]
+        result = self._statement.executeQuery(f"SELECT MIN({name}), MAX({name}) FROM {table}")
+        result.next()
+        return result.getLong(1), result.getLong(2)
+
+    def execute(self, statement: str) -> int:
+        """Run a statement, and return the number of rows that it changed."""
+        return self._statement.executeLargeUpdate(statement)
+
+    def copy(self, source: str, target: str) -> int:
+        """Add all rows of one table to another, matching columns by name, and return their number."""
+        given, stored = self.columns(source), self.columns(target)
+        if unknown := sorted(given.keys() - stored.keys()):
+            raise ValueError(f"The database table {target} lacks the columns {', '.join(unknown)}")
+        into = ", ".join(stored[name] for name in given)
+        return self.execute(f"INSERT INTO {target} ({into}) SELECT {', '.join(given.values())} FROM {source}")
+
+    def commit(self) -> None:
+        """Keep the changes made so far."""
+        self._jdbc.commit()
+
+    def close(self) -> None:
+        """Undo whatever was not committed, and disconnect."""
+        try:
+            self._jdbc.rollback()
+        finally:
+            self._jdbc.close()
+
+
+# Deletes the rows that a write supersedes, given the connection, the served table and its staging table.
+_Clear = Callable[[_Connection, str, str], object]
 
 
 @dataclass(frozen=True)
@@ -25,7 +88,7 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database | None":
+    def from_settings(cls, spark: SparkSession) -> Self | None:
         """The database in `spark.talentlake.jdbc.url`, if any. Other keys with that prefix are its options."""
         options = {
             key.removeprefix(_SETTING_PREFIX): value
@@ -36,83 +99,128 @@ class Database:
         return cls(url, options, connections) if url else None
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> "Database":
+    def in_process(cls, spark: SparkSession) -> Self:
         """A new, empty Derby database in this process's memory. Executors elsewhere cannot see it."""
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        # Derby stores text as CLOB, which it cannot compare, so filters have to stay in Spark.
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})
+        # Derby stores text as CLOB, which it cannot compare, so filters have to stay in Spark. Its writers
+        # queue for one log, so more than a few only slow each other down.
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"}, connections=4)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; with `split_by`, over several connections, each taking a range of that number."""
-        options = {**self._spark_options(), "dbtable": table}
+        reader = spark.read.format("jdbc").options(**self._spark_options(table))
         if split_by is not None:
-            with self._connect(spark) as (statement, quote):
-                column = f"{quote}{split_by}{quote}"
-                bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-                bounds.next()
-                low, high = bounds.getLong(1), bounds.getLong(2)
-            options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return spark.read.format("jdbc").options(**options).load()
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._write(rows, table, "append")
-
-    def replace(self, rows: DataFrame, table: str, keep_definition: bool = True) -> None:
-        """Replace a table's rows. Readers may see it empty or partly filled meanwhile.
-
-        With `keep_definition` its types, indexes and grants stay; otherwise it is dropped and made anew.
+            with self._connect(spark) as connection:
+                low, high = connection.bounds(table, split_by)
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return reader.load()
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements, such as table definitions, in one transaction."""
+        with self._connect(spark) as connection:
+            for statement in statements:
+                connection.execute(statement)
+            connection.commit()
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to each named table, creating it if need be. Name parents before the tables that refer to them."""
+        self._define(tables, "ignore")
+        self._publish(tables, lambda *_: None)
+
+    def replace(self, tables: Mapping[str, DataFrame], keep_definition: bool = True) -> None:
+        """Replace the rows of all named tables at once. Name parents before the tables that refer to them.
+
+        With `keep_definition` their types, constraints and grants stay. Otherwise they are dropped and made
+        anew, and stand empty until the rows arrive.
         """
-        self._write(rows, table, "overwrite", truncate=keep_definition)
+        self._define(tables, "ignore" if keep_definition else "overwrite")
+        self._publish(tables, lambda connection, table, _: connection.execute(f"DELETE FROM {table}"))
+
+    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
+        """Store rows in place of those with the same text in `key`, null included. Other rows are not touched."""
+
+        def comparable(column: str) -> str:
+            # Derby cannot compare a CLOB, and passes over trailing spaces in other text.
+            return f"CAST({column} || '.' AS VARCHAR(32672))" if self.url.startswith("jdbc:derby:") else column
+
+        def clear(connection: _Connection, served: str, staging: str) -> None:
+            old, new = (connection.columns(name)[key.lower()] for name in (served, staging))
+            delete = f"DELETE FROM {served} WHERE"
+            connection.execute(f"{delete} {comparable(old)} IN (SELECT {comparable(new)} FROM {staging})")
+            connection.execute(f"{delete} {old} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {new} IS NULL)")
+
+        self._define({table: rows}, "ignore")
+        self._publish({table: rows}, clear)
 
     def prepare_batches(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Create the table for `append_batch` unless it exists, with an index to find a batch's rows by."""
-        columns = empty_table(spark, schema).withColumn("batch_id", F.lit(0).cast("bigint"))
         try:
-            self._write(columns, table, "errorifexists")
+            self._define({table: _in_batch(empty_table(spark, schema), 0)}, "errorifexists")
         except AnalysisException as error:
             if "already exists" not in str(error):
                 raise
             return
-        with self._connect(spark) as (statement, quote):
+        with self._connect(spark) as connection:
             index = f"{table.rpartition('.')[2]}_batch"
-            statement.executeUpdate(f"CREATE INDEX {index} ON {table} ({quote}batch_id{quote})")
+            connection.execute(f"CREATE INDEX {index} ON {table} ({connection.columns(table)['batch_id']})")
+            connection.commit()
 
     def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        """Store rows under a `batch_id` exactly once, whatever an earlier attempt left behind.
-
-        A task that commits and then loses its executor is run again, so the stored rows are counted and
-        the batch is rewritten if they are too many.
-        """
-        spark = rows.sparkSession
-        with cached(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as batch:
-            with self._connect(spark) as (statement, quote):
-                this_batch = f"FROM {table} WHERE {quote}batch_id{quote} = {int(batch_id)}"
-                for _ in range(_BATCH_ATTEMPTS):
-                    statement.executeUpdate(f"DELETE {this_batch}")
-                    self.append(batch, table)
-                    stored = statement.executeQuery(f"SELECT COUNT(*) {this_batch}")
-                    if stored.next() and stored.getLong(1) == batch.count():
-                        return
-        raise RuntimeError(f"Batch {batch_id} could not be stored exactly once in {table}")
-
-    def _spark_options(self) -> dict:
-        defaults = {"numPartitions": self.connections, "batchsize": 5000, "fetchsize": 5000}
-        return {**defaults, **self.options, "url": self.url}
-
-    def _write(self, rows: DataFrame, table: str, mode: str, **options) -> None:
-        writer = rows.write.format("jdbc").mode(mode)
-        writer.options(**{**self._spark_options(), **options, "dbtable": table}).save()
+        """Store rows under a `batch_id` exactly once, whatever an earlier attempt left behind."""
+
+        def clear(connection: _Connection, served: str, _: str) -> None:
+            connection.execute(f"DELETE FROM {served} WHERE {connection.columns(served)['batch_id']} = {batch_id:d}")
+
+        with cached(_in_batch(rows, batch_id)) as batch:
+            self._publish({table: batch}, clear)
+
+    def _define(self, tables: Mapping[str, DataFrame], mode: str) -> None:
+        for name, rows in tables.items():
+            self._write(empty_table(rows.sparkSession, rows.schema), name, mode)
+
+    def _publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> None:
+        for attempt in range(1, _STAGING_ATTEMPTS + 1):
+            if not tables or self._try_to_publish(tables, clear):
+                return
+            _log.warning("A repeated task doubled staged rows of %s in attempt %d", ", ".join(tables), attempt)
+        raise RuntimeError(f"The rows of {', '.join(tables)} could not be staged exactly once")
+
+    def _try_to_publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> bool:
+        """Stage the tables and move them over. Nothing changes if one was staged with a wrong number of rows."""
+        spark = next(iter(tables.values())).sparkSession
+        with ExitStack() as cleanup:
+            staged = {name: cleanup.enter_context(self._staged(rows)) for name, rows in tables.items()}
+            sizes = {name: rows.count() for name, rows in tables.items()}
+            with self._connect(spark) as connection:
+                for name in reversed(staged):
+                    clear(connection, name, staged[name])
+                if any(connection.copy(staged[name], name) != sizes[name] for name in staged):
+                    return False
+                connection.commit()
+        return True
 
     @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator[tuple]:
-        """A JDBC statement, and the database's quote for names, for what Spark's writer cannot say."""
-        properties = spark._jvm.java.util.Properties()
-        for key, value in self.options.items():
-            properties.setProperty(key, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds `rows` until the block ends."""
+        name = f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
+        self._define({name: rows}, "errorifexists")
         try:
-            yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+            self._write(rows, name, "append")
+            yield name
         finally:
-            connection.close()
+            self.execute(rows.sparkSession, f"DROP TABLE {name}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format("jdbc").mode(mode).options(**self._spark_options(table)).save()
+
+    def _spark_options(self, table: str) -> dict:
+        defaults = {"numPartitions": self.connections, "batchsize": 5000, "fetchsize": 5000}
+        return {**defaults, **self.options, "url": self.url, "dbtable": table}
+
+    def _connect(self, spark: SparkSession) -> closing[_Connection]:
+        return closing(_Connection(spark, self.url, self.options))
+
+
+def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

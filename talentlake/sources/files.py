@@ -27,6 +27,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def finished_folders(spark: SparkSession, parent: str, key: str) -> list[str]:
     """The sorted values of the `key=value` folders in `parent` whose write ran to its end."""
     system, markers = _locate(spark, f"{parent}/{key}=*/_SUCCESS")

@@ -1,5 +1,6 @@
 """Parquet tables: inputs, replaced outputs and intermediate results."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from talentlake.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, failing clearly if it is not there."""
@@ -24,19 +27,25 @@ def read_stream(spark: SparkSession, path: str, schema: str, **options: str) ->
     return spark.readStream.schema(schema).options(**options).parquet(location)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at `path` by `rows`, and return it as stored."""
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the whole table at `path` by `rows`, and return it as stored."""
+    stored = _store(rows, path, partition_by)
+    _log.info("Replaced %s", path)
+    return stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they stay until the application ends.
 
     The result outlives any executor, has no lineage, and has a measured size for Spark to plan joins by.
     """
-    return replace_table(rows, files.scratch_folder(rows.sparkSession))
+    return _store(rows, files.scratch_folder(rows.sparkSession))
 
 
 @contextmanager

@@ -7,6 +7,7 @@ table has one writer at a time.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +62,21 @@ class BatchedTable:
         return f"{self.path}/batch={batch}"
 
 
+class _Span(NamedTuple):
+    """The versions, `first` to `last`, whose outcome one folder holds. From 0 on, that is the whole table."""
+
+    first: int
+    last: int
+
+
 class VersionedTable:
     """A table of one row per key that is kept current by numbered upserts.
 
     An upsert writes only the rows that changed. A read shows, per key, the first row in `prefer` order and
-    then the newest; a table without key keeps every row. After `compact_after` upserts the table is written
-    out in full, which bounds what a read has to merge. Writing a version again replaces it, so a replayed
-    stream batch is harmless.
+    then the newest; a table without key keeps every row. Filters on key columns reach the files before that
+    merge. Writing a version again replaces it, so a replayed stream batch is harmless.
+
+    A read merges at most `compact_after` folders. Beyond that, the newer folders are combined into one.
     """
 
     def __init__(
@@ -82,68 +91,102 @@ class VersionedTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.key, self.prefer, self.compact_after = key, prefer, compact_after
         self._stored_schema = f"{schema}, _version bigint, _removed boolean"
-        self._made: dict[str, files.OwnFolder] = {}
+        self._made: dict[_Span, files.OwnFolder] = {}
 
     def next_version(self) -> int:
         """The number after the newest stored version; 0 for a table that was never written."""
-        return max(map(self._number, self._in_use()), default=-1) + 1
+        return max((span.last for span in self._stored()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        return self._merged(self._in_use(before))
+        return _visible(self._merged(self._in_use(before)))
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows.withColumn("_removed", F.lit(False)), version, "full")
-        # What the previous version consists of stays, for readers at work and for a replay.
-        needed = self._in_use(before=version)
-        for name in [name for name in self._made if name not in needed and self._number(name) < version]:
-            self._made.pop(name).remove()
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        stored = self._write(_stamped(rows, version), _Span(0, version))
+        self._remove_own_unused()
+        return stored
 
     def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, and return them as stored. `removed` keys go."""
-        changes = rows.withColumn("_removed", F.lit(False))
+        changes = _stamped(rows, version)
         if removed is not None:
-            gone = removed.select(*self.key, F.lit(True).alias("_removed"))
+            gone = _stamped(removed.select(*self.key), version, removed=True)
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        name = self._write(changes, version, "changes")
-        if len(self._in_use()) > self.compact_after:
-            self.replace(self.read(), version)
-        return self._merged([name])
+        stored = self._write(changes, _Span(version, version))
+        self._compact()
+        return stored
 
     def unused_folders(self) -> list[str]:
         """Folders that neither the current version nor the one before needs, for a retention job to expire.
 
         A writer removes only the versions that it wrote itself, so every restart leaves a few behind.
         """
+        return [self._folder(span) for span in self._unused()]
+
+    def _compact(self) -> None:
+        """Combine folders when there are too many, sparing old ones that outweigh all after them.
+
+        A folder is rewritten only once as much again has arrived, so a long history is rewritten rarely.
+        """
+        spans = self._in_use()
+        if len(spans) <= self.compact_after:
+            return
+        sizes = [files.size(self.spark, self._folder(span)) for span in spans]
+        spared = 0
+        while spared < len(spans) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        merged = self._merged(spans[spared:])
+        if spared:
+            self._write(merged, _Span(spans[spared].first, spans[-1].last))
+        else:
+            self._write(merged.where(~F.col("_removed")), _Span(0, spans[-1].last))
+        self._remove_own_unused()
+
+    def _stored(self) -> list[_Span]:
+        """All finished folders, oldest first. One that combines others comes after them."""
+        names = files.finished_folders(self.spark, self.path, "version")
+        spans = [_Span(*map(int, name.split("-"))) for name in names]
+        return sorted(spans, key=lambda span: (span.last, -span.first))
+
+    def _in_use(self, before: int | None = None) -> list[_Span]:
+        """The folders that no later one covers."""
+        in_use: list[_Span] = []
+        for span in self._stored():
+            if before is None or span.last < before:
+                in_use = [*(earlier for earlier in in_use if earlier.last < span.first), span]
+        return in_use
+
+    def _unused(self) -> list[_Span]:
+        # What the previous version consists of stays, for readers at work and for a replay.
         newest = self.next_version() - 1
         needed = self._in_use(before=newest)
-        stored = files.finished_folders(self.spark, self.path, "version")
-        return [self._folder(name) for name in stored if name not in needed and self._number(name) < newest]
-
-    def _in_use(self, before: int | None = None) -> list[str]:
-        """The last full version and the changes after it."""
-        stored = files.finished_folders(self.spark, self.path, "version")
-        names = [name for name in stored if before is None or self._number(name) < before]
-        start = max((index for index, name in enumerate(names) if name.endswith("full")), default=0)
-        return names[start:]
-
-    def _merged(self, names: Sequence[str]) -> DataFrame:
-        rows = _read_folders(self.spark, [self._folder(name) for name in names], self._stored_schema)
-        if self.key and len(names) > 1:
-            rows = first_per_key(rows, self.key, [*self.prefer, F.desc("_version")])
-        return rows.where(~F.col("_removed")).drop("_version", "_removed")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        name = f"{version:012d}-{kind}"
-        if not files.exists(self.spark, self._folder(name)):
-            self._made[name] = files.OwnFolder(self.spark, self._folder(name))
-        _write_folder(rows.withColumn("_version", F.lit(version)), self._folder(name), self._stored_schema)
-        return name
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/version={name}"
-
-    @staticmethod
-    def _number(name: str) -> int:
-        return int(name.partition("-")[0])
+        return [span for span in self._stored() if span.last < newest and span not in needed]
+
+    def _remove_own_unused(self) -> None:
+        for span in self._made.keys() & self._unused():
+            self._made.pop(span).remove()
+
+    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
+        rows = _read_folders(self.spark, [self._folder(span) for span in spans], self._stored_schema)
+        if self.key and len(spans) > 1:
+            return first_per_key(rows, self.key, [*self.prefer, F.desc("_version")])
+        return rows
+
+    def _write(self, rows: DataFrame, span: _Span) -> DataFrame:
+        folder = self._folder(span)
+        if not files.exists(self.spark, folder):
+            self._made[span] = files.OwnFolder(self.spark, folder)
+        _write_folder(rows, folder, self._stored_schema)
+        return _visible(self._merged([span]))
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/version={span.first:012d}-{span.last:012d}"
+
+
+def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+    return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
+
+
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("_removed")).drop("_version", "_removed")

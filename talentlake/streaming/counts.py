@@ -15,6 +15,10 @@ from talentlake.streaming.outputs import Output, for_each_batch
 # An event that reaches the topic more than this many seconds after it happened is late.
 LATE_AFTER_SECONDS = 600
 
+# A repository is busy from this share of all events on; the counters keep estimates within 0.01% of the total.
+BUSY_SHARE = 0.0005
+BUSY_COUNTERS = 10_000
+
 
 def count_table(spark: SparkSession, path: str, *keys: str) -> VersionedTable:
     """The stored `event_count` per value of the text columns `keys`."""
@@ -29,7 +33,7 @@ def count_events(
     few_keys: bool = False,
     after_batch: Callable[[DataFrame], None] | None = None,
 ) -> Output:
-    """Keep an all-time count per `key`, and hand the current table to `after_batch` each time.
+    """Keep an all-time count per `key`, and hand the counts that each batch wrote to `after_batch`.
 
     With `few_keys` each batch replaces the whole table; otherwise it writes only the counts that changed.
     """
@@ -37,12 +41,18 @@ def count_events(
     write, mode = (table.replace, "complete") if few_keys else (table.upsert, "update")
 
     def store(batch: DataFrame, version: int) -> None:
-        write(batch, version)
+        written = write(batch, version)
         if after_batch is not None:
-            after_batch(table.read())
+            after_batch(written)
 
     counts = events.groupBy(key).agg(F.count("*").alias("event_count"))
-    return Output(for_each_batch(counts, store, path, every, mode), table.read)
+    return Output(for_each_batch(counts, store, path, every, mode, state_on_disk=not few_keys), table.read)
+
+
+def hourly_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `count_hourly` keeps."""
+    schema = "hour_start timestamp, event_type string, event_count bigint, late_count bigint, max_delay_seconds bigint"
+    return VersionedTable(spark, path, schema, key=["hour_start", "event_type"])
 
 
 def count_hourly(messages: DataFrame, path: str, every: str | None = None) -> Output:
@@ -50,8 +60,7 @@ def count_hourly(messages: DataFrame, path: str, every: str | None = None) -> Ou
 
     State grows with hours times types, not with the number of events.
     """
-    schema = "hour_start timestamp, event_type string, event_count bigint, late_count bigint, max_delay_seconds bigint"
-    table = VersionedTable(messages.sparkSession, path, schema, key=["hour_start", "event_type"])
+    table = hourly_table(messages.sparkSession, path)
     delay = F.unix_seconds("sent_at") - F.unix_seconds("event_time")
     hours = timed_events(messages).groupBy(F.window("event_time", "1 hour"), "event_type")
     counts = hours.agg(
@@ -62,12 +71,17 @@ def count_hourly(messages: DataFrame, path: str, every: str | None = None) -> Ou
     return Output(for_each_batch(counts, table.upsert, path, every, "update"), table.read)
 
 
+def language_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `count_by_language` keeps."""
+    return count_table(spark, path, "language", "event_type")
+
+
 def count_by_language(events: DataFrame, repositories: DataFrame, path: str, every: str | None = None) -> Output:
     """Keep counts per event type and the language that the silver `repositories` give, null without a match.
 
     Each batch is counted per repository before it meets the catalogue, so a busy repository is one row there.
     """
-    table = count_table(events.sparkSession, path, "language", "event_type")
+    table = language_table(events.sparkSession, path)
     named = require(repositories, "full_name").withColumn("repository", F.lower("full_name"))
     newest = first_per_key(named, ["repository"], [F.desc_nulls_last("repository_id")])
     catalogue = materialize(newest.select("repository", "language"))
@@ -92,7 +106,7 @@ def _count_in_place(counts: DataFrame, place: int) -> int:
 
 
 def track_busiest(
-    events: DataFrame, path: str, every: str | None = None, share: float = 0.0005, counters: int = 10_000
+    events: DataFrame, path: str, every: str | None = None, share: float = BUSY_SHARE, counters: int = BUSY_COUNTERS
 ) -> Output:
     """List every repository that has at least `share` of all events, keeping only `counters` counts.
 
@@ -111,13 +125,17 @@ def track_busiest(
             reduced = sums.withColumn("event_count", F.when(is_total, count).otherwise(count - cut))
             table.replace(reduced.where(count > 0).hint("rebalance"), version)
 
-    def read() -> DataFrame:
-        summary = table.read()
-        total, counted = summary.agg(F.max(count), F.sum(F.when(~is_total, count))).fillna(0).first()
-        most_missed = (total - counted) / (counters + 1)
-        busiest = summary.where(~is_total & (count + most_missed >= share * total))
-        return busiest.select(
-            "repo_name", count.alias("estimated_events"), F.lit(total).cast("bigint").alias("total_events")
-        )
+    query = for_each_batch(require(events, "repo_name").select("repo_name"), store, path, every)
+    return Output(query, lambda: read_busiest(events.sparkSession, path, share, counters))
 
-    return Output(for_each_batch(require(events, "repo_name").select("repo_name"), store, path, every), read)
+
+def read_busiest(spark: SparkSession, path: str, share: float = BUSY_SHARE, counters: int = BUSY_COUNTERS) -> DataFrame:
+    """The repositories in the summary of `track_busiest` whose true count may reach `share` of the total."""
+    summary = count_table(spark, path, "repo_name").read()
+    count, is_total = F.col("event_count"), F.col("repo_name").isNull()
+    total, counted = summary.agg(F.max(count), F.sum(F.when(~is_total, count))).fillna(0).first()
+    most_missed = (total - counted) / (counters + 1)
+    busiest = summary.where(~is_total & (count + most_missed >= share * total))
+    return busiest.select(
+        "repo_name", count.alias("estimated_events"), F.lit(total).cast("bigint").alias("total_events")
+    )

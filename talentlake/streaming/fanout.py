@@ -5,16 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from talentlake import schemas
-from talentlake.operators.shaping import tag, union_all
+from talentlake.operators.shaping import stack
 from talentlake.plans.lake import Lake
-from talentlake.sources import files
 from talentlake.sources.database import Database
-from talentlake.sources.parquet import empty_table, read_stream
+from talentlake.sources.parquet import read_stream
 from talentlake.streaming.counts import count_events, count_table
 from talentlake.streaming.events import append_to_database, archive_events
-from talentlake.streaming.outputs import append_rows, await_all
+from talentlake.streaming.outputs import append_rows, await_all, read_appended
 from talentlake.streaming.topics import Topic
 
 EVENT_TABLE = "events"
@@ -39,7 +39,7 @@ class EventPipeline:
         with ExitStack() as cleanup:
             queries = []
 
-            def started(query) -> None:
+            def started(query: StreamingQuery) -> None:
                 queries.append(query)
                 cleanup.callback(query.stop)
 
@@ -49,19 +49,20 @@ class EventPipeline:
             events = read_stream(self.spark, self._archive_path, schemas.EVENTS)
             started(append_rows(events, self._path(EVENT_TABLE), every).query)
             for name, key in COUNT_TABLES.items():
-                copy = partial(database.replace, table=name) if database else None
-                started(count_events(events, key, self._path(name), every, key == "event_type", copy).query)
+                copy = partial(database.upsert, table=name, key=key) if database else None
+                few_keys = key == "event_type"
+                started(count_events(events, key, self._path(name), every, few_keys, after_batch=copy).query)
             if database:
                 started(append_to_database(events, database, EVENT_TABLE, self._path("_event_export"), every))
             await_all(*queries)
 
     def archive(self) -> DataFrame:
         """The silver archive of events."""
-        return self._stored_events(self._archive_path)
+        return read_appended(self.spark, self._archive_path, schemas.EVENTS)
 
     def events(self) -> DataFrame:
         """The warehouse's event table."""
-        return self._stored_events(self._path(EVENT_TABLE))
+        return read_appended(self.spark, self._path(EVENT_TABLE), schemas.EVENTS)
 
     def counts(self, name: str) -> DataFrame:
         """One of the `COUNT_TABLES`."""
@@ -79,13 +80,7 @@ class EventPipeline:
             "event_types": self.counts("event_type_counts").toDF("group_name", "event_count"),
             "repositories": self.counts("repository_activity").toDF("group_name", "event_count"),
         }
-        stacked = union_all(tag(rows, sink=name) for name, rows in sinks.items())
-        return stacked.select("sink", "group_name", "event_count")
-
-    def _stored_events(self, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
-            return empty_table(self.spark, schemas.EVENTS)
-        return self.spark.read.schema(schemas.EVENTS).parquet(path)
+        return stack(sinks, "sink").select("sink", "group_name", "event_count")
 
     def _path(self, name: str) -> str:
         return f"{self.lake.warehouse}/{name}"

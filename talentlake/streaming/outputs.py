@@ -3,13 +3,17 @@
 An output keeps its progress in its own folder, so that data and progress are never moved or lost apart.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from talentlake.session import configured
+from talentlake.sources import files
+from talentlake.sources.parquet import empty_table
 
 # State that grows with the number of keys is kept on the executors' disks rather than in their heaps.
 _STATE_ON_DISK = {
@@ -20,6 +24,8 @@ _STATE_ON_DISK = {
 }
 _POLL_SECONDS = 0.25
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -45,10 +51,12 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a stream that saves its progress in `folder`."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None, state_on_disk: bool = True
+) -> StreamingQuery:
+    """Start a stream that saves its progress in `folder`. Only state that stays small belongs in memory."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    defaults = dict(_STATE_ON_DISK)
+    defaults = dict(_STATE_ON_DISK) if state_on_disk else {}
     if spark.sparkContext.master.startswith("local"):
         # Spark's default of 200 state stores would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -60,19 +68,30 @@ def append_rows(rows: DataFrame, path: str, every: str | None) -> Output:
     """Append a stream to a Parquet table, each row exactly once."""
     spark = rows.sparkSession
     query = start(spark, rows.writeStream.format("parquet").option("path", path), path, every)
-    return Output(query, lambda: spark.read.schema(rows.schema).parquet(path))
+    return Output(query, lambda: read_appended(spark, path, rows.schema))
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What `append_rows` has stored at `path`; no rows if it has not started yet."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
 
 
 def for_each_batch(
     rows: DataFrame,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, int], object],
     folder: str,
     every: str | None,
     mode: str = "append",
+    state_on_disk: bool = True,
 ) -> StreamingQuery:
     """Call `store(batch, version)` for each batch. After a crash the last call may be repeated.
 
     Versions count from 1, which leaves version 0 for a table's starting rows.
     """
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
-    return start(rows.sparkSession, writer, folder, every)
+
+    def store_and_report(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id + 1)
+        _log.info("Stored batch %d of %s", batch_id + 1, folder)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(store_and_report)
+    return start(rows.sparkSession, writer, folder, every, state_on_disk)

@@ -6,7 +6,7 @@ in tables instead, and each batch revisits only the keys and the stretch of time
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.times import seconds_between, shifted, time_slot
@@ -14,7 +14,7 @@ from talentlake.operators.joins import lookup
 from talentlake.operators.sequences import SLICE, max_before
 from talentlake.operators.shaping import require
 from talentlake.sources.parquet import cached
-from talentlake.sources.tables import VersionedTable
+from talentlake.sources.tables import BatchedTable, VersionedTable
 from talentlake.streaming.counts import LATE_AFTER_SECONDS
 from talentlake.streaming.messages import timed_events
 from talentlake.streaming.outputs import Output, for_each_batch
@@ -42,17 +42,28 @@ def _within(stored: DataFrame, spans: DataFrame, keys: Sequence[str], start: str
     return lookup(recent, spans, keys, "inner", overlaps(F.col("span_start"), F.col("span_end")))
 
 
+def session_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `track_sessions` keeps. With their end in the key, long-finished sessions are never read."""
+    schema = "actor_login string, session_start timestamp, session_end timestamp, event_count bigint, push_count bigint"
+    return VersionedTable(spark, path, schema, key=["actor_login", "session_end"])
+
+
+def _with_merged_end(pieces: DataFrame, gap: int) -> DataFrame:
+    """Add `merged_end`: the end of the session that each piece forms with those at most `gap` seconds away."""
+    backwards = Window.partitionBy("actor_login").orderBy(F.desc("session_end"))
+    next_start = F.min("session_start").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    is_last = F.coalesce(next_start > shifted("session_end", gap), F.lit(True))
+    marked = pieces.withColumn("merged_end", F.when(is_last, F.col("session_end")))
+    return marked.withColumn("merged_end", F.min("merged_end").over(backwards))
+
+
 def track_sessions(messages: DataFrame, path: str, every: str | None = None, gap: int = SESSION_GAP_SECONDS) -> Output:
     """Keep each actor's sessions: runs of events at most `gap` seconds apart. A late event may join two.
 
     Events in the same `gap`-long slot always share a session and are merged before the shuffle, so even
     the busiest actor brings only one row per slot.
     """
-    schema = "actor_login string, session_start timestamp, session_end timestamp, event_count bigint, push_count bigint"
-    table = VersionedTable(messages.sparkSession, path, schema, key=["actor_login", "session_start"])
-    in_order = Window.partitionBy("actor_login").orderBy("session_start")
-    reach = shifted(F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), gap)
-    opens_session = F.coalesce(F.col("session_start") > reach, F.lit(True))
+    table = session_table(messages.sparkSession, path)
 
     def store(batch: DataFrame, version: int) -> None:
         slots = batch.groupBy("actor_login", time_slot("event_time", gap).alias("slot")).agg(
@@ -64,17 +75,13 @@ def track_sessions(messages: DataFrame, path: str, every: str | None = None, gap
         with cached(slots):
             spans = _spans(slots, ["actor_login"], shifted("session_start", -gap), shifted("session_end", gap))
             stored = _within(table.read(before=version), spans, ["actor_login"], "session_start", "session_end")
-            pieces = (
-                slots.unionByName(stored, allowMissingColumns=True)
-                .withColumn("opens", F.when(opens_session, F.col("session_start")))
-                .withColumn("merged_start", F.max("opens").over(in_order))
-            )
-            sessions = pieces.groupBy("actor_login", F.col("merged_start").alias("session_start")).agg(
-                F.max("session_end").alias("session_end"),
+            pieces = _with_merged_end(slots.unionByName(stored, allowMissingColumns=True), gap)
+            sessions = pieces.groupBy("actor_login", F.col("merged_end").alias("session_end")).agg(
+                F.min("session_start").alias("session_start"),
                 F.sum("event_count").alias("event_count"),
                 F.sum("push_count").alias("push_count"),
             )
-            absorbed = pieces.where(F.col("slot").isNull() & (F.col("session_start") != F.col("merged_start")))
+            absorbed = pieces.where(F.col("slot").isNull() & (F.col("session_end") != F.col("merged_end")))
             table.upsert(sessions, version, removed=absorbed)
 
     events = require(timed_events(messages), "actor_login").select("actor_login", "event_type", "event_time")
@@ -101,15 +108,21 @@ def answered_forks(steps: DataFrame, within: int = ANSWER_WITHIN_SECONDS) -> Dat
     return answered.withColumn("wait_seconds", seconds_between("forked_at", "first_request_at"))
 
 
+def answer_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `track_answered_forks` keeps."""
+    schema = """
+        actor_login string, repo_name string, forked_at timestamp, first_request_at timestamp, wait_seconds bigint
+    """
+    return VersionedTable(spark, f"{path}/answers", schema, key=["actor_login", "repo_name", "forked_at"])
+
+
 def track_answered_forks(
     messages: DataFrame, path: str, every: str | None = None, within: int = ANSWER_WITHIN_SECONDS
 ) -> Output:
     """Keep the table of `answered_forks`, whichever of a fork and its pull request arrives first."""
     spark, pair = messages.sparkSession, ["actor_login", "repo_name"]
-    names = "actor_login string, repo_name string"
-    seen = VersionedTable(spark, f"{path}/seen", f"{names}, event_time timestamp, is_fork boolean")
-    schema = f"{names}, forked_at timestamp, first_request_at timestamp, wait_seconds bigint"
-    answers = VersionedTable(spark, f"{path}/answers", schema, key=[*pair, "forked_at"])
+    columns = "actor_login string, repo_name string, event_time timestamp, is_fork boolean"
+    seen, answers = VersionedTable(spark, f"{path}/seen", columns), answer_table(spark, path)
 
     def store(batch: DataFrame, version: int) -> None:
         steps = seen.upsert(batch.distinct(), version)
@@ -139,6 +152,12 @@ def _bursts(events: DataFrame, threshold: int) -> DataFrame:
     return counts.where(F.col("event_count") >= threshold)
 
 
+def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `track_bursts` keeps."""
+    schema = "window_start timestamp, repo_name string, event_count bigint, actor_count bigint"
+    return VersionedTable(spark, f"{path}/alerts", schema, key=["window_start", "repo_name"])
+
+
 def track_bursts(messages: DataFrame, path: str, every: str | None = None, threshold: int = BURST_EVENTS) -> Output:
     """Keep an alert for each repository and sliding hour with at least `threshold` different events.
 
@@ -149,16 +168,15 @@ def track_bursts(messages: DataFrame, path: str, every: str | None = None, thres
         event_id string, event_type string, repo_name string, actor_login string,
         event_time timestamp, sent_at timestamp
     """
-    seen, late = (VersionedTable(spark, f"{path}/{name}", columns) for name in ("seen", "late"))
-    schema = "window_start timestamp, repo_name string, event_count bigint, actor_count bigint"
-    alerts = VersionedTable(spark, f"{path}/alerts", schema, key=["window_start", "repo_name"])
+    seen, late = VersionedTable(spark, f"{path}/seen", columns), BatchedTable(spark, f"{path}/late", columns)
+    alerts = alert_table(spark, path)
     is_late = F.col("sent_at") > shifted("event_time", LATE_AFTER_SECONDS)
     last_start = F.timestamp_seconds(time_slot("event_time", BURST_SLIDE_SECONDS) * BURST_SLIDE_SECONDS)
     first_start = shifted(last_start, BURST_SLIDE_SECONDS - BURST_WINDOW_SECONDS)
 
     def store(batch: DataFrame, version: int) -> None:
         arrived = seen.upsert(batch, version)
-        late.upsert(arrived.where(is_late), version)
+        late.add(arrived.where(is_late), str(version))
         spans = _spans(arrived.where(~is_late), ["repo_name"], first_start, shifted(last_start, BURST_WINDOW_SECONDS))
         nearby = _within(seen.read().where(~is_late), spans, ["repo_name"], "event_time", "event_time")
         alerts.upsert(_bursts(nearby, threshold), version)

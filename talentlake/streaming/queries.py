@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from talentlake import schemas
 from talentlake.functions.times import to_instant
 from talentlake.inputs import input_path, read_cleaned, read_input
+from talentlake.plans.lake import Lake
 from talentlake.sources.files import new_folder
-from talentlake.streaming import counts, events, patterns, repositories
+from talentlake.streaming import counts, events, repositories
+from talentlake.streaming.live import follow_topic
 from talentlake.streaming.messages import decode_messages, parse_events
 from talentlake.streaming.outputs import await_all
 from talentlake.streaming.topics import FolderTopic
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopic(input_path(data_dir, "event_messages")).read(spark)
+def _topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(input_path(data_dir, "event_messages"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(_messages(spark, data_dir))
+    return parse_events(_topic(data_dir).read(spark))
+
+
+def _live_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return follow_topic(spark, Lake.fresh(spark), name, _topic(data_dir)).result()
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +41,17 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every usable event to a Parquet archive."""
-    return events.archive_events(_messages(spark, data_dir), new_folder(spark, "events")).result()
+    return events.archive_events(_topic(data_dir).read(spark), new_folder(spark, "events")).result()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that are no usable event, with the reason."""
-    quarantine = events.quarantine_messages(_messages(spark, data_dir), new_folder(spark, "dead_letters"))
-    return quarantine.result().drop("value")
+    return _live_table(spark, data_dir, "dead_letters").drop("value")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each event's first delivery."""
-    return events.keep_first_deliveries(_messages(spark, data_dir), new_folder(spark, "first_deliveries")).result()
+    return _live_table(spark, data_dir, "first_deliveries")
 
 
 def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def stream_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per event type, with the number of late events."""
-    return counts.count_hourly(_messages(spark, data_dir), new_folder(spark, "hourly_counts")).result()
+    return _live_table(spark, data_dir, "hourly_counts")
 
 
 def stream_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,22 +78,22 @@ def stream_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_busiest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the busiest repositories with a fixed number of counters."""
-    return counts.track_busiest(_events(spark, data_dir), new_folder(spark, "busiest_repositories")).result()
+    return _live_table(spark, data_dir, "busiest_repositories")
 
 
 def stream_repo_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for repositories with a burst of events within a sliding hour."""
-    return patterns.track_bursts(_messages(spark, data_dir), new_folder(spark, "bursts")).result()
+    return _live_table(spark, data_dir, "bursts")
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each actor's events into working sessions."""
-    return patterns.track_sessions(_messages(spark, data_dir), new_folder(spark, "sessions")).result()
+    return _live_table(spark, data_dir, "sessions")
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the forks that lead to a pull request by the same actor within a week."""
-    return patterns.track_answered_forks(_messages(spark, data_dir), new_folder(spark, "answered_forks")).result()
+    return _live_table(spark, data_dir, "answered_forks")
 
 
 def stream_repository_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

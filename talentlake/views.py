@@ -1,22 +1,46 @@
 """What a filled lake offers to its readers: fixed views, and its tables for SQL."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.plans import serving
-from talentlake.plans.gold import INDICATORS
+from talentlake.plans.current_adverts import advert_table
+from talentlake.plans.gold import INDICATORS, SalaryLedger
 from talentlake.plans.lake import Lake
 from talentlake.plans.warehouse import Warehouse
 from talentlake.sources import files
 from talentlake.streaming.fanout import COUNT_TABLES, EVENT_TABLE, EventPipeline
+from talentlake.streaming.live import LIVE_TABLES, read_live
+from talentlake.streaming.repositories import repository_table
 
 _DIMENSION_VIEWS = {"companies": "company", "locations": "location", "sources": "source", "categories": "category"}
 
-VIEWS = ("jobs", *INDICATORS, EVENT_TABLE, *COUNT_TABLES, *_DIMENSION_VIEWS)
+# Tables whose folders hold several versions or a stream's progress, and that only the library reads correctly.
+_KEPT_CURRENT: dict[str, Callable[[SparkSession, Lake], DataFrame]] = {
+    "current_adverts": lambda spark, lake: advert_table(spark, lake.current_adverts).read(),
+    "current_repositories": lambda spark, lake: repository_table(spark, lake.current_repositories).read(),
+    "all_time_salaries": lambda spark, lake: SalaryLedger(spark, lake.salary_ledger).indicators(),
+    **{name: partial(read_live, name=name) for name in LIVE_TABLES},
+}
+
+WAREHOUSE_VIEWS = ("jobs", *INDICATORS, EVENT_TABLE, *COUNT_TABLES, *_DIMENSION_VIEWS)
+VIEWS = (*WAREHOUSE_VIEWS, *_KEPT_CURRENT)
 
 
 def view(spark: SparkSession, lake: Lake, name: str, limit: int | None = None) -> DataFrame:
-    """One of the `VIEWS`, in its fixed order. `limit` is the page size of `jobs` and `events`."""
-    files.require(spark, lake.warehouse, "Warehouse")
+    """One of the `VIEWS`. The warehouse's have a fixed order; `limit` is the page size of `jobs` and `events`."""
+    if name in WAREHOUSE_VIEWS:
+        files.require(spark, lake.warehouse, "Warehouse")
+        return _warehouse_view(spark, lake, name, limit)
+    if name in _KEPT_CURRENT:
+        files.require(spark, lake.root, "Lake")
+        return _KEPT_CURRENT[name](spark, lake)
+    raise ValueError(f"There is no view {name!r}; choose from {', '.join(VIEWS)}")
+
+
+def _warehouse_view(spark: SparkSession, lake: Lake, name: str, limit: int | None) -> DataFrame:
     warehouse, pipeline = Warehouse(spark, lake.warehouse), EventPipeline(spark, lake)
     page = {} if limit is None else {"limit": limit}
     if name == "jobs":
@@ -27,9 +51,7 @@ def view(spark: SparkSession, lake: Lake, name: str, limit: int | None = None) -
         return serving.ranked(warehouse.gold_table(name), INDICATORS[name].ranked_by)
     if name in COUNT_TABLES:
         return serving.ranked(pipeline.counts(name), "event_count")
-    if name in _DIMENSION_VIEWS:
-        return serving.list_dimension(warehouse.members(), _DIMENSION_VIEWS[name])
-    raise ValueError(f"There is no view {name!r}; choose from {', '.join(VIEWS)}")
+    return serving.list_dimension(warehouse.members(), _DIMENSION_VIEWS[name])
 
 
 def register_tables(spark: SparkSession, lake: Lake) -> list[str]:

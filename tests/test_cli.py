@@ -6,11 +6,17 @@ from pathlib import Path
 import pytest
 
 from talentlake import cli
-from talentlake.inputs import input_path, read_input
+from talentlake.catalog import QUERIES
+from talentlake.definitions import definition
+from talentlake.inputs import input_path, read_input, read_star
+from talentlake.operators.constraints import ConstraintError
 from talentlake.plans.lake import Lake
+from talentlake.plans.warehouse import Warehouse
 from talentlake.sources.csv import write_csv
 from talentlake.sources.database import Database
-from talentlake.views import VIEWS, register_tables, view
+from talentlake.sources.parquet import read_table
+from talentlake.views import VIEWS, WAREHOUSE_VIEWS, register_tables, view
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def run(spark, *words: str) -> None:
@@ -47,14 +53,14 @@ def test_running_the_stages_one_by_one_again_changes_no_table(spark, filled, del
     assert (before["fact_jobs"], before["dim_company"], before["dim_location"], before["events"]) == (7, 1, 0, 2)
     for command, option in deliveries.items():
         run(spark, command, *option, "--lake", filled.root)
-    for command in ("replay-repositories", "clean", "aggregate", "load-warehouse"):
+    for command in ("replay-adverts", "replay-repositories", "clean", "aggregate", "load-warehouse", "check-warehouse"):
         run(spark, command, "--lake", filled.root)
     run(spark, "append-warehouse", "--lake", filled.root, "--batch", "initial")
     assert table_sizes(spark, filled) == before
     assert "fact_jobs" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", VIEWS)
+@pytest.mark.parametrize("name", WAREHOUSE_VIEWS)
 def test_every_view_is_written_as_json(spark, filled, tmp_path, name):
     run(spark, "view", name, "--lake", filled.root, "--output", str(tmp_path / "out"), "--format", "json")
     records = [json.loads(line) for path in tmp_path.glob("out/part-*") for line in path.read_text().splitlines()]
@@ -85,3 +91,93 @@ def test_a_query_is_written_to_a_new_folder_only(spark, awkward_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         run(spark, *words)
+
+
+def test_a_warehouse_with_repeated_keys_fails_its_check(spark, lake, awkward_dir):
+    facts, members = read_star(spark, awkward_dir)
+    Warehouse(spark, lake.warehouse).adopt(members, facts)
+    with pytest.raises(ConstraintError, match="Keys or names repeat"):
+        run(spark, "check-warehouse", "--lake", lake.root)
+
+
+def test_searches_and_bronze_rows_are_accounted_for(spark, filled, deliveries, awkward_dir, capsys):
+    run(spark, "manifest", *deliveries["collect-adverts"], *deliveries["collect-repositories"], "--lake", filled.root)
+    manifest = read_table(spark, f"{filled.gold}/collection_manifest")
+    assert_matches_sql(manifest, definition("collection_manifest"), awkward_dir)
+    run(spark, "audit", "--lake", filled.root)
+    outcomes = read_table(spark, f"{filled.quarantine}/jobs").select("id", "outcome")
+    incomplete = [("21", "missing_company"), ("22", "missing_title"), ("23", "missing_company")]
+    assert_rows(outcomes, [("1", "duplicate"), *incomplete])
+    run(spark, "profile", "--lake", filled.root)
+    assert "extra.a.b.c.d" in capsys.readouterr().out
+
+
+def test_all_time_salaries_take_a_collection_once(spark, filled):
+    for _ in range(2):
+        run(spark, "update-salaries", "--lake", filled.root)
+    recomputed = view(spark, filled, "salary_by_category").drop("count_rank")
+    assert_rows(view(spark, filled, "all_time_salaries"), rows_of(recomputed))
+
+
+def test_a_model_is_trained_on_merged_adverts_and_scores_new_pages(spark, lake, deliveries, tmp_path):
+    score = ("score", "salary", *deliveries["collect-adverts"], "--lake", lake.root, "--output", str(tmp_path / "out"))
+    with pytest.raises(FileNotFoundError, match="Trained model"):
+        run(spark, *score)
+    run(spark, "merge-adverts", *deliveries["collect-adverts"], "--lake", lake.root)
+    assert_rows(view(spark, lake, "current_adverts").select("advert_id"), zip([1, 2, 3, 20, 22]))
+    run(spark, "train", "salary", "--lake", lake.root)
+    run(spark, *score)
+    scored = read_table(spark, str(tmp_path / "out")).select("advert_id", "predicted_salary")
+    assert_rows(scored, [(advert_id, 1000.0) for advert_id in (1, 2, 3, 20, 22)])
+
+
+def test_queries_on_an_extract_agree_with_the_lake(spark, filled, tmp_path):
+    run(spark, "extract", "--lake", filled.root, "--data", str(tmp_path))
+    for name in ("jobs", "repositories", "survey"):
+        stored = read_table(spark, f"{filled.silver}/{name}")
+        assert_rows(QUERIES[f"silver_{name}"](spark, str(tmp_path)), rows_of(stored))
+    assert_rows(QUERIES["events_page"](spark, str(tmp_path)), rows_of(view(spark, filled, "events")))
+    assert QUERIES["jobs_denormalized"](spark, str(tmp_path)).count() == 7
+    assert QUERIES["location_rollup"](spark, str(tmp_path)).first().advert_count == 7
+    with pytest.raises(Exception, match="already exists"):
+        run(spark, "extract", "--lake", filled.root, "--data", str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("table", "expected"),
+    [
+        ("dead_letters", "stream_dead_letters"),
+        ("first_deliveries", "stream_dedup_events"),
+        ("hourly_counts", "stream_hourly_counts"),
+        ("bursts", "stream_repo_bursts"),
+        ("sessions", "stream_actor_sessions"),
+        ("answered_forks", "stream_fork_to_pull_request"),
+    ],
+)
+def test_a_live_table_is_read_without_its_stream(spark, lake, awkward_dir, table, expected):
+    run(spark, "follow-events", table, "--topic", input_path(awkward_dir, "event_messages"), "--lake", lake.root)
+    assert_matches_sql(view(spark, lake, table).drop("value"), definition(expected), awkward_dir)
+
+
+def test_live_events_get_their_language_from_the_lakes_own_repositories(spark, filled, awkward_dir):
+    topic = input_path(awkward_dir, "event_messages")
+    run(spark, "follow-events", "language_activity", "--topic", topic, "--lake", filled.root)
+    assert_rows(view(spark, filled, "language_activity").select("language").distinct(), [("python",), (None,)])
+
+
+@pytest.mark.parametrize("name", [name for name in VIEWS if name not in WAREHOUSE_VIEWS])
+def test_a_table_that_nothing_has_fed_yet_is_empty(spark, tmp_path, name):
+    assert view(spark, Lake(str(tmp_path)), name).isEmpty()
+
+
+def test_repository_pages_are_merged_into_those_from_bronze(spark, filled, deliveries):
+    run(spark, "follow-repositories", *deliveries["collect-repositories"], "--lake", filled.root)
+    current = view(spark, filled, "current_repositories").select("repository_id", "page_id")
+    assert_rows(current, [(1, 0), (2, 1), (7, 2), (8, 2)])
+
+
+def test_messages_are_archived_by_day(spark, lake, awkward_dir):
+    log, messages = (input_path(awkward_dir, name) for name in ("event_log", "event_messages"))
+    run(spark, "archive-events", "--event-log", log, "--messages", messages, "--lake", lake.root)
+    statement = f"SELECT event_id, event_date FROM ({definition('event_archive_merge')})"
+    assert_matches_sql(read_table(spark, lake.event_days).select("event_id", "event_date"), statement, awkward_dir)

@@ -12,7 +12,7 @@ from talentlake.plans import advert_pages, repository_pages
 from talentlake.plans.survey_snapshots import snapshot_delivery
 from talentlake.sources.csv import read_csv
 from talentlake.sources.parquet import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 SURVEY_HEADER = (
     "ResponseId,Country,Employment,RemoteWork,DevType,YearsCodePro,ConvertedCompYearly,"
@@ -54,6 +54,17 @@ def test_bronze_has_every_field_however_oddly_it_is_named(spark, lake):
     assert filled == [{"title": "last", "Title#": "twin", "#": "1", "a`b, c.d": "true"}, {"z": "[]"}]
 
 
+def test_bronze_adverts_are_recovered_from_raw_for_all_days_or_a_range(spark, lake, awkward_dir):
+    advert_pages.collect_adverts(read_input(spark, awkward_dir, "advert_pages"), lake.raw, lake.bronze)
+    landed = read_csv(spark, f"{lake.bronze}/jobs", as_text=True)
+    advert_pages.replay_raw(spark, lake.raw, f"{lake.root}/recovered")
+    recovered = read_csv(spark, f"{lake.root}/recovered/jobs", as_text=True)
+    assert recovered.columns == landed.columns
+    assert_rows(recovered, rows_of(landed))
+    january = advert_pages.replay_raw(spark, lake.raw, lake.bronze, first_date="20250102", last_date="20250131")
+    assert_rows(january, [("20250113", 1, 1, 1)])
+
+
 def test_landing_a_day_again_also_clears_languages_that_it_no_longer_has(spark, lake, awkward_dir):
     pages = read_input(spark, awkward_dir, "repo_pages")
     repository_pages.land_raw(pages, lake.raw)

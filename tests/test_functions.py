@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.json import filled_paths, parse_object, parse_value, text_at
 from talentlake.functions.numbers import floor_div, to_double, to_int, years_of_experience
 from talentlake.functions.text import answer_list, fingerprint, folded, words
-from talentlake.functions.times import checked_collection_date, collection_day, to_instant, utc_date
+from talentlake.functions.times import checked_collection_date, collection_day, iso_text, to_instant, utc_date
 from talentlake.sources.parquet import small_table
 from tests.support import assert_rows
 
@@ -69,6 +69,12 @@ def test_times_are_utc_unless_they_have_an_offset(spark):
     check(spark, to_instant, cases)
 
 
+def test_a_time_written_as_text_is_read_back_exactly(spark):
+    # The session's zone shows the same wall time for both, as its clocks go back between them.
+    instants = [datetime(2025, 4, 5, 13, 30, 0, 7), datetime(2025, 4, 5, 14, 30, 0, 7)]
+    check(spark, lambda text: to_instant(iso_text(to_instant(text))), {time.isoformat(): time for time in instants})
+
+
 def test_days_are_utc_days(spark):
     cases = {"2025-05-05T23:59:59Z": date(2025, 5, 5), "1969-12-31T23:59:59.5Z": date(1969, 12, 31)}
     check(spark, lambda text: utc_date(to_instant(text)), cases)

@@ -1,15 +1,13 @@
-"""Files, tables and databases: what is written comes back, once, also after an interrupted write."""
+"""Files and tables: what is written comes back, once, also after an interrupted write."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from talentlake.session import concurrently, configured
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv, write_csv
-from talentlake.sources.database import Database
 from talentlake.sources.parquet import materialize, read_table, small_table
 from talentlake.sources.tables import BatchedTable, VersionedTable
 from tests.awkward import TRICKY_TEXT
@@ -100,41 +98,20 @@ def test_compaction_bounds_the_folders_and_spares_those_of_earlier_runs(spark, t
     assert_rows(table.read(), [("old", 0), ("0", 8), ("1", 7)])
     assert_rows(table.read(before=8), [("old", 0), ("0", 6), ("1", 7)])
     assert len(list(tmp_path.iterdir())) <= 5
-    assert [Path(folder).name for folder in table.unused_folders()] == ["version=000000000000-changes"]
-
-
-def test_database_tables_are_appended_replaced_and_read_in_parts(spark):
-    database = Database.in_process(spark)
-    rows = [("", 1), (None, 500), (TRICKY_TEXT * 1000, None)]
-    for _ in range(2):
-        database.append(small_table(spark, rows, PAIRS), "pairs")
-    stored = database.read(spark, "pairs", split_by="v")
-    assert stored.rdd.getNumPartitions() == database.connections
-    assert_rows(stored, rows * 2)
-
-    database.replace(small_table(spark, [(7,)], "v int"), "pairs")
-    assert_rows(database.read(spark, "pairs"), [(None, 7)])
-    database.replace(small_table(spark, [(8,)], "v int"), "pairs", keep_definition=False)
-    assert_rows(database.read(spark, "pairs"), [(8,)])
-
-
-def test_a_half_written_or_replayed_database_batch_ends_up_once(spark):
-    database, rows = Database.in_process(spark), small_table(spark, [("a", 1), ("a", 1), ("b", 2)], PAIRS)
-    for _ in range(2):
-        database.prepare_batches(spark, "pairs", rows.schema)
-    database.append(rows.limit(1).withColumn("batch_id", F.lit(2)), "pairs")
-    for batch_id in (1, 2, 2):
-        database.append_batch(rows, "pairs", batch_id)
-    assert_rows(database.read(spark, "pairs").groupBy("batch_id").count(), [(1, 3), (2, 3)])
-
-
-def test_database_settings_come_from_the_session_and_are_not_shown(spark, settings):
-    assert Database.from_settings(spark) is None
-    # The address and password are made up for the test.
-    settings({"spark.talentlake.jdbc.url": "jdbc:example://db.invalid", "spark.talentlake.jdbc.password": "invented"})
-    database = Database.from_settings(spark)
-    assert (database.url, database.options) == ("jdbc:example://db.invalid", {"password": "invented"})
-    assert "invented" not in repr(database)
+    assert [Path(folder).name for folder in table.unused_folders()] == ["version=000000000000-000000000000"]
+
+
+def test_compaction_leaves_a_large_history_alone_and_keeps_its_removals(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, key=["k"], compact_after=3)
+    history = set(table.replace(spark.range(20_000).selectExpr("string(id) AS k", "0 AS v"), 0).inputFiles())
+    for version in [*range(1, 8), 7]:
+        removed = small_table(spark, [(str(100 + version),)], "k string")
+        table.upsert(small_table(spark, [(str(version % 2), version)], PAIRS), version, removed)
+    in_use = set(table.read().inputFiles())
+    assert history < in_use
+    assert len({Path(file).parent for file in in_use}) <= 3
+    assert_rows(table.read().where("v > 0"), [("0", 6), ("1", 7)])
+    assert table.read().count() == 20_000 - 7
 
 
 def test_scoped_defaults_yield_to_the_session_and_are_undone(spark):

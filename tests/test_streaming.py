@@ -188,7 +188,7 @@ def test_all_outputs_and_their_database_copies_agree_after_a_crash(spark, lake,
 
 def test_one_failing_output_ends_a_continuous_run(spark, lake, awkward_dir):
     database = MagicMock(Database)
-    database.replace.side_effect = ConnectionError("made-up outage")
+    database.upsert.side_effect = ConnectionError("made-up outage")
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         EventPipeline(spark, lake).run(FolderTopic(input_path(awkward_dir, "event_messages")), database, "1 second")
     assert not spark.streams.active
