@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from talentlake.analytics.listings import reposts
 from talentlake.analytics.salaries import advertised_usd
-from talentlake.operators.components import connected_components
+from talentlake.functions.text import fingerprint
+from talentlake.operators.components import connected_components, follow_leaders
 from talentlake.operators.joins import lookup
 from talentlake.operators.percentiles import amount_percentiles
 from talentlake.operators.shaping import field, require, spread
@@ -26,18 +27,20 @@ def match_text(name: Column | str) -> Column:
 
 
 def _typo_edges(texts: DataFrame) -> DataFrame:
-    """Edges that connect all texts one inserted, deleted or replaced character apart.
+    """Edges that connect the fingerprints of all texts one inserted, deleted or replaced character apart.
 
     A text's patterns put `?` over one character or between two. Texts are one edit apart exactly when they
-    share a pattern, so nothing is compared pair by pair.
+    share a pattern, so nothing is compared pair by pair. Patterns cross the shuffle as fingerprints, since
+    those of a long text would otherwise take the square of its length.
     """
     long_enough = spread(texts.where(F.length("text") >= MIN_LENGTH_FOR_TYPO).select("text"), "text").distinct()
-    places = long_enough.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    variants = F.array(*[F.overlay("text", F.lit("?"), "place", covered) for covered in (0, 1)])
+    nodes = long_enough.withColumn("node", fingerprint("text"))
+    places = nodes.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+    variants = F.array(*[fingerprint(F.overlay("text", F.lit("?"), "place", covered)) for covered in (0, 1)])
     # A pattern fits at most one text for each character that there is.
-    first_text = F.min("text").over(Window.partitionBy("pattern"))
-    patterns = places.select("text", F.explode(variants).alias("pattern"))
-    return patterns.select(first_text.alias("a"), F.col("text").alias("b"))
+    first_node = F.min("node").over(Window.partitionBy("pattern"))
+    patterns = places.select("node", F.explode(variants).alias("pattern"))
+    return patterns.select(first_node.alias("a"), F.col("node").alias("b"))
 
 
 def resolve_names(adverts: DataFrame) -> DataFrame:
@@ -47,15 +50,15 @@ def resolve_names(adverts: DataFrame) -> DataFrame:
     names = materialize(
         companies.agg(F.count_distinct("id").alias("advert_count")).withColumn("text", match_text("company"))
     )
-    leaders = connected_components(_typo_edges(names)).withColumnRenamed("node", "text")
+    leaders = connected_components(_typo_edges(names))
     # A name without letters or digits matches nothing, so it is a group of its own.
-    alone = F.when(F.col("text") == "", F.col("company"))
-    grouped = lookup(names, leaders, ["text"]).withColumn("group", F.array(F.coalesce("leader", "text"), alone))
-    groups = grouped.groupBy("group").agg(
+    keyed = names.withColumns({"group": fingerprint("text"), "alone": F.when(F.col("text") == "", F.col("company"))})
+    grouped, group = follow_leaders(keyed, "group", leaders), ["group", "alone"]
+    groups = grouped.groupBy(*group).agg(
         F.min(F.struct(-F.col("advert_count"), "company"))["company"].alias("canonical_company"),
         F.count("*").alias("variant_count"),
     )
-    return lookup(grouped, groups, ["group"]).select("company", "canonical_company", "advert_count", "variant_count")
+    return lookup(grouped, groups, group).select("company", "canonical_company", "advert_count", "variant_count")
 
 
 def profiles(current: DataFrame, names: DataFrame, markets: DataFrame) -> DataFrame:

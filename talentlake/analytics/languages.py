@@ -1,7 +1,7 @@
 """Programming languages: who uses them, who wants them, and who hires for them."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import answer_list, folded, words
@@ -66,20 +66,38 @@ def stacks(survey: DataFrame, min_percent: int = 1) -> DataFrame:
     )
 
 
+def _understood(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The rows whose `spelling` means a known `language`, with that language."""
+    return lookup(rows.withColumn("spelling", folded("spelling")), spellings, ["spelling"], "inner")
+
+
+def _advert_text() -> Column:
+    return F.concat_ws(" ", "title", "description")
+
+
+def demand_trend(adverts: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Per collection, the bronze adverts that mention each language, and their share of all that it listed.
+
+    The share tells a language's own rise from that of the whole market.
+    """
+    identified = require(adverts, "id")
+    written = identified.select("collection_date", "id", F.explode(words(_advert_text())).alias("spelling"))
+    mentions = _understood(written, spellings).groupBy("collection_date", "language")
+    listed = identified.groupBy("collection_date").agg(F.count_distinct("id").alias("listed_adverts"))
+    counts = lookup(mentions.agg(F.count_distinct("id").alias("advert_count")), listed, ["collection_date"])
+    return counts.withColumn("advert_share", F.col("advert_count") / F.col("listed_adverts"))
+
+
 def supply_and_demand(
     adverts: DataFrame, repositories: DataFrame, survey: DataFrame, spellings: DataFrame
 ) -> DataFrame:
     """Per standard language: the bronze adverts that mention it, its silver repositories and its developers."""
-
-    def understood(rows: DataFrame) -> DataFrame:
-        return lookup(rows.withColumn("spelling", folded("spelling")), spellings, ["spelling"], "inner")
-
     # An advert comes back unchanged week after week, so its text is split into words only once.
-    texts = require(adverts, "id").select("id", F.concat_ws(" ", "title", "description").alias("text")).distinct()
-    mentions = understood(texts.select("id", F.explode(words("text")).alias("spelling")))
-    projects = understood(repositories.groupBy(F.col("language").alias("spelling")).count())
+    texts = require(adverts, "id").select("id", _advert_text().alias("text")).distinct()
+    mentions = _understood(texts.select("id", F.explode(words("text")).alias("spelling")), spellings)
+    projects = _understood(repositories.groupBy(F.col("language").alias("spelling")).count(), spellings)
     answers = survey.groupBy("languages_used").count()
-    entries = understood(answers.withColumn("spelling", F.explode(F.split("languages_used", ";"))))
+    entries = _understood(answers.withColumn("spelling", F.explode(F.split("languages_used", ";"))), spellings)
     users = entries.select("languages_used", "count", "language").distinct()
 
     sides = [

@@ -1,15 +1,21 @@
-"""How adverts come and go, where they are, and how often one vacancy is counted."""
+"""How adverts come and go, and how often one vacancy is counted."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.times import SECONDS_PER_DAY, seconds_between, shifted
 from talentlake.operators.sequences import max_before, slice_evenly
-from talentlake.operators.shaping import field, require
-from talentlake.plans.timeline import collection_dates, numbered_collections
+from talentlake.operators.shaping import require
+from talentlake.plans.timeline import collection_dates, for_every_date, numbered_collections
+from talentlake.sources.parquet import materialize
 
 REPOST_WITHIN_SECONDS = 60 * SECONDS_PER_DAY
-PLACE_LEVELS = ("country", "region", "town")
+
+# A search is judged against its last few collections. To be unusual it has to be off both by more standard
+# deviations of a Poisson count than chance explains, and by a factor that matters.
+BASELINE_COLLECTIONS = 4
+UNUSUAL_DEVIATION = 3
+UNUSUAL_FACTOR = 1.5
 
 
 def lifetimes(adverts: DataFrame) -> DataFrame:
@@ -33,6 +39,30 @@ def lifetimes(adverts: DataFrame) -> DataFrame:
     )
 
 
+def survival(adverts: DataFrame) -> DataFrame:
+    """Per country, the share of adverts still open so many collections after they appeared (Kaplan-Meier).
+
+    A plain mean of lifetimes is too short, since the longest have not ended yet. Here an advert counts as
+    `at_risk` for as long as it was observed. Those of the first collection are left out, their age being unknown.
+    """
+    dates = collection_dates(adverts)
+    numbered = require(adverts, "id").join(numbered_collections(adverts.sparkSession, dates), "collection_date")
+    lives = numbered.groupBy("search_country", "id").agg(
+        F.min("collection_no").alias("first"), F.max("collection_no").alias("last")
+    )
+    # An advert is observed up to the collection that no longer lists it.
+    observed = (F.least(F.col("last") + 1, F.lit(len(dates))) - F.col("first")).alias("observed")
+    has_closed = (F.col("last") < len(dates)).alias("has_closed")
+    fates = lives.where(F.col("first") > 1).groupBy("search_country", observed, has_closed).count()
+
+    later = F.col("collections_later")
+    steps = fates.where("observed > 0").withColumn("collections_later", F.explode(F.sequence(F.lit(1), "observed")))
+    closing = F.when(F.col("has_closed") & (later == F.col("observed")), F.col("count")).otherwise(0)
+    risks = steps.groupBy("search_country", later).agg(F.sum("count").alias("at_risk"), F.sum(closing).alias("closed"))
+    so_far = Window.partitionBy("search_country").orderBy(later)
+    return risks.withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(so_far))
+
+
 def flow(adverts: DataFrame) -> DataFrame:
     """Per collection and country: the adverts listed, and how many are new, continuing, returned or removed."""
     dates = collection_dates(adverts)
@@ -47,13 +77,32 @@ def flow(adverts: DataFrame) -> DataFrame:
         F.count_if(F.col("since_last") == 1).alias("continuing"),
         F.count_if(F.col("since_last") > 1).alias("returned"),
     )
-    every_date = F.explode(F.lit(dates).cast("array<string>")).alias("collection_date")
-    grid = adverts.select("search_country").distinct().select(every_date, "search_country")
+    grid = for_every_date(adverts.select("search_country").distinct(), dates)
     listed_before = F.lag("listed", 1, 0).over(Window.partitionBy("search_country").orderBy("collection_date"))
     filled = grid.join(counted, grid.columns, "left").fillna(0)
     return filled.withColumn("removed", listed_before - F.col("continuing"))
 
 
+def unusual_collections(adverts: DataFrame) -> DataFrame:
+    """Each search's adverts per collection against its recent mean, with `drop` or `spike` as its `anomaly`.
+
+    A collector that silently stops early looks like a fall in hiring in every other report.
+    """
+    search = ["search_country", "search_query"]
+    counts = adverts.groupBy(*search, "collection_date").agg(F.count_distinct("id").alias("found_adverts"))
+    counts = materialize(counts)
+    grid = for_every_date(counts.select(*search).distinct(), collection_dates(counts))
+    recent = Window.partitionBy(*search).orderBy("collection_date").rowsBetween(-BASELINE_COLLECTIONS, -1)
+    found, expected = F.col("found_adverts"), F.col("expected_adverts")
+    series = grid.join(counts, grid.columns, "left").fillna(0).withColumn("expected_adverts", F.avg(found).over(recent))
+
+    deviation = (found - expected) / F.sqrt(expected + 1)
+    is_drop = (deviation < -UNUSUAL_DEVIATION) & (found * UNUSUAL_FACTOR < expected)
+    is_spike = (deviation > UNUSUAL_DEVIATION) & (found > expected * UNUSUAL_FACTOR)
+    anomaly = F.when(is_drop, "drop").when(is_spike, "spike").alias("anomaly")
+    return series.select(*search, "collection_date", found, expected, deviation.alias("deviation"), anomaly)
+
+
 def phrase_overlap(adverts: DataFrame) -> DataFrame:
     """For each two search phrases that find a common advert: both sizes, the overlap, and its Jaccard index.
 
@@ -74,23 +123,6 @@ def phrase_overlap(adverts: DataFrame) -> DataFrame:
     return sized.select("query_a", "query_b", "adverts_a", "adverts_b", "shared_adverts", overlap.alias("overlap"))
 
 
-def place_rollup(adverts: DataFrame) -> DataFrame:
-    """Different adverts and companies in all, and per country, region and town. A gap ends an advert's path."""
-    area = field(adverts, "location.area")
-    if "location.area" in adverts.columns and dict(adverts.dtypes)["location.area"] == "string":
-        area = F.from_json(area, "array<string>")
-    places = [F.nullif(F.trim(F.get(area, level)), F.lit("")).alias(name) for level, name in enumerate(PLACE_LEVELS)]
-    company = F.trim(field(adverts, "company.display_name")).alias("company")
-    placed = require(adverts, "id").select("id", company, *places).distinct()
-
-    gaps = [F.when(F.col(name).isNull(), level) for level, name in enumerate(PLACE_LEVELS)]
-    stretches = placed.withColumn("depth", F.explode(F.sequence(F.lit(0), F.coalesce(*gaps, F.lit(len(gaps))))))
-    reached = [F.when(F.col("depth") > level, F.col(name)).alias(name) for level, name in enumerate(PLACE_LEVELS)]
-    return stretches.groupBy("depth", *reached).agg(
-        F.count_distinct("id").alias("advert_count"), F.count_distinct("company").alias("company_count")
-    )
-
-
 def reposts(current: DataFrame, within: int = REPOST_WITHIN_SECONDS) -> DataFrame:
     """Adverts that repeat the title, company and location of one created at most `within` seconds before.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlake.analytics import activity, companies, hiring, languages, listings, repositories, salaries
+from talentlake.analytics import activity, companies, hiring, languages, listings, places, repositories, salaries
 from talentlake.inputs import read_cleaned, read_input, read_star
 from talentlake.plans.lake import Lake
 from talentlake.plans.queries import latest_adverts
@@ -19,6 +19,16 @@ def advert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.lifetimes(read_input(spark, data_dir, "job_adverts"))
 
 
+def advert_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, per country, the share of adverts that are still open after each number of collections."""
+    return listings.survival(read_input(spark, data_dir, "job_adverts"))
+
+
+def collection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the collections in which a search found far fewer or far more adverts than just before."""
+    return listings.unusual_collections(read_input(spark, data_dir, "job_adverts"))
+
+
 def advert_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the adverts that appeared, stayed, returned and disappeared in each collection and country."""
     return listings.flow(read_input(spark, data_dir, "job_adverts"))
@@ -31,7 +41,12 @@ def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count adverts and employers by country, region and town."""
-    return listings.place_rollup(read_input(spark, data_dir, "job_adverts"))
+    return places.rollup(read_input(spark, data_dir, "job_adverts"))
+
+
+def location_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mapping from every spelling of a location to its usual one, and to its region and town."""
+    return _stored(places.resolve_locations(read_input(spark, data_dir, "job_adverts")), "location_names")
 
 
 def reposted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +64,11 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.outliers(latest_adverts(spark, data_dir))
 
 
+def advert_yearly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each advert's stated pay, however it is written, into a yearly amount."""
+    return salaries.yearly_pay(read_input(spark, data_dir, "job_adverts"), read_input(spark, data_dir, "job_markets"))
+
+
 def advert_pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raises and cuts in pay that adverts got while they were listed."""
     return salaries.pay_changes(read_input(spark, data_dir, "job_adverts"))
@@ -70,6 +90,11 @@ def developer_salary_by_experience(spark: SparkSession, data_dir: str) -> DataFr
     return salaries.reported_by_experience(read_cleaned(spark, data_dir, "survey"))
 
 
+def remote_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the pay of remote, mixed and on-site developers with that of their peers."""
+    return salaries.remote_gap(read_cleaned(spark, data_dir, "survey"))
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor advertised pay per collection and country."""
     jobs = clean_jobs(read_input(spark, data_dir, "job_adverts"), keep=["collection_date", "search_country"])
@@ -124,6 +149,12 @@ def language_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.supply_and_demand(adverts, catalogue, survey, spellings)
 
 
+def language_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the share of adverts that ask for each language from collection to collection."""
+    adverts, spellings = read_input(spark, data_dir, "job_adverts"), read_input(spark, data_dir, "language_names")
+    return languages.demand_trend(adverts, spellings)
+
+
 def top_repositories_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the thousand most-starred repositories of each followed language."""
     return repositories.most_starred(read_cleaned(spark, data_dir, "repositories"))

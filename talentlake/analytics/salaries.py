@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.numbers import finite, is_amount, to_double, years_of_experience
+from talentlake.functions.numbers import finite, is_amount, to_double, written_amount, years_of_experience
 from talentlake.functions.text import answer_list
 from talentlake.operators.joins import lookup
 from talentlake.operators.percentiles import amount_percentiles
+from talentlake.operators.ranking import ascending, first_per_key
 from talentlake.operators.shaping import require
 from talentlake.sources.parquet import materialize
 
@@ -14,6 +15,9 @@ from talentlake.sources.parquet import materialize
 OUTLIER_FACTOR = 4
 EXPERIENCE_BAND_YEARS = 5
 
+# What a stated amount may be, from the likeliest, and the factor that makes it yearly pay.
+PAY_UNITS = {"yearly": 1.0, "day_rate": 220.0, "cents": 0.01}
+
 _MONITORED_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
@@ -28,6 +32,11 @@ def _paid(survey: DataFrame) -> DataFrame:
     return survey.where(is_amount("salary_yearly"))
 
 
+def _with_experience_band(survey: DataFrame) -> DataFrame:
+    years = years_of_experience("years_code_pro")
+    return survey.withColumn("years_from", years - years % EXPERIENCE_BAND_YEARS)
+
+
 def usd_by_category(current: DataFrame, markets: DataFrame) -> DataFrame:
     """The distribution of each category's minimum pay in US dollars, over current adverts."""
     shares = {"p25_usd": 0.25, "median_usd": 0.5, "p75_usd": 0.75, "p90_usd": 0.9}
@@ -51,6 +60,49 @@ def outliers(current: DataFrame) -> DataFrame:
     return compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def _last_stated_pay(bronze: DataFrame) -> DataFrame:
+    """Each advert's amounts in the last collection that stated a minimum, swapped if they were the wrong way round."""
+    low, high = F.col("salary_min"), F.col("salary_max")
+    amounts = require(bronze, "id").withColumns({"salary_min": written_amount(low), "salary_max": written_amount(high)})
+    upper = F.when(is_amount(high), high)
+    stated = amounts.where(is_amount(low)).select(
+        F.col("id").alias("advert_id"),
+        "search_country",
+        "collection_date",
+        F.least(low, upper).alias("stated_min"),
+        F.when(upper < low, low).otherwise(upper).alias("stated_max"),
+    )
+    order = [F.desc("collection_date"), *ascending("stated_min", "stated_max", "search_country")]
+    return materialize(first_per_key(stated, ["advert_id"], order))
+
+
+def yearly_pay(bronze: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each advert's pay as a yearly amount, recovering what silver loses or takes at face value.
+
+    `stated_as` is the first of the `PAY_UNITS` under which the pay is plausible for its country. Where none
+    is, it and the yearly amounts are null.
+    """
+    stated = _last_stated_pay(bronze)
+    medians = amount_percentiles(stated, ["search_country"], "stated_min", {"median": 0.5})
+    countries = medians.join(markets, "search_country", "left").select("search_country", "median", "usd_rate")
+
+    low, median = F.col("stated_min"), F.col("median")
+    fits = {
+        unit: (low * factor).between(median / OUTLIER_FACTOR, median * OUTLIER_FACTOR)
+        for unit, factor in PAY_UNITS.items()
+    }
+    factor = F.coalesce(*[F.when(fits[unit], PAY_UNITS[unit]) for unit in fits])
+    return lookup(stated, countries, ["search_country"]).select(
+        "advert_id",
+        "search_country",
+        "stated_min",
+        F.coalesce(*[F.when(fits[unit], unit) for unit in fits]).alias("stated_as"),
+        (low * factor).alias("yearly_min"),
+        (F.col("stated_max") * factor).alias("yearly_max"),
+        (low * factor * F.col("usd_rate")).alias("yearly_min_usd"),
+    )
+
+
 def pay_changes(bronze: DataFrame) -> DataFrame:
     """Each time that an advert's minimum pay differs from the last collection in which it stated one.
 
@@ -106,10 +158,24 @@ def reported_by_language(survey: DataFrame) -> DataFrame:
 
 def reported_by_experience(survey: DataFrame) -> DataFrame:
     """Quartiles of reported pay per country, role and five-year band of experience."""
-    years = years_of_experience("years_code_pro")
-    banded = _paid(survey).withColumn("years_from", years - years % EXPERIENCE_BAND_YEARS)
     keys, shares = ["country", "dev_type", "years_from"], {"p25_salary": 0.25, "median_salary": 0.5, "p75_salary": 0.75}
-    spread = amount_percentiles(banded, keys, "salary_yearly", shares)
+    spread = amount_percentiles(_with_experience_band(_paid(survey)), keys, "salary_yearly", shares)
+    return spread.select(*keys, F.col("count").alias("respondent_count"), *shares)
+
+
+def remote_gap(survey: DataFrame) -> DataFrame:
+    """Per country and way of working, quartiles of pay as a multiple of what peers earn.
+
+    Peers share a country and a band of experience. Without them, a way of working that is open mostly to
+    senior people would seem to raise pay by itself.
+    """
+    peers, keys = ["country", "years_from"], ["country", "remote_work"]
+    paid = _with_experience_band(_paid(survey))
+    medians = amount_percentiles(paid, peers, "salary_yearly", {"peer_median": 0.5}).select(*peers, "peer_median")
+    ratio = (F.col("salary_yearly") / F.col("peer_median")).alias("ratio")
+    compared = lookup(paid, medians, peers).select(*keys, ratio)
+    shares = {"p25_ratio": 0.25, "median_ratio": 0.5, "p75_ratio": 0.75}
+    spread = amount_percentiles(materialize(compared.where(is_amount("ratio"))), keys, "ratio", shares)
     return spread.select(*keys, F.col("count").alias("respondent_count"), *shares)
 
 

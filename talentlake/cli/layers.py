@@ -10,8 +10,10 @@ from talentlake.plans import advert_pages, repository_pages, warehouse
 from talentlake.plans.export import export_tables
 from talentlake.plans.gold import silver_to_gold
 from talentlake.plans.refresh import refresh_lake
+from talentlake.plans.repair import adopt_repaired
 from talentlake.plans.silver import bronze_to_silver
 from talentlake.plans.survey_snapshots import snapshot_delivery
+from talentlake.sources import files
 from talentlake.sources.database import Database
 from talentlake.sources.parquet import read_table
 
@@ -91,6 +93,19 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.load_warehouse(spark, args.lake.silver, args.lake.gold, args.lake.warehouse)
 
 
+@commands.add("--facts", "--members", "--lake")
+def adopt_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start a new warehouse from the files of an earlier one, repairing their keys.
+
+    Repeats go, a name under several ids gets one, and facts that share an id are given their own.
+    """
+    adopted = warehouse.Warehouse(spark, args.lake.warehouse)
+    if adopted.facts.batches():
+        raise ValueError(f"The warehouse at {adopted.root} holds facts already")
+    adopt_repaired(adopted, read_table(spark, args.facts), read_table(spark, args.members))
+    return row_counts(adopted.star_tables())
+
+
 @commands.add("--lake", "--batch")
 def append_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the silver jobs to the warehouse, keeping what it holds.
@@ -111,4 +126,5 @@ def export(spark: SparkSession, args: Namespace) -> None:
     database = Database.from_settings(spark)
     if database is None:
         raise ValueError("Set spark.talentlake.jdbc.url to the database to export to")
+    files.require(spark, f"{args.lake.warehouse}/fact_jobs", "Loaded warehouse")
     export_tables(warehouse.Warehouse(spark, args.lake.warehouse).tables(), database, args.mode)

@@ -65,6 +65,8 @@ OPTIONS = {
     "--date": {"help": "the survey's collection date, YYYYMMDD (default: today)"},
     "--first-date": {"help": "the earliest collection date to read, YYYYMMDD"},
     "--last-date": {"help": "the latest collection date to read, YYYYMMDD"},
+    "--facts": {"required": True, "help": "Parquet table of an earlier warehouse's job facts"},
+    "--members": {"required": True, "help": "Parquet table of an earlier warehouse's dimension members"},
     "--batch": {"required": True, "help": "a name for this load; the same name is never loaded twice"},
     "--mode": {"choices": export.MODES, "default": "replace", "help": "what happens to existing tables"},
     "--event-log": {"required": True, "help": "Parquet table of archived event deliveries"},

@@ -50,10 +50,10 @@ def with_fields(record: Column, columns: Sequence[str]) -> Column:
     return F.map_concat(kept, F.map_from_arrays(F.lit(list(columns)), values))
 
 
-def filled_paths(record: Column) -> Column:
-    """Where a variant object, at any depth, holds something that is neither null nor an object.
+def leaves(record: Column) -> Column:
+    """The `path` and `value` of everything in a variant object, at any depth, that is not itself an object.
 
-    Each path is a list of field names. This is slow per row, so give it one record of each shape.
+    A path is a list of field names. This is slow per row, so give it one record of each shape.
     """
 
     def members(parent: Column) -> Column:
@@ -68,8 +68,7 @@ def filled_paths(record: Column) -> Column:
     root = F.array(F.struct(F.array(), record)).cast("array<struct<path: array<string>, value: variant>>")
     # A record is nested no deeper than it has opening braces.
     levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(record), F.lit(r"\{")))
-    leaves = F.aggregate(levels, root, open_one_level)
-    return F.filter(leaves, lambda leaf: ~F.is_variant_null(leaf["value"]))["path"]
+    return F.aggregate(levels, root, open_one_level)
 
 
 def text_at(record: Column, path: Sequence[str]) -> Column:

@@ -17,6 +17,17 @@ def to_double(text: Column | str) -> Column:
     return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
 
 
+def written_amount(text: Column | str) -> Column:
+    """Like `to_double`, but also reads the ways in which people write pay: `52,000` and `45k`."""
+    text = F.trim(text)
+    digits = F.translate(text, ",kK", "").try_cast("double")
+    return (
+        F.when(text.rlike(r"^\d{1,3}(,\d{3})++(\.\d++)?\z"), digits)
+        .when(text.rlike(r"^\d++(\.\d++)?[kK]\z"), digits * 1000)
+        .otherwise(to_double(text))
+    )
+
+
 def to_int(value: Column | str) -> Column:
     """A whole number that fits 32 bits; `12.0`, `1.2k` and overflows are null."""
     return as_column(value).try_cast("int")

@@ -1,7 +1,7 @@
 """Models over survey responses: what each language adds to pay, and segments of developers."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,19 @@ from talentlake.operators.shaping import require
 from talentlake.session import for_each
 from talentlake.sources.parquet import cached, empty_table, materialize, small_table
 
-_WHOLE_VOCABULARY = 2**31 - 1
+# A model has a weight for every different answer and is sent to every task, so their number is bounded.
+MAX_TERMS = 2_000_000
 
 # No language holds a `;`, so this prefix keeps countries apart from them.
 _COUNTRY = ";"
 
 
-def _indicators(column: str, output: str) -> CountVectorizer:
-    return CountVectorizer(inputCol=column, outputCol=output, binary=True, vocabSize=_WHOLE_VOCABULARY)
+def _indicators(rows: DataFrame, column: str, output: str) -> CountVectorizerModel:
+    """Turns the list in `column` into one 0/1 coordinate per term. No term is left out; too many are an error."""
+    model = CountVectorizer(inputCol=column, outputCol=output, binary=True, vocabSize=MAX_TERMS + 1).fit(rows)
+    if len(model.vocabulary) > MAX_TERMS:
+        raise ValueError(f"The responses hold more than {MAX_TERMS} different languages and countries")
+    return model
 
 
 def pay_premium(survey: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def pay_premium(survey: DataFrame) -> DataFrame:
         return counts.withColumn("pay_factor", F.lit(1.0))
 
     examples = responses.withColumn("terms", F.array_append("languages", F.col("country")))
-    terms = _indicators("terms", "indicators").fit(examples)
+    terms = _indicators(examples, "terms", "indicators")
     features = VectorAssembler(inputCols=["indicators", "experience"], outputCol="features")
     # Spark averages the errors and divides its penalty by the label's spread; this undoes both.
     ridge = LinearRegression(regParam=spread / size, standardization=False, tol=1e-14, maxIter=2000)
@@ -61,7 +66,7 @@ def segments(survey: DataFrame, k: int = 6, attempts: int = 3) -> DataFrame:
     if sets.isEmpty():
         return empty_table(survey.sparkSession, "languages string, respondent_count bigint, segment int")
 
-    points = _indicators("members", "features").fit(sets).transform(sets)
+    points = _indicators(sets, "members", "features").transform(sets)
     kmeans = KMeans(k=k, weightCol="respondent_count", maxIter=100, tol=0.01)
     with cached(points):
         fits = for_each(survey.sparkSession, range(attempts), lambda seed: kmeans.fit(points, {kmeans.seed: seed}))

@@ -1,12 +1,15 @@
 """How central each repository is: its influence, and its distance from the biggest one."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.network.links import degrees
-from talentlake.operators.joins import lookup, without
+from talentlake.operators.joins import lookup
+from talentlake.operators.shaping import require
 from talentlake.sources.files import scratch_folder
-from talentlake.sources.parquet import materialize, small_table
+from talentlake.sources.parquet import materialize
 from talentlake.sources.tables import BatchedTable
 
 _ITERATIONS_PER_SAVE = 4
@@ -32,23 +35,22 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def distance_from_hub(links: DataFrame) -> DataFrame:
     """The fewest shared-contributor steps from the repository with the most links to each other one.
 
-    The search goes on until nothing new is reached. The neighbours of one ring lie in the rings next to it,
-    so each step checks only the last two.
+    The search goes on until nothing new is reached. Each step drops the links of the people it has reached,
+    so the many steps through the thin outskirts of the network read next to nothing.
     """
-    spark, repos = links.sparkSession, degrees(links, "repo")
-    hub = [row.repo for row in repos.orderBy(F.desc("repo_degree"), "repo").take(1)]
-    rings = BatchedTable(spark, scratch_folder(spark), "repo string, distance int")
-
-    def add_ring(found: DataFrame, distance: int) -> DataFrame:
-        return rings.add(found.withColumn("distance", F.lit(distance)), str(distance)).select("repo")
-
-    distance = 0
-    inner = outer = add_ring(small_table(spark, list(zip(hub)), "repo string"), distance)
-    while not outer.isEmpty():
-        distance += 1
-        actors = lookup(links, outer, ["repo"], "left_semi").select("actor").distinct()
-        reached = lookup(links, actors, ["actor"], "left_semi").select("repo").distinct()
-        inner, outer = outer, add_ring(without(reached, inner.union(outer), ["repo"]), distance)
-
-    hub_repo = F.lit(hub[0] if hub else None).cast("string").alias("hub_repo")
-    return repos.join(rings.read(), "repo", "left").select(F.col("repo").alias("repo_name"), hub_repo, "distance")
+    spark = links.sparkSession
+    biggest = degrees(links, "repo").orderBy(F.desc("repo_degree"), "repo").first()
+    hub = F.lit(biggest and biggest.repo).cast("string")
+    steps = BatchedTable(spark, scratch_folder(spark), "actor string, repo string, distance int")
+
+    unreached, at_frontier = links, links.where(F.col("repo") == hub)
+    for distance in count(1):
+        actors = at_frontier.select("actor", F.lit(distance).alias("distance")).distinct()
+        step = steps.add(lookup(unreached, actors, ["actor"]), str(distance))
+        reached, unreached = require(step, "distance"), step.where(F.col("distance").isNull()).drop("distance")
+        if reached.isEmpty():
+            break
+        at_frontier = lookup(unreached, reached.select("repo").distinct(), ["repo"], "left_semi")
+
+    fewest = F.min(F.when(F.col("repo") == hub, 0).otherwise(F.col("distance")))
+    return steps.read().groupBy(F.col("repo").alias("repo_name")).agg(hub.alias("hub_repo"), fewest.alias("distance"))

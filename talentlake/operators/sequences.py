@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending
+from talentlake.sources.files import scratch_folder
 from talentlake.sources.parquet import materialize, read_table, small_table
 
 SLICE = "_slice"
@@ -45,6 +46,13 @@ def read_numbered(spark: SparkSession, path: str, name: str, start: int = 1) ->
     return shifted.select((F.col("_start") + F.col("_place")).alias(name), *table.columns)
 
 
+def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows from `start` without gaps, in the order in which they are stored in the shared folder."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(path)
+    return read_numbered(rows.sparkSession, path, name, start)
+
+
 def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each key's rows from 1 in ascending `order`. Equal rows take consecutive numbers."""
     # The source partition breaks ties, so that even a mass of equal rows is cut into several slices.

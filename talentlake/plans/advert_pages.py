@@ -64,16 +64,18 @@ def records(decoded: DataFrame) -> DataFrame:
 
 
 def field_usage(adverts: DataFrame) -> DataFrame:
-    """Per collection and shape of advert: the `paths` that it fills, and its `record_count`."""
+    """Per collection and shape of advert: its `record_count`, the `paths` of its fields, and those it has `filled`."""
     shapes = adverts.groupBy("collection_date", F.schema_of_variant("advert")).agg(
         F.any_value("advert").alias("example"), F.count("*").alias("record_count")
     )
-    paths = json.filled_paths(F.col("example")).alias("paths")
-    return materialize(shapes.select("collection_date", paths, "record_count"))
+    described = shapes.withColumn("leaves", json.leaves(F.col("example")))
+    filled = F.filter("leaves", lambda leaf: ~F.is_variant_null(leaf["value"]))["path"].alias("filled")
+    return materialize(described.select("collection_date", "record_count", F.col("leaves.path").alias("paths"), filled))
 
 
-def _all_paths(usage: DataFrame) -> list[tuple[str, ...]]:
-    return [tuple(path) for path in few_values(usage, F.explode("paths"), MAX_FIELDS)]
+def field_paths(usage: DataFrame, filled_only: bool = False) -> list[tuple[str, ...]]:
+    """The path of every field in a `field_usage`, or of those that are ever anything but null."""
+    return [tuple(path) for path in few_values(usage, F.explode("filled" if filled_only else "paths"), MAX_FIELDS)]
 
 
 def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
@@ -88,9 +90,9 @@ def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def flat_table(adverts: DataFrame, usage: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The `KNOWN_FIELDS` and every other field in `usage` as text under dotted names, plus the search tags."""
-    paths = [tuple(name.split(".")) for name in KNOWN_FIELDS] + ([] if usage is None else _all_paths(usage))
+def flat_table(adverts: DataFrame, more_paths: Sequence[tuple[str, ...]] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The `KNOWN_FIELDS` and those at `more_paths` as text under dotted names, plus the search tags."""
+    paths = [*(tuple(name.split(".")) for name in KNOWN_FIELDS), *more_paths]
     # A field whose own name holds a dot shares its column with the nested field of the same spelling.
     spellings = defaultdict(list)
     for path in dict.fromkeys(paths):
@@ -103,16 +105,16 @@ def flat_table(adverts: DataFrame, usage: DataFrame | None = None, keep: Sequenc
 def bronze_rows(decoded: DataFrame) -> DataFrame:
     """One flat row per advert on the pages, with every field that any of them has."""
     adverts = records(decoded)
-    return flat_table(adverts, field_usage(adverts))
+    return flat_table(adverts, field_paths(field_usage(adverts)))
 
 
 def field_coverage(usage: DataFrame) -> DataFrame:
     """How many of each collection's adverts fill each field, zero included, and when it was first filled."""
-    fields = F.lit(sorted({".".join(path) for path in _all_paths(usage)})).cast("array<string>")
+    fields = F.lit(sorted({".".join(path) for path in field_paths(usage, filled_only=True)})).cast("array<string>")
     sizes = usage.groupBy("collection_date").agg(F.sum("record_count").alias("record_count"))
     grid = sizes.withColumn("field_path", F.explode(fields))
 
-    dotted = F.array_distinct(F.transform("paths", lambda path: F.array_join(path, ".")))
+    dotted = F.array_distinct(F.transform("filled", lambda path: F.array_join(path, ".")))
     used = usage.withColumn("field_path", F.explode(dotted)).groupBy("collection_date", "field_path")
     filled = used.agg(F.sum("record_count").alias("filled"))
     filled_on = F.when(F.col("filled").isNotNull(), F.col("collection_date"))
@@ -145,13 +147,10 @@ def land_raw(decoded: DataFrame, raw_dir: str) -> None:
 
 
 def collect_adverts(pages: DataFrame, raw_dir: str, bronze_dir: str) -> None:
-    """Replace the pages' days in the raw zone, and replace the bronze `jobs` table by their adverts."""
+    """Replace the pages' days in the raw zone, and only then the bronze `jobs` table by their adverts."""
     decoded = decode(pages)
-    concurrently(
-        pages.sparkSession,
-        lambda: land_raw(decoded, raw_dir),
-        lambda: write_csv(bronze_rows(decoded), f"{bronze_dir}/jobs"),
-    )
+    _, bronze = concurrently(pages.sparkSession, lambda: land_raw(decoded, raw_dir), lambda: bronze_rows(decoded))
+    write_csv(bronze, f"{bronze_dir}/jobs")
 
 
 def _raw_documents(

@@ -17,6 +17,7 @@ from talentlake.plans import advert_pages, current_adverts, gold, quality, repos
 from talentlake.plans.event_archive import rewrite_archive
 from talentlake.plans.lake import Lake
 from talentlake.plans.manifest import write_manifest
+from talentlake.plans.repair import adopt_repaired
 from talentlake.plans.warehouse import Warehouse, load_warehouse
 from talentlake.session import concurrently
 from talentlake.sources.csv import read_csv
@@ -39,9 +40,8 @@ def _stored_silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _served_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    indicator = gold.INDICATORS[name]
-    cleaned = read_cleaned(spark, data_dir, indicator.silver_table)
-    return serving.ranked(gold.write_indicator(name, cleaned, Lake.fresh(spark).gold), indicator.ranked_by)
+    cleaned = read_cleaned(spark, data_dir, gold.INDICATORS[name].silver_table)
+    return serving.in_rank_order(gold.write_indicator(name, cleaned, Lake.fresh(spark).gold))
 
 
 def _lake_up_to_gold(spark: SparkSession, data_dir: str) -> Lake:
@@ -107,7 +107,8 @@ def advert_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all fetched adverts as one flat table, and show which fields each collection fills."""
     adverts = advert_pages.records(advert_pages.decode(read_input(spark, data_dir, "advert_pages")))
     usage = advert_pages.field_usage(adverts)
-    replace_table(advert_pages.flat_table(adverts, usage), f"{Lake.fresh(spark).bronze}/advert_fields")
+    combined = advert_pages.flat_table(adverts, advert_pages.field_paths(usage, filled_only=True))
+    replace_table(combined, f"{Lake.fresh(spark).bronze}/advert_fields")
     return advert_pages.field_coverage(usage)
 
 
@@ -209,6 +210,11 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.foreign_key_violations(*read_star(spark, data_dir))
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the warehouse that breaks no constraint, and return its facts with their earlier ids."""
+    return adopt_repaired(Warehouse(spark, Lake.fresh(spark).warehouse), *read_star(spark, data_dir))
+
+
 def jobs_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fact with the names of its members."""
     return serving.job_listing(*read_star(spark, data_dir))
@@ -225,10 +231,10 @@ def list_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the job listing as lines of strict JSON."""
-    listing = serving.job_listing(*read_star(spark, data_dir))
-    serving.write_json_records(listing, f"{Lake.fresh(spark).warehouse}/job_records")
-    return serving.json_records(listing, keep=["job_id"])
+    """Export the job listing as lines of strict JSON, and return the lines as read back."""
+    path = f"{Lake.fresh(spark).warehouse}/job_records"
+    serving.write_json_records(serving.job_listing(*read_star(spark, data_dir)), path)
+    return serving.read_json_records(spark, path, "job_id")
 
 
 def events_page(spark: SparkSession, data_dir: str) -> DataFrame:

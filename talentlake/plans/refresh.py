@@ -12,6 +12,7 @@ from talentlake.plans.silver import bronze_to_silver
 from talentlake.plans.survey_snapshots import snapshot_delivery
 from talentlake.plans.warehouse import load_warehouse
 from talentlake.session import concurrently
+from talentlake.sources import files
 
 
 def refresh_lake(
@@ -27,6 +28,7 @@ def refresh_lake(
     its output, so a run that stopped is simply started again.
     """
     spark = advert_pages.sparkSession
+    files.require(spark, survey_delivery, "Survey delivery")
     concurrently(
         spark,
         lambda: collect_adverts(advert_pages, lake.raw, lake.bronze),

@@ -7,7 +7,6 @@ from talentlake import schemas
 from talentlake.functions.json import to_record
 from talentlake.plans.timeline import collection_dates
 from talentlake.searches import REPOSITORY_SOURCE
-from talentlake.session import concurrently
 from talentlake.sources import files, raw
 from talentlake.sources.csv import write_csv
 
@@ -70,10 +69,9 @@ def write_bronze(decoded: DataFrame, bronze_dir: str) -> None:
 
 
 def collect_repositories(pages: DataFrame, raw_dir: str, bronze_dir: str) -> None:
-    """Land the pages in the raw zone and their repositories in bronze."""
-    concurrently(
-        pages.sparkSession, lambda: land_raw(pages, raw_dir), lambda: write_bronze(decode(pages), bronze_dir)
-    )
+    """Land the pages in the raw zone, and only then their repositories in bronze."""
+    land_raw(pages, raw_dir)
+    write_bronze(decode(pages), bronze_dir)
 
 
 def replay_raw(

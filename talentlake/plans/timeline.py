@@ -18,3 +18,8 @@ def collection_dates(rows: DataFrame) -> list[str]:
 def numbered_collections(spark: SparkSession, dates: list[str]) -> DataFrame:
     """The dates from `collection_dates`, with `collection_no` counted from 1, ready to be joined to."""
     return F.broadcast(small_table(spark, list(enumerate(dates, 1)), "collection_no int, collection_date string"))
+
+
+def for_every_date(rows: DataFrame, dates: list[str]) -> DataFrame:
+    """Each row once for every one of the `collection_dates`, so that a series can show its zeros."""
+    return rows.select(F.explode(F.lit(dates).cast("array<string>")).alias("collection_date"), "*")

@@ -54,13 +54,15 @@ FACT_JOBS = """
 """
 
 GOLD = {
-    "jobs_by_location": "location string, job_count bigint",
+    "jobs_by_location": "location string, job_count bigint, count_rank bigint",
     "salary_by_category": """
         category string, job_count bigint,
-        avg_salary_min double, avg_salary_max double, min_salary double, max_salary double
+        avg_salary_min double, avg_salary_max double, min_salary double, max_salary double, count_rank bigint
+    """,
+    "language_popularity": "language string, repo_count bigint, avg_stars double, max_stars int, count_rank bigint",
+    "developer_salary_by_country": """
+        country string, developer_count bigint, avg_salary_yearly double, count_rank bigint
     """,
-    "language_popularity": "language string, repo_count bigint, avg_stars double, max_stars int",
-    "developer_salary_by_country": "country string, developer_count bigint, avg_salary_yearly double",
 }
 
 POLLED_EVENTS = """

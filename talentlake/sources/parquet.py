@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from talentlake.sources import files
 
+# A backlog is worked off in batches of about this size, so that a failure costs one batch and not all of it.
+_BATCH_BYTES = 100 * 2**30
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,6 +27,8 @@ def read_stream(spark: SparkSession, path: str, schema: str, **options: str) ->
     """Follow a Parquet file, or a folder that gains Parquet files, as a stream."""
     files.require(spark, path, "Stream input")
     location = files.as_pattern(path) if files.is_file(spark, path) else path
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}:
+        options["maxBytesPerTrigger"] = str(_BATCH_BYTES)
     return spark.readStream.schema(schema).options(**options).parquet(location)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from talentlake import schemas
 from talentlake.sources.parquet import read_stream
 
+# A backlog is worked off in batches of at most this many messages, each of which saves its progress.
+_BATCH_MESSAGES = 500_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -39,7 +42,8 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest, as a stream."""
-        reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(_BATCH_MESSAGES)}
+        reader = spark.readStream.format("kafka").options(subscribe=self.name, **defaults)
         records = reader.options(**self._connection()).load()
         return records.select(F.col("offset").alias("message_offset"), F.col("timestamp").alias("sent_at"), "value")
 

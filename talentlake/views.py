@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentlake.operators.ranking import rank_by_count
 from talentlake.plans import serving
 from talentlake.plans.current_adverts import advert_table
 from talentlake.plans.gold import INDICATORS, SalaryLedger
@@ -48,9 +49,9 @@ def _warehouse_view(spark: SparkSession, lake: Lake, name: str, limit: int | Non
     if name == EVENT_TABLE:
         return serving.events_page(pipeline.events(), **page)
     if name in INDICATORS:
-        return serving.ranked(warehouse.gold_table(name), INDICATORS[name].ranked_by)
+        return serving.in_rank_order(warehouse.gold_table(name))
     if name in COUNT_TABLES:
-        return serving.ranked(pipeline.counts(name), "event_count")
+        return serving.in_rank_order(rank_by_count(pipeline.counts(name), "event_count"))
     return serving.list_dimension(warehouse.members(), _DIMENSION_VIEWS[name])
 
 

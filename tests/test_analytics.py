@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from talentlake.analytics import companies, languages, listings, queries
+from talentlake.analytics import companies, languages, listings, places, queries, salaries
 from talentlake.definitions import definition
 from talentlake.inputs import read_input
 from talentlake.schemas import BRONZE
@@ -80,7 +80,7 @@ def test_approximate_quantiles_are_salaries_of_nearly_the_right_rank(spark, requ
     for day, country, salary in run_sql(f"{statement} WHERE isfinite(salary_min) ORDER BY salary_min", data_dir)[1]:
         groups[day, country].append(salary)
     rows = queries.approx_salary_quantiles(spark, data_dir).collect()
-    assert {row[:2]: row.job_count for row in rows} == {key: len(salaries) for key, salaries in groups.items()}
+    assert {row[:2]: row.job_count for row in rows} == {key: len(amounts) for key, amounts in groups.items()}
     for day, country, size, *estimates in rows:
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
             first, last = bisect_left(groups[day, country], estimate) + 1, bisect_right(groups[day, country], estimate)
@@ -95,5 +95,57 @@ def test_a_stack_in_exactly_one_percent_of_the_lists_counts(spark):
 
 def test_places_are_also_read_from_bronze_csv(spark, awkward_dir, lake):
     write_csv(read_input(spark, awkward_dir, "job_adverts"), lake.bronze)
-    rollup = listings.place_rollup(read_csv(spark, lake.bronze, BRONZE["jobs"]))
+    rollup = places.rollup(read_csv(spark, lake.bronze, BRONZE["jobs"]))
     assert_matches_sql(rollup, definition("location_rollup"), awkward_dir)
+
+
+def test_spellings_of_a_place_share_its_usual_name_and_path(spark):
+    rows = [
+        (1, "fr", "Évry", ["France", "Essonne", "Évry"]),
+        (2, "fr", "Évry", ["France", "Essonne", "Évry"]),
+        (3, "fr", "\tÉVRY\xa0", ["France"]),
+        (4, "be", "évry", None),
+    ]
+    schema = "id int, search_country string, `location.display_name` string, `location.area` array<string>"
+    expected = [
+        ("fr", "Évry", "Évry", "France", "Essonne", "Évry", 2),
+        ("fr", "\tÉVRY\xa0", "Évry", "France", "Essonne", "Évry", 1),
+        ("be", "évry", "évry", None, None, None, 1),
+    ]
+    assert_rows(places.resolve_locations(small_table(spark, rows, schema)), expected)
+
+
+def test_pay_is_made_yearly_however_it_was_stated(spark, awkward_dir):
+    cases = {
+        ("50000", None): ("yearly", 50000.0, None),
+        ("45k", "52,000"): ("yearly", 45000.0, 52000.0),
+        ("60000", "48000"): ("yearly", 48000.0, 60000.0),
+        ("400", "500"): ("day_rate", 88000.0, 110000.0),
+        ("5500000", "0"): ("cents", 55000.0, None),
+        ("1", "1"): (None, None, None),
+    }
+    rows = [(number, "fr", "20250106", *stated) for number, stated in enumerate([*cases, ("to be agreed", "9")])]
+    schema = "id int, search_country string, collection_date string, salary_min string, salary_max string"
+    pay = salaries.yearly_pay(small_table(spark, rows, schema), read_input(spark, awkward_dir, "job_markets"))
+    assert_rows(pay.select("stated_as", "yearly_min", "yearly_max"), cases.values())
+
+
+def test_adverts_that_are_still_open_count_only_as_long_as_they_were_seen(spark):
+    listed = {1: "1234", 2: "2", 3: "23", 4: "234", 5: "34", 6: "4"}
+    rows = [(advert_id, "fr", day) for advert_id, days in listed.items() for day in days]
+    curve = listings.survival(small_table(spark, rows, "id int, search_country string, collection_date string"))
+    assert_rows(curve, [("fr", 1, 4, 1, 0.75), ("fr", 2, 2, 1, 0.375)])
+
+
+def test_a_search_that_is_missing_from_a_collection_is_a_drop(spark):
+    series = {"steady": [900, 1000, 1100], "broken": [40, 40, 0], "small": [2, 6, 1], "flooded": [40, 90, 65]}
+    rows = [
+        (advert_id, "fr", phrase, str(day))
+        for phrase, counts in series.items()
+        for day, count in enumerate(counts)
+        for advert_id in range(count)
+    ]
+    adverts = small_table(spark, rows, "id int, search_country string, search_query string, collection_date string")
+    flagged = listings.unusual_collections(adverts).where("anomaly IS NOT NULL")
+    expected = [("broken", "2", "drop"), ("flooded", "1", "spike")]
+    assert_rows(flagged.select("search_query", "collection_date", "anomaly"), expected)

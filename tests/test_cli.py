@@ -100,6 +100,15 @@ def test_a_warehouse_with_repeated_keys_fails_its_check(spark, lake, awkward_dir
         run(spark, "check-warehouse", "--lake", lake.root)
 
 
+def test_an_adopted_warehouse_is_sound_and_is_not_adopted_over(spark, lake, awkward_dir):
+    facts, members = (input_path(awkward_dir, name) for name in ("warehouse_jobs", "warehouse_members"))
+    words = ("adopt-warehouse", "--facts", facts, "--members", members, "--lake", lake.root)
+    run(spark, *words)
+    assert table_sizes(spark, lake)["fact_jobs"] == read_table(spark, facts).distinct().count()
+    with pytest.raises(ValueError, match="holds facts already"):
+        run(spark, *words)
+
+
 def test_searches_and_bronze_rows_are_accounted_for(spark, filled, deliveries, awkward_dir, capsys):
     run(spark, "manifest", *deliveries["collect-adverts"], *deliveries["collect-repositories"], "--lake", filled.root)
     manifest = read_table(spark, f"{filled.gold}/collection_manifest")

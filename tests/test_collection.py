@@ -47,11 +47,21 @@ def test_raw_adverts_stay_nested_and_a_rerun_replaces_only_its_day(spark, lake):
 
 def test_bronze_has_every_field_however_oddly_it_is_named(spark, lake):
     odd = '{"title": "first", "title": "last", "Title": "twin", "": 1, "a`b, c": {"d": true}}'
-    body = '{"results": [' + odd + ', {"z": []}]}'
+    body = '{"results": [' + odd + ', {"z": [], "never": null}]}'
     advert_pages.collect_adverts(pages_of(spark, ("20250101", body)), lake.raw, lake.bronze)
     bronze = read_csv(spark, f"{lake.bronze}/jobs", schemas.BRONZE["jobs"]).drop(*advert_pages.SEARCH_TAGS)
     filled = [{name: value for name, value in row.asDict().items() if value} for row in bronze.collect()]
     assert filled == [{"title": "last", "Title#": "twin", "#": "1", "a`b, c.d": "true"}, {"z": "[]"}]
+    assert "never" in bronze.columns
+
+
+def test_bronze_is_not_written_when_raw_cannot_be(spark, lake, awkward_dir, tmp_path):
+    (tmp_path / "blocked").touch()
+    collectors = {"advert_pages": advert_pages.collect_adverts, "repo_pages": repository_pages.collect_repositories}
+    for name, collect in collectors.items():
+        with pytest.raises(Exception, match="blocked"):
+            collect(read_input(spark, awkward_dir, name), str(tmp_path / "blocked"), lake.bronze)
+    assert not Path(lake.bronze).exists()
 
 
 def test_bronze_adverts_are_recovered_from_raw_for_all_days_or_a_range(spark, lake, awkward_dir):

@@ -7,8 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from talentlake.functions.json import filled_paths, parse_object, parse_value, text_at
-from talentlake.functions.numbers import floor_div, to_double, to_int, years_of_experience
+from talentlake.functions.json import leaves, parse_object, parse_value, text_at
+from talentlake.functions.numbers import floor_div, to_double, to_int, written_amount, years_of_experience
 from talentlake.functions.text import answer_list, fingerprint, folded, words
 from talentlake.functions.times import checked_collection_date, collection_day, iso_text, to_instant, utc_date
 from talentlake.sources.parquet import small_table
@@ -45,6 +45,11 @@ def test_only_numeric_text_becomes_a_double(spark):
     check(spark, to_double, {**numbers, **dict.fromkeys(["450d", "1f", "0x1p3", "45k", "52,000", "NA", ".", "", None])})
 
 
+def test_pay_may_be_written_with_commas_or_in_thousands(spark):
+    amounts = {"52,000": 52000.0, " 1,234,567.5 ": 1234567.5, "45k": 45000.0, "37.5K": 37500.0, "4e4": 40000.0}
+    check(spark, written_amount, {**amounts, **dict.fromkeys(["52,00", "5200,000", "k", "45kk", "NA", None])})
+
+
 def test_only_whole_32_bit_numbers_become_ints(spark):
     check(spark, to_int, {" 12 ": 12, "-3": -3, **dict.fromkeys(["12.0", "1e3", "NA", "3000000000", "", None])})
 
@@ -103,11 +108,12 @@ def test_flattening_reaches_any_depth_and_keeps_lists_whole(spark):
         deep = {"n": deep}
     fields = {**deep, "list": [{"x": 1}], "none": None, "empty": {}, "text": '{"x": 1}', "a.'\"?": {"b": False}}
     record = spark.range(1).select(parse_value(F.lit(json.dumps(fields))).alias("record"))
-    paths = [tuple(path) for path in record.select(filled_paths(F.col("record"))).first()[0]]
+    paths = [tuple(path) for path in record.select(leaves(F.col("record"))["path"]).first()[0]]
     texts = record.select(*[text_at(F.col("record"), path) for path in paths]).first()
     assert dict(zip(paths, texts)) == {
         ("n",) * 30 + ("leaf",): "1",
         ("list",): '[{"x":1}]',
+        ("none",): None,
         ("text",): '{"x": 1}',
         ("a.'\"?", "b"): "false",
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talentlake.operators import shaping
 from talentlake.operators.components import connected_components
-from talentlake.operators.joins import lookup
+from talentlake.operators.joins import lookup, without
 from talentlake.operators.percentiles import amount_percentiles
 from talentlake.operators.ranking import first_per_key, rank_by_count, top_per_key
 from talentlake.operators.sequences import SLICE, max_before, number_in_order, read_numbered, slice_evenly
@@ -66,6 +66,14 @@ def test_lookup_matches_null_keys_and_lets_spark_split_a_hot_one(skewed, setting
     assert all(row["rows"] == row["count"] for row in checked.collect())
 
 
+def test_copies_of_a_key_are_merged_before_known_keys_are_taken_out(spark, skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    unknown = without(skewed.select("key").distinct(), spark.range(48).toDF("key"), ["key"])
+    plan = final_plan(unknown)
+    assert plan.index("Join") < plan.index("HashAggregate")
+    assert_rows(unknown, [(48,), (49,), (None,)])
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle(skewed):
     first = first_per_key(skewed, ["key"], [F.desc("id")])
     assert "row_number(), 1, Partial" in final_plan(first)

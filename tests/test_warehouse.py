@@ -10,6 +10,7 @@ from talentlake.definitions import definition
 from talentlake.inputs import read_cleaned, read_star
 from talentlake.operators.constraints import ConstraintError, expect_none
 from talentlake.plans import queries, serving, star
+from talentlake.plans.repair import repair_star
 from talentlake.plans.warehouse import Warehouse
 from talentlake.schemas import DIMENSIONS
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -83,6 +84,15 @@ def test_a_load_that_stopped_halfway_is_finished_without_doubling(spark, lake, j
     assert star.unique_violations(facts, members).isEmpty()
 
 
+def test_a_repair_satisfies_every_constraint_and_changes_no_name(spark, awkward_dir):
+    facts, members = read_star(spark, awkward_dir)
+    repaired = repair_star(facts.union(facts), members)
+    assert star.unique_violations(*repaired).isEmpty()
+    assert star.foreign_key_violations(*repaired).isEmpty()
+    before = serving.job_listing(facts.distinct(), members).drop("job_id")
+    assert_rows(serving.job_listing(*repaired).drop("job_id"), rows_of(before))
+
+
 def test_a_name_without_a_member_is_an_error(spark, jobs, awkward_dir):
     with pytest.raises(Exception, match="No .* is named"):
         star.with_ids(jobs, read_star(spark, awkward_dir)[1]).collect()
