@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.numbers import finite, is_amount, to_double, written_amount, years_of_experience
 from talentlake.functions.text import answer_list
 from talentlake.operators.joins import lookup
-from talentlake.operators.percentiles import amount_percentiles
+from talentlake.operators.percentiles import amount_percentiles, with_median
 from talentlake.operators.ranking import ascending, first_per_key
 from talentlake.operators.shaping import require
 from talentlake.sources.parquet import materialize
@@ -48,15 +48,13 @@ def outliers(current: DataFrame) -> DataFrame:
     """Current adverts whose pay looks like a placeholder, a day rate or a typing slip, with the `reason`."""
     low, median = F.col("salary_min"), F.col("country_median")
     stated = current.where(finite(low).isNotNull()).select("advert_id", "search_country", "salary_min", "salary_max")
-    stated = materialize(stated)
-    medians = amount_percentiles(stated.where(low > 0), ["search_country"], "salary_min", {"country_median": 0.5})
+    compared = with_median(materialize(stated), ["search_country"], "salary_min", "country_median")
     reason = (
         F.when(low <= 0, "not_positive")
         .when(low < median / OUTLIER_FACTOR, "too_low")
         .when(low > median * OUTLIER_FACTOR, "too_high")
         .when(F.col("salary_max") < low, "inverted")
     )
-    compared = lookup(stated, medians.select("search_country", "country_median"), ["search_country"])
     return compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -82,17 +80,14 @@ def yearly_pay(bronze: DataFrame, markets: DataFrame) -> DataFrame:
     `stated_as` is the first of the `PAY_UNITS` under which the pay is plausible for its country. Where none
     is, it and the yearly amounts are null.
     """
-    stated = _last_stated_pay(bronze)
-    medians = amount_percentiles(stated, ["search_country"], "stated_min", {"median": 0.5})
-    countries = medians.join(markets, "search_country", "left").select("search_country", "median", "usd_rate")
-
+    stated = with_median(_last_stated_pay(bronze), ["search_country"], "stated_min", "median")
     low, median = F.col("stated_min"), F.col("median")
     fits = {
         unit: (low * factor).between(median / OUTLIER_FACTOR, median * OUTLIER_FACTOR)
         for unit, factor in PAY_UNITS.items()
     }
     factor = F.coalesce(*[F.when(fits[unit], PAY_UNITS[unit]) for unit in fits])
-    return lookup(stated, countries, ["search_country"]).select(
+    return lookup(stated, markets, ["search_country"]).select(
         "advert_id",
         "search_country",
         "stated_min",
@@ -170,12 +165,10 @@ def remote_gap(survey: DataFrame) -> DataFrame:
     senior people would seem to raise pay by itself.
     """
     peers, keys = ["country", "years_from"], ["country", "remote_work"]
-    paid = _with_experience_band(_paid(survey))
-    medians = amount_percentiles(paid, peers, "salary_yearly", {"peer_median": 0.5}).select(*peers, "peer_median")
-    ratio = (F.col("salary_yearly") / F.col("peer_median")).alias("ratio")
-    compared = lookup(paid, medians, peers).select(*keys, ratio)
+    paid = with_median(_with_experience_band(_paid(survey)), peers, "salary_yearly", "peer_median")
+    compared = paid.select(*keys, (F.col("salary_yearly") / F.col("peer_median")).alias("ratio"))
     shares = {"p25_ratio": 0.25, "median_ratio": 0.5, "p75_ratio": 0.75}
-    spread = amount_percentiles(materialize(compared.where(is_amount("ratio"))), keys, "ratio", shares)
+    spread = amount_percentiles(compared.where(is_amount("ratio")), keys, "ratio", shares)
     return spread.select(*keys, F.col("count").alias("respondent_count"), *shares)
 
 

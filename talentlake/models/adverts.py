@@ -143,7 +143,7 @@ class SalaryModel(AdvertModel):
     @staticmethod
     def _fit(train: DataFrame) -> PipelineModel:
         pay, reach = F.log("salary_min"), math.log(SalaryModel.PLAUSIBLE_FACTOR)
-        usual = train.groupBy("search_country").agg(F.percentile_approx(pay, 0.5).alias("usual"))
+        usual = materialize(train.groupBy("search_country").agg(F.percentile_approx(pay, 0.5).alias("usual")))
         label = F.least(F.greatest(pay, F.col("usual") - reach), F.col("usual") + reach)
         examples = materialize(lookup(train, usual, ["search_country"]).select("terms", label.alias("label")))
         features = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)

@@ -9,13 +9,13 @@ from talentlake.network.links import degrees
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import top_per_key
 from talentlake.operators.sequences import number_in_order
-from talentlake.operators.shaping import both_ways, require, spread, tag, union_all
+from talentlake.operators.shaping import both_ways, require, spread, stack, union_all
+from talentlake.session import for_each
 from talentlake.sources.parquet import materialize
 
-# The model: two repositories go together when someone joined them at most `CONTEXT_JOINS` joins apart, and a
-# repository is described by its `COMPANIONS` likeliest ones.
+# Two repositories go together when someone joined them at most this many joins apart. Interests change, so
+# what a person joined long before says little about their next step.
 CONTEXT_JOINS = 5
-COMPANIONS = 10
 
 # Added to a repository's participants, so that one person's choice does not look like a rule.
 SMOOTHING = 3
@@ -29,53 +29,69 @@ def first_joins(events: DataFrame) -> DataFrame:
 
 
 def learn_companions(joins: DataFrame) -> DataFrame:
-    """The chance, as `score`, that a participant of `repo` joins `companion` at about the same time.
+    """For each `source` repository, every `repo` that its people joined at about the same time.
 
-    Every join meets a fixed number of neighbours in time, so the work grows linearly even for a busy person.
+    `score` is the chance that one of them does, and `place` numbers the list from the likeliest. The list
+    without a source holds the chances for anybody. Every join meets a fixed number of neighbours in time,
+    so the work grows linearly even for a busy person.
     """
-    place = F.col("place")
-    ordered = number_in_order(joins, "place", ["actor"], ["joined_at", "repo"]).select("actor", "place", "repo")
-    earlier = F.explode(F.sequence(F.greatest(place - CONTEXT_JOINS, F.lit(1)), place - 1)).alias("place")
-    later = ordered.where(place > 1).select("actor", earlier, F.col("repo").alias("companion"))
-    together = both_ways(ordered.join(later, ["actor", "place"]), "repo", "companion").groupBy("repo", "companion")
-    likeliest = top_per_key(together.count(), ["repo"], [F.desc("count"), F.asc("companion")], COMPANIONS, "place")
-    score = F.col("count") / (F.col("repo_degree") + SMOOTHING)
-    return likeliest.join(degrees(joins, "repo"), "repo").select("repo", "companion", score.alias("score"))
+    step = F.col("step")
+    ordered = number_in_order(joins, "step", ["actor"], ["joined_at", "repo"]).select("actor", "step", "repo")
+    earlier = F.explode(F.sequence(F.greatest(step - CONTEXT_JOINS, F.lit(1)), step - 1)).alias("step")
+    later = ordered.where(step > 1).select("actor", earlier, F.col("repo").alias("source"))
+    neighbours = both_ways(ordered.join(later, ["actor", "step"]), "source", "repo")
+    together = union_all([neighbours, joins]).groupBy("source", "repo").count()
+
+    people = _sources(joins).groupBy("source").agg(F.count("*").alias("people"))
+    score = F.col("count") / (F.col("people") + SMOOTHING)
+    chances = materialize(lookup(together, people, ["source"]).select("source", "repo", score.alias("score")))
+    ranked = number_in_order(chances.withColumn("_down", -F.col("score")), "place", ["source"], ["_down", "repo"])
+    return ranked.select("source", "place", "repo", "score")
+
+
+def _sources(joins: DataFrame) -> DataFrame:
+    """The lists of companions that apply to each person: those of their repositories, and the one for anybody."""
+    return union_all([joins.select("actor", F.col("repo").alias("source")), joins.select("actor").distinct()])
 
 
 def _best_new(offers: DataFrame, joins: DataFrame, k: int) -> DataFrame:
-    """Per actor, the `k` offered repositories with the highest total `score` that they have not joined."""
-    totals = union_all([offers, joins]).groupBy("actor", "repo")
-    # Rounding keeps ties from depending on the order in which scores were added.
-    scored = totals.agg(F.round(F.sum("score"), 9).alias("score"), F.count("joined_at").alias("joined"))
-    new = scored.where(F.col("joined") == 0).drop("joined")
-    return top_per_key(new, ["actor"], [F.desc("score"), F.asc("repo")], k, "place")
+    """Per actor, the `k` repositories with the best offer among those that they have not joined."""
+    offered = union_all([offers.select("actor", "repo", "score", "source"), joins]).groupBy("actor", "repo")
+    best = offered.agg(F.max(F.struct("score", "source")).alias("best"), F.count("joined_at").alias("joined"))
+    new = best.where(F.col("joined") == 0).select("actor", "repo", "best.*")
+    return top_per_key(new, ["actor"], [F.desc("score"), F.asc("repo")], k, "rank")
 
 
-def _biggest_for(actors: DataFrame, joins: DataFrame) -> DataFrame:
-    """Offers of the biggest repositories, scored by their participants."""
-    biggest = degrees(joins, "repo").orderBy(F.desc("repo_degree"), "repo").take(COMPANIONS)
-    offers = F.array(*[F.struct(F.lit(repo), F.lit(size)) for repo, size in biggest])
-    return actors.select("actor", F.inline(offers.cast("array<struct<repo: string, score: double>>")))
+def _deeper_offers(so_far: DataFrame, joins: DataFrame, tails: DataFrame, k: int) -> DataFrame:
+    """The entries in the `tails` of the lists that could still displace one of a person's best `so_far`.
+
+    A tail is cut into blocks that double in length. A block is needed only if it starts at least as high as
+    the person's k-th score, and if their own repositories could fill nearly all the places before it.
+    """
+    tails = tails.withColumn("block", F.length(F.bin("place")))
+    blocks = tails.groupBy("source", "block").agg(F.min("place").alias("start"), F.max("score").alias("highest"))
+    to_beat = F.coalesce(F.max("score"), F.lit(0.0)).alias("to_beat")
+    standing = union_all([so_far.where(F.col("rank") == k), joins]).groupBy("actor")
+    busy = standing.agg(to_beat, F.count("joined_at").alias("own")).where(F.col("own") > k)
+
+    is_needed = (F.col("highest") >= F.col("to_beat")) & (F.col("start") <= F.col("own") + k)
+    needed = lookup(lookup(_sources(joins), busy, ["actor"], "inner"), blocks, ["source"], "inner", is_needed)
+    return lookup(needed, tails, ["source", "block"], "inner")
 
 
 def recommend(joins: DataFrame, companions: DataFrame, k: int = 5) -> DataFrame:
-    """Each person's `k` likeliest repositories among those they have not joined.
+    """Each person's `k` likeliest repositories among all that they have not joined.
 
-    A `score` adds up over the person's own repositories. Where these suggest too little, the biggest
-    repositories fill the list, with a score of zero.
+    A `score` is the highest chance that any of the person's lists gives, and `because_of` is the repository
+    whose list that was, null for plain popularity. The first 2k places of each list settle it for nearly
+    everyone; the rest are read only where they can change the result.
     """
-    suggested = lookup(spread(joins, "actor", "repo"), companions, ["repo"], "inner")
-    personal = materialize(_best_new(suggested.select("actor", F.col("companion").alias("repo"), "score"), joins, k))
-
-    people = union_all([joins.select("actor"), personal]).groupBy("actor")
-    short = people.agg(F.count("place").alias("filled")).where(F.col("filled") < k)
-    popular = _best_new(_biggest_for(short, joins), joins, k)
-    both = union_all([personal.drop("place"), popular.withColumn("score", F.lit(0.0))]).groupBy("actor", "repo")
-    merged = both.agg(F.max("score").alias("score"), F.max("place").alias("place"))
-    order = [F.desc("score"), F.asc_nulls_last("place"), F.asc("repo")]
-    return top_per_key(merged, ["actor"], order, k, "recommendation_rank").select(
-        F.col("actor").alias("actor_login"), "recommendation_rank", F.col("repo").alias("repo_name"), "score"
+    in_head = F.col("place") <= 2 * k
+    offers = lookup(spread(_sources(joins), "actor", "source"), companions.where(in_head), ["source"], "inner")
+    so_far = materialize(_best_new(offers, joins, k))
+    best = _best_new(union_all([so_far, _deeper_offers(so_far, joins, companions.where(~in_head), k)]), joins, k)
+    return best.select("actor", "rank", "repo", "score", "source").toDF(
+        "actor_login", "recommendation_rank", "repo_name", "score", "because_of"
     )
 
 
@@ -87,15 +103,15 @@ def backtest(joins: DataFrame, held_out_days: int = 14, k: int = 5) -> DataFrame
     last = joins.agg(F.max(F.unix_seconds("joined_at"))).first()[0] or 0
     is_past = F.unix_seconds("joined_at") <= last - held_out_days * SECONDS_PER_DAY
     past = joins.where(is_past)
-    later = lookup(joins.where(~is_past), past.select("actor").distinct(), ["actor"], "left_semi")
-
-    def judged(advice: DataFrame) -> DataFrame:
-        foreseen = later.join(advice.withColumn("foreseen", F.lit(1)), ["actor", "repo"], "left")
-        people = foreseen.groupBy("actor").agg(F.least(F.count("foreseen"), F.lit(1)).alias("hit"))
+    later = materialize(lookup(joins.where(~is_past), past.select("actor").distinct(), ["actor"], "left_semi"))
+    histories = materialize(lookup(past, later.select("actor").distinct(), ["actor"], "left_semi"))
+    companions = materialize(learn_companions(past))
+    methods = {"companions": companions, "popularity": companions.where(F.col("source").isNull())}
+
+    def judged(method: str) -> DataFrame:
+        advice = recommend(histories, methods[method], k).select("actor_login", "repo_name", "score")
+        foreseen = later.join(advice.toDF("actor", "repo", "score"), ["actor", "repo"], "left")
+        people = foreseen.groupBy("actor").agg(F.least(F.count("score"), F.lit(1)).alias("hit"))
         return people.agg(F.count("*").alias("actor_count"), F.avg("hit").alias("hit_rate"))
 
-    advice = {
-        "companions": recommend(past, learn_companions(past), k).select("actor_login", "repo_name"),
-        "popularity": _best_new(_biggest_for(later.select("actor").distinct(), past), past, k).select("actor", "repo"),
-    }
-    return union_all(tag(judged(rows.toDF("actor", "repo")), method=name) for name, rows in advice.items())
+    return stack(for_each(joins.sparkSession, methods, judged), "method")

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.functions.numbers import is_amount
 from talentlake.operators.joins import lookup
+from talentlake.sources.parquet import materialize
 
 # Amounts are first counted in bands about 0.1% wide; a hundredfold range of pay spans 4,700 of them.
 _BANDS_PER_E_FOLD = 1024
@@ -56,3 +58,12 @@ def amount_percentiles(
         F.max("count").alias("count"),
         F.max("mean").alias("mean"),
     )
+
+
+def with_median(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add to every row the exact median of its key's finite, positive amounts; null if it has none.
+
+    The medians are stored first. With their size known, Spark can broadcast them instead of shuffling `rows`.
+    """
+    medians = amount_percentiles(rows.where(is_amount(amount)), keys, amount, {name: 0.5})
+    return lookup(rows, materialize(medians.select(*keys, name)), keys)

@@ -189,9 +189,10 @@ class Database:
     def _try_to_publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> bool:
         """Stage the tables and move them over. Nothing changes if one was staged with a wrong number of rows."""
         spark = next(iter(tables.values())).sparkSession
+        # Counting comes first, so that cached rows are computed by all executors and not by the few writers.
+        sizes = {name: rows.count() for name, rows in tables.items()}
         with ExitStack() as cleanup:
             staged = {name: cleanup.enter_context(self._staged(rows)) for name, rows in tables.items()}
-            sizes = {name: rows.count() for name, rows in tables.items()}
             with self._connect(spark) as connection:
                 for name in reversed(staged):
                     clear(connection, name, staged[name])

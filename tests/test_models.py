@@ -1,6 +1,10 @@
 """The models, judged on held-out data or against a direct solution."""
 
 import math
+import random
+from collections import Counter
+from datetime import timedelta
+from itertools import permutations
 
 import numpy
 import pandas
@@ -139,11 +143,31 @@ def test_recommendations_are_new_and_filled_up_with_popular_ones(spark):
     rows = [(actor, repo, START) for actor, repos in histories.items() for repo in repos]
     joins = small_table(spark, rows, "actor string, repo string, joined_at timestamp")
     advice = recommendations.recommend(joins, recommendations.learn_companions(joins), k=2)
-    assert_rows(advice.where("actor_login = 'cy'"), [("cy", 1, "b", 2 / 6), ("cy", 2, "z", 0.0)], 1e-6)
+    assert_rows(advice.where("actor_login = 'cy'"), [("cy", 1, "b", 2 / 6, "a"), ("cy", 2, "z", 2 / 9, None)])
     assert all(row.repo_name not in histories[row.actor_login] for row in advice.collect())
     assert advice.count() == 2 * len(histories)
 
 
+def test_recommendations_are_the_best_of_all_repositories_even_for_the_busiest(spark):
+    chance, repos = random.Random(5), [f"r{number:02}" for number in range(60)]
+    sizes = [60, 59, 55, 40, 20, 9, *[chance.randint(1, 6) for _ in range(50)]]
+    histories = {f"p{actor}": chance.sample(repos[: max(size, 25)], size) for actor, size in enumerate(sizes)}
+    rows = [(actor, repo, START + timedelta(day)) for actor, own in histories.items() for day, repo in enumerate(own)]
+    joins = small_table(spark, rows, "actor string, repo string, joined_at timestamp")
+
+    people, together = Counter(), Counter()
+    for own in histories.values():
+        people.update([*own, ""])
+        together.update(("", repo) for repo in own)
+        together.update((own[a], own[b]) for a, b in permutations(range(len(own)), 2) if abs(a - b) <= 5)
+    expected = []
+    for actor, own in histories.items():
+        offers = {repo: max((together[its, repo] / (people[its] + 3), its) for its in [*own, ""]) for repo in repos}
+        best = sorted(offers.keys() - own, key=lambda repo: (-offers[repo][0], repo))[:2]
+        expected += [(actor, rank, repo, offers[repo][0], offers[repo][1] or None) for rank, repo in enumerate(best, 1)]
+    assert_rows(recommendations.recommend(joins, recommendations.learn_companions(joins), k=2), expected)
+
+
 def test_recommendations_foresee_later_joins_better_than_popularity(spark, sample_dir):
     hit_rates = {row.method: row.hit_rate for row in queries.recommendation_backtest(spark, sample_dir).collect()}
     assert hit_rates["companions"] > 1.5 * hit_rates["popularity"] > 0
