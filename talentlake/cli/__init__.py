@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from talentlake.cli import analysis, layers, streams, upkeep
@@ -46,5 +47,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(f"talentlake {args.command}", dict(args.conf)) as spark:
         try:
             execute(spark, args)
-        except (FileNotFoundError, ValueError) as error:
+        except (AnalysisException, FileNotFoundError, ValueError) as error:
             parser.exit(1, f"talentlake {args.command}: {error}\n")

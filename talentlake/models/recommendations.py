@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from talentlake.analytics.activity import by_people, dated
 from talentlake.functions.times import SECONDS_PER_DAY
-from talentlake.network.links import degrees
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import top_per_key
 from talentlake.operators.sequences import number_in_order

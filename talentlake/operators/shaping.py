@@ -16,8 +16,7 @@ _COPIES_PER_CHUNK = 100_000
 
 def tag(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns, such as a source or a collection date, in front of the others."""
-    others = [named(name) for name in rows.columns if name not in labels]
-    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], *others)
+    return rows.drop(*labels).select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
 def flatten(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """What every search returned, so that a search that failed or never ran is noticed."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake import searches
-from talentlake.operators.shaping import tag
+from talentlake.operators.shaping import stack
 from talentlake.plans import advert_pages, repository_pages
 from talentlake.sources.parquet import replace_table
 
@@ -15,20 +14,22 @@ _SEARCH = ("collection_date", "search_country", "search_term")
 _COUNTS = ("page_count", "failed_pages", "record_count")
 
 
-def _source_manifest(decoded: DataFrame, source: str, expected: Sequence[tuple[str | None, str]]) -> DataFrame:
+def _source_manifest(decoded: DataFrame, countries: Sequence[str | None], terms: Sequence[str]) -> DataFrame:
+    """One source's counts. On each of its dates, every one of the `terms` is expected in all `countries`."""
     found = decoded.groupBy(*_SEARCH).agg(
         F.count("*").alias("page_count"),
         F.count_if("failed").alias("failed_pages"),
         F.sum("record_count").alias("record_count"),
     )
-    entries = [
-        F.struct(F.lit(country).cast("string").alias("search_country"), F.lit(term).alias("search_term"))
-        for country, term in expected
-    ]
-    requested = decoded.select("collection_date").distinct().select("*", F.inline(F.array(*entries)))
+    requested = (
+        found.select("collection_date")
+        .distinct()
+        .withColumn("search_country", F.explode(F.lit(list(countries)).cast("array<string>")))
+        .withColumn("search_term", F.explode(F.lit(list(terms))))
+    )
     both = found.unionByName(requested, allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-    return tag(both.groupBy(*_SEARCH).agg(*totals), source=source)
+    return both.groupBy(*_SEARCH).agg(*totals)
 
 
 def search_manifest(advert_replies: DataFrame, repository_replies: DataFrame) -> DataFrame:
@@ -37,11 +38,11 @@ def search_manifest(advert_replies: DataFrame, repository_replies: DataFrame) ->
     repositories = repository_pages.decode(repository_replies).withColumns(
         {"search_country": F.lit(None).cast("string"), "search_term": F.col("search_language")}
     )
-    advert_searches = list(product(searches.COUNTRIES, searches.PHRASES))
-    repository_searches = [(None, language) for language in searches.LANGUAGES]
-    return _source_manifest(adverts, searches.ADVERT_SOURCE, advert_searches).unionByName(
-        _source_manifest(repositories, searches.REPOSITORY_SOURCE, repository_searches)
-    )
+    sources = {
+        searches.ADVERT_SOURCE: _source_manifest(adverts, searches.COUNTRIES, searches.PHRASES),
+        searches.REPOSITORY_SOURCE: _source_manifest(repositories, [None], searches.LANGUAGES),
+    }
+    return stack(sources, "source")
 
 
 def write_manifest(advert_replies: DataFrame, repository_replies: DataFrame, gold_dir: str) -> DataFrame:

@@ -176,7 +176,8 @@ class Database:
             self._publish({table: batch}, clear)
 
     def _define(self, tables: Mapping[str, DataFrame], mode: str) -> None:
-        for name, rows in tables.items():
+        # A parent can be dropped only after the tables that refer to it.
+        for name, rows in reversed(list(tables.items())):
             self._write(empty_table(rows.sparkSession, rows.schema), name, mode)
 
     def _publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> None:

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talentlake.sources import files
@@ -66,8 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().to(fields.toNullable()).limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.functions.times import checked_collection_date
 from talentlake.sources import files
 
 # A blank line ends each document, so a file can hold many, indented or not, and still be split for reading.
@@ -27,13 +28,16 @@ def read_documents(
 ) -> DataFrame:
     """One row per document. Only the folders from `first_date` to `last_date` are opened.
 
-    A damaged document fails the read, since skipping it would lose records unnoticed.
+    A damaged document fails the read, since skipping it would lose records unnoticed. So does a range without
+    any document, which is a slip far more often than a wish for an empty table.
     """
     files.require(spark, root, "Raw zone")
     reader = spark.read.schema(f"{schema}, collection_date string")
     documents = reader.json(root, lineSep=DOCUMENT_SEPARATOR, mode="FAILFAST")
     if first_date is not None:
-        documents = documents.where(F.col("collection_date") >= first_date)
+        documents = documents.where(F.col("collection_date") >= checked_collection_date(first_date))
     if last_date is not None:
-        documents = documents.where(F.col("collection_date") <= last_date)
+        documents = documents.where(F.col("collection_date") <= checked_collection_date(last_date))
+    if (first_date or last_date) and documents.isEmpty():
+        raise ValueError(f"{root} holds nothing from {first_date or 'its start'} to {last_date or 'its end'}")
     return documents

@@ -19,7 +19,9 @@ from talentlake.sources.parquet import empty_table, replace_table
 
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+    """The declared columns in their order and types. A missing column, or text in place of a number, is an error."""
+    declared = StructType.fromDDL(schema)
+    return rows.select(*declared.names).to(declared)
 
 
 def _write_folder(rows: DataFrame, path: str, schema: str) -> None:

@@ -41,27 +41,43 @@ class Output:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. When one fails, stop the others and raise its error."""
+    """Wait until all streams have ended, logging their batches. When one fails, stop the others and raise its error."""
+    logged: dict[str, int] = {}
     try:
-        running = queries
+        running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if _log.isEnabledFor(logging.INFO):
+                for query in queries:
+                    _log_new_batch(query, logged)
     finally:
         for query in queries:
             query.stop()
 
 
+def _log_new_batch(query: StreamingQuery, logged: dict[str, int]) -> None:
+    """Log the stream's latest batch, unless `logged` shows that this was done already."""
+    progress = query.lastProgress
+    if progress is not None and progress.numInputRows and logged.get(query.name) != progress.batchId:
+        logged[query.name] = progress.batchId
+        seconds = progress.batchDuration / 1000
+        _log.info("%s: batch %d took %d rows in %.1f s", query.name, progress.batchId, progress.numInputRows, seconds)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None, state_on_disk: bool = True
 ) -> StreamingQuery:
-    """Start a stream that saves its progress in `folder`. Only state that stays small belongs in memory."""
+    """Start a stream that is named after `folder` and saves its progress there.
+
+    Only state that stays small belongs in memory.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     defaults = dict(_STATE_ON_DISK) if state_on_disk else {}
     if spark.sparkContext.master.startswith("local"):
         # Spark's default of 200 state stores would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with configured(spark, defaults):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_progress")
+        return writer.trigger(**trigger).start(queryName=folder, checkpointLocation=f"{folder}/_progress")
 
 
 def append_rows(rows: DataFrame, path: str, every: str | None) -> Output:
@@ -88,10 +104,5 @@ def for_each_batch(
 
     Versions count from 1, which leaves version 0 for a table's starting rows.
     """
-
-    def store_and_report(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id + 1)
-        _log.info("Stored batch %d of %s", batch_id + 1, folder)
-
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store_and_report)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
     return start(rows.sparkSession, writer, folder, every, state_on_disk)

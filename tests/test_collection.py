@@ -75,6 +75,14 @@ def test_bronze_adverts_are_recovered_from_raw_for_all_days_or_a_range(spark, la
     assert_rows(january, [("20250113", 1, 1, 1)])
 
 
+@pytest.mark.parametrize(("last_date", "message"), [("2025-07-31", "YYYYMMDD"), ("20150731", "holds nothing")])
+def test_a_mistyped_range_does_not_touch_bronze(spark, lake, awkward_dir, last_date, message):
+    advert_pages.land_raw(advert_pages.decode(read_input(spark, awkward_dir, "advert_pages")), lake.raw)
+    with pytest.raises(ValueError, match=message):
+        advert_pages.replay_raw(spark, lake.raw, lake.bronze, last_date=last_date)
+    assert not Path(lake.bronze).exists()
+
+
 def test_landing_a_day_again_also_clears_languages_that_it_no_longer_has(spark, lake, awkward_dir):
     pages = read_input(spark, awkward_dir, "repo_pages")
     repository_pages.land_raw(pages, lake.raw)

@@ -83,6 +83,8 @@ def test_tables_with_foreign_keys_are_replaced_together(spark, database):
     with pytest.raises(Exception, match="foreign key"):
         database.replace({"companies": first, "jobs": second})
     assert_rows(database.read(spark, "companies"), [(2,)])
+    database.replace({"companies": first, "jobs": second}, keep_definition=False)
+    assert_rows(database.read(spark, "companies"), [(1,)])
 
 
 def test_an_upsert_touches_only_its_own_keys(spark, database):

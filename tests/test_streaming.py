@@ -127,6 +127,13 @@ def test_published_messages_have_six_fields_and_are_not_sent_again(spark, awkwar
     assert events.archive_events(topic.read(spark), str(tmp_path / "archive")).result().count() == 2
 
 
+def test_a_finished_batch_is_logged_once(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "talentlake")
+    deliver_events([event("1"), event("2")], tmp_path / "topic")
+    events.archive_events(FolderTopic(str(tmp_path / "topic")).read(spark), str(tmp_path / "out")).result()
+    assert caplog.text.count(f"{tmp_path / 'out'}: batch 0 took 2 rows") == 1
+
+
 def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
     sizes = []
     for seconds in ([0, 3600, 5401], [1800]):
