@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from talentlake.network.links import degrees
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import ascending, top_per_key
-from talentlake.operators.shaping import both_ways
+from talentlake.operators.shaping import both_ways, spread
 from talentlake.sources.parquet import materialize
 
 MIN_SHARED_ACTORS = 2
@@ -24,8 +24,9 @@ _PAIR = ["repo", "other"]
 
 def _through_quiet_actors(quiet: DataFrame) -> DataFrame:
     """One row, smaller name first, for each quiet actor that two repositories share."""
-    others = quiet.select("actor", F.col("repo").alias("other"))
-    return quiet.join(others, "actor").where(F.col("repo") < F.col("other")).select(*_PAIR, F.lit(1).alias("shared"))
+    dealt = spread(quiet.select("actor", "repo"), "actor")
+    pairs = dealt.join(dealt.withColumnRenamed("repo", "other"), "actor")
+    return pairs.where(F.col("repo") < F.col("other")).select(*_PAIR, F.lit(1).alias("shared"))
 
 
 def _through_busy_actors(busy: DataFrame, sizes: DataFrame, k: int, block_size: int) -> DataFrame:
@@ -36,15 +37,19 @@ def _through_busy_actors(busy: DataFrame, sizes: DataFrame, k: int, block_size:
         signature.alias("signature"), F.max(F.struct("actor_degree", "actor"))["actor"].alias("busiest")
     )
     smallest = top_per_key(classes.join(sizes, "repo"), ["signature"], ascending("size", "repo"), k + 1, "place")
-    seekers = lookup(busy, classes, ["repo"]).where(F.col("actor") != F.col("busiest"))
+    findable = lookup(busy, classes, ["repo"]).where(F.col("actor") != F.col("busiest"))
+    seekers = materialize(lookup(findable.drop("signature", "busiest"), smallest.select("repo", "place"), ["repo"]))
+    stands_for_class = F.col("place").isNotNull()
 
     # Each actor's repositories are cut into blocks, so that one actor's pairs are made by many tasks.
-    blocks = F.ceil(F.col("actor_degree") / block_size)
-    offered = lookup(seekers, smallest, ["repo"], "left_semi").select(
+    blocks, cell = F.ceil(F.col("actor_degree") / block_size), ["actor", "block"]
+    offered = seekers.where(stands_for_class).select(
         "actor", F.col("repo").alias("other"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     )
-    pairs = seekers.withColumn("block", F.pmod(F.xxhash64("repo"), blocks)).join(offered, ["actor", "block"])
-    return pairs.where(F.col("repo") != F.col("other")).select(
+    seeking = seekers.withColumn("block", F.pmod(F.xxhash64("repo"), blocks))
+    pairs = spread(seeking, *cell).join(spread(offered, *cell), cell)
+    # Two repositories that both stand for their class find each other, and one of the two finds is enough.
+    return pairs.where(~stands_for_class | (F.col("repo") < F.col("other"))).select(
         F.least(*_PAIR).alias("repo"), F.greatest(*_PAIR).alias("other"), F.lit(0).alias("shared")
     )
 
@@ -81,7 +86,8 @@ def most_related(links: DataFrame, k: int = 5, busy_above: int = 128) -> DataFra
         pairs = _with_sizes(found, sizes)
     else:
         found = found.union(_through_busy_actors(busy, sizes, k, busy_above))
-        pairs = _plus_busy_actors(materialize(_with_sizes(found, sizes)), busy)
+        may_be_related = F.col("shared") + F.least("busy", "other_busy") >= MIN_SHARED_ACTORS
+        pairs = _plus_busy_actors(materialize(_with_sizes(found, sizes).where(may_be_related)), busy)
 
     shared = F.col("shared")
     similarity = shared / (F.col("size") + F.col("other_size") - shared)
