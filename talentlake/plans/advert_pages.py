@@ -17,7 +17,7 @@ from talentlake.searches import ADVERT_SOURCE
 from talentlake.session import concurrently, configured
 from talentlake.sources import raw
 from talentlake.sources.csv import read_csv, write_csv
-from talentlake.sources.parquet import materialize
+from talentlake.sources.parquet import materialize, use_all_cores
 
 SEARCH_TAGS = ("search_country", "search_query", "collection_date")
 
@@ -50,7 +50,7 @@ def decode(pages: DataFrame, keep_adverts: bool = True) -> DataFrame:
     results = F.try_variant_get("reply", "$.results", "array<variant>")
     with configured(pages.sparkSession, json.REPEATED_FIELDS_ALLOWED):
         decoded = (
-            with_costly_column(pages, "reply", reply)
+            with_costly_column(use_all_cores(pages), "reply", reply)
             .withColumn("adverts", F.coalesce(F.filter(results, json.is_object), F.array()))
             .withColumns({"failed": ~json.is_object(F.col("reply")), "record_count": F.size("adverts")})
             .drop("body", "reply")

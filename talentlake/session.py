@@ -9,7 +9,11 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark's default way of storing times in Parquet has no statistics, so a filter on time could skip no file.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULT_SETTINGS = {
+    **SKIPPABLE_TIMES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ from talentlake.sources import files
 # A backlog is worked off in batches of about this size, so that a failure costs one batch and not all of it.
 _BATCH_BYTES = 100 * 2**30
 
+# Stored bytes that are just worth a task of their own, and that Spark gives a task by itself.
+_LEAST_TASK_BYTES = 128 * 2**10
+_FULL_TASK_BYTES = 128 * 2**20
+
 _log = logging.getLogger(__name__)
 
 
@@ -22,6 +27,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their files are too small for Spark to split among the cores.
+
+    A few compressed megabytes of fetched pages hold minutes of parsing. Large tables are left as they are.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(files.size(spark, unquote(path)) for path in paths)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if len(paths) < tasks and size < cores * _FULL_TASK_BYTES else rows
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Follow a Parquet file, or a folder that gains Parquet files, as a stream."""
     files.require(spark, path, "Stream input")

@@ -33,17 +33,22 @@ def count_events(
     few_keys: bool = False,
     after_batch: Callable[[DataFrame], None] | None = None,
 ) -> Output:
-    """Keep an all-time count per `key`, and hand the counts that each batch wrote to `after_batch`.
+    """Keep an all-time count per `key`.
 
     With `few_keys` each batch replaces the whole table; otherwise it writes only the counts that changed.
+    `after_batch` gets what was written. After a run's first batch it gets all counts, as it may have missed
+    earlier runs.
     """
     table = count_table(events.sparkSession, path, key)
     write, mode = (table.replace, "complete") if few_keys else (table.upsert, "update")
+    caught_up = False
 
     def store(batch: DataFrame, version: int) -> None:
+        nonlocal caught_up
         written = write(batch, version)
         if after_batch is not None:
-            after_batch(written)
+            after_batch(written if caught_up else table.read())
+            caught_up = True
 
     counts = events.groupBy(key).agg(F.count("*").alias("event_count"))
     return Output(for_each_batch(counts, store, path, every, mode, state_on_disk=not few_keys), table.read)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from talentlake.session import configured
+from talentlake.session import SKIPPABLE_TIMES, configured
 from talentlake.sources import files
 from talentlake.sources.parquet import empty_table
 
@@ -72,7 +72,7 @@ def start(
     Only state that stays small belongs in memory.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    defaults = dict(_STATE_ON_DISK) if state_on_disk else {}
+    defaults = SKIPPABLE_TIMES | (_STATE_ON_DISK if state_on_disk else {})
     if spark.sparkContext.master.startswith("local"):
         # Spark's default of 200 state stores would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

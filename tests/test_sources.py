@@ -8,7 +8,7 @@ import pytest
 from talentlake.session import concurrently, configured
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv, write_csv
-from talentlake.sources.parquet import materialize, read_table, small_table
+from talentlake.sources.parquet import materialize, read_table, small_table, use_all_cores
 from talentlake.sources.tables import BatchedTable, VersionedTable
 from tests.awkward import TRICKY_TEXT
 from tests.support import assert_rows, failing
@@ -42,6 +42,15 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path / "nowhere"))
 
 
+@pytest.mark.parametrize(("size", "is_dealt_out"), [(100, False), (20_000, True)])
+def test_a_lone_file_is_dealt_out_unless_it_is_tiny(spark, tmp_path, size, is_dealt_out):
+    path = str(tmp_path / "50% of a day")
+    spark.range(size, numPartitions=1).selectExpr("sha(string(id)) AS text").write.parquet(path)
+    dealt = use_all_cores(read_table(spark, path))
+    assert (dealt.rdd.getNumPartitions() > 1) == (is_dealt_out and spark.sparkContext.defaultParallelism > 1)
+    assert dealt.count() == size
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = files.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

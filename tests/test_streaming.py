@@ -193,6 +193,34 @@ def test_all_outputs_and_their_database_copies_agree_after_a_crash(spark, lake,
         assert_matches_sql(database.read(spark, name).drop("batch_id"), definition(expected), small_dir)
 
 
+def test_a_database_that_is_added_later_gets_the_earlier_counts_too(spark, lake, tmp_path):
+    database, topic = Database.in_process(spark), FolderTopic(str(tmp_path / "topic"))
+    for repo, copy in (("quiet", None), ("busy", database)):
+        deliver_events([event("1", repo=repo)], tmp_path / "topic")
+        EventPipeline(spark, lake).run(topic, copy)
+    assert_rows(database.read(spark, "repository_activity"), [("quiet", 1), ("busy", 1)])
+    assert database.read(spark, "events").count() == 2
+
+
+def test_later_batches_hand_on_only_the_counts_that_changed(spark, tmp_path):
+    for repos in (["a", "b"], ["a", "c"]):
+        deliver_events([event("1", repo=repo) for repo in repos], tmp_path / "topic")
+    stream, sizes = parse_events(FolderTopic(str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"}).read(spark)), []
+    output = counts.count_events(
+        stream, "repo_name", str(tmp_path / "out"), after_batch=lambda rows: sizes.append(rows.count())
+    )
+    assert_rows(output.result(), [("a", 2), ("b", 1), ("c", 1)])
+    assert sizes == [2, 2]
+
+
+def test_stored_times_carry_the_statistics_that_files_are_skipped_by(spark, tmp_path):
+    deliver_events([event("1")], tmp_path / "topic")
+    sessions = patterns.track_sessions(FolderTopic(str(tmp_path / "topic")).read(spark), str(tmp_path / "out")).result()
+    footers = [pyarrow.parquet.read_metadata(path) for path in (tmp_path / "out").rglob("part-*.parquet")]
+    ends = [footer.row_group(0).column(sessions.columns.index("session_end")) for footer in footers if footer.num_rows]
+    assert [column.statistics.max for column in ends] == [START]
+
+
 def test_one_failing_output_ends_a_continuous_run(spark, lake, awkward_dir):
     database = MagicMock(Database)
     database.upsert.side_effect = ConnectionError("made-up outage")

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from talentlake.definitions import definition
@@ -84,6 +85,16 @@ def test_a_load_that_stopped_halfway_is_finished_without_doubling(spark, lake, j
     assert star.unique_violations(facts, members).isEmpty()
 
 
+def test_unreadable_silver_jobs_do_not_empty_the_warehouse(spark, lake, awkward_dir):
+    facts, members = read_star(spark, awkward_dir)
+    warehouse = Warehouse(spark, lake.warehouse)
+    warehouse.adopt(members, facts)
+    Path(lake.silver).mkdir()
+    with pytest.raises(AnalysisException):
+        warehouse.reload(lake.silver, gold={})
+    assert warehouse.facts.read().count() == facts.count()
+
+
 def test_a_repair_satisfies_every_constraint_and_changes_no_name(spark, awkward_dir):
     facts, members = read_star(spark, awkward_dir)
     repaired = repair_star(facts.union(facts), members)
