@@ -66,6 +66,17 @@ def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequ
     return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
+def sum_before(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add the sum of `value` over the key's earlier rows, 0 for its first. `SLICE` must rise with `order`."""
+    earlier = (Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*ascending(*order)).rowsBetween(*earlier)
+    over_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
+    summaries = rows.groupBy(*keys, SLICE).agg(F.sum(value).alias("_carried"))
+    joined = lookup(rows, summaries.withColumn("_carried", F.sum("_carried").over(over_slices)), [*keys, SLICE])
+    total = F.coalesce(F.sum(value).over(in_slice), F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return joined.withColumn(name, total).drop("_carried")
+
+
 def max_before(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Spark sessions, scoped settings and concurrent actions."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from threading import RLock
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,7 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_CONFIGURING = RLock()
+_CONFIGURING = Lock()
+_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str = "talentlake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,17 +41,22 @@ def build_session(app_name: str = "talentlake", settings: Mapping[str, str] | No
 def configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of `defaults` that the session has not set itself.
 
-    Settings belong to the whole session, so threads take turns.
+    Settings belong to the whole session, so a default stays until the last thread that asked for it is done.
     """
     with _CONFIGURING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
+        applied = [key for key in defaults if _USERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _USERS[spark, key] += 1
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _CONFIGURING:
+            for key in applied:
+                _USERS[spark, key] -= 1
+                if not _USERS[spark, key]:
+                    del _USERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

@@ -9,6 +9,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from talentlake.session import configured
 from talentlake.sources import files
 
 # A backlog is worked off in batches of about this size, so that a failure costs one batch and not all of it.
@@ -18,6 +19,9 @@ _BATCH_BYTES = 100 * 2**30
 _LEAST_TASK_BYTES = 128 * 2**10
 _FULL_TASK_BYTES = 128 * 2**20
 
+# Spark otherwise keeps a finished job's shuffle files until its plan happens to be garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -71,6 +75,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, files.scratch_folder(rows.sparkSession))
 
 
+class Workspace:
+    """The intermediate tables of one job, in the shared folder. They are removed when the `with` block ends.
+
+    A job of many steps then needs the disk of its largest step, and not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, files.OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and the shuffle files behind `rows` are freed as soon as the table is written."""
+        folder = files.OwnFolder(self._spark, files.new_folder(self._spark, "scratch"))
+        folder.remove_at_exit()
+        with configured(self._spark, _FREE_SHUFFLES):
+            rows.write.mode("append").parquet(folder.path, compression="zstd")
+        stored = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table, which is stored first if need be, outlive the block until the application ends."""
+        stored = table if table in self._folders else self.store(table)
+        del self._folders[stored]
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were stored here. Nothing may read them afterwards."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. Lost blocks are recomputed from their lineage."""
