@@ -22,6 +22,9 @@ from talentlake.sources.parquet import Workspace
 _WORD_SLOTS, _SHAPE_SLOTS = 640, 384
 _SLOTS = _WORD_SLOTS + _SHAPE_SLOTS
 
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind outweigh many loose ones.
+_SHARPNESS = 4
+
 # The most similarities that a task holds at once.
 _BLOCK_CELLS = 2**20
 
@@ -77,7 +80,7 @@ class NeighbourModel:
         return _unit_rows(term_frequencies(texts) @ self.projection)
 
     def vote(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
-        """Per vector, the mean label of its nearest examples, weighted by cosine; 0 if none has a positive one."""
+        """Per vector, the mean label of its nearest examples, weighted by similarity; 0 if none is similar."""
         scores, examples = np.zeros(len(vectors)), len(self.labels)
         if not examples:
             return scores
@@ -86,9 +89,9 @@ class NeighbourModel:
             cosines = vectors[start : start + rows] @ self.vectors.T
             least = np.maximum(np.partition(cosines, last, axis=1)[:, last, None], np.float32(1e-6))
             row, example = np.divmod(np.flatnonzero(cosines >= least), examples)
-            weights = cosines[row, example].astype(np.float64)
+            weights = cosines[row, example].astype(np.float64) ** _SHARPNESS
             votes, total = (np.bincount(row, w, len(cosines)) for w in (weights * self.labels[example], weights))
-            scores[start : start + rows] = votes / np.maximum(total, 1e-12)
+            scores[start : start + rows] = votes / np.where(total > 0, total, 1)
         return np.clip(scores, 0, 1)
 
 
