@@ -7,10 +7,11 @@ Each set spends its lookups where they find the fewest sets (Deng, Li, Wen and F
 
 1. A sieve clears the texts that have enough segments to themselves, which is most of a corpus.
 2. The rest are indexed by subset and by one-deletion neighbourhood, and allocate their lookups by cost.
-3. Each is compared with the most typical holder of every subset it looks up. That joins up a large group of
-   near copies in linear work.
-4. Every candidate pair that is still in two different components is compared as well, so no link that matters
-   is lost. Comparisons use the words themselves, not their hashes.
+3. What the lookups find is verified on the words themselves, not on their hashes.
+
+Inside a large group of near copies even the cheapest lookups find a crowd, and pairing it up would be quadratic.
+A set is then first compared with the crowd's most typical member, which joins up the group in linear work. What
+is still apart meets under the finest partition, one shingle to a segment, so no link between components is lost.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm import corpus
@@ -26,8 +27,12 @@ from talentlake.llm.segments import Similarity, band_of
 from talentlake.operators.components import connected_components, follow_leaders
 from talentlake.operators.joins import lookup, without
 from talentlake.operators.ranking import top_per_key
+from talentlake.operators.shaping import union_all
 from talentlake.sources.parquet import Workspace
 
+# A set's lookups in one segment are crowded if they find more sets than this. It does not affect the components.
+_CROWD = 8
+
 
 def _digest() -> Column:
     return F.unhex(F.sha2(corpus.text_bytes(), 256)).alias("digest")
@@ -93,8 +98,8 @@ def _neighbours(subsets: DataFrame) -> DataFrame:
 def _allocate(segments: DataFrame, subsets: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The segments through which sets can meet, with the `lookups`, 0 to 2, that their `node` spends on them.
 
-    A lookup costs as many candidates as it finds, and a set leaves out its dearest. A second lookup needs the
-    first, so it is priced at no less. `typical` is high for a set that shares its subsets with many others.
+    A lookup costs as many sets as it finds, and a set leaves out its dearest. A second lookup needs the first, so
+    it is priced at no less. `typical` is high for a set that shares its subsets with many others.
     """
     own = subsets.where(F.col("holders") > 1).select("signature", (F.col("holders") - 1).alias("same"))
     near = neighbours.select("signature", F.col("holders").alias("near"))
@@ -106,8 +111,9 @@ def _allocate(segments: DataFrame, subsets: DataFrame, neighbours: DataFrame) ->
         return F.when((F.col("spare") >= 0) & (cost > 0), F.struct(cost.alias("cost"), "signature", F.lit(level)))
 
     first, second = offer(F.col("same"), 1), offer(F.greatest("same", "near"), 2)
+    offers = F.struct("signature", "same", "near", first.alias("first"), second.alias("second"))
     sets = priced.groupBy("node", "size").agg(
-        F.collect_list(F.struct("signature", first.alias("first"), second.alias("second"))).alias("offers"),
+        F.collect_list(offers).alias("offers"),
         F.max("spare").alias("spare"),
         (F.sum(F.when(F.col("spare") >= 0, F.col("same"))) / F.col("size")).alias("typical"),
     )
@@ -115,42 +121,81 @@ def _allocate(segments: DataFrame, subsets: DataFrame, neighbours: DataFrame) ->
     chosen = sets.select("node", "size", "typical", "offers", F.get(dearest_first, F.col("spare")).alias("dearest"))
     spent = F.when(F.col("second") <= F.col("dearest"), 2).when(F.col("first") <= F.col("dearest"), 1).otherwise(0)
     rows = chosen.select("node", "size", "typical", "dearest", F.inline_outer("offers"))
-    return rows.select("node", "size", "typical", "signature", spent.alias("lookups"))
+    found = F.when(spent == 2, F.col("same") + F.col("near")).when(spent == 1, F.col("same")).otherwise(0)
+    rated = rows.withColumns({"lookups": spent, "crowded": found > _CROWD})
+    return rated.select("node", "size", "typical", "signature", "lookups", "crowded")
 
 
-def _sizes_fit(similarity: Similarity) -> Column:
-    low, high = similarity.ratio
-    return F.least("size", "other_size") * high >= F.greatest("size", "other_size") * low
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in ("node", "size", "part", "rest")})
 
 
 def _pairs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    fitting = candidates.where(_sizes_fit(similarity) & (F.col("node") != F.col("other")))
-    return fitting.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    """The different pairs of `node` and `other_node` whose sizes allow them to be similar."""
+    low, high = similarity.ratio
+    fitting = candidates.where(F.least("size", "other_size") * high >= F.greatest("size", "other_size") * low)
+    pairs = fitting.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
+def _targets(asking: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The rows once for each subset, `target`, that their lookups reach."""
+    near = lookup(asking.where(F.col("lookups") == 2), neighbours.drop("holders"), ["signature"], "inner")
+    return asking.withColumn("target", F.col("signature")).unionByName(near)
+
+
+def _found_directly(index: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each set beside every one, no larger than itself, that its lookups find where they are not crowded."""
+    asking = index.where((F.col("lookups") > 0) & ~F.col("crowded")).select("node", "size", "signature", "lookups")
+    held = _as_other(index.select("node", "size", F.col("signature").alias("target")))
+    is_smaller = (F.col("other_size") < F.col("size")) | (
+        (F.col("other_size") == F.col("size")) & (F.col("other_node") < F.col("node"))
+    )
+    return lookup(held, _targets(asking, neighbours), ["target"], "inner", is_smaller)
 
 
-def _with_typical_holders(index: DataFrame) -> DataFrame:
-    """Each set beside the most typical holder of every subset that it looks up."""
-    holder = F.struct("typical", F.col("node").alias("other"), F.col("size").alias("other_size"))
-    pivots = index.groupBy("signature").agg(F.max(holder).alias("pivot"))
-    pivots = pivots.select("signature", "pivot.other", "pivot.other_size")
-    return lookup(index.where(F.col("lookups") > 0), pivots, ["signature"], "inner")
+def _crowds(index: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The rows of the index that a crowded lookup finds, among which are those that make it."""
+    reached = _targets(index.where("crowded").select("signature", "lookups").distinct(), neighbours)
+    return lookup(index, reached.select(F.col("target").alias("signature")).distinct(), ["signature"], "left_semi")
 
 
-def _across_components(index: DataFrame, neighbours: DataFrame, leaders: DataFrame, work: Workspace) -> DataFrame:
-    """Each set beside every set of another component, no larger than itself, that its lookups find.
+def _with_typical_members(crowds: DataFrame) -> DataFrame:
+    """Each set beside the most typical holder of every subset where its lookups are crowded."""
+    pivots = crowds.groupBy("signature").agg(F.max(F.struct("typical", "node", "size")).alias("pivot"))
+    pivots = _as_other(pivots.select("signature", "pivot.node", "pivot.size"))
+    return lookup(crowds.where("crowded"), pivots, ["signature"], "inner")
 
-    Subsets are matched per component first, so pairs inside a component are never formed.
+
+def _rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles that can be the rarest that a member shares with a partner, and the `rest` of it from there on."""
+    low, high = similarity.ratio
+    shingles = corpus.expand_texts(members, similarity.shingle_rows, "shingle bigint")
+    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    sets = lookup(shingles, shared, ["shingle"], "inner").groupBy(*members.drop("text").columns)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
+    rows = sets.agg(commonest_first.alias("shingles")).select("*", F.posexplode("shingles").alias("place", "shingle"))
+    rows = rows.withColumn("rest", F.col("place") + 1).drop("shingles", "place")
+    return rows.where(F.col("rest") * high >= F.col("size") * low)
+
+
+def _across_components(rarest: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with a crowded lookup beside the smaller members of other components that may be similar to it.
+
+    Two sets share at most the `rest` of either from their rarest common shingle on. Shingles are matched per
+    component and size first, so pairs inside a component, or with too short a rest, are never formed.
     """
-    placed = work.store(follow_leaders(index.drop("typical").withColumn("part", F.col("node")), "part", leaders))
-    groups = placed.groupBy("signature", "part").agg(F.max("lookups").alias("lookups"))
-    same = groups.where(F.col("lookups") > 0).withColumn("target", F.col("signature"))
-    near = lookup(groups.where(F.col("lookups") == 2), neighbours.drop("holders"), ["signature"], "inner")
-    held = groups.select(F.col("signature").alias("target"), F.col("part").alias("other_part"))
-    apart = lookup(same.unionByName(near), held, ["target"], "inner", F.col("part") != F.col("other_part"))
-    reaches = F.col("lookups") >= F.when(F.col("target") == F.col("signature"), 1).otherwise(2)
-    asking = lookup(placed, apart.drop("lookups"), ["signature", "part"], "inner", reaches)
-    others = placed.select("signature", "part", "node", "size").toDF("target", "other_part", "other", "other_size")
-    return lookup(others, asking, ["target", "other_part"], "inner", F.col("other_size") <= F.col("size"))
+    low, high = similarity.ratio
+    asking = rarest.where("crowded").drop("crowded")
+    held = rarest.where(F.col("rest") * (high + low) >= F.col("size") * 2 * low).drop("crowded")
+    needed = (F.col("size") + F.col("other_size")) * low
+    may_link = (F.col("other_size") <= F.col("size")) & (F.least("rest", "other_rest") * (high + low) >= needed)
+
+    kind = ["shingle", "part", "size"]
+    own, others = (rows.groupBy(*kind).agg(F.max("rest").alias("rest")) for rows in (asking, held))
+    apart = lookup(own, _as_other(others), ["shingle"], "inner", may_link & (F.col("part") != F.col("other_part")))
+    asked = lookup(asking, apart.drop("rest"), kind, "inner", may_link).drop("other_rest")
+    return lookup(_as_other(held), asked, ["shingle", "other_part", "other_size"], "inner", may_link)
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,10 +230,17 @@ def _link(nodes: DataFrame, similarity: Similarity, work: Workspace) -> tuple[Da
     index = work.store(_allocate(segments, subsets, neighbours))
     work.free(subsets)
 
-    links = work.store(_verify(_pairs(_with_typical_holders(index), similarity), nodes, similarity))
+    crowds = work.store(_crowds(index, neighbours))
+    candidates = union_all([_found_directly(index, neighbours), _with_typical_members(crowds)])
+    links = work.store(_verify(_pairs(candidates, similarity), nodes, similarity))
     leaders = work.store(connected_components(links))
-    candidates = _pairs(_across_components(index, neighbours, leaders, work), similarity)
-    bridges = work.store(_verify(candidates, nodes, similarity))
+    if crowds.isEmpty():
+        return links, leaders
+
+    members = crowds.groupBy("node").agg(F.max("crowded").alias("crowded")).withColumn("part", F.col("node"))
+    members = lookup(nodes.select("node", "size", "text"), follow_leaders(members, "part", leaders), ["node"], "inner")
+    candidates = _across_components(work.store(_rarest_shingles(members, similarity)), similarity)
+    bridges = work.store(_verify(_pairs(candidates, similarity), nodes, similarity))
     if bridges.isEmpty():
         return links, leaders
     links = links.unionByName(bridges)

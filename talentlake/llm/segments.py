@@ -93,6 +93,11 @@ class Similarity:
         salt = mix((ranges(0, counts) << 8 | band).astype(np.uint64) * GOLDEN)
         return Segments(text, size, band, (running[1:] ^ running[:-1] ^ salt).view(np.int64), length, shingles)
 
+    def shingle_rows(self, texts: Sequence[bytes]) -> tuple:
+        """Per shingle of each set: its text and its hash."""
+        shingles, sizes = self.hashed_sets(texts)
+        return owners_of(sizes), shingles.view(np.int64)
+
     def sieve_rows(self, texts: Sequence[bytes]) -> tuple:
         """Per segment that is not empty: its text, band and signature, and the most segments a partner differs in."""
         cut = self.segments(texts)
