@@ -65,11 +65,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def distinct_texts(rows: DataFrame, *preferred: Column) -> DataFrame:
-    """One row per `doc_id` and `text_key`, the first by `preferred`. Unique ids spare the texts this shuffle."""
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """One row per `doc_id` and `text_key`. Unique ids spare the texts this shuffle."""
     if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return rows
-    return first_per_key(rows, ["doc_id", "text_key"], [*preferred, F.col("text_key")])
+    return first_per_key(rows, ["doc_id", "text_key"], [F.col("text_key")])
 
 
 def attach(documents: DataFrame, results: DataFrame, into: str, **keys: Column) -> DataFrame:

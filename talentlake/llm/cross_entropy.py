@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm import corpus, tallies
-from talentlake.llm.arrays import GOLDEN, factorize, mix, offsets_of, owners_of, ranges, runs
+from talentlake.llm.arrays import GOLDEN, factorize, flattened, mix, offsets_of, owners_of, ranges, runs
 from talentlake.llm.words import split_words
+from talentlake.operators.joins import lookup
+from talentlake.operators.shaping import stack
 from talentlake.sources.parquet import Workspace
 
 # Stand-ins for the hash of the unknown word, of the mark between documents, and of the n-gram without words.
@@ -30,17 +33,24 @@ _SCORES = "doc_id bigint, text_key bigint, n_tokens bigint, target_entropy doubl
 
 
 class _Shard:
-    """Some documents in a fixed order, so that every pass over them meets their words in the same order."""
+    """Some documents in a fixed order, so that every pass over them meets their words in the same order.
 
-    def __init__(self, rows: pa.Table):
+    `facts` holds what earlier steps found out about the shard's `documents`, its `words` and its `grams`.
+    """
+
+    def __init__(self, rows: pa.Table, facts: pa.Table):
         rows = rows.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
         texts = rows["text"].combine_chunks()
         parts = [split_words(texts[part].to_pylist(), fold=True) for part in corpus.text_portions(texts)]
         self.number, self.names = rows["shard"][0].as_py(), rows.select(["doc_id", "text_key"])
-        self.sides = np.array([rows["target"].to_numpy(), rows["background"].to_numpy()])
+        self._facts = facts
+        self.sides = np.array([flattened(self.about("documents")[side]) for side in tallies.SIDES], bool)
         self.lengths = np.concatenate([part.counts for part in parts])
         self.words, self.word = factorize(np.concatenate([part.hashes for part in parts]))
 
+    def about(self, subject: str) -> pa.Table:
+        return self._facts.filter(pc.equal(self._facts["subject"], subject))
+
     def tally(self, key: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
         """How often each of `size` keys is listed for a target document, and for a background one."""
         return np.array([np.bincount(key[side[document]], minlength=size) for side in self.sides], np.int32)
@@ -90,32 +100,29 @@ class _Passes:
     smoothing: float
     buckets: int
 
-    def count_words(self, rows: pa.Table) -> pa.Table:
+    def count_words(self, shard: _Shard) -> pa.Table:
         """The number of documents that hold each word."""
-        shard = _Shard(rows)
         pairs = np.sort(shard.word.astype(np.int64) << 32 | owners_of(shard.lengths))
         pairs = pairs[runs(pairs)[0]]
         counts = shard.tally(pairs >> 32, pairs.astype(np.int32), len(shard.words))
         return tallies.count_rows(shard.number, shard.words, np.minimum(counts, _MIN_DOCUMENTS), self.buckets)
 
-    def _tokens(self, shard: _Shard, answers: pa.Table) -> _Tokens:
-        known = tallies.read_totals(answers.filter(answers["of_words"]), shard.words, self.buckets).all(axis=0)
+    def _tokens(self, shard: _Shard) -> _Tokens:
+        known = tallies.read_totals(shard.about("words"), shard.words, self.buckets).all(axis=0)
         return _Tokens(shard, known, self.order)
 
-    def count_grams(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def count_grams(self, shard: _Shard) -> pa.Table:
         """The number of times that each n-gram occurs."""
-        shard = _Shard(rows)
-        tokens = self._tokens(shard, answers)
+        tokens = self._tokens(shard)
         keys, counts = zip(*[(keys, shard.tally(key, tokens.document, len(keys))) for keys, key in tokens.grams()])
         return tallies.count_rows(shard.number, np.concatenate(keys), np.hstack(counts), self.buckets)
 
-    def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(self, shard: _Shard) -> pa.Table:
         """Each document's bits per token under both models."""
-        shard = _Shard(rows)
-        tokens = self._tokens(shard, answers)
+        tokens = self._tokens(shard)
         keys, key = zip(*tokens.grams())
         starts = offsets_of(list(map(len, keys)))
-        totals = tallies.read_totals(answers.filter(~answers["of_words"].to_numpy()), np.concatenate(keys), self.buckets)
+        totals = tallies.read_totals(shard.about("grams"), np.concatenate(keys), self.buckets)
         own = [_own_counts(of_order, tokens.document) for of_order in key]
 
         sizes = totals[:, :1] - shard.sides * np.bincount(tokens.document)
@@ -141,10 +148,21 @@ class _Passes:
         return -np.log2(chance)
 
 
+def _members(rows: DataFrame, sides: dict[str, DataFrame | None]) -> DataFrame:
+    """Each different document's `size`, and 1 for each side that it is on. The texts stay out of these joins."""
+    members = rows.select("doc_id", "text_key", (F.octet_length("text") + _ROW_BYTES).alias("size")).distinct()
+    for side, ids in sides.items():
+        if ids is None:
+            members = members.withColumn(side, F.lit(1))
+        else:
+            members = lookup(members, ids.select(corpus.doc_id(), F.lit(1).alias(side)).distinct(), ["doc_id"])
+    return members.fillna(0, list(sides))
+
+
 def score_cross_entropy(
     documents: DataFrame,
-    target: Column,
-    background: Column | None = None,
+    target: DataFrame,
+    background: DataFrame | None = None,
     order: int = 2,
     smoothing: float = 1000.0,
     shard_bytes: int = 6 * 2**20,
@@ -152,38 +170,39 @@ def score_cross_entropy(
 ) -> DataFrame:
     """Score every document by how much more it resembles the `target` documents than the `background` ones.
 
-    Both are conditions on the rows, with null as false; the background is all rows by default. Words are split at
+    Both are tables of `doc_id`, in which null is an id too; the background is all by default. Words are split at
     ASCII white space, with A to Z lower-cased, and compared by 64-bit hash. An n-gram's estimate is interpolated
     with that of the next shorter one, which weighs as much as `smoothing` observations of the context.
     `shard_bytes` is about how much text a task handles at once, and does not affect the result.
 
     Adds `n_tokens` (the words and the document's end), `target_entropy` and `background_entropy` in bits per token,
     and their difference as `score`: lower is more like the target. Null text is empty and has one token. Rows equal
-    in id and text are one document, on the sides of its first row, target before background. If a side has no
-    documents, the vocabulary is empty and that side's model guesses evenly between unknown word and end.
+    in id and text are one document. If a side has no documents, the vocabulary is empty and that side's model
+    guesses evenly between unknown word and end.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
     spark = documents.sparkSession
     corpus.ship_code(spark)
-    sides = {"target": target, "background": F.lit(True) if background is None else background}
-    flags = [F.coalesce(condition, F.lit(False)).alias(name) for name, condition in sides.items()]
-    rows = documents.select(corpus.doc_id(), corpus.text_key(), corpus.text_bytes(), *flags)
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    count = max(size // shard_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = corpus.distinct_texts(rows, F.desc("target"), F.desc("background"))
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(count))).groupBy("shard")
-    passes = _Passes(order, smoothing, count)
-
-    def with_answers(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return shards.cogroup(answers.groupBy("shard")).applyInArrow(lambda own, got: step(own, got), schema)
-
+    rows = documents.select(corpus.doc_id(), corpus.text_key(), corpus.text_bytes())
     with Workspace(spark) as work:
-        words = shards.applyInArrow(lambda own: passes.count_words(own), tallies.COUNTS)
-        vocabulary = tallies.add_up(words, lambda holders: holders >= _MIN_DOCUMENTS)
-        vocabulary = work.store(vocabulary).withColumn("of_words", F.lit(True))
-        totals = tallies.add_up(with_answers(vocabulary, passes.count_grams, tallies.COUNTS))
-        totals = work.store(totals).withColumn("of_words", F.lit(False))
-        scores = work.keep(with_answers(vocabulary.union(totals), passes.score, _SCORES))
+        members = work.store(_members(rows, {"target": target, "background": background}))
+        size = members.agg(F.sum("size")).first()[0] or 0
+        count = max(size // shard_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        passes, shard = _Passes(order, smoothing, count), F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(count))
+        shards = corpus.distinct_texts(rows).withColumn("shard", shard).groupBy("shard")
+
+        member = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", *tallies.SIDES)
+        listed = members.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(member)).alias("own"))
+        facts = {"documents": listed.select("shard", "own.target", "own.background")}
+
+        def over_shards(step: Callable[[_Shard], pa.Table], schema: str) -> DataFrame:
+            known = stack(facts, "subject").groupBy("shard")
+            return shards.cogroup(known).applyInArrow(lambda texts, own: step(_Shard(texts, own)), schema)
+
+        holders = over_shards(passes.count_words, tallies.COUNTS)
+        facts["words"] = work.store(tallies.add_up(holders, lambda total: total >= _MIN_DOCUMENTS))
+        facts["grams"] = work.store(tallies.add_up(over_shards(passes.count_grams, tallies.COUNTS)))
+        scores = work.keep(over_shards(passes.score, _SCORES))
     scores = scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
     return corpus.attach(documents, scores, into, doc_id=corpus.doc_id(), text_key=corpus.text_key())

@@ -10,7 +10,6 @@ from talentlake.llm import cascade, classifier, cross_entropy, decontamination,
 from talentlake.llm.rules import MAX_REPEATED_PERCENT, MIN_WORDS
 from talentlake.llm.token_store import TokenStore
 from talentlake.llm.tokenizer import Encoder, vocabulary_path
-from talentlake.operators.joins import lookup
 from talentlake.sources.files import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -80,8 +79,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy under a model of the documents labelled good, less that under one of all."""
     good = read_input(spark, data_dir, "labels").where(F.col("quality") == 1)
-    marked = lookup(_texts(spark, data_dir), good.select("doc_id", F.lit(True).alias("good")).distinct(), ["doc_id"])
-    return cross_entropy.score_cross_entropy(marked, F.col("good")).select("doc_id", "cross_entropy.*")
+    return cross_entropy.score_cross_entropy(_texts(spark, data_dir), good).select("doc_id", "cross_entropy.*")
 
 
 def standard_mix(documents: DataFrame) -> mixing.Mix:

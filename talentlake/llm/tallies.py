@@ -16,7 +16,7 @@ from talentlake.llm.arrays import factorize, flattened, list_column, offsets_of,
 
 COUNTS = "shard bigint, bucket bigint, keys array<bigint>, target array<int>, background array<int>"
 _TOTALS = "shard bigint, bucket bigint, target array<bigint>, background array<bigint>"
-_SIDES = ("target", "background")
+SIDES = ("target", "background")
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +30,7 @@ def count_rows(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -
     order, bucket = _by_bucket(keys, buckets)
     firsts, lengths = runs(bucket)
     offsets = offsets_of(lengths)
-    lists = {side: list_column(offsets, values.astype(np.int32)[order]) for side, values in zip(_SIDES, counts)}
+    lists = {side: list_column(offsets, values.astype(np.int32)[order]) for side, values in zip(SIDES, counts)}
     sent = list_column(offsets, keys[order].view(np.int64))
     return pa.table({"shard": np.full(len(firsts), shard), "bucket": bucket[firsts], "keys": sent, **lists})
 
@@ -41,7 +41,7 @@ def add_up(counts: DataFrame, reduce: Callable[[np.ndarray], np.ndarray] = np.as
     def answer(rows: pa.Table) -> pa.Table:
         _, key = factorize(flattened(rows["keys"]))
         offsets = offsets_of(pc.list_value_length(rows["keys"]).to_numpy())
-        totals = {side: reduce(np.bincount(key, flattened(rows[side]))).astype(np.int64) for side in _SIDES}
+        totals = {side: reduce(np.bincount(key, flattened(rows[side]))).astype(np.int64) for side in SIDES}
         lists = {side: list_column(offsets, total[key]) for side, total in totals.items()}
         return pa.table({"shard": rows["shard"], "bucket": rows["bucket"], **lists})
 
@@ -51,7 +51,7 @@ def add_up(counts: DataFrame, reduce: Callable[[np.ndarray], np.ndarray] = np.as
 def read_totals(answers: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarray:
     """Two rows of totals for the `keys` that a shard sent, from all the answers that it got."""
     order, _ = _by_bucket(keys, buckets)
-    answers, totals = answers.sort_by("bucket"), np.empty((len(_SIDES), len(keys)), np.int64)
-    for row, side in zip(totals, _SIDES):
+    answers, totals = answers.sort_by("bucket"), np.empty((len(SIDES), len(keys)), np.int64)
+    for row, side in zip(totals, SIDES):
         row[order] = flattened(answers[side])
     return totals
