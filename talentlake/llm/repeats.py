@@ -107,7 +107,7 @@ class _Search:
     def compare(self, suffixes: pa.Table) -> pa.Table:
         """Mark the repeated windows of some suffixes, among which are all that have the same heads."""
         suffixes = suffixes.sort_by([(name, "ascending") for name in (*_DOCUMENT, "position")])
-        heads, position, start, windows = (suffixes[name].to_numpy() for name in ("head", "position", "start", "windows"))
+        heads, position, start, windows = map(np.asarray, suffixes.select(["head", "position", "start", "windows"]))
         context = np.frombuffer(b"".join(suffixes["context"].to_pylist()), np.uint32).reshape(len(heads), 2, self.reach)
         (left_rank, left), (right_rank, right) = (_match_lengths(heads, context[:, side]) for side in (0, 1))
 

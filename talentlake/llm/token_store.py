@@ -138,7 +138,8 @@ class TokenStore:
 
         def unpack(shard: _Shard) -> dict:
             ids = binary_column(shard.offsets, shard.matrix.decode().astype("<u4", copy=False))
-            return {"doc_id": shard.doc_ids, "n_tokens": np.diff(shard.offsets), "ids": ids, "offset": shard.offsets[:-1]}
+            starts, lengths = shard.offsets[:-1], np.diff(shard.offsets)
+            return {"doc_id": shard.doc_ids, "n_tokens": lengths, "ids": ids, "offset": starts}
 
         return self._per_shard(unpack, "doc_id bigint, n_tokens bigint, ids binary, offset bigint")
 
@@ -170,7 +171,8 @@ class TokenStore:
         asked = asked.withColumn("bin", F.shiftright("position", _BIN_BITS))
         inside = (F.col("position") >= F.col("start")) & (F.col("position") < end)
         placed = lookup(asked, self.index().withColumn("bin", F.explode(bins)), ["bin"], "inner", inside)
-        requests = placed.groupBy("shard", "start").agg(F.collect_list(F.col("position") - F.col("start")).alias("asked"))
+        in_shard = F.collect_list(F.col("position") - F.col("start")).alias("asked")
+        requests = placed.groupBy("shard", "start").agg(in_shard)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

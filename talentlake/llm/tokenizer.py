@@ -33,7 +33,7 @@ def vocabulary_path(name: str) -> str:
 
 
 def _pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut at white space and between a letter and a full stop or comma, and where each text's pieces start."""
+    """The texts cut at white space and between a letter and a stop or comma, and each text's first piece."""
     data = b" " + b" ".join(texts)
     space, stop, letter = (byte_flags(data, kind) for kind in (WHITE_SPACE, b".,", ascii_letters.encode()))
     begins = np.append(False, space[:-1] & ~space[1:] | letter[:-1] & stop[1:])
