@@ -1,5 +1,6 @@
 """Strict JSON parsing, flattening of objects whose fields are not known, and JSON output."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -12,30 +13,42 @@ REPEATED_FIELDS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FIELDS = "map<string, variant>"
 
+# A field name that no input can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating `value` a single time however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _whole_text(text: Column, parse_list: Callable[[Column], Column]) -> Column:
+def _whole_text(text: Column, parse_list: Callable[[Column], Column], end_mark: Callable[[Column], Column]) -> Column:
     """The one JSON value that makes up all of `text`, else null.
 
-    Spark's parsers stop after the first value and ignore what follows. As the first of two list entries,
-    the text has to be valid up to its end.
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first of two
+    list entries. The second holds a secret mark, which a text that closes the list by itself cannot supply.
     """
-    entries = parse_list(F.concat(F.lit("["), text, F.lit(",null]")))
-    return _once(entries, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+
+    def first_entry(entries: Column) -> Column:
+        return F.when((F.size(entries) == 2) & end_mark(F.get(entries, 1)).isNotNull(), F.get(entries, 0))
+
+    return _once(parse_list(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))), first_entry)
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """The declared fields of a JSON object as a struct; null if the text is anything but a valid object."""
-    return _whole_text(text, lambda listed: F.from_json(listed, f"array<struct<{schema}>>", _STRICT))
+    entries = f"array<struct<{schema}, {_END_MARK} boolean>>"
+    parsed = _whole_text(text, lambda listed: F.from_json(listed, entries, _STRICT), lambda last: last[_END_MARK])
+    return _once(parsed, lambda fields: fields.dropFields(_END_MARK))
 
 
 def parse_value(text: Column) -> Column:
     """Any valid JSON text as a variant, else null."""
-    return _whole_text(text, lambda listed: F.try_parse_json(listed).try_cast("array<variant>"))
+    return _whole_text(
+        text,
+        lambda listed: F.try_parse_json(listed).try_cast("array<variant>"),
+        lambda last: F.try_variant_get(last, f"$.{_END_MARK}", "boolean"),
+    )
 
 
 def is_object(value: Column) -> Column:

@@ -15,6 +15,9 @@ from talentlake.sources import files
 # A backlog is worked off in batches of about this size, so that a failure costs one batch and not all of it.
 _BATCH_BYTES = 100 * 2**30
 
+# Spark's file source would otherwise pass over, in silence, any file dated a week before the newest one.
+_ANY_FILE_AGE = "365000d"
+
 # Stored bytes that are just worth a task of their own, and that Spark gives a task by itself.
 _LEAST_TASK_BYTES = 128 * 2**10
 _FULL_TASK_BYTES = 128 * 2**20
@@ -46,12 +49,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Follow a Parquet file, or a folder that gains Parquet files, as a stream."""
+    """Follow a Parquet file, or a folder that gains Parquet files, as a stream. A file counts however old it is."""
     files.require(spark, path, "Stream input")
     location = files.as_pattern(path) if files.is_file(spark, path) else path
     if not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}:
         options["maxBytesPerTrigger"] = str(_BATCH_BYTES)
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE).options(**options).parquet(location)
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from talentlake.plans.lake import Lake
 from talentlake.session import build_session
@@ -53,20 +54,39 @@ def as_on_a_cluster(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every table that is written as Parquet from now on, intermediate ones included."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     """A lake that does not exist yet."""
     return Lake(str(tmp_path / "lake"))
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -102,6 +102,13 @@ def test_objects_are_parsed_strictly(spark):
     check(spark, lambda text: parse_object(text, "a string")["a"], {**valid, **dict.fromkeys(invalid)})
 
 
+def test_text_that_closes_the_wrapping_list_itself_is_no_json(spark):
+    # Made up for the test: lists that lost their first byte, and junk after a closing bracket.
+    invalid = ['{"a":"1"},{"a":"2"}]', '{"a":"3"},null] junk', '{"results":[{"id":"1"}]},{"results":[]}]', "1,{}]"]
+    check(spark, lambda text: parse_object(text, "a string").isNull(), dict.fromkeys(invalid, True))
+    check(spark, lambda text: parse_value(text).isNull(), dict.fromkeys(invalid, True))
+
+
 def test_flattening_reaches_any_depth_and_keeps_lists_whole(spark):
     deep = {"leaf": 1}
     for _ in range(30):
