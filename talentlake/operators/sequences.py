@@ -4,8 +4,8 @@ A plain window sorts a whole group in one task. Here a group is cut into ordered
 each slice, and only one summary row per slice is passed on to the slices after it.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,19 +31,26 @@ def slice_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _placed(rows.repartitionByRange(*ascending(*order))).drop("_place")
 
 
-def read_numbered(spark: SparkSession, path: str, name: str, start: int = 1) -> DataFrame:
-    """Read a stored table with its rows numbered from `start` without gaps.
+def number_by_file(table: DataFrame, name: str, group: Column, starts: Mapping[int, int]) -> tuple[DataFrame, dict]:
+    """Number the rows of a stored table without gaps, those of each `group` from its entry in `starts`, or from 0.
 
-    A row's number follows from its file and its place there, so it needs no shuffle and is the same in
-    every retry. One number per file is collected, less than Spark holds about the file to plan the read.
+    Each file must hold a single group. A row's number follows from its file and its place there, so it needs no
+    shuffle and is the same in every retry. One number per file is collected, less than Spark holds about the file
+    to plan the read. Returns the numbered rows, and the number at which each group would go on.
     """
-    table = read_table(spark, path)
     placed = table.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
-    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
-    first_numbers = list(zip(sizes, accumulate(sizes.values(), initial=start)))
-    starts = small_table(spark, first_numbers, "_file string, _start bigint")
-    shifted = placed.join(F.broadcast(starts) if len(sizes) <= _MAX_BROADCAST_FILES else starts, "_file")
-    return shifted.select((F.col("_start") + F.col("_place")).alias(name), *table.columns)
+    following, first_numbers = Counter(starts), []
+    for file, key, size in sorted(placed.groupBy("_file", group.alias("_group")).count().collect()):
+        first_numbers.append((file, following[key]))
+        following[key] += size
+    firsts = small_table(table.sparkSession, first_numbers, "_file string, _start bigint")
+    shifted = placed.join(F.broadcast(firsts) if len(first_numbers) <= _MAX_BROADCAST_FILES else firsts, "_file")
+    return shifted.select((F.col("_start") + F.col("_place")).alias(name), *table.columns), dict(following)
+
+
+def read_numbered(spark: SparkSession, path: str, name: str, start: int = 1) -> DataFrame:
+    """Read a stored table with its rows numbered from `start` without gaps."""
+    return number_by_file(read_table(spark, path), name, F.lit(0), {0: start})[0]
 
 
 def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:

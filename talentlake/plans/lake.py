@@ -77,3 +77,18 @@ class Lake:
     def salary_ledger(self) -> str:
         """The totals behind the all-time salary indicators."""
         return f"{self.gold}/salary_ledger"
+
+    @property
+    def all_time_counts(self) -> str:
+        """Event counts that start from an earlier archive, as plain Parquet tables for other tools."""
+        return f"{self.gold}/all_time_counts"
+
+    @property
+    def event_log(self) -> str:
+        """Every recent event delivery, by day, until it expires."""
+        return f"{self.silver}/event_log"
+
+    @property
+    def expired_events(self) -> str:
+        """The daily totals that stand in for expired events."""
+        return f"{self.gold}/expired_events"

@@ -53,6 +53,9 @@ FACT_JOBS = """
     salary_min double, salary_max double, contract_type string, contract_time string, created_at timestamp
 """
 
+# Facts that were taken over with their time as text keep that text, which may be unreadable as a time.
+STORED_FACTS = f"{FACT_JOBS}, created_text string"
+
 GOLD = {
     "jobs_by_location": "location string, job_count bigint, count_rank bigint",
     "salary_by_category": """
@@ -70,7 +73,7 @@ POLLED_EVENTS = """
     created_at string, polled_at timestamp
 """
 
-MESSAGES = "message_offset bigint, sent_at timestamp, value binary"
+MESSAGES = "topic_partition int, message_offset bigint, sent_at timestamp, value binary"
 DEAD_LETTERS = "message_offset bigint, sent_at timestamp, reason string, byte_count int, value binary"
 
 EVENT_FIELDS = ("event_id", "event_type", "repo_name", "actor_login", "created_at", "source")

@@ -1,31 +1,44 @@
 """Tables in a relational database, reached over JDBC.
 
 Spark commits each task's rows on their own, so a task that commits and then loses its executor stores them
-twice. No task therefore writes to a served table. Tasks fill a staging table, and one transaction moves its
-rows over if their number is right. Readers see the table as it was before or as it is after.
+twice. Every write therefore checks how many rows arrived, and starts again if that is wrong. Tasks fill a staging
+table, which one transaction renames or, if the served table's definition must stay, copies over. Readers see the
+table as it was before or as it is after. A stream's batches are marked as such, and need no staging.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from talentlake.operators.constraints import ConstraintError
 from talentlake.sources.parquet import cached, empty_table
 
 _SETTING_PREFIX = "spark.talentlake.jdbc."
 _STAGING_PREFIX = "talentlake_staging_"
-_STAGING_ATTEMPTS = 3
+_ATTEMPTS = 3
+
+# SQLSTATE classes: a value that does not fit or breaks a constraint; a name that the database does not know.
+_REFUSED_ROW, _UNKNOWN_NAME = ("22", "23"), "42"
+
+# The longest text that Derby can compare or index.
+_DERBY_TEXT = "VARCHAR(32672)"
 
 _log = logging.getLogger(__name__)
 
 
+def _state(error: Py4JJavaError) -> str:
+    """The SQLSTATE of a failed statement."""
+    return error.java_exception.getSQLState() or ""
+
+
 class _Connection:
     """A plain JDBC connection, for the statements that Spark's reader and writer cannot issue."""
 
@@ -44,12 +57,27 @@ class _Connection:
         names = [described.getColumnName(place + 1) for place in range(described.getColumnCount())]
         return {name.lower(): f"{self._quote}{name}{self._quote}" for name in names}
 
-    def bounds(self, table: str, column: str) -> tuple[int, int]:
-        """The least and the greatest value of a whole-number column; zeros if it has none."""
-        name = self.columns(table)[column.lower()]
-        result = self._statement.executeQuery(f"SELECT MIN({name}), MAX({name}) FROM {table}")
+    def numbers(self, table: str, *aggregates: str, where: str = "1 = 1") -> list[int]:
+        """Whole-number aggregates over the table, with zero for null."""
+        result = self._statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {table} WHERE {where}")
         result.next()
-        return result.getLong(1), result.getLong(2)
+        return [result.getLong(place + 1) for place in range(len(aggregates))]
+
+    def constraints(self, table: str) -> dict[str, tuple[str, str | None]]:
+        """The kind of constraint on each column that has one, and the table it refers to, all in lower case."""
+        catalogue = self._jdbc.getMetaData()
+        place = (None, self._jdbc.getSchema(), table.upper() if catalogue.storesUpperCaseIdentifiers() else table)
+
+        def listed(result, *names: str) -> Iterator[list[str]]:
+            while result.next():
+                yield [(result.getString(name) or "").lower() for name in names]
+
+        unique = listed(catalogue.getIndexInfo(*place, True, True), "COLUMN_NAME")
+        found = {column: ("unique", None) for (column,) in unique}
+        references = listed(catalogue.getImportedKeys(*place), "FKCOLUMN_NAME", "PKTABLE_NAME")
+        found |= {column: ("foreign_key", parent) for column, parent in references}
+        keys = listed(catalogue.getPrimaryKeys(*place), "COLUMN_NAME")
+        return found | {column: ("primary_key", None) for (column,) in keys}
 
     def execute(self, statement: str) -> int:
         """Run a statement, and return the number of rows that it changed."""
@@ -61,7 +89,13 @@ class _Connection:
         if unknown := sorted(given.keys() - stored.keys()):
             raise ValueError(f"The database table {target} lacks the columns {', '.join(unknown)}")
         into = ", ".join(stored[name] for name in given)
-        return self.execute(f"INSERT INTO {target} ({into}) SELECT {', '.join(given.values())} FROM {source}")
+        try:
+            return self.execute(f"INSERT INTO {target} ({into}) SELECT {', '.join(given.values())} FROM {source}")
+        except Py4JJavaError as error:
+            if _state(error).startswith(_REFUSED_ROW):
+                reason = error.java_exception.getMessage()
+                raise ConstraintError(f"The database refused a row of {target}: {reason}") from error
+            raise
 
     def commit(self) -> None:
         """Keep the changes made so far."""
@@ -107,12 +141,46 @@ class Database:
         # queue for one log, so more than a few only slow each other down.
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"}, connections=4)
 
+    @property
+    def is_derby(self) -> bool:
+        """Whether the database needs Derby's spelling of types and statements."""
+        return self.url.startswith("jdbc:derby:")
+
+    def text_type(self, comparable: bool) -> str:
+        """The SQL type for text of any length, or for the longest that can be a key."""
+        return "TEXT" if not self.is_derby else _DERBY_TEXT if comparable else "CLOB"
+
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database has the table."""
+        with self._connect(spark) as connection:
+            try:
+                return bool(connection.columns(table))
+            except Py4JJavaError as error:
+                if _state(error).startswith(_UNKNOWN_NAME):
+                    return False
+                raise
+
+    def constraints(self, spark: SparkSession, table: str) -> dict[str, tuple[str, str | None]]:
+        """By column: `primary_key`, `unique` or `foreign_key`, and the table that the last refers to."""
+        with self._connect(spark) as connection:
+            return connection.constraints(table)
+
+    def describe(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[tuple]:
+        """Each column's name, constraint, referenced table, and numbers of rows, nulls and different values."""
+        with self._connect(spark) as connection:
+            quoted, constraints, described = connection.columns(table), connection.constraints(table), []
+            for name in columns:
+                counts = ("COUNT(*)", f"COUNT(*) - COUNT({quoted[name]})", f"COUNT(DISTINCT {quoted[name]})")
+                described.append((name, *constraints.get(name, (None, None)), *connection.numbers(table, *counts)))
+        return described
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; with `split_by`, over several connections, each taking a range of that number."""
         reader = spark.read.format("jdbc").options(**self._spark_options(table))
         if split_by is not None:
             with self._connect(spark) as connection:
-                low, high = connection.bounds(table, split_by)
+                column = connection.columns(table)[split_by.lower()]
+                low, high = connection.numbers(table, f"MIN({column})", f"MAX({column})")
             reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
@@ -125,24 +193,22 @@ class Database:
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to each named table, creating it if need be. Name parents before the tables that refer to them."""
-        self._define(tables, "ignore")
         self._publish(tables, lambda *_: None)
 
     def replace(self, tables: Mapping[str, DataFrame], keep_definition: bool = True) -> None:
         """Replace the rows of all named tables at once. Name parents before the tables that refer to them.
 
-        With `keep_definition` their types, constraints and grants stay. Otherwise they are dropped and made
-        anew, and stand empty until the rows arrive.
+        With `keep_definition` their types, constraints and grants stay. Otherwise the staged tables take their
+        place, so that no row is written twice.
         """
-        self._define(tables, "ignore" if keep_definition else "overwrite")
-        self._publish(tables, lambda connection, table, _: connection.execute(f"DELETE FROM {table}"))
+        self._publish(tables, _delete_all if keep_definition else None)
 
     def upsert(self, rows: DataFrame, table: str, key: str) -> None:
         """Store rows in place of those with the same text in `key`, null included. Other rows are not touched."""
 
         def comparable(column: str) -> str:
             # Derby cannot compare a CLOB, and passes over trailing spaces in other text.
-            return f"CAST({column} || '.' AS VARCHAR(32672))" if self.url.startswith("jdbc:derby:") else column
+            return f"CAST({column} || '.' AS {_DERBY_TEXT})" if self.is_derby else column
 
         def clear(connection: _Connection, served: str, staging: str) -> None:
             old, new = (connection.columns(name)[key.lower()] for name in (served, staging))
@@ -150,68 +216,79 @@ class Database:
             connection.execute(f"{delete} {comparable(old)} IN (SELECT {comparable(new)} FROM {staging})")
             connection.execute(f"{delete} {old} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {new} IS NULL)")
 
-        self._define({table: rows}, "ignore")
         self._publish({table: rows}, clear)
 
     def prepare_batches(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Create the table for `append_batch` unless it exists, with an index to find a batch's rows by."""
-        try:
-            self._define({table: _in_batch(empty_table(spark, schema), 0)}, "errorifexists")
-        except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
+        if self.exists(spark, table):
             return
+        self._write(_in_batch(empty_table(spark, schema), 0, 0), table, "errorifexists")
         with self._connect(spark) as connection:
-            index = f"{table.rpartition('.')[2]}_batch"
-            connection.execute(f"CREATE INDEX {index} ON {table} ({connection.columns(table)['batch_id']})")
+            index, quoted = f"{table.rpartition('.')[2]}_batch", connection.columns(table)
+            connection.execute(f"CREATE INDEX {index} ON {table} ({quoted['stream_id']}, {quoted['batch_id']})")
             connection.commit()
 
-    def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        """Store rows under a `batch_id` exactly once, whatever an earlier attempt left behind."""
+    def append_batch(self, rows: DataFrame, table: str, stream_id: int, batch_id: int) -> None:
+        """Store rows as one batch of one stream exactly once, whatever an earlier attempt left behind."""
+
+        def stored_rows(clear: bool = False) -> int:
+            with self._connect(rows.sparkSession) as connection:
+                quoted = connection.columns(table)
+                own = f"{quoted['stream_id']} = {stream_id:d} AND {quoted['batch_id']} = {batch_id:d}"
+                if clear:
+                    connection.execute(f"DELETE FROM {table} WHERE {own}")
+                    connection.commit()
+                return connection.numbers(table, "COUNT(*)", where=own)[0]
 
-        def clear(connection: _Connection, served: str, _: str) -> None:
-            connection.execute(f"DELETE FROM {served} WHERE {connection.columns(served)['batch_id']} = {batch_id:d}")
+        def attempt() -> bool:
+            # Counting comes first, so that cached rows are computed by all executors and not by the few writers.
+            size = batch.count()
+            stored_rows(clear=True)
+            self._write(batch, table, "append")
+            return stored_rows() == size
 
-        with cached(_in_batch(rows, batch_id)) as batch:
-            self._publish({table: batch}, clear)
+        with cached(_in_batch(rows, stream_id, batch_id)) as batch:
+            _until_exact(attempt, table)
 
-    def _define(self, tables: Mapping[str, DataFrame], mode: str) -> None:
-        # A parent can be dropped only after the tables that refer to it.
-        for name, rows in reversed(list(tables.items())):
-            self._write(empty_table(rows.sparkSession, rows.schema), name, mode)
+    def _publish(self, tables: Mapping[str, DataFrame], clear: _Clear | None) -> None:
+        if tables:
+            _until_exact(lambda: self._try_to_publish(tables, clear), ", ".join(tables))
 
-    def _publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> None:
-        for attempt in range(1, _STAGING_ATTEMPTS + 1):
-            if not tables or self._try_to_publish(tables, clear):
-                return
-            _log.warning("A repeated task doubled staged rows of %s in attempt %d", ", ".join(tables), attempt)
-        raise RuntimeError(f"The rows of {', '.join(tables)} could not be staged exactly once")
+    def _try_to_publish(self, tables: Mapping[str, DataFrame], clear: _Clear | None) -> bool:
+        """Stage the tables and move them over. Nothing changes if one was staged with a wrong number of rows.
 
-    def _try_to_publish(self, tables: Mapping[str, DataFrame], clear: _Clear) -> bool:
-        """Stage the tables and move them over. Nothing changes if one was staged with a wrong number of rows."""
+        Without `clear`, served tables are dropped. One that is dropped or missing is replaced by its staged table.
+        """
         spark = next(iter(tables.values())).sparkSession
-        # Counting comes first, so that cached rows are computed by all executors and not by the few writers.
-        sizes = {name: rows.count() for name, rows in tables.items()}
+        sizes = {name: [rows.count()] for name, rows in tables.items()}
+        served = [name for name in tables if self.exists(spark, name)]
         with ExitStack() as cleanup:
-            staged = {name: cleanup.enter_context(self._staged(rows)) for name, rows in tables.items()}
+            staged = {name: cleanup.enter_context(self._staged(rows, name)) for name, rows in tables.items()}
             with self._connect(spark) as connection:
-                for name in reversed(staged):
-                    clear(connection, name, staged[name])
-                if any(connection.copy(staged[name], name) != sizes[name] for name in staged):
+                if any(connection.numbers(staged[name], "COUNT(*)") != sizes[name] for name in staged):
                     return False
+                for name in reversed(served):
+                    (clear or _drop)(connection, name, staged[name])
+                for name in staged:
+                    if clear and name in served:
+                        connection.copy(staged[name], name)
+                    else:
+                        rename = "RENAME TABLE {} TO {}" if self.is_derby else "ALTER TABLE {} RENAME TO {}"
+                        connection.execute(rename.format(staged[name], name.rpartition(".")[2]))
                 connection.commit()
         return True
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds `rows` until the block ends."""
-        name = f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
-        self._define({name: rows}, "errorifexists")
+    def _staged(self, rows: DataFrame, beside: str) -> Iterator[str]:
+        """The name of a new table that holds `rows` until the block ends or renames it."""
+        spark, (schema, dot, _) = rows.sparkSession, beside.rpartition(".")
+        name = f"{schema}{dot}{_STAGING_PREFIX}{uuid.uuid4().hex}"
         try:
             self._write(rows, name, "append")
             yield name
         finally:
-            self.execute(rows.sparkSession, f"DROP TABLE {name}")
+            if self.exists(spark, name):
+                self.execute(spark, f"DROP TABLE {name}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.format("jdbc").mode(mode).options(**self._spark_options(table)).save()
@@ -224,5 +301,21 @@ class Database:
         return closing(_Connection(spark, self.url, self.options))
 
 
-def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _delete_all(connection: _Connection, served: str, _: str) -> None:
+    connection.execute(f"DELETE FROM {served}")
+
+
+def _drop(connection: _Connection, served: str, _: str) -> None:
+    connection.execute(f"DROP TABLE {served}")
+
+
+def _until_exact(write: Callable[[], bool], tables: str) -> None:
+    for attempt in range(1, _ATTEMPTS + 1):
+        if write():
+            return
+        _log.warning("A repeated task doubled rows of %s in attempt %d", tables, attempt)
+    raise RuntimeError(f"The rows of {tables} could not be written exactly once")
+
+
+def _in_batch(rows: DataFrame, stream_id: int, batch_id: int) -> DataFrame:
+    return rows.withColumns({"stream_id": F.lit(stream_id).cast("bigint"), "batch_id": F.lit(batch_id).cast("bigint")})

@@ -27,17 +27,28 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder at `path` unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files at or below `path`."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
+
+
 def finished_folders(spark: SparkSession, parent: str, key: str) -> list[str]:
     """The sorted values of the `key=value` folders in `parent` whose write ran to its end."""
-    system, markers = _locate(spark, f"{parent}/{key}=*/_SUCCESS")
-    names = (marker.getPath().getParent().getName() for marker in system.globStatus(markers) or [])
-    return sorted(name.removeprefix(f"{key}=") for name in names)
+    markers = matching(spark, f"{parent}/{key}=*/_SUCCESS")
+    return sorted(marker.split("/")[-2].removeprefix(f"{key}=") for marker in markers)
 
 
 def as_pattern(path: str) -> str:
@@ -86,6 +97,16 @@ class OwnFolder:
         """Remove the folder now."""
         self._system.delete(self._location, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one subfolder that this run has written into the folder."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
+    def publish_as(self, name: str) -> None:
+        """Give the finished folder a new name beside its old one, so that readers see all of it at once."""
+        target = self._location.getParent().suffix(f"/{name}")
+        if self._system.exists(target) or not self._system.rename(self._location, target):
+            raise FileExistsError(f"{self.path} could not be renamed to {name}")
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)

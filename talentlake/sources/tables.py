@@ -6,7 +6,7 @@ table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from talentlake.operators.ranking import first_per_key
 from talentlake.sources import files
 from talentlake.sources.parquet import empty_table, replace_table
 
+_PART = "_part"
+
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns in their order and types. A missing column, or text in place of a number, is an error."""
@@ -24,12 +26,25 @@ def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*declared.names).to(declared)
 
 
-def _write_folder(rows: DataFrame, path: str, schema: str) -> None:
-    _conformed(rows, schema).write.mode("overwrite").options(**files.MARK_FINISHED).parquet(path)
+def _write_folder(rows: DataFrame, path: str, schema: str, part: Column | None = None) -> None:
+    """Write a folder, with a subfolder for each value of `part` if that is given."""
+    rows, subfolders = _conformed(rows, schema), None
+    if part is not None:
+        rows, subfolders = rows.withColumn("part", part).hint("rebalance", "part"), "part"
+    rows.write.mode("overwrite").options(**files.MARK_FINISHED, partitionOverwriteMode="static").parquet(
+        path, partitionBy=subfolders
+    )
 
 
 def _read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else empty_table(spark, schema)
+
+
+def batch_folder(path: str, batch: str) -> str:
+    """Where the table at `path` keeps the named batch."""
+    if not re.fullmatch(r"[\w-]+", batch):
+        raise ValueError(f"A batch is named with letters, digits, '_' and '-', not {batch!r}")
+    return f"{path}/batch={batch}"
 
 
 class BatchedTable:
@@ -59,9 +74,7 @@ class BatchedTable:
             replace_table(empty_table(self.spark, f"{self.schema}, batch string"), self.path, ["batch"])
 
     def _folder(self, batch: str) -> str:
-        if not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"A batch is named with letters, digits, '_' and '-', not {batch!r}")
-        return f"{self.path}/batch={batch}"
+        return batch_folder(self.path, batch)
 
 
 class _Span(NamedTuple):
@@ -79,6 +92,9 @@ class VersionedTable:
     merge. Writing a version again replaces it, so a replayed stream batch is harmless.
 
     A read merges at most `compact_after` folders. Beyond that, the newer folders are combined into one.
+
+    `part` is a whole number, such as a day, by which rows are filed in subfolders, so that a read can leave the
+    others unopened. Whoever reads one version of a key must read the parts of its later versions too.
     """
 
     def __init__(
@@ -89,31 +105,32 @@ class VersionedTable:
         key: Sequence[str] = (),
         prefer: Sequence[Column] = (),
         compact_after: int = 32,
+        part: Column | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.key, self.prefer, self.compact_after = key, prefer, compact_after
-        self._stored_schema = f"{schema}, _version bigint, _removed boolean"
+        self.key, self.prefer, self.compact_after, self.part = key, prefer, compact_after, part
+        self._stored_schema = f"{schema}, _version bigint, _removed boolean" + f", {_PART} bigint" * (part is not None)
         self._made: dict[_Span, files.OwnFolder] = {}
 
     def next_version(self) -> int:
         """The number after the newest stored version; 0 for a table that was never written."""
         return max((span.last for span in self._stored()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
-        return _visible(self._merged(self._in_use(before)))
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written, of all parts or of some."""
+        return _visible(self._merged(self._in_use(before), parts))
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        stored = self._write(_stamped(rows, version), _Span(0, version))
+        stored = self._write(self._stamped(rows, version), _Span(0, version))
         self._remove_own_unused()
         return stored
 
     def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, and return them as stored. `removed` keys go."""
-        changes = _stamped(rows, version)
+        changes = self._stamped(rows, version)
         if removed is not None:
-            gone = _stamped(removed.select(*self.key), version, removed=True)
+            gone = self._stamped(removed, version, removed=True).drop(*set(removed.columns) - set(self.key))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         stored = self._write(changes, _Span(version, version))
         self._compact()
@@ -169,8 +186,16 @@ class VersionedTable:
         for span in self._made.keys() & self._unused():
             self._made.pop(span).remove()
 
-    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
-        rows = _read_folders(self.spark, [self._folder(span) for span in spans], self._stored_schema)
+    def _stamped(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+        stamped = rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
+        return stamped if self.part is None else stamped.withColumn(_PART, self.part)
+
+    def _merged(self, spans: Sequence[_Span], parts: Collection[int] | None = None) -> DataFrame:
+        paths = [self._folder(span) for span in spans]
+        if parts is not None:
+            wanted = ",".join(map(str, parts))
+            paths = [found for path in paths for found in files.matching(self.spark, f"{path}/part={{{wanted}}}")]
+        rows = _read_folders(self.spark, paths, self._stored_schema)
         if self.key and len(spans) > 1:
             return first_per_key(rows, self.key, [*self.prefer, F.desc("_version")])
         return rows
@@ -179,16 +204,12 @@ class VersionedTable:
         folder = self._folder(span)
         if not files.exists(self.spark, folder):
             self._made[span] = files.OwnFolder(self.spark, folder)
-        _write_folder(rows, folder, self._stored_schema)
+        _write_folder(rows, folder, self._stored_schema, None if self.part is None else F.col(_PART))
         return _visible(self._merged([span]))
 
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/version={span.first:012d}-{span.last:012d}"
 
 
-def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
-    return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
-
-
 def _visible(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("_removed")).drop("_version", "_removed")
+    return stored.where(~F.col("_removed")).drop("_version", "_removed", _PART)

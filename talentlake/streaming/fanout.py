@@ -14,7 +14,7 @@ from talentlake.sources.database import Database
 from talentlake.sources.parquet import read_stream
 from talentlake.streaming.counts import count_events, count_table
 from talentlake.streaming.events import append_to_database, archive_events
-from talentlake.streaming.outputs import append_rows, await_all, read_appended
+from talentlake.streaming.outputs import ONE_BATCH, append_rows, await_all, read_appended
 from talentlake.streaming.topics import Topic
 
 EVENT_TABLE = "events"
@@ -35,7 +35,10 @@ class EventPipeline:
         self._archive_path = f"{lake.silver}/events"
 
     def run(self, topic: Topic, database: Database | None = None, every: str | None = None) -> None:
-        """Feed all outputs, and copies in `database` if there is one. The first failure ends them all."""
+        """Feed all outputs, and copies in `database` if there is one. The first failure ends them all.
+
+        With `ONE_BATCH`, one batch is taken from the topic and carried through to every output.
+        """
         with ExitStack() as cleanup:
             queries = []
 
@@ -44,8 +47,9 @@ class EventPipeline:
                 cleanup.callback(query.stop)
 
             started(archive_events(topic.read(self.spark), self._archive_path, every).query)
-            if every is None:
+            if every in (None, ONE_BATCH):
                 await_all(*queries)
+                every = None
             events = read_stream(self.spark, self._archive_path, schemas.EVENTS)
             started(append_rows(events, self._path(EVENT_TABLE), every).query)
             for name, key in COUNT_TABLES.items():

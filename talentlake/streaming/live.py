@@ -30,7 +30,7 @@ def _from_messages(job: Callable[[DataFrame, str, str | None], Output]) -> _Star
     return lambda messages, _, path, every: job(messages, path, every)
 
 
-def _current_rows(table: Callable[[SparkSession, str], VersionedTable]) -> _Read:
+def _current_rows(table: Callable[[SparkSession, str], VersionedTable | events.FirstDeliveries]) -> _Read:
     return lambda spark, path: table(spark, path).read()
 
 
@@ -49,9 +49,7 @@ def _count_by_language(messages: DataFrame, lake: Lake, path: str, every: str |
 
 LIVE_TABLES = {
     "dead_letters": LiveTable(_from_messages(events.quarantine_messages), _read_dead_letters),
-    "first_deliveries": LiveTable(
-        _from_messages(events.keep_first_deliveries), _current_rows(events.first_delivery_table)
-    ),
+    "first_deliveries": LiveTable(_from_messages(events.keep_first_deliveries), _current_rows(events.FirstDeliveries)),
     "hourly_counts": LiveTable(_from_messages(counts.count_hourly), _current_rows(counts.hourly_table)),
     "language_activity": LiveTable(_count_by_language, _current_rows(counts.language_table)),
     "busiest_repositories": LiveTable(_track_busiest, counts.read_busiest),

@@ -39,6 +39,12 @@ def parse_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return require(decode_messages(messages), "event.event_id").select(*keep, "event.*")
 
 
+def published_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns of every message, and the event that `encode_events` made it from."""
+    decoded = decode_messages(messages, f"{schemas.EVENTS}, collected_at string").select(*keep, "event.*")
+    return decoded.drop("source").withColumn("collected_at", to_instant("collected_at"))
+
+
 def timed_events(messages: DataFrame) -> DataFrame:
     """The events whose time can be read, with that time as `event_time` and their message's `sent_at`."""
     events = parse_events(messages, keep=["sent_at"])

@@ -4,8 +4,10 @@ An output keeps its progress in its own folder, so that data and progress are ne
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +26,13 @@ _STATE_ON_DISK = {
 }
 _POLL_SECONDS = 0.25
 
+# In place of an interval: run a single batch, as large as the source's options allow, and leave the backlog.
+ONE_BATCH = "once"
+_NEVER_AGAIN = "3650000 days"
+
+# A stream copies the session's settings as it starts, so streams that want different ones take turns.
+_STARTING = Lock()
+
 _log = logging.getLogger(__name__)
 
 
@@ -69,15 +78,28 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that is named after `folder` and saves its progress there.
 
-    Only state that stays small belongs in memory.
+    It runs at the interval `every`, for `ONE_BATCH`, or without either until it has caught up. Only state that
+    stays small belongs in memory.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    interval = _NEVER_AGAIN if every == ONE_BATCH else every
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval}
     defaults = SKIPPABLE_TIMES | (_STATE_ON_DISK if state_on_disk else {})
     if spark.sparkContext.master.startswith("local"):
         # Spark's default of 200 state stores would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with configured(spark, defaults):
-        return writer.trigger(**trigger).start(queryName=folder, checkpointLocation=f"{folder}/_progress")
+    with _STARTING, configured(spark, defaults):
+        query = writer.trigger(**trigger).start(queryName=folder, checkpointLocation=f"{folder}/_progress")
+    if every == ONE_BATCH:
+        _stop_when_idle(query)
+    return query
+
+
+def _stop_when_idle(query: StreamingQuery) -> None:
+    try:
+        while not query.awaitTermination(_POLL_SECONDS / 10) and not query.status["message"].startswith("Waiting for"):
+            pass
+    finally:
+        query.stop()
 
 
 def append_rows(rows: DataFrame, path: str, every: str | None) -> Output:
@@ -106,3 +128,23 @@ def for_each_batch(
     """
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
     return start(rows.sparkSession, writer, folder, every, state_on_disk)
+
+
+def stream_number(query: StreamingQuery) -> int:
+    """The stream's lasting id, as a number that any database can index."""
+    return uuid.UUID(query.id).int % 2**62
+
+
+def for_each_named_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int, int], object], folder: str, every: str | None
+) -> StreamingQuery:
+    """Call `store(batch, stream_id, version)` for each batch, for a target that other streams may write to as well.
+
+    Every stream counts its versions from 1. Its id is kept with its progress, and so lasts exactly as long as that.
+    """
+
+    def store_named(batch: DataFrame, version: int) -> None:
+        (query,) = [active for active in rows.sparkSession.streams.active if active.name == folder]
+        store(batch, stream_number(query), version)
+
+    return for_each_batch(rows, store_named, folder, every)

@@ -1,7 +1,7 @@
 """Patterns over several events: working sessions, bursts, and forks that lead to a pull request.
 
 A late event can change any earlier result, so no watermark could retire state. What has been seen is kept
-in tables instead, and each batch revisits only the keys and the stretch of time that it touches.
+in tables that are filed by day instead, and each batch opens only the days that it touches.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.times import seconds_between, shifted, time_slot
+from talentlake.functions.times import SECONDS_PER_DAY, seconds_between, shifted, time_slot
 from talentlake.operators.joins import lookup
 from talentlake.operators.sequences import SLICE, max_before
 from talentlake.operators.shaping import require
@@ -25,27 +25,36 @@ BURST_WINDOW_SECONDS = 3_600
 BURST_SLIDE_SECONDS = 900
 BURST_EVENTS = 10
 
+# The part of the session table for sessions that pass midnight more than once. It is no day of any calendar year.
+_LONG_SESSIONS = -(10**9)
+
+
+def _day(instant: Column | str) -> Column:
+    return time_slot(instant, SECONDS_PER_DAY)
+
 
 def _spans(batch: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
-    """Per key, the stretch of time that a batch can affect."""
-    return batch.groupBy(*keys).agg(F.min(start).alias("span_start"), F.max(end).alias("span_end"))
+    """Per key and day, the stretch of time that a batch can affect. A late event thus widens no other stretch."""
+    stretches = batch.groupBy(*keys, _day(start)).agg(F.min(start).alias("span_start"), F.max(end).alias("span_end"))
+    return stretches.select(*keys, "span_start", "span_end")
 
 
-def _within(stored: DataFrame, spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """The stored rows that overlap their key's span. The overall span lets Parquet skip all other files."""
-    first, last = spans.agg(F.min(F.unix_micros("span_start")), F.max(F.unix_micros("span_end"))).fillna(0).first()
+def _days(spans: DataFrame, following: int = 0) -> list[int]:
+    """The days that the spans touch, and so many after each. The calendar bounds their number."""
+    days = spans.select(F.explode(F.sequence(_day("span_start"), _day("span_end") + following)))
+    return [day for (day,) in days.distinct().collect()]
 
-    def overlaps(earliest: Column, latest: Column) -> Column:
-        return (F.col(end) >= earliest) & (F.col(start) <= latest)
 
-    recent = stored.where(overlaps(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-    return lookup(recent, spans, keys, "inner", overlaps(F.col("span_start"), F.col("span_end")))
+def _overlaps(start: str, end: str) -> Column:
+    return (F.col(end) >= F.col("span_start")) & (F.col(start) <= F.col("span_end"))
 
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `track_sessions` keeps. With their end in the key, long-finished sessions are never read."""
+    """The table that `track_sessions` keeps. A session is filed under the day of its end, unless it is very long."""
     schema = "actor_login string, session_start timestamp, session_end timestamp, event_count bigint, push_count bigint"
-    return VersionedTable(spark, path, schema, key=["actor_login", "session_end"])
+    last_day = _day("session_end")
+    part = F.when(last_day - _day("session_start") > 1, _LONG_SESSIONS).otherwise(last_day)
+    return VersionedTable(spark, path, schema, key=["actor_login", "session_end"], part=part)
 
 
 def _with_merged_end(pieces: DataFrame, gap: int) -> DataFrame:
@@ -74,7 +83,8 @@ def track_sessions(messages: DataFrame, path: str, every: str | None = None, gap
         )
         with cached(slots):
             spans = _spans(slots, ["actor_login"], shifted("session_start", -gap), shifted("session_end", gap))
-            stored = _within(table.read(before=version), spans, ["actor_login"], "session_start", "session_end")
+            nearby = table.read(before=version, parts=[_LONG_SESSIONS, *_days(spans, following=1)])
+            stored = lookup(nearby, spans, ["actor_login"], "left_semi", _overlaps("session_start", "session_end"))
             pieces = _with_merged_end(slots.unionByName(stored, allowMissingColumns=True), gap)
             sessions = pieces.groupBy("actor_login", F.col("merged_end").alias("session_end")).agg(
                 F.min("session_start").alias("session_start"),
@@ -122,12 +132,19 @@ def track_answered_forks(
     """Keep the table of `answered_forks`, whichever of a fork and its pull request arrives first."""
     spark, pair = messages.sparkSession, ["actor_login", "repo_name"]
     columns = "actor_login string, repo_name string, event_time timestamp, is_fork boolean"
-    seen, answers = VersionedTable(spark, f"{path}/seen", columns), answer_table(spark, path)
+    seen, answers = VersionedTable(spark, f"{path}/seen", columns, part=_day("event_time")), answer_table(spark, path)
+    is_fork, time = F.col("is_fork"), F.col("event_time")
+    # A new fork looks ahead for requests, and a new request looks back for forks.
+    start = F.when(is_fork, time).otherwise(shifted(time, -within))
+    end = F.when(is_fork, shifted(time, within)).otherwise(time)
+    # A fork in the look-ahead of another might have its first request beyond it, and is not judged again.
+    is_cut_short = is_fork & F.col("looks_ahead") & (shifted(time, within) > F.col("span_end"))
 
     def store(batch: DataFrame, version: int) -> None:
         steps = seen.upsert(batch.distinct(), version)
-        spans = _spans(steps, pair, shifted("event_time", -within), shifted("event_time", within))
-        nearby = _within(seen.read(), spans, pair, "event_time", "event_time").select(*steps.columns)
+        spans = _spans(steps.withColumn("looks_ahead", is_fork), [*pair, "looks_ahead"], start, end)
+        needed = _overlaps("event_time", "event_time") & ~is_cut_short
+        nearby = lookup(seen.read(parts=_days(spans)), spans, pair, "left_semi", needed)
         answers.upsert(answered_forks(nearby, within), version)
 
     relevant = require(timed_events(messages), *pair).where(F.col("event_type").isin("ForkEvent", "PullRequestEvent"))
@@ -168,8 +185,8 @@ def track_bursts(messages: DataFrame, path: str, every: str | None = None, thres
         event_id string, event_type string, repo_name string, actor_login string,
         event_time timestamp, sent_at timestamp
     """
-    seen, late = VersionedTable(spark, f"{path}/seen", columns), BatchedTable(spark, f"{path}/late", columns)
-    alerts = alert_table(spark, path)
+    seen = VersionedTable(spark, f"{path}/seen", columns, part=_day("event_time"))
+    alerts, late = alert_table(spark, path), BatchedTable(spark, f"{path}/late", columns)
     is_late = F.col("sent_at") > shifted("event_time", LATE_AFTER_SECONDS)
     last_start = F.timestamp_seconds(time_slot("event_time", BURST_SLIDE_SECONDS) * BURST_SLIDE_SECONDS)
     first_start = shifted(last_start, BURST_SLIDE_SECONDS - BURST_WINDOW_SECONDS)
@@ -178,7 +195,8 @@ def track_bursts(messages: DataFrame, path: str, every: str | None = None, thres
         arrived = seen.upsert(batch, version)
         late.add(arrived.where(is_late), str(version))
         spans = _spans(arrived.where(~is_late), ["repo_name"], first_start, shifted(last_start, BURST_WINDOW_SECONDS))
-        nearby = _within(seen.read().where(~is_late), spans, ["repo_name"], "event_time", "event_time")
+        timely = seen.read(parts=_days(spans)).where(~is_late)
+        nearby = lookup(timely, spans, ["repo_name"], "inner", _overlaps("event_time", "event_time"))
         alerts.upsert(_bursts(nearby, threshold), version)
 
     events = require(timed_events(messages), "repo_name").drop("created_at", "source")

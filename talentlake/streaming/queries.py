@@ -6,14 +6,13 @@ returns the table as it finally stands.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlake import schemas
-from talentlake.functions.times import to_instant
 from talentlake.inputs import input_path, read_cleaned, read_input
 from talentlake.plans.lake import Lake
 from talentlake.sources.files import new_folder
 from talentlake.streaming import counts, events, repositories
+from talentlake.streaming.handover import continue_counts
 from talentlake.streaming.live import follow_topic
-from talentlake.streaming.messages import decode_messages, parse_events
+from talentlake.streaming.messages import parse_events, published_events
 from talentlake.streaming.outputs import await_all
 from talentlake.streaming.topics import FolderTopic
 
@@ -34,9 +33,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the polled events as JSON messages, and return the published messages decoded."""
     topic = FolderTopic(new_folder(spark, "topic"))
     await_all(events.publish(spark, input_path(data_dir, "polled_events"), topic, topic.path))
-    published = spark.read.schema(schemas.MESSAGES).parquet(topic.path)
-    decoded = decode_messages(published, f"{schemas.EVENTS}, collected_at string").select("event.*")
-    return decoded.drop("source").withColumn("collected_at", to_instant("collected_at"))
+    return published_events(topic.stored(spark))
 
 
 def stream_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +62,12 @@ def stream_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.count_events(_events(spark, data_dir), "repo_name", new_folder(spark, "repository_activity")).result()
 
 
+def stream_archive_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the all-time counts from the event log, and continue them from the topic without counting twice."""
+    archive, messages = read_input(spark, data_dir, "event_log"), _topic(data_dir).read(spark)
+    return continue_counts(archive, messages, Lake.fresh(spark).all_time_counts).result()
+
+
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per event type, with the number of late events."""
     return _live_table(spark, data_dir, "hourly_counts")

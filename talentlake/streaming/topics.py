@@ -1,35 +1,81 @@
 """Where messages come from and go to. Both kinds of topic are read in the shape of `schemas.MESSAGES`."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from talentlake import schemas
-from talentlake.sources.parquet import read_stream
+from talentlake.operators.sequences import number_by_file
+from talentlake.session import concurrently
+from talentlake.sources import files
+from talentlake.sources.parquet import empty_table, read_stream, small_table
+from talentlake.streaming.outputs import for_each_named_batch, start
 
 # A backlog is worked off in batches of at most this many messages, each of which saves its progress.
 _BATCH_MESSAGES = 500_000_000
 
+_ENDS = "topic_partition int, next_offset bigint"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. `options`, such as `maxBytesPerTrigger`, go to Spark's file source."""
+    """Messages as Parquet files. `options`, such as `maxBytesPerTrigger`, go to Spark's file source.
+
+    Published messages are dealt over `partitions` by a hash of their value, and numbered within each from 0 without
+    gaps. The topic has one publisher at a time, and needs a file system that renames a folder in one step.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
+
+    def __post_init__(self):
+        if self.partitions < 1:
+            raise ValueError("A topic needs at least one partition")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest, as a stream."""
-        return read_stream(spark, self.path, schemas.MESSAGES, **self.options)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that stores each `value` exactly once. With no broker to number them, offsets are null."""
-        offset, sent_at = F.lit(None).cast("bigint"), F.current_timestamp()
-        stamped = messages.select(offset.alias("message_offset"), sent_at.alias("sent_at"), "value")
-        return stamped.writeStream.format("parquet").option("path", self.path)
+        return read_stream(spark, self.path, schemas.MESSAGES, recursiveFileLookup="true", **self.options)
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """All messages so far, as a table."""
+        if not files.exists(spark, self.path):
+            return empty_table(spark, schemas.MESSAGES)
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+
+    def publish(self, messages: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
+        """Start a stream that stores each `value` exactly once."""
+        files.make_folder(messages.sparkSession, self.path)
+        return for_each_named_batch(messages.select("value"), self._append, progress_dir, every)
+
+    def _append(self, batch: DataFrame, stream_id: int, version: int) -> None:
+        """Add a batch as one folder, which appears whole and also records where each partition goes on."""
+        spark, origin = batch.sparkSession, f"{stream_id:x}-{version}"
+        if files.matching(spark, f"{self.path}/batch=*-{origin}"):
+            return
+        earlier = files.matching(spark, f"{self.path}/batch=*")
+        starts = dict(spark.read.schema(_ENDS).parquet(f"{earlier[-1]}/_ends/*.parquet").collect()) if earlier else {}
+
+        scratch = files.OwnFolder(spark, files.new_folder(spark, "scratch"))
+        scratch.remove_at_exit()
+        dealt = batch.withColumn("topic_partition", F.pmod(F.xxhash64("value"), F.lit(self.partitions)).cast("int"))
+        dealt.write.mode("append").partitionBy("topic_partition").parquet(scratch.path)
+        dealt = spark.read.schema(dealt.schema).parquet(scratch.path)
+        numbered, ends = number_by_file(dealt, "message_offset", F.col("topic_partition"), starts)
+
+        hidden = files.OwnFolder(spark, f"{self.path}/_unfinished-{uuid.uuid4().hex}")
+        hidden.remove_at_exit()
+        concurrently(
+            spark,
+            lambda: numbered.withColumn("sent_at", F.current_timestamp()).write.mode("append").parquet(hidden.path),
+            lambda: small_table(spark, list(ends.items()), _ENDS).coalesce(1).write.parquet(f"{hidden.path}/_ends"),
+        )
+        hidden.publish_as(f"batch={len(earlier):012d}-{origin}")
+        scratch.remove()
 
 
 @dataclass(frozen=True)
@@ -45,7 +91,12 @@ class KafkaTopic:
         defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(_BATCH_MESSAGES)}
         reader = spark.readStream.format("kafka").options(subscribe=self.name, **defaults)
         records = reader.options(**self._connection()).load()
-        return records.select(F.col("offset").alias("message_offset"), F.col("timestamp").alias("sent_at"), "value")
+        renamed = ("partition AS topic_partition", "offset AS message_offset", "timestamp AS sent_at", "value")
+        return records.selectExpr(*renamed)
+
+    def publish(self, messages: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
+        """Start a stream through the `writer`."""
+        return start(messages.sparkSession, self.writer(messages), progress_dir, every)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends each `value` without a key, at least once."""
@@ -58,10 +109,10 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+def open_topic(address: str, options: Mapping[str, str] | None = None, partitions: int = 1) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder with so many `partitions`."""
     if not address.startswith("kafka://"):
-        return FolderTopic(address, options or {})
+        return FolderTopic(address, options or {}, partitions)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"A Kafka topic is written kafka://host:port/name, not {address!r}")

@@ -12,7 +12,7 @@ from talentlake.operators.components import connected_components
 from talentlake.operators.joins import lookup, without
 from talentlake.operators.percentiles import amount_percentiles
 from talentlake.operators.ranking import first_per_key, rank_by_count, top_per_key
-from talentlake.operators.sequences import SLICE, max_before, number_in_order, read_numbered, slice_evenly
+from talentlake.operators.sequences import SLICE, max_before, number_in_order, read_numbered, slice_evenly, sum_before
 from talentlake.sources.parquet import small_table
 from tests.support import assert_rows, final_plan, rows_of
 
@@ -124,6 +124,12 @@ def test_an_earlier_value_is_carried_across_slices(skewed):
     assert_rows(carried.select("id", "mark"), expected)
 
 
+def test_running_sums_carry_over_slices(spark):
+    rows = slice_evenly(spark.range(3000).selectExpr("id", "nullif(id % 2, 0) AS key"), ["id"])
+    summed = sum_before(rows, "total", ["key"], ["id"], F.col("id"))
+    assert_rows(summed.select("id", "total"), [(number, sum(range(number % 2, number, 2))) for number in range(3000)])
+
+
 def test_percentiles_are_exact(spark):
     chance = random.Random(1)
     groups = {

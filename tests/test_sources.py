@@ -8,7 +8,7 @@ import pytest
 from talentlake.session import concurrently, configured
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv, write_csv
-from talentlake.sources.parquet import materialize, read_table, small_table, use_all_cores
+from talentlake.sources.parquet import Workspace, materialize, read_table, small_table, use_all_cores
 from talentlake.sources.tables import BatchedTable, VersionedTable
 from tests.awkward import TRICKY_TEXT
 from tests.support import assert_rows, failing
@@ -135,3 +135,14 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
     assert counted == [5]
+
+
+def test_a_workspace_removes_all_but_what_is_kept(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(files, "shared_folder", lambda _: str(tmp_path))
+    with Workspace(spark) as work:
+        early, step = work.store(spark.range(2)), work.store(spark.range(3))
+        work.free(early, spark.range(2))
+        kept = work.keep(step.where("id > 0"))
+        assert len(list(tmp_path.glob("*/*"))) == 2
+    assert len(list(tmp_path.glob("*/*"))) == 1
+    assert_rows(kept, [(1,), (2,)])

@@ -4,6 +4,7 @@ All messages built here, the broken ones too, are made up for the tests.
 """
 
 import json
+import os
 import random
 import time
 from collections import Counter
@@ -16,14 +17,17 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from talentlake import schemas
 from talentlake.definitions import definition
 from talentlake.inputs import input_path, read_cleaned, read_input
+from talentlake.sources import tables
 from talentlake.sources.database import Database
-from talentlake.sources.parquet import small_table
+from talentlake.sources.parquet import read_stream, small_table
 from talentlake.streaming import counts, events, patterns, queries, repositories
 from talentlake.streaming.fanout import EventPipeline
+from talentlake.streaming.handover import continue_counts
 from talentlake.streaming.messages import parse_events
-from talentlake.streaming.outputs import await_all
+from talentlake.streaming.outputs import ONE_BATCH, append_rows, await_all
 from talentlake.streaming.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward import START, event
 from tests.support import assert_matches_sql, assert_rows, run_ahead, run_sql, selected_parameters
@@ -40,6 +44,10 @@ def _count_languages(spark, data_dir, source, path):
     return counts.count_by_language(parse_events(FolderTopic(source).read(spark)), catalogue, path).result()
 
 
+def _hand_over(spark, data_dir, source, path):
+    return continue_counts(read_input(spark, data_dir, "event_log"), FolderTopic(source).read(spark), path).result()
+
+
 def _on_messages(job):
     return lambda spark, _, source, path: job(FolderTopic(source).read(spark), path).result().drop("value")
 
@@ -54,6 +62,7 @@ JOBS = {
     "stream_dedup_events": _on_messages(events.keep_first_deliveries),
     "stream_event_type_counts": _counting("event_type", few_keys=True),
     "stream_repo_activity": _counting("repo_name"),
+    "stream_archive_handover": _hand_over,
     "stream_hourly_counts": _on_messages(counts.count_hourly),
     "stream_language_activity": _count_languages,
     "stream_repo_bursts": _on_messages(patterns.track_bursts),
@@ -70,8 +79,8 @@ def deliver(rows: pyarrow.Table, folder: Path) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
-def deliver_events(batch: list[dict], folder: Path) -> None:
-    messages = [{"message_offset": 0, "sent_at": START, "value": json.dumps(item).encode()} for item in batch]
+def deliver_events(batch: list[dict], folder: Path, offset: int = 0) -> None:
+    messages = [{"message_offset": offset, "sent_at": START, "value": json.dumps(item).encode()} for item in batch]
     deliver(pyarrow.Table.from_pylist(messages), folder)
 
 
@@ -190,7 +199,7 @@ def test_all_outputs_and_their_database_copies_agree_after_a_crash(spark, lake,
     definitions = ("stream_parse_events", "stream_event_type_counts", "stream_repo_activity")
     for (name, table), expected in zip(pipeline.tables().items(), definitions, strict=True):
         assert_matches_sql(table, definition(expected), small_dir)
-        assert_matches_sql(database.read(spark, name).drop("batch_id"), definition(expected), small_dir)
+        assert_matches_sql(database.read(spark, name).drop("stream_id", "batch_id"), definition(expected), small_dir)
 
 
 def test_a_database_that_is_added_later_gets_the_earlier_counts_too(spark, lake, tmp_path):
@@ -265,3 +274,116 @@ def test_a_kafka_topic_is_read_from_its_earliest_message():
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "9",
     }
+
+
+def test_a_kafka_topic_is_sent_only_values():
+    messages = MagicMock()
+    KafkaTopic("a.invalid:9092", "events", {"kafka.acks": "all"}).writer(messages)
+    messages.select.assert_called_once_with("value")
+    formats = messages.select.return_value.writeStream.format
+    formats.assert_called_once_with("kafka")
+    settings = {"kafka.bootstrap.servers": "a.invalid:9092", "kafka.acks": "all", "topic": "events"}
+    formats.return_value.options.assert_called_once_with(**settings)
+
+
+@pytest.mark.parametrize(
+    ("table", "schema"),
+    [
+        ("event_messages", schemas.MESSAGES),
+        ("polled_events", schemas.POLLED_EVENTS),
+        ("repo_pages", schemas.REPOSITORY_PAGES),
+    ],
+    ids=["messages", "polled events", "repository pages"],
+)
+def test_a_file_dated_a_month_back_is_read_once_after_a_restart(spark, awkward_dir, tmp_path, table, schema):
+    parts = shuffled_parts(input_path(awkward_dir, table), 3)
+    for number, part in enumerate(parts):
+        deliver(part, tmp_path / "source")
+        if number == 1:
+            os.utime(tmp_path / "source" / "1.parquet", (time.time() - 30 * 86_400,) * 2)
+        stored = append_rows(read_stream(spark, str(tmp_path / "source"), schema), str(tmp_path / "out"), None).result()
+    assert stored.count() == sum(map(len, parts))
+
+
+def test_a_repeat_is_not_stored_again_and_an_earlier_delivery_corrects_the_stored_one(spark, tmp_path):
+    for offset, ids in ((5, "12"), (6, "123"), (4, "2")):
+        deliver_events([event(event_id) for event_id in ids], tmp_path / "topic", offset)
+    messages = FolderTopic(str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"}).read(spark)
+    for number in range(3):
+        os.utime(tmp_path / "topic" / f"{number}.parquet", (time.time() + number,) * 2)
+    firsts = events.keep_first_deliveries(messages, str(tmp_path / "out")).result()
+    assert_rows(firsts.select("event_id", "message_offset"), [("1", 5), ("2", 4), ("3", 6)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "events")).select("event_id"), zip("123"))
+
+
+@pytest.mark.parametrize(
+    ("job", "days"),
+    [
+        (patterns.track_sessions, {20, 21}),
+        (patterns.track_answered_forks, {*range(20, 28), 40}),
+        (patterns.track_bursts, {20, 40}),
+    ],
+)
+def test_a_late_event_opens_only_the_days_that_it_affects(spark, tmp_path, monkeypatch, job, days):
+    opened, read_folders = [], tables._read_folders
+
+    def recording(session, paths, schema):
+        opened.extend(paths)
+        return read_folders(session, paths, schema)
+
+    monkeypatch.setattr(tables, "_read_folders", recording)
+    for batch in (range(40), (20, 40)):
+        opened.clear()
+        deliver_events([event(str(day), "ForkEvent", seconds=day * 86_400) for day in batch], tmp_path / "topic")
+        await_all(job(FolderTopic(str(tmp_path / "topic")).read(spark), str(tmp_path / "out")).query)
+    assert not [path for path in opened if path.endswith("-000000000001")]
+    first_day = int(START.timestamp()) // 86_400
+    assert {int(path.rpartition("=")[2]) - first_day for path in opened if "/part=" in path} == days
+
+
+def test_a_late_event_finds_a_session_that_ends_days_later(spark, tmp_path):
+    for seconds in (range(0, 86_400, 1800), range(86_400, 5 * 86_400, 1800), [-1800]):
+        deliver_events([event("1", seconds=second) for second in seconds], tmp_path / "topic")
+        sessions = patterns.track_sessions(FolderTopic(str(tmp_path / "topic")).read(spark), str(tmp_path / "out"))
+        counted = sessions.result().select("event_count")
+    assert_rows(counted, [(5 * 48 + 1,)])
+
+
+def test_a_stop_with_a_backlog_waiting_loses_and_doubles_nothing(spark, lake, tmp_path):
+    for number in range(3):
+        deliver_events([event(str(number))], tmp_path / "topic")
+    topic = FolderTopic(str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
+    for every, stored in ((ONE_BATCH, 1), (None, 3), (ONE_BATCH, 3)):
+        EventPipeline(spark, lake).run(topic, every=every)
+        assert_rows(EventPipeline(spark, lake).summary().select("event_count"), [(stored,)] * 4)
+
+
+def test_positions_last_through_replays_and_a_second_publisher(spark, small_dir, tmp_path):
+    topic, before = FolderTopic(str(tmp_path / "topic"), partitions=3), set()
+    parts = shuffled_parts(input_path(small_dir, "polled_events"), 3)
+    for publisher, part in zip("aab", parts):
+        forget_last_commits(tmp_path / f"progress-{publisher}")
+        deliver(part, tmp_path / publisher)
+        await_all(events.publish(spark, str(tmp_path / publisher), topic, str(tmp_path / f"progress-{publisher}")))
+        messages = {(*row[:3], bytes(row.value)) for row in topic.stored(spark).collect()}
+        assert before < messages and len(messages - before) == len(part)
+        before = messages
+    sizes = Counter(message[0] for message in messages)
+    assert sorted(message[:2] for message in messages) == [(n, offset) for n in range(3) for offset in range(sizes[n])]
+
+
+def test_two_streams_share_a_database_table(spark, tmp_path):
+    database = Database.in_process(spark)
+    for name in "ab":
+        deliver_events([event(name)], tmp_path / name)
+        stream = parse_events(FolderTopic(str(tmp_path / name)).read(spark))
+        await_all(events.append_to_database(stream, database, "events", str(tmp_path / f"progress-{name}")))
+    assert_rows(database.read(spark, "events").select("event_id", "batch_id"), [("a", 1), ("b", 1)])
+
+
+def test_the_counts_of_the_archive_are_published_before_any_message(spark, awkward_dir, tmp_path):
+    (tmp_path / "topic").mkdir()
+    _hand_over(spark, awkward_dir, str(tmp_path / "topic"), str(tmp_path / "out"))
+    published = pyarrow.parquet.read_table(tmp_path / "out" / "repositories").to_pydict()
+    logged = pyarrow.parquet.read_table(input_path(awkward_dir, "event_log"))["repo_name"].to_pylist()
+    assert sorted(published["event_count"]) == sorted(Counter(logged).values())
