@@ -4,20 +4,22 @@ Raw keeps every collection day, so bronze can be recovered from it.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake import schemas
 from talentlake.functions import json
 from talentlake.functions.numbers import to_long
-from talentlake.operators.shaping import few_values, tag, with_costly_column
+from talentlake.operators.joins import lookup
+from talentlake.operators.shaping import tag, with_costly_column
+from talentlake.plans.timeline import collection_dates, for_every_date
 from talentlake.searches import ADVERT_SOURCE
 from talentlake.session import concurrently, configured
 from talentlake.sources import raw
 from talentlake.sources.csv import read_csv, write_csv
-from talentlake.sources.parquet import materialize, use_all_cores
+from talentlake.sources.parquet import Workspace, materialize, use_all_cores
 
 SEARCH_TAGS = ("search_country", "search_query", "collection_date")
 
@@ -37,11 +39,14 @@ KNOWN_FIELDS = (
     "created",
 )
 
-# Spark's CSV reader accepts about twice as many columns.
-MAX_FIELDS = 10_000
+# The most used fields get a column each, up to this many. All others share one JSON cell, so none is lost.
+MAX_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
 
 
-def decode(pages: DataFrame, keep_adverts: bool = True) -> DataFrame:
+def decode(
+    pages: DataFrame, keep_adverts: bool = True, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Parse every page once, giving whether it `failed`, its `record_count` and its `adverts` as variants.
 
     A failed request, or a body that is no JSON object, gives a page without adverts.
@@ -55,7 +60,7 @@ def decode(pages: DataFrame, keep_adverts: bool = True) -> DataFrame:
             .withColumns({"failed": ~json.is_object(F.col("reply")), "record_count": F.size("adverts")})
             .drop("body", "reply")
         )
-        return materialize(decoded if keep_adverts else decoded.drop("adverts"))
+        return store(decoded if keep_adverts else decoded.drop("adverts"))
 
 
 def records(decoded: DataFrame) -> DataFrame:
@@ -73,11 +78,6 @@ def field_usage(adverts: DataFrame) -> DataFrame:
     return materialize(described.select("collection_date", "record_count", F.col("leaves.path").alias("paths"), filled))
 
 
-def field_paths(usage: DataFrame, filled_only: bool = False) -> list[tuple[str, ...]]:
-    """The path of every field in a `field_usage`, or of those that are ever anything but null."""
-    return [tuple(path) for path in few_values(usage, F.explode("filled" if filled_only else "paths"), MAX_FIELDS)]
-
-
 def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
     """A column name for each path. Names may not differ only in case, so later twins get a `#` each."""
     used, names = {"", *taken}, {}
@@ -90,41 +90,57 @@ def _column_names(paths: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def flat_table(adverts: DataFrame, more_paths: Sequence[tuple[str, ...]] = (), keep: Sequence[str] = ()) -> DataFrame:
+def _other_fields(with_column: Sequence[str]) -> Column:
+    """A JSON list with the `field` and `value` of all that an advert holds outside these columns; null if nothing."""
+
+    def entry(leaf: Column) -> Column:
+        return F.struct(F.array_join(leaf["path"], ".").alias("field"), leaf["value"].cast("string").alias("value"))
+
+    entries = F.transform(json.leaves(F.col("advert")), entry)
+    others = F.filter(entries, lambda found: (found["value"] != "") & ~found["field"].isin(*with_column))
+    return F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_FIELDS)
+
+
+def flat_table(
+    adverts: DataFrame, more_paths: Sequence[tuple[str, ...]] = (), keep: Sequence[str] = (), with_others: bool = False
+) -> DataFrame:
     """The `KNOWN_FIELDS` and those at `more_paths` as text under dotted names, plus the search tags."""
     paths = [*(tuple(name.split(".")) for name in KNOWN_FIELDS), *more_paths]
     # A field whose own name holds a dot shares its column with the nested field of the same spelling.
     spellings = defaultdict(list)
     for path in dict.fromkeys(paths):
         spellings[".".join(path)].append(json.text_at(F.col("advert"), path))
-    names = _column_names([name for name in spellings if name not in SEARCH_TAGS], [*SEARCH_TAGS, *keep])
+    taken = [*SEARCH_TAGS, *keep, *[OTHER_FIELDS] * with_others]
+    names = _column_names([name for name in spellings if name not in SEARCH_TAGS], taken)
     columns = [F.coalesce(*spellings[dotted]).alias(name) for dotted, name in names.items()]
+    if with_others:
+        columns.append(_other_fields([*names, *SEARCH_TAGS]))
     return adverts.select(*columns, *SEARCH_TAGS, *keep)
 
 
+def combined_table(adverts: DataFrame, usage: DataFrame, filled_only: bool = False) -> DataFrame:
+    """The adverts with every field in their `field_usage`, or with those that are ever anything but null."""
+    paths = usage.select(F.explode("filled" if filled_only else "paths").alias("path"), "record_count")
+    by_use = paths.groupBy("path").agg(F.sum("record_count").alias("uses")).orderBy(F.desc("uses"), "path")
+    most_used = [tuple(row.path) for row in by_use.take(MAX_COLUMNS + 1)]
+    return flat_table(adverts, sorted(most_used[:MAX_COLUMNS]), with_others=len(most_used) > MAX_COLUMNS)
+
+
 def bronze_rows(decoded: DataFrame) -> DataFrame:
     """One flat row per advert on the pages, with every field that any of them has."""
     adverts = records(decoded)
-    return flat_table(adverts, field_paths(field_usage(adverts)))
+    return combined_table(adverts, field_usage(adverts))
 
 
 def field_coverage(usage: DataFrame) -> DataFrame:
     """How many of each collection's adverts fill each field, zero included, and when it was first filled."""
-    fields = F.lit(sorted({".".join(path) for path in field_paths(usage, filled_only=True)})).cast("array<string>")
-    sizes = usage.groupBy("collection_date").agg(F.sum("record_count").alias("record_count"))
-    grid = sizes.withColumn("field_path", F.explode(fields))
-
     dotted = F.array_distinct(F.transform("filled", lambda path: F.array_join(path, ".")))
-    used = usage.withColumn("field_path", F.explode(dotted)).groupBy("collection_date", "field_path")
-    filled = used.agg(F.sum("record_count").alias("filled"))
-    filled_on = F.when(F.col("filled").isNotNull(), F.col("collection_date"))
-    return grid.join(filled, ["collection_date", "field_path"], "left").select(
-        "collection_date",
-        "field_path",
-        "record_count",
-        F.coalesce("filled", F.lit(0)).alias("filled_count"),
-        F.min(filled_on).over(Window.partitionBy("field_path")).alias("first_seen"),
-    )
+    used, cell = usage.withColumn("field_path", F.explode(dotted)), ["collection_date", "field_path"]
+    filled = used.groupBy(*cell).agg(F.sum("record_count").alias("filled_count"))
+    fields = used.groupBy("field_path").agg(F.min("collection_date").alias("first_seen"))
+    sizes = usage.groupBy("collection_date").agg(F.sum("record_count").alias("record_count"))
+    grid = lookup(for_every_date(fields, collection_dates(usage)), sizes, ["collection_date"])
+    return grid.join(filled, cell, "left").fillna(0).select(*cell, "record_count", "filled_count", "first_seen")
 
 
 def land_raw(decoded: DataFrame, raw_dir: str) -> None:
@@ -146,11 +162,16 @@ def land_raw(decoded: DataFrame, raw_dir: str) -> None:
     raw.land(tag(pages, content="pages").union(tag(summaries, content="summary")), f"{raw_dir}/jobs", ["content"])
 
 
+def land_pages(pages: DataFrame, raw_dir: str, work: Workspace) -> DataFrame:
+    """Replace the pages' days in the raw zone, and return their bronze rows, which can be read while `work` lasts."""
+    decoded = decode(pages, store=work.store)
+    return concurrently(pages.sparkSession, lambda: land_raw(decoded, raw_dir), lambda: bronze_rows(decoded))[1]
+
+
 def collect_adverts(pages: DataFrame, raw_dir: str, bronze_dir: str) -> None:
     """Replace the pages' days in the raw zone, and only then the bronze `jobs` table by their adverts."""
-    decoded = decode(pages)
-    _, bronze = concurrently(pages.sparkSession, lambda: land_raw(decoded, raw_dir), lambda: bronze_rows(decoded))
-    write_csv(bronze, f"{bronze_dir}/jobs")
+    with Workspace(pages.sparkSession) as work:
+        write_csv(land_pages(pages, raw_dir, work), f"{bronze_dir}/jobs")
 
 
 def _raw_documents(

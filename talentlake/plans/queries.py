@@ -107,7 +107,7 @@ def advert_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all fetched adverts as one flat table, and show which fields each collection fills."""
     adverts = advert_pages.records(advert_pages.decode(read_input(spark, data_dir, "advert_pages")))
     usage = advert_pages.field_usage(adverts)
-    combined = advert_pages.flat_table(adverts, advert_pages.field_paths(usage, filled_only=True))
+    combined = advert_pages.combined_table(adverts, usage, filled_only=True)
     replace_table(combined, f"{Lake.fresh(spark).bronze}/advert_fields")
     return advert_pages.field_coverage(usage)
 

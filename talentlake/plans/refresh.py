@@ -4,37 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.shaping import tag, union_all
-from talentlake.plans.advert_pages import collect_adverts
+from talentlake.plans import advert_pages, repository_pages, survey_snapshots
 from talentlake.plans.gold import silver_to_gold
 from talentlake.plans.lake import Lake
-from talentlake.plans.repository_pages import collect_repositories
 from talentlake.plans.silver import bronze_to_silver
-from talentlake.plans.survey_snapshots import snapshot_delivery
 from talentlake.plans.warehouse import load_warehouse
 from talentlake.session import concurrently
 from talentlake.sources import files
+from talentlake.sources.csv import write_csv
+from talentlake.sources.parquet import Workspace
+
+
+def _collect(adverts: DataFrame, repositories: DataFrame, survey: str, lake: Lake, survey_date: str | None) -> None:
+    """Land all three sources, and touch bronze only once every one of them is safe in the raw zone."""
+    spark = adverts.sparkSession
+    with Workspace(spark) as work:
+        jobs, *_ = concurrently(
+            spark,
+            lambda: advert_pages.land_pages(adverts, lake.raw, work),
+            lambda: repository_pages.land_raw(repositories, lake.raw),
+            lambda: survey_snapshots.land_delivery(spark, survey, lake.raw, survey_date),
+        )
+        concurrently(
+            spark,
+            lambda: write_csv(jobs, f"{lake.bronze}/jobs"),
+            lambda: repository_pages.write_bronze(repository_pages.decode(repositories), lake.bronze),
+            lambda: survey_snapshots.write_bronze(spark, lake.raw, lake.bronze),
+        )
 
 
 def refresh_lake(
-    advert_pages: DataFrame,
-    repository_pages: DataFrame,
-    survey_delivery: str,
-    lake: Lake,
-    survey_date: str | None = None,
+    adverts: DataFrame, repositories: DataFrame, survey_delivery: str, lake: Lake, survey_date: str | None = None
 ) -> DataFrame:
-    """Write raw and bronze, silver, gold and the warehouse, and report each table's `row_count` by `layer`.
+    """Write raw, bronze, silver, gold and the warehouse, and report each table's `row_count` by `layer`.
 
     Each stage reads what the one before stored, and an error stops those after it. Every stage replaces
     its output, so a run that stopped is simply started again.
     """
-    spark = advert_pages.sparkSession
+    spark = adverts.sparkSession
     files.require(spark, survey_delivery, "Survey delivery")
-    concurrently(
-        spark,
-        lambda: collect_adverts(advert_pages, lake.raw, lake.bronze),
-        lambda: collect_repositories(repository_pages, lake.raw, lake.bronze),
-        lambda: snapshot_delivery(spark, survey_delivery, lake.raw, lake.bronze, survey_date),
-    )
+    _collect(adverts, repositories, survey_delivery, lake, survey_date)
     cleaned = bronze_to_silver(spark, lake.bronze, lake.silver)
     indicators = silver_to_gold(spark, lake.silver, lake.gold)
     star = load_warehouse(spark, lake.silver, lake.gold, lake.warehouse)

@@ -8,20 +8,27 @@ from talentlake.functions.times import checked_collection_date
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv, write_csv
 
+_SCHEMA = schemas.BRONZE["survey"]
 
-def snapshot_delivery(
-    spark: SparkSession, delivery: str, raw_dir: str, bronze_dir: str, collection_date: str | None = None
-) -> DataFrame:
-    """Store a delivered CSV file under its date, by default today's, and return the bronze survey.
 
-    A second delivery on the same day replaces the first. One for an earlier day does not become bronze.
-    """
+def land_delivery(spark: SparkSession, delivery: str, raw_dir: str, collection_date: str | None = None) -> None:
+    """Store a delivered CSV file under its date, by default today's, in place of any other of that day."""
     day = checked_collection_date(collection_date)
     files.require(spark, delivery, "Survey delivery")
-    root, schema = f"{raw_dir}/survey", schemas.BRONZE["survey"]
-    write_csv(read_csv(spark, delivery, schema, as_text=True), f"{root}/collection_date={day}")
+    write_csv(read_csv(spark, delivery, _SCHEMA, as_text=True), f"{raw_dir}/survey/collection_date={day}")
 
-    latest = files.finished_folders(spark, root, "collection_date")[-1]
-    responses = read_csv(spark, f"{root}/collection_date={latest}", schema, as_text=True)
+
+def write_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str) -> None:
+    """Replace the bronze survey by the delivery with the latest date."""
+    latest = files.finished_folders(spark, f"{raw_dir}/survey", "collection_date")[-1]
+    responses = read_csv(spark, f"{raw_dir}/survey/collection_date={latest}", _SCHEMA, as_text=True)
     write_csv(responses.withColumn("collection_date", F.lit(latest)), f"{bronze_dir}/survey")
-    return read_csv(spark, f"{bronze_dir}/survey", schema)
+
+
+def snapshot_delivery(
+    spark: SparkSession, delivery: str, raw_dir: str, bronze_dir: str, collection_date: str | None = None
+) -> DataFrame:
+    """Land a delivery, and return the bronze survey. One for an earlier day does not become bronze."""
+    land_delivery(spark, delivery, raw_dir, collection_date)
+    write_bronze(spark, raw_dir, bronze_dir)
+    return read_csv(spark, f"{bronze_dir}/survey", _SCHEMA)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from talentlake import schemas
 from talentlake.inputs import read_input
-from talentlake.plans import advert_pages, repository_pages
+from talentlake.plans import advert_pages, queries, repository_pages
+from talentlake.plans.refresh import refresh_lake
 from talentlake.plans.survey_snapshots import snapshot_delivery
 from talentlake.sources.csv import read_csv
 from talentlake.sources.parquet import small_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, failing, rows_of
 
 SURVEY_HEADER = (
     "ResponseId,Country,Employment,RemoteWork,DevType,YearsCodePro,ConvertedCompYearly,"
@@ -120,3 +121,35 @@ def test_a_missing_survey_delivery_writes_nothing(spark, lake, tmp_path):
     with pytest.raises(FileNotFoundError, match="Survey delivery not found"):
         snapshot_delivery(spark, str(tmp_path / "survey.csv"), lake.raw, lake.bronze)
     assert not Path(lake.root).exists()
+
+
+def test_a_record_with_ten_thousand_fields_stops_nothing_and_loses_nothing(spark, lake, monkeypatch):
+    monkeypatch.setattr(advert_pages, "MAX_COLUMNS", 20)
+    wide = {f"f{number}": str(number) for number in range(10_001)} | {"other_fields": "own", "z": {"y": "deep"}}
+    bodies = [json.dumps({"results": results}) for results in ([{"id": "1", "usual": "x"}] * 2, [{"id": "2", **wide}])]
+    pages = pages_of(spark, *[("20250707", body) for body in bodies])
+    advert_pages.collect_adverts(pages, lake.raw, lake.bronze)
+    good, _, odd = sorted(read_csv(spark, f"{lake.bronze}/jobs", as_text=True).collect(), key=lambda row: row.id)
+    assert (good.usual, good.other_fields) == ("x", None)
+    found = odd.asDict() | {entry["field"]: entry["value"] for entry in json.loads(odd.other_fields)}
+    assert found["z.y"] == wide.pop("z")["y"]
+    assert wide.items() <= found.items()
+    usage = advert_pages.field_usage(advert_pages.records(advert_pages.decode(pages)))
+    assert advert_pages.field_coverage(usage).count() == 10_005
+
+
+def test_the_drift_report_stores_every_record_with_the_combined_columns(spark, tmp_path, written):
+    bodies = ['{"results": [{"id": 1, "a": {"b": 2}}]}', '{"results": [{"c": [3], "d": null}]}']
+    days = zip(("20250707", "20250714"), bodies)
+    pages_of(spark, *days).write.parquet(str(tmp_path / "advert_pages.parquet"))
+    queries.advert_schema_drift(spark, str(tmp_path))
+    assert "d" not in written[-1].columns
+    assert_rows(written[-1].select("id", "`a.b`", "c"), [("1", "2", None), (None, None, "[3]")])
+
+
+def test_a_source_that_fails_to_land_leaves_all_of_bronze_alone(spark, lake, awkward_dir, tmp_path):
+    (tmp_path / "survey.csv").write_text(SURVEY_HEADER)
+    adverts, repositories = (read_input(spark, awkward_dir, name) for name in ("advert_pages", "repo_pages"))
+    with pytest.raises(Exception, match="made-up failure"):
+        refresh_lake(failing(adverts), repositories, str(tmp_path / "survey.csv"), lake)
+    assert [path.name for path in Path(lake.root).iterdir()] == ["raw"]
