@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlake import schemas
 from talentlake.functions.numbers import to_long
-from talentlake.functions.times import iso_text
 from talentlake.inputs import input_path, read_input
 from talentlake.operators.shaping import empty_as_null, row_counts
 from talentlake.plans import advert_pages, repository_pages
@@ -33,7 +32,7 @@ def extract_inputs(
         "job_adverts": empty_as_null(adverts).withColumn("id", to_long("id")),
         "repo_snapshots": empty_as_null(captures),
         "survey_responses": read_csv(spark, f"{lake.bronze}/survey", schemas.BRONZE["survey"]),
-        "warehouse_jobs": warehouse.facts.read().withColumn("created_at", iso_text("created_at")),
+        "warehouse_jobs": warehouse.facts_as_written(),
         "warehouse_members": warehouse.members(),
         "event_log": EventPipeline(spark, lake).archive(),
     }

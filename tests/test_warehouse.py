@@ -159,3 +159,23 @@ def test_json_records_decode_strictly_to_the_listing(spark, awkward_dir, lake):
     serving.write_json_records(listing, lake.root)
     lines = [line for path in Path(lake.root).glob("part-*") for line in path.read_text("utf-8").splitlines()]
     assert sorted(lines) == sorted(row.record for row in exported)
+
+
+def test_earlier_facts_keep_even_their_unreadable_times(spark, lake, jobs, awkward_dir):
+    facts, members = read_star(spark, awkward_dir)
+    facts = facts.union(facts.limit(1).withColumn("created_at", F.lit("last spring")))
+    warehouse = Warehouse(spark, lake.warehouse)
+    warehouse.adopt(members, facts)
+    jobs.write.parquet(lake.silver)
+    warehouse.append(lake.silver, "july")
+    assert_rows(warehouse.facts_as_written().where("job_id IS NULL OR job_id <= 40"), rows_of(facts))
+
+
+def test_a_batch_that_fails_its_check_is_not_stored_and_fails_again(spark, lake, jobs, monkeypatch):
+    jobs.write.parquet(lake.silver)
+    with_ids = star.with_ids
+    monkeypatch.setattr(star, "with_ids", lambda *tables: with_ids(*tables).withColumn("source_id", F.lit(999)))
+    for _ in range(2):
+        with pytest.raises(ConstraintError, match="missing members"):
+            Warehouse(spark, lake.warehouse).append(lake.silver, "july")
+    assert Warehouse(spark, lake.warehouse).facts.read().isEmpty()
