@@ -11,6 +11,8 @@ from talentlake.functions.text import fingerprint, named
 
 Conversions = Mapping[str, tuple[str, Callable[[Column], Column]]]
 
+COPIES = "_copies"
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -55,7 +57,7 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` paths, as flat columns, of the rows that differ in any column at all.
+    """The `keep` paths, as flat columns, of the rows that differ in any column at all, with their number of `COPIES`.
 
     Text that is compared but not kept crosses the shuffle as a fingerprint, so long descriptions do not.
     """
@@ -65,7 +67,8 @@ def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         else named(column.name)
         for column in rows.schema
     ]
-    return rows.select(*compared).distinct().select(*[field(rows, path).alias(path) for path in keep])
+    merged = rows.select(*compared).groupBy(*map(named, rows.columns)).agg(F.count("*").alias(COPIES))
+    return merged.select(*[field(rows, path).alias(path) for path in keep], COPIES)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ so blank text survives as empty text. A value that cannot be read becomes null a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake import schemas, searches
@@ -14,7 +14,7 @@ from talentlake.functions.numbers import to_double, to_int, to_long
 from talentlake.functions.text import as_column, folded, named
 from talentlake.functions.times import to_instant
 from talentlake.operators.ranking import first_per_key
-from talentlake.operators.shaping import Conversions, convert, distinct_rows, require, row_counts
+from talentlake.operators.shaping import COPIES, Conversions, convert, distinct_rows, require, stack
 from talentlake.session import for_each
 from talentlake.sources.csv import read_csv
 from talentlake.sources.parquet import replace_table
@@ -65,13 +65,21 @@ def typed_jobs(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return convert(usable, JOB_COLUMNS, keep).withColumn("source", F.lit(searches.ADVERT_SOURCE))
 
 
-def clean_jobs(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _tallied(rows: DataFrame, copies: Column, read: Observation | None) -> DataFrame:
+    """The rows, which add up in `read` how many bronze rows they stand for.
+
+    This comes after the last shuffle, where Spark counts a task once even if it has to run it again.
+    """
+    return rows if read is None else rows.observe(read, F.coalesce(F.sum(copies), F.lit(0)).alias("rows"))
+
+
+def clean_jobs(bronze: DataFrame, keep: Sequence[str] = (), read: Observation | None = None) -> DataFrame:
     """`typed_jobs` without exact repeats.
 
     Search tags are part of a bronze row, so an advert that two searches found is two jobs.
     """
     paths = [path for path, _ in JOB_COLUMNS.values()]
-    return typed_jobs(distinct_rows(bronze, [*paths, *keep]), keep)
+    return typed_jobs(_tallied(distinct_rows(bronze, [*paths, *keep]), F.col(COPIES), read), keep)
 
 
 def load_order(bronze: DataFrame) -> list[str]:
@@ -86,15 +94,23 @@ def newest_captures(bronze: DataFrame, keys: Sequence[str] = ("id",)) -> DataFra
     return first_per_key(bronze, keys, [F.desc("collection_date"), *ties])
 
 
-def clean_repositories(bronze: DataFrame) -> DataFrame:
+def clean_repositories(bronze: DataFrame, read: Observation | None = None) -> DataFrame:
     """Each repository's newest capture, if that has a name and a language. An older one never steps in."""
-    complete = require(newest_captures(bronze), "name", "language")
+    loaded, columns = list(map(to_long, load_order(bronze))), list(map(named, bronze.columns))
+    entry = F.struct("collection_date", *loaded, F.struct(*columns).alias("capture"))
+    if loaded:
+        captures = bronze.select("id", entry.alias("entry"), F.lit(1).alias(COPIES))
+    else:
+        smallest = F.min_by(entry, F.struct(*[part for column in columns for part in (column.isNull(), column)]))
+        captures = bronze.groupBy("id", "collection_date").agg(smallest.alias("entry"), F.count("*").alias(COPIES))
+    merged = captures.groupBy("id").agg(F.max("entry").alias("newest"), F.sum(COPIES).alias(COPIES))
+    complete = require(_tallied(merged, F.col(COPIES), read).select("newest.capture.*"), "name", "language")
     return convert(complete, REPOSITORY_COLUMNS).withColumn("source", F.lit(searches.REPOSITORY_SOURCE))
 
 
-def clean_survey(bronze: DataFrame) -> DataFrame:
+def clean_survey(bronze: DataFrame, read: Observation | None = None) -> DataFrame:
     """Every response that has an id. Repeats stay, and so does the answer `NA` in text columns."""
-    answered = require(bronze, "responseid")
+    answered = require(_tallied(bronze, F.lit(1), read), "responseid")
     return convert(answered, SURVEY_COLUMNS).withColumn("source", F.lit(searches.SURVEY_SOURCE))
 
 
@@ -116,7 +132,14 @@ def write_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_di
 
 
 def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFrame:
-    """Run the cleaning job, and report `bronze_rows` and `silver_rows` for each table."""
+    """Run the cleaning job, and report `bronze_rows` and `silver_rows` for each table. Bronze is parsed once."""
     bronze = read_bronze(spark, bronze_dir)
-    written = row_counts(write_silver(spark, bronze, silver_dir)).withColumnRenamed("row_count", "silver_rows")
-    return row_counts(bronze).withColumnRenamed("row_count", "bronze_rows").join(written, "table_name")
+
+    def clean(name: str) -> DataFrame:
+        # Spark drops the steps that follow an empty shuffle, and an observation with them.
+        read = None if bronze[name].isEmpty() else Observation()
+        stored = replace_table(CLEANERS[name](bronze[name], read=read), f"{silver_dir}/{name}")
+        bronze_rows = F.lit(read.get["rows"] if read else 0).cast("bigint")
+        return stored.agg(bronze_rows.alias("bronze_rows"), F.count("*").alias("silver_rows"))
+
+    return stack(for_each(spark, bronze, clean), "table_name")

@@ -1,15 +1,20 @@
 """Cleaning, indicators and the jobs that keep stored tables current."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from talentlake import schemas
 from talentlake.inputs import read_bronze_inputs, read_input
 from talentlake.plans import current_adverts, gold, quality, silver
 from talentlake.plans.event_archive import rewrite_archive
+from talentlake.plans.event_expiry import EventLog
+from talentlake.sources import files
 from talentlake.sources.csv import write_csv
 from talentlake.sources.parquet import read_table, small_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, rows_of
 
 
 @pytest.fixture
@@ -82,3 +87,52 @@ def test_the_event_archive_has_one_file_per_day_and_quarantines_empty_ids(spark,
     assert_rows(rewrite_archive(archived, messages, lake.silver, lake.quarantine), first)
     assert [len(list(day.glob("part-*"))) for day in Path(lake.silver).glob("event_date=*")] == [1] * 5
     assert_rows(read_table(spark, lake.quarantine).select("event_id", "from_topic"), [("", False), ("", True)])
+
+
+def test_a_collection_without_salaries_is_recorded_as_applied(spark, lake, adverts):
+    ledger, first = gold.SalaryLedger(spark, lake.salary_ledger), adverts.where("collection_date = '20250106'")
+    ledger.apply(first.withColumn("salary_min", F.lit("NA")))
+    assert ledger.applied_collections() == ["20250106"]
+    ledger.apply(first)
+    assert ledger.indicators().isEmpty()
+
+
+def test_cleaning_counts_bronze_in_the_pass_that_writes_silver(spark, lake, awkward_dir, written):
+    bronze = read_bronze_inputs(spark, awkward_dir)
+    for name, rows in bronze.items():
+        write_csv(rows, f"{lake.bronze}/{name}")
+    report = silver.bronze_to_silver(spark, lake.bronze, lake.silver)
+    assert_rows(report.select("table_name", "bronze_rows"), [(name, rows.count()) for name, rows in bronze.items()])
+    assert "csv" not in final_plan(report).lower()
+    assert len(written) == len(bronze)
+
+
+def deliveries(spark, *times: str):
+    return small_table(spark, [("1", "PushEvent", None, "ann", time, None) for time in times], schemas.EVENTS)
+
+
+def test_expired_days_leave_the_files_and_a_late_event_joins_their_totals(spark, lake):
+    log, kept = EventLog(spark, lake.event_log, lake.expired_events), ("2025-05-01T23:30:00-01:00", "unreadable")
+    log.add(deliveries(spark, "2025-05-01T23:59:59Z", "2025-05-01T23:59:59Z", *kept), "first")
+    assert log.expire(date(2025, 5, 2)) == []
+    for batch in ("first", "late", "late"):
+        log.add(deliveries(spark, "2025-05-01"), batch)
+        log.expire(date(2025, 5, 2))
+    expected = [(date(2025, 5, 1), 3, 0), (date(2025, 5, 2), 0, 1), (None, 0, 1)]
+    assert_rows(log.counts().drop("event_type", "repo_name"), expected)
+    assert_rows(read_table(spark, lake.event_log).select(*schemas.EVENT_FIELDS), rows_of(deliveries(spark, *kept)))
+
+
+def test_an_expiry_that_stopped_halfway_doubles_nothing_and_removes_only_its_own_folders(spark, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    log = EventLog(spark, lake.event_log, lake.expired_events)
+    log.add(deliveries(spark, "2025-05-01"), "first")
+    monkeypatch.setattr(files.OwnFolder, "remove_part", stop)
+    with pytest.raises(InterruptedError):
+        log.expire(date(2025, 6, 1))
+    restarted = EventLog(spark, lake.event_log, lake.expired_events)
+    (left,) = restarted.expire(date(2025, 6, 1))
+    assert left.endswith("event_date=2025-05-01") and files.exists(spark, left)
+    assert_rows(restarted.counts().select("expired_events", "kept_events"), [(1, 0)])
