@@ -2,7 +2,12 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from talentlake import schemas
+from talentlake.operators.constraints import ConstraintError
+from talentlake.plans.export import deploy_warehouse
+from talentlake.plans.warehouse import Warehouse
 from talentlake.sources.database import Database
 from talentlake.sources.parquet import small_table
 from tests.awkward import TRICKY_TEXT
@@ -93,14 +98,46 @@ def test_an_upsert_touches_only_its_own_keys(spark, database):
     assert_rows(database.read(spark, "pairs"), [("a", 2), ("A", 2), ("b", 1), (None, 3), ("", 3), ("a ", 4)])
 
 
-def test_a_half_written_or_replayed_batch_ends_up_once(spark, database):
+def test_a_half_written_or_replayed_batch_ends_up_once(spark, database, repeat_tasks):
     rows = small_table(spark, [("a", 1), ("a", 1), ("b", 2)], PAIRS)
     for _ in range(2):
         database.prepare_batches(spark, "pairs", rows.schema)
-    database.append({"pairs": rows.limit(1).withColumn("batch_id", F.lit(2))})
-    for batch_id in (1, 2, 2):
-        database.append_batch(rows, "pairs", batch_id)
-    assert_rows(database.read(spark, "pairs").groupBy("batch_id").count(), [(1, 3), (2, 3)])
+    database.append({"pairs": rows.limit(1).withColumns({"stream_id": F.lit(7), "batch_id": F.lit(2)})})
+    repeat_tasks(1)
+    for stream_id, batch_id in ((7, 1), (7, 2), (7, 2), (8, 1)):
+        database.append_batch(rows, "pairs", stream_id, batch_id)
+    stored = database.read(spark, "pairs").groupBy("stream_id", "batch_id").count()
+    assert_rows(stored, [(7, 1, 3), (7, 2, 3), (8, 1, 3)])
+
+
+def test_a_table_whose_definition_need_not_stay_is_written_only_once(spark, database, monkeypatch):
+    monkeypatch.setattr("talentlake.sources.database._Connection.copy", pytest.fail)
+    database.append({"pairs": small_table(spark, [("a", 1)], PAIRS)})
+    database.replace({"pairs": small_table(spark, [("b", 2)], PAIRS)}, keep_definition=False)
+    assert_rows(database.read(spark, "pairs"), [("b", 2)])
+
+
+def test_a_deployed_star_refuses_orphans_and_repeats_and_then_stays_as_it_was(spark, database, tmp_path):
+    def deploy(name: str, members: list[tuple], facts: list[tuple]):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        jobs = small_table(spark, facts, "job_id bigint, company_id bigint").to(StructType.fromDDL(schemas.FACT_JOBS))
+        companies = small_table(spark, members, "member_id bigint, member_name string")
+        warehouse.adopt(companies.withColumn("dimension", F.lit("company")), jobs)
+        return deploy_warehouse(warehouse, database)
+
+    members = [(1, ""), (2, TRICKY_TEXT * 20)]
+    report = deploy("sound", members, [(1, 1), (2, None)]).where("column_name = 'company_id'")
+    key, reference = ("company_id", "primary_key", None), ("company_id", "foreign_key", "dim_company")
+    assert_rows(report, [("dim_company", *key, 2, 0, 2), ("fact_jobs", *reference, 2, 1, 1)])
+    broken = {
+        "orphan": (members, [(1, 3)], "fact_jobs"),
+        "key": (members, [(1, 1), (1, 2)], "fact_jobs"),
+        "name": ([(1, "a"), (2, "a")], [], "dim_company"),
+    }
+    for name, (bad_members, bad_facts, table) in broken.items():
+        with pytest.raises(ConstraintError, match=f"refused a row of {table}"):
+            deploy(name, bad_members, bad_facts)
+    assert_rows(database.read(spark, "dim_company"), members)
 
 
 def test_settings_come_from_the_session_and_are_not_shown(spark, settings):
