@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.text import answer_list, folded, words
 from talentlake.operators.joins import lookup
 from talentlake.operators.shaping import require, union_all
+from talentlake.plans.timeline import collection_dates, for_every_date
 from talentlake.sources.parquet import materialize
 
 
@@ -78,14 +79,19 @@ def _advert_text() -> Column:
 def demand_trend(adverts: DataFrame, spellings: DataFrame) -> DataFrame:
     """Per collection, the bronze adverts that mention each language, and their share of all that it listed.
 
-    The share tells a language's own rise from that of the whole market.
+    The share tells a language's own rise from that of the whole market. A language that any advert mentions has a
+    row in every collection, so one that vanishes shows as zero.
     """
-    identified = require(adverts, "id")
-    written = identified.select("collection_date", "id", F.explode(words(_advert_text())).alias("spelling"))
-    mentions = _understood(written, spellings).groupBy("collection_date", "language")
-    listed = identified.groupBy("collection_date").agg(F.count_distinct("id").alias("listed_adverts"))
-    counts = lookup(mentions.agg(F.count_distinct("id").alias("advert_count")), listed, ["collection_date"])
-    return counts.withColumn("advert_share", F.col("advert_count") / F.col("listed_adverts"))
+    identified, cell = require(adverts, "id"), ["collection_date", "language"]
+    # An advert comes back unchanged week after week, so its text is split into words only once.
+    texts = identified.groupBy("id", _advert_text().alias("text")).agg(F.collect_set("collection_date").alias("dates"))
+    written = texts.select("id", "dates", F.explode(F.array_distinct(words("text"))).alias("spelling"))
+    mentions = _understood(written, spellings).withColumn("collection_date", F.explode("dates")).groupBy(*cell)
+    counts = materialize(mentions.agg(F.count_distinct("id").alias("advert_count")))
+    listed = materialize(identified.groupBy("collection_date").agg(F.count_distinct("id").alias("listed_adverts")))
+    grid = for_every_date(counts.select("language").distinct(), collection_dates(listed))
+    series = lookup(grid.join(counts, cell, "left").fillna(0), listed, ["collection_date"])
+    return series.withColumn("advert_share", F.col("advert_count") / F.col("listed_adverts"))
 
 
 def supply_and_demand(

@@ -44,7 +44,7 @@ def resolve_locations(adverts: DataFrame) -> DataFrame:
 
     Spellings that differ only in case and white space are one place. Its `canonical_location` is the one
     with the most adverts, and its path is the one that its rows give most often, so that an advert with a
-    missing or short area can still be placed.
+    missing or short area can still be placed. Blank text names no place, and gets no path.
     """
     location = F.trim(field(adverts, "location.display_name")).alias("location")
     name = F.trim(F.regexp_replace(F.lower(location), _WHITE_SPACE, " ")).alias("place")
@@ -53,7 +53,7 @@ def resolve_locations(adverts: DataFrame) -> DataFrame:
     place = ["search_country", "place"]
     spellings = materialize(rows.groupBy(*place, "location").agg(F.count_distinct("id").alias("advert_count")))
     usual = first_per_key(spellings, place, [F.desc("advert_count"), F.asc("location")])
-    paths = require(rows, "country").groupBy(*place, *PLACE_LEVELS).count()
+    paths = require(rows, "country").where(F.col("place") != "").groupBy(*place, *PLACE_LEVELS).count()
     likeliest = first_per_key(paths, place, [F.desc("count"), *ascending(*PLACE_LEVELS)])
     places = usual.select(*place, F.col("location").alias("canonical_location")).join(likeliest, place, "left")
     return lookup(spellings, places, place).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.analytics import activity, companies, hiring, languages, listings, places, repositories, salaries
+from talentlake.analytics.search import compare_with_board, keyword_search
 from talentlake.inputs import read_cleaned, read_input, read_star
 from talentlake.plans.lake import Lake
 from talentlake.plans.queries import latest_adverts
@@ -34,6 +35,12 @@ def advert_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.flow(read_input(spark, data_dir, "job_adverts"))
 
 
+def advert_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the keyword searches from the collected adverts, and show which matches the board never returned."""
+    matches = keyword_search(latest_adverts(spark, data_dir))
+    return compare_with_board(matches, read_input(spark, data_dir, "job_adverts"))
+
+
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the search phrases find the same adverts."""
     return listings.phrase_overlap(read_input(spark, data_dir, "job_adverts"))

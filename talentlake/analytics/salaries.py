@@ -1,6 +1,6 @@
 """Advertised and reported pay. Percentiles are exact unless a function says otherwise."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.numbers import finite, is_amount, to_double, written_amount, years_of_experience
@@ -59,42 +59,50 @@ def outliers(current: DataFrame) -> DataFrame:
 
 
 def _last_stated_pay(bronze: DataFrame) -> DataFrame:
-    """Each advert's amounts in the last collection that stated a minimum, swapped if they were the wrong way round."""
+    """Each advert's amounts in the last collection that stated a minimum."""
     low, high = F.col("salary_min"), F.col("salary_max")
     amounts = require(bronze, "id").withColumns({"salary_min": written_amount(low), "salary_max": written_amount(high)})
-    upper = F.when(is_amount(high), high)
     stated = amounts.where(is_amount(low)).select(
         F.col("id").alias("advert_id"),
         "search_country",
         "collection_date",
-        F.least(low, upper).alias("stated_min"),
-        F.when(upper < low, low).otherwise(upper).alias("stated_max"),
+        low.alias("stated_min"),
+        F.when(is_amount(high), high).alias("stated_max"),
     )
     order = [F.desc("collection_date"), *ascending("stated_min", "stated_max", "search_country")]
     return materialize(first_per_key(stated, ["advert_id"], order))
 
 
+def _as_yearly(amount: str) -> Column:
+    """The first `unit` under which the amount is plausible beside its `median`, and the yearly `pay` that makes it."""
+    plausible = (F.col("median") / OUTLIER_FACTOR, F.col("median") * OUTLIER_FACTOR)
+    readings = {unit: F.col(amount) * factor for unit, factor in PAY_UNITS.items()}
+    return F.coalesce(
+        *[
+            F.when(pay.between(*plausible), F.struct(F.lit(unit).alias("unit"), pay.alias("pay")))
+            for unit, pay in readings.items()
+        ]
+    )
+
+
 def yearly_pay(bronze: DataFrame, markets: DataFrame) -> DataFrame:
     """Each advert's pay as a yearly amount, recovering what silver loses or takes at face value.
 
-    `stated_as` is the first of the `PAY_UNITS` under which the pay is plausible for its country. Where none
-    is, it and the yearly amounts are null.
+    Each bound is read in the first of the `PAY_UNITS` that makes it plausible for its country, and is null if none
+    does. Only then are the two put in order. `stated_as` is the unit of the amount that was stated as the minimum.
     """
     stated = with_median(_last_stated_pay(bronze), ["search_country"], "stated_min", "median")
-    low, median = F.col("stated_min"), F.col("median")
-    fits = {
-        unit: (low * factor).between(median / OUTLIER_FACTOR, median * OUTLIER_FACTOR)
-        for unit, factor in PAY_UNITS.items()
-    }
-    factor = F.coalesce(*[F.when(fits[unit], PAY_UNITS[unit]) for unit in fits])
-    return lookup(stated, markets, ["search_country"]).select(
+    read = stated.withColumns({"low": _as_yearly("stated_min"), "high": _as_yearly("stated_max")})
+    low, high = F.col("low.pay"), F.col("high.pay")
+    yearly_min, yearly_max = F.when(high < low, high).otherwise(low), F.when(high < low, low).otherwise(high)
+    return lookup(read, markets, ["search_country"]).select(
         "advert_id",
         "search_country",
         "stated_min",
-        F.coalesce(*[F.when(fits[unit], unit) for unit in fits]).alias("stated_as"),
-        (low * factor).alias("yearly_min"),
-        (F.col("stated_max") * factor).alias("yearly_max"),
-        (low * factor * F.col("usd_rate")).alias("yearly_min_usd"),
+        F.col("low.unit").alias("stated_as"),
+        yearly_min.alias("yearly_min"),
+        yearly_max.alias("yearly_max"),
+        (yearly_min * F.col("usd_rate")).alias("yearly_min_usd"),
     )
 
 

@@ -9,7 +9,7 @@ WITH written AS (
     WHERE id IS NOT NULL
 ), stated AS (
     SELECT id AS advert_id, search_country,
-           list_sort([amount FOR amount IN numbers IF isfinite(amount) AND amount > 0]) AS amounts
+           [amount FOR amount IN numbers IF isfinite(amount) AND amount > 0] AS amounts
     FROM written
     WHERE isfinite(numbers[1]) AND numbers[1] > 0
     QUALIFY 1 = row_number() OVER (
@@ -18,11 +18,14 @@ WITH written AS (
 ), compared AS (
     SELECT *, median(amounts[1]) OVER (PARTITION BY search_country) AS usual FROM stated
 ), scaled AS (
-    SELECT *, [factor FOR factor IN [1, 220, 0.01::DOUBLE] IF amounts[1] * factor BETWEEN usual / 4 AND usual * 4][1]
-              AS factor
+    SELECT *, [
+        [factor FOR factor IN [1, 220, 0.01::DOUBLE] IF amount * factor BETWEEN usual / 4 AND usual * 4][1]
+        FOR amount IN amounts
+    ] AS factors, amounts[1] * factors[1] AS low, amounts[2] * factors[2] AS high
     FROM compared
 )
 SELECT advert_id, search_country, amounts[1] AS stated_min,
-       CASE factor WHEN 1 THEN 'yearly' WHEN 220 THEN 'day_rate' WHEN 0.01 THEN 'cents' END AS stated_as,
-       amounts[1] * factor AS yearly_min, amounts[2] * factor AS yearly_max, yearly_min * usd_rate AS yearly_min_usd
+       CASE factors[1] WHEN 1 THEN 'yearly' WHEN 220 THEN 'day_rate' WHEN 0.01 THEN 'cents' END AS stated_as,
+       if(high < low, high, low) AS yearly_min, if(high < low, low, high) AS yearly_max,
+       yearly_min * usd_rate AS yearly_min_usd
 FROM scaled LEFT JOIN job_markets USING (search_country)

@@ -11,7 +11,7 @@ WITH located AS (
 ), paths AS (
     SELECT DISTINCT ON (search_country, place) search_country, place, country, region, town
     FROM located
-    WHERE country IS NOT NULL
+    WHERE country IS NOT NULL AND place <> ''
     GROUP BY search_country, place, country, region, town
     ORDER BY search_country, place, count(*) DESC, country, region, town
 )

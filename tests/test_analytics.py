@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from talentlake.analytics import companies, languages, listings, places, queries, salaries
+from talentlake.analytics import companies, languages, listings, places, queries, salaries, search
 from talentlake.definitions import definition
 from talentlake.inputs import read_input
 from talentlake.schemas import BRONZE
@@ -149,3 +149,40 @@ def test_a_search_that_is_missing_from_a_collection_is_a_drop(spark):
     flagged = listings.unusual_collections(adverts).where("anomaly IS NOT NULL")
     expected = [("broken", "2", "drop"), ("flooded", "1", "spike")]
     assert_rows(flagged.select("search_query", "collection_date", "anomaly"), expected)
+
+
+def test_each_bound_of_the_pay_gets_its_own_unit_before_they_are_ordered(spark):
+    stated = [("4500000", "55000"), ("400", "90000"), ("60k", "4000000"), ("50000", "7"), *[("50000", None)] * 3]
+    columns = "id bigint, salary_min string, salary_max string, search_country string, collection_date string"
+    bronze = small_table(spark, [(n, *pay, "fr", "20250106") for n, pay in enumerate(stated)], columns)
+    pay = salaries.yearly_pay(bronze, small_table(spark, [("fr", 2.0)], "search_country string, usd_rate double"))
+    expected = [
+        (0, "cents", 45_000.0, 55_000.0, 90_000.0),
+        (1, "day_rate", 88_000.0, 90_000.0, 176_000.0),
+        (2, "yearly", 40_000.0, 60_000.0, 80_000.0),
+        (3, "yearly", 50_000.0, None, 100_000.0),
+    ]
+    assert_rows(pay.where("advert_id < 4").drop("search_country", "stated_min"), expected)
+
+
+def test_a_blank_location_is_no_place(spark):
+    rows = [(1, "fr", " ", ["France", "Rhône", "Lyon"]), (2, "fr", "\t", ["France", "Nord", "Lille"])]
+    flat = small_table(spark, rows, "id bigint, search_country string, display_name string, area array<string>")
+    resolved = places.resolve_locations(flat.selectExpr("id", "search_country", "struct(display_name, area) location"))
+    assert_rows(resolved.select("location", "country", "town"), [("", None, None), ("\t", None, None)])
+
+
+def test_a_language_that_vanishes_shows_as_zero(spark):
+    rows = [(1, "20250106", "Go go", None), (2, "20250113", "Cook", None)]
+    adverts = small_table(spark, rows, "id bigint, collection_date string, title string, description string")
+    trend = languages.demand_trend(adverts, small_table(spark, [("go", "go")], "spelling string, language string"))
+    assert_rows(trend, [("20250106", "go", 1, 1, 1.0), ("20250113", "go", 0, 1, 0.0)])
+
+
+def test_any_phrases_can_be_searched_and_their_matches_come_by_relevance(spark):
+    rows = [(1, "c++ dev", "Rust, and more C++"), (2, "rust", "c++"), (3, "c dev", "rust"), (4, None, None)]
+    current = small_table(spark, rows, "advert_id bigint, job_title string, description string")
+    matches = search.keyword_search(current.selectExpr("*", "'fr' search_country"), ["Rust C++ rust", "?", "cobol"])
+    finds = small_table(spark, [(1, "Rust C++ rust"), (2, "rust")], "id bigint, search_query string")
+    served = search.compare_with_board(matches, finds).collect()
+    assert [(row.advert_id, row.found_by_board) for row in served] == [(2, False), (1, True)]

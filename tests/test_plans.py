@@ -33,6 +33,7 @@ def scan_details(plan: str, name: str) -> list[str]:
     [
         "actor_retention",
         "advert_flow",
+        "advert_keyword_search",
         "advert_lifetimes",
         "advert_survival",
         "contributor_concentration",
@@ -53,9 +54,14 @@ def scan_details(plan: str, name: str) -> list[str]:
         "trending_repositories",
     ],
 )
-def test_reports_have_no_step_that_cannot_scale(spark, small_dir, name):
-    plan = final_plan(QUERIES[name](spark, small_dir))
-    assert not [step for step in UNSCALABLE if step in plan]
+def test_reports_have_no_step_that_cannot_scale(spark, small_dir, name, written):
+    plans = [final_plan(table) for table in (QUERIES[name](spark, small_dir), *written)]
+    assert not [step for step in UNSCALABLE for plan in plans if step in plan]
+
+
+def test_a_page_of_jobs_pushes_its_last_id_into_the_scan(spark, small_dir):
+    filters = scan_details(final_plan(QUERIES["jobs_page"](spark, small_dir)), "PushedFilters")
+    assert len([pushed for pushed in filters if "LessThanOrEqual(job_id" in pushed]) == 1
 
 
 def test_an_indicator_reads_only_its_columns_and_rows_of_silver(spark, small_dir, lake):
