@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.network.links import degrees
-from talentlake.operators.joins import lookup
-from talentlake.operators.shaping import require
+from talentlake.operators.joins import lookup, without
 from talentlake.sources.files import scratch_folder
 from talentlake.sources.parquet import materialize
 from talentlake.sources.tables import BatchedTable
@@ -35,22 +34,23 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def distance_from_hub(links: DataFrame) -> DataFrame:
     """The fewest shared-contributor steps from the repository with the most links to each other one.
 
-    The search goes on until nothing new is reached. Each step drops the links of the people it has reached,
-    so the many steps through the thin outskirts of the network read next to nothing.
+    The search goes on until nothing new is reached. The links stay as they are stored, and each step writes only
+    the ring of repositories that it reaches. A ring's neighbours lie in the rings next to it or in itself, so no
+    step needs any earlier ones.
     """
     spark = links.sparkSession
-    biggest = degrees(links, "repo").orderBy(F.desc("repo_degree"), "repo").first()
+    repos = materialize(degrees(links, "repo"))
+    biggest = repos.orderBy(F.desc("repo_degree"), "repo").first()
     hub = F.lit(biggest and biggest.repo).cast("string")
-    steps = BatchedTable(spark, scratch_folder(spark), "actor string, repo string, distance int")
-
-    unreached, at_frontier = links, links.where(F.col("repo") == hub)
-    for distance in count(1):
-        actors = at_frontier.select("actor", F.lit(distance).alias("distance")).distinct()
-        step = steps.add(lookup(unreached, actors, ["actor"]), str(distance))
-        reached, unreached = require(step, "distance"), step.where(F.col("distance").isNull()).drop("distance")
-        if reached.isEmpty():
-            break
-        at_frontier = lookup(unreached, reached.select("repo").distinct(), ["repo"], "left_semi")
+    rings = BatchedTable(spark, scratch_folder(spark), "repo string, distance int")
 
-    fewest = F.min(F.when(F.col("repo") == hub, 0).otherwise(F.col("distance")))
-    return steps.read().groupBy(F.col("repo").alias("repo_name")).agg(hub.alias("hub_repo"), fewest.alias("distance"))
+    reached = repos.where(F.col("repo") == hub)
+    for distance in count():
+        ring = rings.add(reached.withColumn("distance", F.lit(distance)), str(distance))
+        if ring.isEmpty():
+            break
+        actors = lookup(links, ring, ["repo"], "left_semi").select("actor").distinct()
+        neighbours = lookup(links, actors, ["actor"], "left_semi").select("repo").distinct()
+        reached = without(neighbours, rings.read([str(d) for d in {max(distance - 1, 0), distance}]), ["repo"])
+    placed = repos.join(rings.read(), "repo", "left")
+    return placed.select(F.col("repo").alias("repo_name"), hub.alias("hub_repo"), "distance")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from talentlake.network.links import degrees
 from talentlake.operators.components import follow_leaders
 from talentlake.operators.joins import lookup
-from talentlake.sources.parquet import materialize
+from talentlake.sources.parquet import Workspace, materialize
 
 
 def _merged(ties: DataFrame) -> DataFrame:
     """The number of `links` from the actors of community `a` to the repositories of community `b`."""
-    return materialize(ties.groupBy("a", "b").agg(F.sum("links").alias("links")))
+    return ties.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
 def _volumes(ties: DataFrame) -> DataFrame:
@@ -27,7 +27,10 @@ def _volumes(ties: DataFrame) -> DataFrame:
 
 
 def _proposals(ties: DataFrame, total_links: int, resolution: float) -> DataFrame:
-    """Each community whose best partner is a larger one, with that `leader` and the `gain` in links."""
+    """Each community whose best partner is a larger one, with that `leader`.
+
+    The two sides of the most gainful merge of all choose each other, so there is a proposal while any merge gains.
+    """
     volumes = _volumes(ties)
     borders = ties.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     sized = borders.agg(F.sum("links").alias("links"))
@@ -44,34 +47,38 @@ def _proposals(ties: DataFrame, total_links: int, resolution: float) -> DataFram
     # Equal gains are told apart by a hash of the pair, on which both of its communities agree.
     offers = gainful.select(F.inline(F.array(*views)), "gain", F.xxhash64("a", "b").alias("lot"))
     best = offers.groupBy("node").agg(F.max(F.struct("gain", "lot", "leader", "smaller")).alias("best"))
-    return materialize(best.where("best.smaller").select("node", "best.leader", "best.gain"))
+    return best.where("best.smaller").select("node", "best.leader")
+
 
+def merge_until_settled(ties: DataFrame, total_links: int, resolution: float) -> tuple[DataFrame, DataFrame]:
+    """The ties once no merge of two communities raises the modularity, and each merged `node`'s final `leader`."""
+    with Workspace(ties.sparkSession) as work:
+        ties, merges = work.store(_merged(ties)), []
+        while not (proposals := work.store(_proposals(ties, total_links, resolution))).isEmpty():
+            # A community waits while its partner is itself on the move.
+            merges.append(lookup(proposals, proposals.select(F.col("node").alias("leader")), ["leader"], "left_anti"))
+            merged = work.store(_merged(follow_leaders(follow_leaders(ties, "a", merges[-1]), "b", merges[-1])))
+            work.free(ties)
+            ties = merged
+        leaders = proposals
+        for moves in reversed(merges):
+            leaders = work.store(follow_leaders(moves, "leader", leaders).union(leaders))
+        return work.keep(ties), work.keep(leaders)
 
-def communities(
-    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, max_iterations: int = 30
-) -> DataFrame:
+
+def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each repository's `community`, named after its member with the most contributors.
 
-    A higher `resolution` gives smaller communities. Merging ends with the iteration that adds less than
-    `tolerance` to the modularity. `internal_share` is the part of a community's links that come from its own
-    people, each of whom belongs with their smallest repository.
+    A higher `resolution` gives smaller communities. `internal_share` is the part of a community's links that come
+    from its own people, each of whom belongs with their smallest repository.
     """
-    total_links, repos = links.count(), materialize(degrees(links, "repo"))
+    repos = materialize(degrees(links, "repo"))
     smallest = F.min(F.struct("repo_degree", F.xxhash64("repo"), "repo"))["repo"]
     homes = lookup(links, repos, ["repo"]).groupBy("actor").agg(smallest.alias("a"))
-    ties = _merged(lookup(links, homes, ["actor"]).select("a", F.col("repo").alias("b"), F.lit(1).alias("links")))
-
-    members = repos.withColumn("group", F.col("repo"))
-    for _ in range(max_iterations):
-        proposals = _proposals(ties, total_links, resolution)
-        # A community waits while its partner is itself on the move.
-        moves = lookup(proposals, proposals.select(F.col("node").alias("leader")), ["leader"], "left_anti")
-        members = follow_leaders(members, "group", moves)
-        ties = _merged(follow_leaders(follow_leaders(ties, "a", moves), "b", moves))
-        if (proposals.agg(F.sum("gain")).first()[0] or 0) <= tolerance * total_links:
-            break
-
-    members = materialize(members)
+    single_links = lookup(links, homes, ["actor"]).select("a", F.col("repo").alias("b"), F.lit(1).alias("links"))
+    ties, leaders = merge_until_settled(single_links, links.count(), resolution)
+
+    members = materialize(follow_leaders(repos.withColumn("group", F.col("repo")), "group", leaders))
     groups = members.groupBy("group").agg(
         F.min(F.struct(-F.col("repo_degree"), "repo"))["repo"].alias("community"), F.count("*").alias("community_size")
     )

@@ -1,11 +1,13 @@
 """The repositories whose participants overlap most, found exactly without pairing up a busy actor's.
 
 An actor with few repositories brings each of them together with the few others. A busy actor would bring a
-number of pairs that grows with the square of theirs, and is handled by two facts:
+number of pairs that grows with the square of theirs, so repositories are found through sets of busy actors:
 
-* Repositories with the same busy actors overlap equally, through those actors, with any other one. So only
-  the smallest k + 1 of such a class can make a top k without sharing a quiet actor.
-* Related repositories share at least two actors, so neither needs its busiest one to be found.
+* Among the repositories that all have some set of busy actors, only the smallest k + 1 can make a top k on the
+  strength of just that set. A repository looks these up for each set of two or more of its busy actors, which
+  costs the same however many other repositories there are.
+* The few with so many busy actors that their sets outnumber their pairs are paired up instead: with the smallest
+  k + 1 of each class that has equal busy actors, and not through their busiest, since two must be shared.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,9 @@ MIN_SHARED_ACTORS = 2
 
 _PAIR = ["repo", "other"]
 
+# The sets of more busy actors than this would not fit one row.
+_MAX_SET_BITS = 20
+
 
 def _through_quiet_actors(quiet: DataFrame) -> DataFrame:
     """One row, smaller name first, for each quiet actor that two repositories share."""
@@ -29,8 +34,25 @@ def _through_quiet_actors(quiet: DataFrame) -> DataFrame:
     return pairs.where(F.col("repo") < F.col("other")).select(*_PAIR, F.lit(1).alias("shared"))
 
 
-def _through_busy_actors(busy: DataFrame, sizes: DataFrame, k: int, block_size: int) -> DataFrame:
-    """The pairs, smaller name first, that might make a top `k` on the strength of busy actors alone."""
+def _in_name_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least(*_PAIR).alias("repo"), F.greatest(*_PAIR).alias("other"), F.lit(0).alias("shared"))
+
+
+def _through_sets(busy: DataFrame, k: int) -> DataFrame:
+    """Among the repositories that are not `wide`, each with the `k` that busy actors alone make most similar to it."""
+    own = busy.where(~F.col("wide")).groupBy("repo", "size").agg(F.sort_array(F.collect_list("actor")).alias("actors"))
+    masks = spread(own).withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(actors)) - 1)")))
+    chosen = F.filter("actors", lambda _, place: F.bit_get("mask", place) == 1).alias("actors")
+    sets = masks.where(F.bit_count("mask") >= MIN_SHARED_ACTORS).select(chosen, "repo", "size")
+    smallest = top_per_key(sets, ["actors"], ascending("size", "repo"), k + 1, "place").drop("place")
+    is_other, shared = F.col("repo") != F.col("other"), F.size("actors")
+    found = lookup(sets, smallest.toDF("actors", "other", "other_size"), ["actors"], "inner", is_other)
+    pairs = found.groupBy(*_PAIR).agg(F.max(shared / (F.col("size") + F.col("other_size") - shared)).alias("at_least"))
+    return _in_name_order(top_per_key(pairs, ["repo"], [F.desc("at_least"), F.asc("other")], k, "place"))
+
+
+def _through_classes(busy: DataFrame, sizes: DataFrame, k: int, block_size: int) -> DataFrame:
+    """The pairs with a `wide` side that might make a top `k` on the strength of busy actors alone."""
     # Two independent 64-bit hashes of a repository's set of busy actors stand for its class.
     signature = F.struct(F.bit_xor(F.xxhash64("actor")), F.bit_xor(F.xxhash64(F.md5("actor"))))
     classes = busy.groupBy("repo").agg(
@@ -42,16 +64,15 @@ def _through_busy_actors(busy: DataFrame, sizes: DataFrame, k: int, block_size:
     stands_for_class = F.col("place").isNotNull()
 
     # Each actor's repositories are cut into blocks, so that one actor's pairs are made by many tasks.
-    blocks, cell = F.ceil(F.col("actor_degree") / block_size), ["actor", "block"]
-    offered = seekers.where(stands_for_class).select(
-        "actor", F.col("repo").alias("other"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
+    blocks, cell = F.ceil(F.col("actor_degree") / block_size), ["actor", "block", "wide"]
+    # Every repository is offered to the wide ones, and only these are offered to the others.
+    audiences = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("wide"))))
+    offered = seekers.where(stands_for_class).withColumn("wide", audiences).withColumnRenamed("repo", "other")
+    offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(*cell, "other")
     seeking = seekers.withColumn("block", F.pmod(F.xxhash64("repo"), blocks))
     pairs = spread(seeking, *cell).join(spread(offered, *cell), cell)
     # Two repositories that both stand for their class find each other, and one of the two finds is enough.
-    return pairs.where(~stands_for_class | (F.col("repo") < F.col("other"))).select(
-        F.least(*_PAIR).alias("repo"), F.greatest(*_PAIR).alias("other"), F.lit(0).alias("shared")
-    )
+    return _in_name_order(pairs.where(~stands_for_class | (F.col("repo") < F.col("other"))))
 
 
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -77,15 +98,24 @@ def most_related(links: DataFrame, k: int = 5, busy_above: int = 128) -> DataFra
     """Each repository's `k` most similar ones, by the Jaccard index of their participants."""
     rated = materialize(lookup(links, degrees(links, "actor"), ["actor"]))
     is_busy = F.col("actor_degree") > busy_above
-    sizes = rated.groupBy("repo").agg(F.count("*").alias("size"), F.count_if(is_busy).alias("busy"))
-    sizes = materialize(sizes.where(F.col("size") >= MIN_SHARED_ACTORS))
-    usable = lookup(rated.where(F.col("actor_degree") > 1), sizes, ["repo"], "left_semi")
+    sizes = rated.groupBy("repo").agg(
+        F.count("*").alias("size"),
+        F.count_if(is_busy).alias("busy"),
+        F.sum(F.when(is_busy, F.col("actor_degree"))).alias("pairs"),
+    )
+    has_many_sets = (F.col("busy") > _MAX_SET_BITS) | (F.pow(2, "busy") * (k + 1) > F.col("pairs"))
+    sizes = sizes.withColumn("wide", (F.col("busy") >= MIN_SHARED_ACTORS) & has_many_sets).drop("pairs")
+    rated_sizes = materialize(sizes.where(F.col("size") >= MIN_SHARED_ACTORS))
+    sizes = rated_sizes.drop("wide")
+    usable = lookup(rated.where(F.col("actor_degree") > 1), rated_sizes, ["repo"], "inner")
 
     found, busy = _through_quiet_actors(usable.where(~is_busy)), usable.where(is_busy)
     if sizes.where(F.col("busy") > 0).isEmpty():
         pairs = _with_sizes(found, sizes)
     else:
-        found = found.union(_through_busy_actors(busy, sizes, k, busy_above))
+        found = found.union(_through_sets(busy, k))
+        if not rated_sizes.where("wide").isEmpty():
+            found = found.union(_through_classes(busy, sizes, k, busy_above))
         may_be_related = F.col("shared") + F.least("busy", "other_busy") >= MIN_SHARED_ACTORS
         pairs = _plus_busy_actors(materialize(_with_sizes(found, sizes).where(may_be_related)), busy)
 

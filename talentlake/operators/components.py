@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.joins import lookup
-from talentlake.sources.parquet import materialize
+from talentlake.sources.parquet import Workspace, empty_table
 
 
 def follow_leaders(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def follow_leaders(rows: DataFrame, column: str, leaders: DataFrame) -> DataFram
 
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _leaders(edges: DataFrame) -> DataFrame:
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
     lowest = F.min(F.struct(F.xxhash64("leader"), "leader"))["leader"]
     chosen = offers.groupBy("node").agg(lowest.alias("leader"))
-    return materialize(follow_leaders(chosen, "leader", chosen))
+    return follow_leaders(chosen, "leader", chosen)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,12 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each iteration merges nodes into their leaders and goes on with the smaller graph that remains. Leaders
     are chosen by hash, so even a long chain needs a number of iterations near the logarithm of its length.
     """
-    edges = _simple(edges)
-    result = edges.limit(0).toDF("node", "leader")
-    merges = []
-    while not edges.isEmpty():
-        merges.append(_leaders(edges))
-        edges = _simple(follow_leaders(follow_leaders(edges, "a", merges[-1]), "b", merges[-1]))
+    with Workspace(edges.sparkSession) as work:
+        edges, merges = work.store(_simple(edges)), []
+        result = empty_table(edges.sparkSession, edges.schema).toDF("node", "leader")
+        while not edges.isEmpty():
+            merges.append(work.keep(_leaders(edges)))
+            merged = work.store(_simple(follow_leaders(follow_leaders(edges, "a", merges[-1]), "b", merges[-1])))
+            work.free(edges)
+            edges = merged
     for leaders in reversed(merges):
         result = follow_leaders(leaders, "leader", result)
     return result

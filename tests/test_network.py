@@ -7,12 +7,12 @@ from itertools import count, product
 import pytest
 
 from talentlake.definitions import definition
-from talentlake.network import queries
+from talentlake.network import queries, related
 from talentlake.network.centrality import distance_from_hub, influence
-from talentlake.network.communities import communities
+from talentlake.network.communities import communities, merge_until_settled
 from talentlake.network.related import most_related
 from talentlake.sources.parquet import small_table
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, rows_of, run_sql
 
 LINKS = "actor string, repo string"
 
@@ -69,9 +69,9 @@ def brute_force_related(links, k: int) -> list[tuple]:
     actors, rows = actors_by_repo(links), []
     for repo, own in actors.items():
         overlaps = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in actors.items()]
-        related = [item for item in overlaps if item[0] != repo and item[1] >= 2]
-        related.sort(key=lambda item: (-item[2], item[0]))
-        rows += [(repo, rank, *item) for rank, item in enumerate(related[:k], 1)]
+        others = [item for item in overlaps if item[0] != repo and item[1] >= 2]
+        others.sort(key=lambda item: (-item[2], item[0]))
+        rows += [(repo, rank, *item) for rank, item in enumerate(others[:k], 1)]
     return rows
 
 
@@ -106,3 +106,42 @@ def test_communities_split_the_sample_into_cohesive_parts(spark, sample_dir):
 
 def test_no_events_give_no_communities(spark, empty_dir):
     assert queries.repository_communities(spark, empty_dir).isEmpty()
+
+
+def test_candidates_through_thirty_busy_actors_grow_with_the_links_and_not_their_square(spark, monkeypatch):
+    joined, lookup = [], related.lookup
+
+    def recording(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(related, "lookup", recording)
+    monkeypatch.setattr(related, "_through_classes", pytest.fail)
+    chance, candidates = random.Random(1), []
+    for repos in (2000, 1000):
+        links = [(f"p{actor}", f"r{repo}") for repo in range(repos) for actor in chance.sample(range(30), 5)]
+        joined.clear()
+        found = most_related(small_table(spark, links, LINKS), busy_above=100)
+        candidates.append(max(table.count() for table in joined if "other" in table.columns))
+    assert candidates[0] < 2.5 * candidates[1]
+    assert_rows(found, brute_force_related(links, 5))
+
+
+def test_the_search_for_distances_writes_only_its_frontier(spark, written):
+    links = [(f"p{step}", f"r{step + side}") for step in range(4) for side in (0, 1)]
+    links += [(f"q{apart}", f"s{apart}") for apart in range(50)]
+    distance_from_hub(small_table(spark, links, LINKS))
+    assert [table.count() for table in written] == [55, 1, 2, 1, 1, 0]
+
+
+def test_communities_end_only_when_no_merge_would_gain(spark):
+    chance = random.Random(2)
+    links = [(f"r{a}", f"r{(a + chance.randint(0, 3)) % 400}", 1) for a in chance.choices(range(400), k=1500)]
+    ties, leaders = merge_until_settled(small_table(spark, links, "a string, b string, links int"), len(links), 1.0)
+    leader = dict(rows_of(leaders))
+    between = Counter((leader.get(a, a), leader.get(b, b)) for a, b, _ in links)
+    assert_rows(ties, [(*ends, count) for ends, count in between.items()])
+    actors, repos = (Counter(ends[side] for ends in between.elements()) for side in (0, 1))
+    for a, b in between:
+        by_chance = (actors[a] * repos[b] + actors[b] * repos[a]) / len(links)
+        assert a == b or between[a, b] + between[b, a] <= by_chance
