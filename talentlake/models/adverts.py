@@ -9,8 +9,7 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.numbers import is_amount
 from talentlake.functions.text import words
 from talentlake.operators.joins import lookup
-from talentlake.session import concurrently
+from talentlake.operators.shaping import spread
 from talentlake.sources.parquet import materialize, read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -33,19 +32,19 @@ def _title_terms() -> Column:
 
 
 class AdvertModel(ABC):
-    """A model over current adverts. Without a `pipeline`, as when there was nothing to learn from, it gives nulls."""
+    """A model over current adverts. If nothing was `learnt`, for want of train adverts, it gives nulls."""
 
     target: str
     prediction: str
     prediction_type: str
 
-    def __init__(self, pipeline: PipelineModel | None):
-        self.pipeline = pipeline
+    def __init__(self, learnt: PipelineModel | DataFrame | None):
+        self.learnt = learnt
 
     @classmethod
+    @abstractmethod
     def load(cls, path: str) -> Self:
         """The model that `train_and_score` saved below `path`."""
-        return cls(PipelineModel.load(f"{path}/model"))
 
     @classmethod
     def train_and_score(cls, adverts: DataFrame, path: str) -> DataFrame:
@@ -58,15 +57,11 @@ class AdvertModel(ABC):
         labelled = adverts.withColumns({cls.target: cls._target(), "terms": cls._terms()})
         examples = materialize(labelled.select("advert_id", split, cls.target, "search_country", "terms"))
         train = examples.where(F.col("split") == "train")
-        model = cls(None if train.isEmpty() else cls._fit(train))
-
-        def score() -> DataFrame:
-            stored = replace_table(model._score(examples).drop("search_country"), f"{path}/predictions")
-            report = stored.where(F.col("split") == "test").agg(F.count("*").alias("test_adverts"), cls._quality())
-            _log.info("%s: %s", cls.__name__, replace_table(report, f"{path}/test_report").first().asDict())
-            return stored
-
-        return concurrently(adverts.sparkSession, score, lambda: model._save(path))[0]
+        model = cls(None if train.isEmpty() else cls._fit(train, f"{path}/model"))
+        stored = replace_table(model._score(examples).drop("search_country"), f"{path}/predictions")
+        report = stored.where(F.col("split") == "test").agg(F.count("*").alias("test_adverts"), cls._quality())
+        _log.info("%s: %s", cls.__name__, replace_table(report, f"{path}/test_report").first().asDict())
+        return stored
 
     @staticmethod
     def read_test_report(spark: SparkSession, path: str) -> DataFrame:
@@ -74,18 +69,14 @@ class AdvertModel(ABC):
         return read_table(spark, f"{path}/test_report")
 
     def predict(self, adverts: DataFrame) -> DataFrame:
-        """Add the prediction for each advert."""
+        """Add the prediction for each advert, given one row per `advert_id`."""
         return self._score(adverts.withColumn("terms", self._terms()))
 
     def _score(self, examples: DataFrame) -> DataFrame:
         kept = examples.drop("terms").columns
-        if self.pipeline is None:
+        if self.learnt is None:
             return examples.select(*kept, F.lit(None).cast(self.prediction_type).alias(self.prediction))
-        return self.pipeline.transform(examples).select(*kept, self._outcome().alias(self.prediction))
-
-    def _save(self, path: str) -> None:
-        if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/model")
+        return self._apply(examples).select(*kept, self.prediction)
 
     @staticmethod
     @abstractmethod
@@ -104,13 +95,12 @@ class AdvertModel(ABC):
 
     @staticmethod
     @abstractmethod
-    def _fit(train: DataFrame) -> PipelineModel:
-        """A pipeline from `terms` to what `_outcome` reads."""
+    def _fit(train: DataFrame, path: str) -> PipelineModel | DataFrame:
+        """Learn from the `terms` and the target, and save the result at `path`."""
 
-    @staticmethod
     @abstractmethod
-    def _outcome() -> Column:
-        """The prediction, from the pipeline's output."""
+    def _apply(self, examples: DataFrame) -> DataFrame:
+        """Add the prediction that follows from each row's `terms`."""
 
     @staticmethod
     @abstractmethod
@@ -127,6 +117,15 @@ class SalaryModel(AdvertModel):
     PLAUSIBLE_FACTOR = 2.5
     _LARGEST_EXPONENT = 700.0
 
+    # Terms are hashed into this many slots each, so that equally few collide however many there are.
+    _SLOTS_PER_TERM = 16
+    # The fit ends when the loss has settled to this share, after however many iterations.
+    _TOLERANCE, _NO_LIMIT = 1e-4, 2**31 - 1
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        return cls(PipelineModel.load(f"{path}/model"))
+
     @staticmethod
     def _target() -> Column:
         return F.col("salary_min")
@@ -141,19 +140,23 @@ class SalaryModel(AdvertModel):
         return F.concat(_title_terms(), F.array(*[_term(name, F.lower(name)) for name in facts]))
 
     @staticmethod
-    def _fit(train: DataFrame) -> PipelineModel:
+    def _fit(train: DataFrame, path: str) -> PipelineModel:
         pay, reach = F.log("salary_min"), math.log(SalaryModel.PLAUSIBLE_FACTOR)
         usual = materialize(train.groupBy("search_country").agg(F.percentile_approx(pay, 0.5).alias("usual")))
         label = F.least(F.greatest(pay, F.col("usual") - reach), F.col("usual") + reach)
         examples = materialize(lookup(train, usual, ["search_country"]).select("terms", label.alias("label")))
-        features = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
-        regression = LinearRegression(solver="l-bfgs", regParam=1 / examples.count(), standardization=False, maxIter=20)
-        return Pipeline(stages=[features, regression]).fit(examples)
+        slots = SalaryModel._SLOTS_PER_TERM * examples.select(F.explode("terms")).distinct().count()
+        features = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
+        regression = LinearRegression(solver="l-bfgs", regParam=1 / examples.count(), standardization=False)
+        regression.setTol(SalaryModel._TOLERANCE).setMaxIter(SalaryModel._NO_LIMIT)
+        fitted = Pipeline(stages=[features, regression]).fit(examples)
+        fitted.write().overwrite().save(path)
+        return fitted
 
-    @staticmethod
-    def _outcome() -> Column:
-        bound = F.lit(SalaryModel._LARGEST_EXPONENT)
-        return F.exp(F.least(F.greatest("prediction", -bound), bound))
+    def _apply(self, examples: DataFrame) -> DataFrame:
+        bound = F.lit(self._LARGEST_EXPONENT)
+        salary = F.exp(F.least(F.greatest("prediction", -bound), bound))
+        return self.learnt.transform(examples).withColumn(self.prediction, salary)
 
     @staticmethod
     def _quality() -> Column:
@@ -162,10 +165,22 @@ class SalaryModel(AdvertModel):
 
 
 class CategoryModel(AdvertModel):
-    """Naive Bayes over the words of title and description, and the company. It trains in one pass."""
+    """Naive Bayes over the words of title and description, and the company.
+
+    The model is a table of `term`, `category` and `weight`, and is applied by a join, so no term or category is too
+    rare or one too many. A category's terms are smoothed with those of all adverts. A term that it never had then
+    costs every category the same, and needs no row. The empty term, which every advert has, carries the priors.
+    """
 
     target, prediction, prediction_type = "category", "predicted_category", "string"
 
+    # The part of a category's distribution of terms that is borrowed from all adverts.
+    SMOOTHING = 0.05
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        return cls(read_table(SparkSession.active(), f"{path}/model"))
+
     @staticmethod
     def _target() -> Column:
         return F.nullif(F.lower("category"), F.lit(""))
@@ -177,21 +192,25 @@ class CategoryModel(AdvertModel):
     @staticmethod
     def _terms() -> Column:
         description = words(F.lower(F.coalesce("description", F.lit(""))))
-        return F.concat(_title_terms(), description, F.array(_term("company", F.lower("company"))))
-
-    @staticmethod
-    def _fit(train: DataFrame) -> PipelineModel:
-        numbering = StringIndexer(inputCol="category", outputCol="label").fit(train)
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="likeliest", labels=numbering.labels),
-        ]
-        return Pipeline(stages=stages).fit(numbering.transform(train))
-
-    @staticmethod
-    def _outcome() -> Column:
-        return F.col("likeliest")
+        return F.array_distinct(F.concat(_title_terms(), description, F.array(_term("company", F.lower("company")))))
+
+    @staticmethod
+    def _fit(train: DataFrame, path: str) -> DataFrame:
+        counts = materialize(train.select(F.explode("terms").alias("term"), "category").groupBy(1, 2).count())
+        total, sized = counts.agg(F.sum("count")).first()[0], counts
+        for key in ("term", "category"):
+            sized = lookup(sized, counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), [key])
+        lift = F.col("count") / F.col("of_category") / (F.col("of_term") / total)
+        weights = sized.select("term", "category", F.log1p(lift * (1 / CategoryModel.SMOOTHING - 1)).alias("weight"))
+        priors = train.groupBy(F.lit("").alias("term"), "category").agg(F.log(F.count("*")))
+        return replace_table(weights.union(priors), path)
+
+    def _apply(self, examples: DataFrame) -> DataFrame:
+        terms = spread(examples.select("advert_id", "terms")).withColumn("term", F.explode(F.array_append("terms", "")))
+        weighed = lookup(terms.drop("terms"), self.learnt, ["term"], "inner")
+        scores = weighed.groupBy("advert_id", "category").agg(F.round(F.sum("weight"), 9).alias("score"))
+        likeliest = F.min(F.struct(-F.col("score"), "category"))["category"].alias(self.prediction)
+        return lookup(examples, scores.groupBy("advert_id").agg(likeliest), ["advert_id"])
 
     @staticmethod
     def _quality() -> Column:

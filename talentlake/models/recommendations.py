@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.analytics.activity import by_people, dated
-from talentlake.functions.times import SECONDS_PER_DAY
+from talentlake.analytics.activity import by_people
+from talentlake.functions.times import SECONDS_PER_DAY, to_instant
 from talentlake.operators.joins import lookup
 from talentlake.operators.ranking import top_per_key
 from talentlake.operators.sequences import number_in_order
@@ -12,33 +12,40 @@ from talentlake.operators.shaping import both_ways, require, spread, stack, unio
 from talentlake.session import for_each
 from talentlake.sources.parquet import materialize
 
-# Two repositories go together when someone joined them at most this many joins apart. Interests change, so
-# what a person joined long before says little about their next step.
-CONTEXT_JOINS = 5
-
 # Added to a repository's participants, so that one person's choice does not look like a rule.
 SMOOTHING = 3
 
 
 def first_joins(events: DataFrame) -> DataFrame:
-    """When each person first took part in each repository."""
-    timed = dated(require(by_people(events), "repo_name"))
-    pairs = timed.groupBy(F.col("actor_login").alias("actor"), F.col("repo_name").alias("repo"))
-    return materialize(pairs.agg(F.min("event_time").alias("joined_at")))
+    """Each person's repositories, with their `events` there and the first readable time of these, if any."""
+    known = require(by_people(events), "repo_name")
+    pairs = known.groupBy(F.col("actor_login").alias("actor"), F.col("repo_name").alias("repo"))
+    return materialize(pairs.agg(F.min(to_instant("created_at")).alias("joined_at"), F.count("*").alias("events")))
 
 
-def learn_companions(joins: DataFrame) -> DataFrame:
-    """For each `source` repository, every `repo` that its people joined at about the same time.
+def _ties(joins: DataFrame) -> DataFrame:
+    """The pairs of repositories that each person's history ties together.
 
-    `score` is the chance that one of them does, and `place` numbers the list from the likeliest. The list
-    without a source holds the chances for anybody. Every join meets a fixed number of neighbours in time,
-    so the work grows linearly even for a busy person.
+    Every join is tied to the person's main repository, where they are most active, and to the joins 1, 2, 4, 8 and
+    so on before it. The whole history thus counts, recent interests most, and n joins make n log n ties.
     """
     step = F.col("step")
     ordered = number_in_order(joins, "step", ["actor"], ["joined_at", "repo"]).select("actor", "step", "repo")
-    earlier = F.explode(F.sequence(F.greatest(step - CONTEXT_JOINS, F.lit(1)), step - 1)).alias("step")
-    later = ordered.where(step > 1).select("actor", earlier, F.col("repo").alias("source"))
-    neighbours = both_ways(ordered.join(later, ["actor", "step"]), "source", "repo")
+    earlier = F.expr("transform(sequence(0, length(bin(step - 1)) - 1), power -> step - shiftleft(1L, power))")
+    later = ordered.where(step > 1).select("actor", F.explode(earlier).alias("step"), F.col("repo").alias("source"))
+    main = joins.groupBy("actor").agg(F.min(F.struct(-F.col("events"), "repo"))["repo"].alias("source"))
+    tied = union_all([ordered.join(later, ["actor", "step"]), lookup(joins, main, ["actor"])])
+    ends = (F.least("source", "repo").alias("source"), F.greatest("source", "repo").alias("repo"))
+    return tied.where(F.col("source") != F.col("repo")).select("actor", *ends).distinct()
+
+
+def learn_companions(joins: DataFrame) -> DataFrame:
+    """For each `source` repository, every `repo` that the history of one of its people ties to it.
+
+    `score` is the chance that a person's does, and `place` numbers the list from the likeliest. The list without a
+    source holds the chances for anybody.
+    """
+    neighbours = both_ways(_ties(joins), "source", "repo")
     together = union_all([neighbours, joins]).groupBy("source", "repo").count()
 
     people = _sources(joins).groupBy("source").agg(F.count("*").alias("people"))
@@ -56,7 +63,7 @@ def _sources(joins: DataFrame) -> DataFrame:
 def _best_new(offers: DataFrame, joins: DataFrame, k: int) -> DataFrame:
     """Per actor, the `k` repositories with the best offer among those that they have not joined."""
     offered = union_all([offers.select("actor", "repo", "score", "source"), joins]).groupBy("actor", "repo")
-    best = offered.agg(F.max(F.struct("score", "source")).alias("best"), F.count("joined_at").alias("joined"))
+    best = offered.agg(F.max(F.struct("score", "source")).alias("best"), F.count("events").alias("joined"))
     new = best.where(F.col("joined") == 0).select("actor", "repo", "best.*")
     return top_per_key(new, ["actor"], [F.desc("score"), F.asc("repo")], k, "rank")
 
@@ -71,7 +78,7 @@ def _deeper_offers(so_far: DataFrame, joins: DataFrame, tails: DataFrame, k: int
     blocks = tails.groupBy("source", "block").agg(F.min("place").alias("start"), F.max("score").alias("highest"))
     to_beat = F.coalesce(F.max("score"), F.lit(0.0)).alias("to_beat")
     standing = union_all([so_far.where(F.col("rank") == k), joins]).groupBy("actor")
-    busy = standing.agg(to_beat, F.count("joined_at").alias("own")).where(F.col("own") > k)
+    busy = standing.agg(to_beat, F.count("events").alias("own")).where(F.col("own") > k)
 
     is_needed = (F.col("highest") >= F.col("to_beat")) & (F.col("start") <= F.col("own") + k)
     needed = lookup(lookup(_sources(joins), busy, ["actor"], "inner"), blocks, ["source"], "inner", is_needed)
@@ -100,7 +107,7 @@ def backtest(joins: DataFrame, held_out_days: int = 14, k: int = 5) -> DataFrame
     `hit_rate` is the share of known people who joined anything new for whom one recommendation came true.
     """
     last = joins.agg(F.max(F.unix_seconds("joined_at"))).first()[0] or 0
-    is_past = F.unix_seconds("joined_at") <= last - held_out_days * SECONDS_PER_DAY
+    is_past = F.col("joined_at").isNull() | (F.unix_seconds("joined_at") <= last - held_out_days * SECONDS_PER_DAY)
     past = joins.where(is_past)
     later = materialize(lookup(joins.where(~is_past), past.select("actor").distinct(), ["actor"], "left_semi"))
     histories = materialize(lookup(past, later.select("actor").distinct(), ["actor"], "left_semi"))

@@ -27,6 +27,12 @@ SENIORITY_WORDS = {
 # What a title's words say counts as much as this many of its own adverts.
 WORD_EVIDENCE = 5.0
 
+# Evidence that points to no family, so that a title with little of its own is not reported as certain.
+DOUBT = 2.0
+
+# Words whose votes add up to this much give half of their evidence.
+_HALF_VOTE = 0.01
+
 
 def seniority(title: Column | str) -> Column:
     """The highest level that a lower-cased title names, or `regular`."""
@@ -41,16 +47,18 @@ def _total(value: str, key: str) -> Column:
 
 
 def _word_votes(finds: DataFrame) -> DataFrame:
-    """`WORD_EVIDENCE` per title, shared out among the families that its words point to."""
-    spelled = finds.withColumn("word", F.explode(F.array_distinct(words("job_title"))))
-    usage = spelled.groupBy("word", "family").agg(F.sum("evidence").alias("evidence"))
+    """Up to `WORD_EVIDENCE` per title, shared out among the families that its words point to in other titles."""
+    sized = finds.withColumn("own_total", _total("evidence", "job_title"))
+    spelled = sized.withColumn("word", F.explode(F.array_distinct(words("job_title"))))
+    usage = spelled.groupBy("word", "family").agg(F.sum("evidence").alias("uses"))
+    usage = usage.withColumn("all_uses", _total("uses", "word"))
+    asked = lookup(spelled.select("job_title", "word", "own_total").distinct(), usage, ["word"], "inner")
+    cast = asked.join(finds, ["job_title", "family"], "left").fillna(0, "evidence")
     # A word seen only once or twice leans weakly. Cubing lets a decisive word such as `analyst` outvote
     # several that every occupation uses.
-    leaning = F.col("evidence") / (_total("evidence", "word") + WORD_EVIDENCE)
-    leanings = usage.select("word", "family", F.pow(leaning, 3).alias("vote"))
-    cast = lookup(spelled.select("job_title", "word").distinct(), leanings, ["word"], "inner")
-    votes = cast.groupBy("job_title", "family").agg(F.sum("vote").alias("vote"))
-    share = F.col("vote") / _total("vote", "job_title")
+    leaning = (F.col("uses") - F.col("evidence")) / (F.col("all_uses") - F.col("own_total") + WORD_EVIDENCE)
+    votes = cast.groupBy("job_title", "family").agg(F.sum(F.pow(leaning, 3)).alias("vote"))
+    share = F.col("vote") / (_total("vote", "job_title") + _HALF_VOTE)
     return votes.select("job_title", "family", (share * WORD_EVIDENCE).alias("evidence"))
 
 
@@ -69,7 +77,7 @@ def title_families(adverts: DataFrame) -> DataFrame:
     weighed = finds.union(_word_votes(finds)).groupBy("job_title", "family").agg(F.sum("evidence").alias("evidence"))
     chosen = weighed.groupBy("job_title").agg(
         F.min(F.struct(-F.round("evidence", 9), "family"))["family"].alias("family"),
-        (F.max("evidence") / F.sum("evidence")).alias("confidence"),
+        (F.max("evidence") / (F.sum("evidence") + DOUBT)).alias("confidence"),
     )
     return titles.join(chosen, "job_title", "left").select(
         "job_title", "family", seniority("job_title").alias("seniority"), "advert_count", "confidence"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from talentlake.catalog import QUERIES
 from talentlake.definitions import definition
-from talentlake.models import queries, recommendations
+from talentlake.models import developers, queries, recommendations
 from talentlake.models.adverts import CategoryModel, SalaryModel
 from talentlake.models.titles import title_families
 from talentlake.plans.queries import latest_adverts
@@ -21,6 +21,8 @@ from talentlake.sources.parquet import read_table, small_table
 from tests.awkward import START
 from tests.support import assert_rows, rows_of, run_sql
 
+JOINS = "actor string, repo string, joined_at timestamp, events bigint"
+
 
 def test_salary_estimates_beat_the_country_median_and_the_saved_model_repeats_them(spark, sample_dir, lake):
     adverts = latest_adverts(spark, sample_dir)
@@ -43,6 +45,8 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample
     train, test = frame[frame.split == "train"], frame[frame.split == "test"]
     assert set(frame.predicted_category) <= set(train.category)
     assert (test.predicted_category == test.category).mean() > (test.category == train.category.mode()[0]).mean() + 0.35
+    accuracy = float((test.predicted_category == test.category).mean())
+    assert_rows(CategoryModel.read_test_report(spark, lake.models), [(len(test), accuracy)])
     again = CategoryModel.load(lake.models).predict(adverts.drop("category")).select("advert_id", "predicted_category")
     assert_rows(again, rows_of(scored.select(*again.columns)))
 
@@ -87,6 +91,10 @@ def test_segments_are_tight_and_every_developer_is_nearest_their_own(spark, samp
     sets = queries.developer_segments(spark, sample_dir).toPandas()
     points, weights = sets.languages.str.get_dummies(";").to_numpy(), sets.respondent_count.to_numpy()
     centres = numpy.array([numpy.average(points[sets.segment == k], 0, weights[sets.segment == k]) for k in range(6)])
+    names = sets.languages.str.get_dummies(";").columns
+    stored = developers.segment_centres(spark.createDataFrame(sets))
+    sizes = [int(weights[sets.segment == k].sum()) for k in range(6)]
+    assert_rows(stored, [(k, sizes[k], name, float(x)) for k in range(6) for name, x in zip(names, centres[k]) if x])
     distances = ((points[:, None] - centres[None]) ** 2).sum(2)
     own = distances[numpy.arange(len(sets)), sets.segment]
     assert weights[own <= distances.min(1) + 1e-9].sum() >= 0.99 * weights.sum()
@@ -118,6 +126,11 @@ def test_titles_in_other_languages_join_their_occupation(spark, sample_dir):
     assert sum(verdicts) >= 0.98 * len(verdicts)
 
 
+def test_a_single_stray_find_is_not_reported_as_certain(spark):
+    adverts = small_table(spark, [(1, "Nurse", "data analyst")], "id int, title string, search_query string")
+    assert title_families(adverts).first().confidence < 0.5
+
+
 def test_a_rare_title_follows_its_words_rather_than_a_stray_search(spark):
     finds = [("Data Analyst", "data analyst")] * 9 + [("Lead Engineer", "software engineer")] * 9
     finds += [(" Sr. Analyst ", "software engineer"), ("--", "data analyst"), (None, "data analyst")]
@@ -140,8 +153,8 @@ def test_pay_by_occupation_pools_the_titles_of_one_family(spark, awkward_dir):
 
 def test_recommendations_are_new_and_filled_up_with_popular_ones(spark):
     histories = {"ann": "ab", "bob": "ab", "cy": "a", "di": "z", "ed": "z", "flo": "q"}
-    rows = [(actor, repo, START) for actor, repos in histories.items() for repo in repos]
-    joins = small_table(spark, rows, "actor string, repo string, joined_at timestamp")
+    rows = [(actor, repo, START, 1) for actor, repos in histories.items() for repo in repos]
+    joins = small_table(spark, rows, JOINS)
     advice = recommendations.recommend(joins, recommendations.learn_companions(joins), k=2)
     assert_rows(advice.where("actor_login = 'cy'"), [("cy", 1, "b", 2 / 6, "a"), ("cy", 2, "z", 2 / 9, None)])
     assert all(row.repo_name not in histories[row.actor_login] for row in advice.collect())
@@ -152,14 +165,20 @@ def test_recommendations_are_the_best_of_all_repositories_even_for_the_busiest(s
     chance, repos = random.Random(5), [f"r{number:02}" for number in range(60)]
     sizes = [60, 59, 55, 40, 20, 9, *[chance.randint(1, 6) for _ in range(50)]]
     histories = {f"p{actor}": chance.sample(repos[: max(size, 25)], size) for actor, size in enumerate(sizes)}
-    rows = [(actor, repo, START + timedelta(day)) for actor, own in histories.items() for day, repo in enumerate(own)]
-    joins = small_table(spark, rows, "actor string, repo string, joined_at timestamp")
+    main = {actor: chance.choice(own) for actor, own in histories.items()}
+    rows = [
+        (actor, repo, START + timedelta(day), 9 if repo == main[actor] else 1)
+        for actor, own in histories.items()
+        for day, repo in enumerate(own)
+    ]
+    joins = small_table(spark, rows, JOINS)
 
     people, together = Counter(), Counter()
-    for own in histories.values():
+    for actor, own in histories.items():
         people.update([*own, ""])
         together.update(("", repo) for repo in own)
-        together.update((own[a], own[b]) for a, b in permutations(range(len(own)), 2) if abs(a - b) <= 5)
+        for (a, source), (b, repo) in permutations(enumerate(own), 2):
+            together[source, repo] += (a - b).bit_count() == 1 or main[actor] in (source, repo)
     expected = []
     for actor, own in histories.items():
         offers = {repo: max((together[its, repo] / (people[its] + 3), its) for its in [*own, ""]) for repo in repos}
@@ -187,3 +206,31 @@ def test_recommendations_foresee_later_joins_better_than_popularity(spark, sampl
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
+def test_a_rare_company_decides_its_category_among_any_number_of_terms(spark, lake):
+    filler = [" ".join(f"w{part}x{number}" for number in range(27_000)) for part in range(10)]
+    rows = [(5 * n + 1, "job", filler[n % 10], "Big", "it") for n in range(20)]
+    rows += [(201, "job", filler[0], "Rare", "law"), (205, "job", None, "Rare", None), (210, "job", None, "New", None)]
+    columns = "advert_id bigint, job_title string, description string, company string, category string"
+    adverts = small_table(spark, rows, columns).withColumn("search_country", F.lit("fr"))
+    scored = CategoryModel.train_and_score(adverts, lake.models).where("split = 'unlabelled'")
+    assert_rows(scored.select("advert_id", "predicted_category"), [(205, "law"), (210, "it")])
+    assert CategoryModel.load(lake.models).learnt.select("term").distinct().count() > 2**18
+
+
+def test_the_salary_fit_has_room_for_its_terms_and_ends_because_it_has_settled(spark, sample_dir, lake):
+    train = latest_adverts(spark, sample_dir).where(SalaryModel._is_known()).withColumn("terms", SalaryModel._terms())
+    features, regression = SalaryModel._fit(train, lake.models).stages
+    assert features.getNumFeatures() >= 16 * train.select(F.explode("terms")).distinct().count()
+    *_, before, last = regression.summary.objectiveHistory
+    assert regression.summary.totalIterations < regression.getMaxIter()
+    assert before - last < 1e-4 * last
+
+
+def test_a_join_without_a_readable_time_is_still_a_join(spark):
+    rows = [("ann", "a", "soon"), ("bob", "a", "2025-05-05"), ("bob", "b", None), ("cy", "c", "2025-05-05")]
+    events = small_table(spark, rows, "actor_login string, repo_name string, created_at string")
+    joins = recommendations.first_joins(events)
+    advice = recommendations.recommend(joins, recommendations.learn_companions(joins)).where("actor_login != 'cy'")
+    assert_rows(advice.select(*advice.columns[:3]), [("ann", 1, "b"), ("ann", 2, "c"), ("bob", 1, "c")])
