@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talentlake.cli.options import Commands
 from talentlake.operators.shaping import row_counts
 from talentlake.plans import advert_pages, repository_pages, warehouse
-from talentlake.plans.export import export_tables
+from talentlake.plans.export import deploy_warehouse, export_tables
 from talentlake.plans.gold import silver_to_gold
 from talentlake.plans.refresh import refresh_lake
 from talentlake.plans.repair import adopt_repaired
@@ -117,14 +117,28 @@ def append_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts(stored.star_tables())
 
 
+def _warehouse_and_database(spark: SparkSession, args: Namespace) -> tuple[warehouse.Warehouse, Database]:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise ValueError("Set spark.talentlake.jdbc.url to the database to write to")
+    files.require(spark, f"{args.lake.warehouse}/fact_jobs", "Loaded warehouse")
+    return warehouse.Warehouse(spark, args.lake.warehouse), database
+
+
+@commands.add("--lake")
+def deploy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set up and fill the serving database in spark.talentlake.jdbc.url, with enforced keys.
+
+    A row that the database refuses fails the load and changes nothing. Shows the constraints and counts it reports.
+    """
+    return deploy_warehouse(*_warehouse_and_database(spark, args))
+
+
 @commands.add("--lake", "--mode")
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy the warehouse into the database in spark.talentlake.jdbc.url.
+    """Copy the warehouse into the database in spark.talentlake.jdbc.url, without adding constraints.
 
     All tables change in one transaction, so its readers never see facts without their members.
     """
-    database = Database.from_settings(spark)
-    if database is None:
-        raise ValueError("Set spark.talentlake.jdbc.url to the database to export to")
-    files.require(spark, f"{args.lake.warehouse}/fact_jobs", "Loaded warehouse")
-    export_tables(warehouse.Warehouse(spark, args.lake.warehouse).tables(), database, args.mode)
+    stored, database = _warehouse_and_database(spark, args)
+    export_tables(stored.tables(), database, args.mode)

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,11 @@ OPTIONS = {
     "--polled": {"required": True, "help": "Parquet file or folder of polled events"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder of messages"},
     "--topic-option": {**_SETTINGS, "help": "an option for Spark's source or sink, such as maxOffsetsPerTrigger"},
+    "--partitions": {"type": int, "default": 1, "help": "the number of partitions of a folder topic"},
+    "--archive": {"required": True, "help": "the folder of the event archive"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day that stays, YYYY-MM-DD"},
     "--progress": {"required": True, "help": "the folder in which progress is saved"},
-    "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up and stop)"},
+    "--every": {"help": "an interval such as '30 seconds', or 'once' for one batch (default: catch up and stop)"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--limit": {"type": int, "help": "the page size of jobs and events, 1 to 100"},
     "--output": {"help": f"write all rows to this new folder instead of showing the first {SHOWN_ROWS}"},

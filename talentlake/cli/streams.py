@@ -9,9 +9,11 @@ from talentlake.cli.options import Commands
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv
 from talentlake.sources.database import Database
+from talentlake.sources.parquet import read_table
 from talentlake.streaming import repositories
-from talentlake.streaming.events import publish
+from talentlake.streaming.events import poll_to_archive, publish
 from talentlake.streaming.fanout import EventPipeline
+from talentlake.streaming.handover import continue_counts
 from talentlake.streaming.live import follow_topic
 from talentlake.streaming.outputs import await_all
 from talentlake.streaming.topics import Topic, open_topic
@@ -20,15 +22,31 @@ commands = Commands()
 
 
 def _topic(args: Namespace) -> Topic:
-    return open_topic(args.topic, dict(args.topic_option))
+    return open_topic(args.topic, dict(args.topic_option), getattr(args, "partitions", 1))
 
 
-@commands.add("--polled", "--topic", "--topic-option", "--progress", "--every")
+@commands.add("--polled", "--topic", "--topic-option", "--partitions", "--progress", "--every")
 def publish_events(spark: SparkSession, args: Namespace) -> None:
     """Publish polled events to the topic, one flat JSON message each."""
     await_all(publish(spark, args.polled, _topic(args), args.progress, args.every))
 
 
+@commands.add("--polled", "--topic", "--topic-option", "--partitions", "--archive", "--every")
+def relay_events(spark: SparkSession, args: Namespace) -> None:
+    """Publish polled events, and archive the topic with each event's partition and offset."""
+    poll_to_archive(spark, args.polled, _topic(args), args.archive, args.every)
+
+
+@commands.add("--event-log", "--topic", "--topic-option", "--lake", "--every")
+def count_all_time(spark: SparkSession, args: Namespace) -> None:
+    """Start event counts from an earlier log, continue them from the topic, and publish them as plain Parquet.
+
+    A message that the log holds too is not counted twice.
+    """
+    archive, messages = read_table(spark, args.event_log), _topic(args).read(spark)
+    await_all(continue_counts(archive, messages, args.lake.all_time_counts, args.every).query)
+
+
 @commands.add("--topic", "--topic-option", "--lake", "--every")
 def stream_events(spark: SparkSession, args: Namespace) -> None:
     """Feed the event archive, the event table and the running counts.

@@ -9,12 +9,13 @@ from talentlake.cli.options import Commands
 from talentlake.operators.shaping import stack
 from talentlake.plans import current_adverts, gold, quality
 from talentlake.plans.event_archive import rewrite_archive
+from talentlake.plans.event_expiry import EventLog
 from talentlake.plans.manifest import write_manifest
 from talentlake.plans.silver import read_bronze
 from talentlake.plans.warehouse import Warehouse
 from talentlake.sources import files
 from talentlake.sources.csv import read_csv
-from talentlake.sources.parquet import read_table
+from talentlake.sources.parquet import read_table, small_table
 
 commands = Commands()
 
@@ -76,3 +77,19 @@ def archive_events(spark: SparkSession, args: Namespace) -> None:
     """Merge a topic's messages with earlier events into an archive by day that holds each event once."""
     archived, messages = read_table(spark, args.event_log), read_table(spark, args.messages)
     rewrite_archive(archived, messages, args.lake.event_days, f"{args.lake.quarantine}/events_without_id")
+
+
+@commands.add("--event-log", "--lake", "--batch")
+def log_events(spark: SparkSession, args: Namespace) -> None:
+    """Add event deliveries to the lake's log, which files them by day so that they can expire."""
+    EventLog(spark, args.lake.event_log, args.lake.expired_events).add(read_table(spark, args.event_log), args.batch)
+
+
+@commands.add("--lake", "--cutoff", "--output", "--format")
+def expire_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the logged events of the days before a cutoff by daily totals.
+
+    Lists the folders that are no longer read, for the storage's retention job to delete.
+    """
+    unused = EventLog(spark, args.lake.event_log, args.lake.expired_events).expire(args.cutoff)
+    return small_table(spark, list(zip(unused)), "unused_folder string")

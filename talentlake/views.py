@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talentlake.operators.ranking import rank_by_count
 from talentlake.plans import serving
 from talentlake.plans.current_adverts import advert_table
+from talentlake.plans.event_expiry import EventLog
 from talentlake.plans.gold import INDICATORS, SalaryLedger
 from talentlake.plans.lake import Lake
 from talentlake.plans.warehouse import Warehouse
@@ -23,6 +24,7 @@ _KEPT_CURRENT: dict[str, Callable[[SparkSession, Lake], DataFrame]] = {
     "current_adverts": lambda spark, lake: advert_table(spark, lake.current_adverts).read(),
     "current_repositories": lambda spark, lake: repository_table(spark, lake.current_repositories).read(),
     "all_time_salaries": lambda spark, lake: SalaryLedger(spark, lake.salary_ledger).indicators(),
+    "daily_events": lambda spark, lake: EventLog(spark, lake.event_log, lake.expired_events).counts(),
     **{name: partial(read_live, name=name) for name in LIVE_TABLES},
 }
 

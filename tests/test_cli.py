@@ -78,7 +78,7 @@ def test_the_warehouse_is_exported_to_the_database_in_the_settings(spark, filled
     assert database.read(spark, "gold_language_popularity").first().language == "python"
 
 
-def test_a_failed_stage_stops_the_later_ones(spark, lake, deliveries):
+def test_a_missing_delivery_is_noticed_before_any_stage(spark, lake, deliveries):
     pages = [*deliveries["collect-adverts"], *deliveries["collect-repositories"]]
     with pytest.raises(FileNotFoundError, match="Survey delivery"):
         run(spark, "refresh", "--lake", lake.root, *pages, "--survey", f"{lake.root}/missing.csv")
@@ -190,3 +190,17 @@ def test_messages_are_archived_by_day(spark, lake, awkward_dir):
     run(spark, "archive-events", "--event-log", log, "--messages", messages, "--lake", lake.root)
     statement = f"SELECT event_id, event_date FROM ({definition('event_archive_merge')})"
     assert_matches_sql(read_table(spark, lake.event_days).select("event_id", "event_date"), statement, awkward_dir)
+
+
+def test_logged_events_expire_and_polled_ones_are_relayed_and_counted(spark, lake, awkward_dir):
+    log, topic = input_path(awkward_dir, "event_log"), f"{lake.root}/topic"
+    run(spark, "log-events", "--lake", lake.root, "--event-log", log, "--batch", "spring")
+    run(spark, "expire-events", "--lake", lake.root, "--cutoff", "2030-01-01")
+    expired, kept = view(spark, lake, "daily_events").groupBy().sum().first()
+    assert expired > 0 and expired + kept == read_table(spark, log).count()
+
+    polled = ("--polled", input_path(awkward_dir, "polled_events"))
+    run(spark, "relay-events", *polled, "--topic", topic, "--partitions", "2", "--archive", f"{lake.root}/archive")
+    run(spark, "count-all-time", "--event-log", log, "--topic", topic, "--lake", lake.root)
+    archived, overlap, counted = read_table(spark, f"{lake.all_time_counts}/event_types").groupBy().sum().first()
+    assert counted + overlap - archived == read_table(spark, f"{lake.root}/archive").count() == 2
