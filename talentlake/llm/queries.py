@@ -93,11 +93,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def store_tokens(documents: DataFrame) -> DataFrame:
-    """Write the documents' token ids to a new shared folder, and describe each document as it is read back."""
+def store_tokens(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a new token store, by default in the shared folder, and describe each document as it is read back."""
     spark = documents.sparkSession
     encoder = Encoder.load(spark, vocabulary_path(VOCABULARY), _END_ID, by_word=True)
-    store = TokenStore.write(documents, encoder, new_folder(spark, "tokens"))
+    store = TokenStore.write(documents, encoder, path or new_folder(spark, "tokens"))
     summed = store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return store.positioned(summed, "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
