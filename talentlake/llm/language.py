@@ -126,7 +126,7 @@ def identify_languages(
 
 
 def keep_languages(
-    documents: DataFrame, profiles: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.1
+    documents: DataFrame, profiles: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
     """The rows whose text is in one of `languages`, by default in any that has a profile.
 
