@@ -4,11 +4,14 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 rows of `docs` with the columns of `docs`, whatever these are called. A table without rows stays one throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.inputs import read_input
 from talentlake.llm import decontamination, jaccard, language, mixing
 from talentlake.llm.queries import standard_mix, store_tokens
+from talentlake.session import build_session
 from talentlake.sources.parquet import Workspace
 
 
@@ -35,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs, standard_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Store every row's token ids, and return its `doc_id`, `start`, `n_tokens` and `ids_crc32` as read back."""
-    return store_tokens(docs)
+    return store_tokens(docs, path)
 
 
 STAGES = [
@@ -49,11 +52,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again by the next.
+
+    The tokens go to the new folder `store_path`, by default one in the session's shared folder.
+    """
     docs = read_input(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in STAGES:
-            earlier, docs = docs, work.store(stage(spark, docs, sf_dir))
+            options = {"path": store_path} if stage is write_tokens else {}
+            earlier, docs = docs, work.store(stage(spark, docs, sf_dir, **options))
             work.free(earlier)
         return work.keep(docs)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it stored."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="a new folder for the token store")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.data, args.store).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
