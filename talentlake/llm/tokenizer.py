@@ -1,6 +1,7 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -52,13 +53,25 @@ class _Loaded:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_special_tokens
         self._known: dict[bytes, bytes] = {}
+        self._model, letters = self._tokenizer.model, ascii_letters.encode()
+        has_added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._only_lowers_letters = not has_added_words and [self._model_ids(letters)] == self._ids([letters])
+
+    def _model_ids(self, word: bytes) -> bytes:
+        """The ids of a word that needs nothing but lower-casing, at a quarter of the cost of the whole pipeline."""
+        return array("I", [token.id for token in self._model.tokenize(word.lower().decode())]).tobytes()
+
+    def _word_ids(self, words: Sequence[bytes]) -> list[bytes]:
+        plain = [self._only_lowers_letters and word.isalpha() for word in words]
+        others = iter(self._ids([word for word, is_plain in zip(words, plain) if not is_plain]))
+        return [self._model_ids(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]
 
     def _ids(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = (text.decode(errors="replace") for text in texts)
         ids = []
         while some := list(islice(decoded, 1000)):
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [np.array(encoding.ids, np.uint32).tobytes() for encoding in encoded]
+            ids += [array("I", encoding.ids).tobytes() for encoding in encoded]
         return ids
 
     def encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +84,7 @@ class _Loaded:
         words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
         new = [number for number, own in enumerate(ids) if own is None]
-        for number, own in zip(new, self._ids([words[number] for number in new])):
+        for number, own in zip(new, self._word_ids([words[number] for number in new])):
             ids[number] = own
             if len(words[number]) <= _LONGEST_REMEMBERED:
                 self._known[words[number]] = own
