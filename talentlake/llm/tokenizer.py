@@ -2,9 +2,9 @@
 
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import islice
 from pathlib import Path
@@ -12,17 +12,14 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from talentlake.llm.arrays import binary_column, offsets_of
+from talentlake.llm.arrays import binary_column, mix, offsets_of, ranges
 from talentlake.llm.words import WHITE_SPACE, byte_flags
 
-# A worker remembers the ids of this many short words, about 70 MB, and then forgets the later half of them.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
-
 _PROBE = "A word,  two\twords.\nIt's 3.14... naïve, OK.\r\n"
 
 
@@ -44,6 +41,41 @@ def _pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     return binary_column(bounds, letters), firsts
 
 
+class _WordCache:
+    """The ids of recently met words, in 60 MB of fixed arrays. A word's hash names the one slot that it can have."""
+
+    SLOTS, WORD_BYTES, MOST_IDS = 2**20, 24, 8
+
+    def __init__(self):
+        self._words = np.zeros((self.SLOTS, self.WORD_BYTES // 8), np.uint64)
+        self._ids = np.zeros((self.SLOTS, self.MOST_IDS), np.uint32)
+        self._counts = np.zeros(self.SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """Each word's ids as bytes. Those that are not in the cache come from `encode`, and displace others there."""
+        heads = pc.binary_slice(words, 0, self.WORD_BYTES).view(pa.string())
+        padded = pc.ascii_rpad(heads, self.WORD_BYTES).buffers()[2]
+        keys = np.frombuffer(padded, np.uint64, len(words) * self.WORD_BYTES // 8).reshape(-1, self.WORD_BYTES // 8)
+        slots = (reduce(lambda left, right: mix(left ^ right), keys.T, np.uint64(0)) % self.SLOTS).astype(np.int64)
+        fits = pc.binary_length(words).to_numpy() <= self.WORD_BYTES
+        is_known = fits & (self._counts[slots] > 0) & (self._words.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        counts = self._counts[slots[known]]
+        cached = binary_column(offsets_of(counts), self._ids.take(ranges(slots[known] * self.MOST_IDS, counts)))
+        encoded = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        self._remember(slots[new], keys[new], fits[new], encoded)
+        return pa.concat_arrays([cached, pa.array(encoded, pa.binary())]).take(np.argsort(np.append(known, new)))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, fits: np.ndarray, encoded: list[bytes]) -> None:
+        ids, counts = np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64) // 4
+        short = np.flatnonzero(fits & (counts <= self.MOST_IDS))
+        slots, firsts = np.unique(slots[short], return_index=True)
+        kept = short[firsts]
+        self._words[slots], self._counts[slots] = keys[kept], counts[kept]
+        self._ids.put(ranges(slots * self.MOST_IDS, counts[kept]), ids[ranges(offsets_of(counts)[kept], counts[kept])])
+
+
 class _Loaded:
     """A tokenizer inside one worker process, with the words that it has met."""
 
@@ -52,7 +84,7 @@ class _Loaded:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_special_tokens
-        self._known: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
         self._model, letters = self._tokenizer.model, ascii_letters.encode()
         has_added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
         self._only_lowers_letters = not has_added_words and [self._model_ids(letters)] == self._ids([letters])
@@ -81,16 +113,8 @@ class _Loaded:
     def encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         pieces, firsts = _pieces(texts)
         pieces = pieces.dictionary_encode()
-        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = [number for number, own in enumerate(ids) if own is None]
-        for number, own in zip(new, self._word_ids([words[number] for number in new])):
-            ids[number] = own
-            if len(words[number]) <= _LONGEST_REMEMBERED:
-                self._known[words[number]] = own
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        _, bounds, data = pa.array(ids, pa.large_binary()).take(pieces.indices).buffers()
+        ids = self._cache.ids_of(pieces.dictionary, self._word_ids)
+        _, bounds, data = ids.cast(pa.large_binary()).take(pieces.indices).buffers()
         offsets = np.frombuffer(bounds, np.int64, len(pieces) + 1)[firsts] // 4
         return np.frombuffer(data, np.uint32, offsets[-1]), offsets
 

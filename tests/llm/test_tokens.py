@@ -50,10 +50,10 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain, texts)
     assert lengths.tolist() == [len(plain(text)) for text in texts]
 
 
-def test_forgetting_words_changes_no_id(encoder, plain, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 10)
+def test_words_that_share_a_slot_or_a_long_beginning_keep_their_own_ids(encoder, plain, monkeypatch):
+    monkeypatch.setattr(tokenizer._WordCache, "SLOTS", 7)
     for seed in (1, 2, 1):
-        text = text_of(prose(seed, 100))
+        text = text_of(prose(seed, 100), ["international" * 2 + "x" * seed, "a" + "\x00" * seed, "e" * (22 + seed)])
         assert encoder.encode([text.encode()])[0].tolist() == plain(text)
 
 
