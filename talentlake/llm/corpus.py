@@ -22,11 +22,19 @@ from talentlake.operators.ranking import first_per_key
 PORTION_BYTES = 2**20
 _ROW_BYTES = 512
 
+# Spark's default of 64 MiB is held several times over outside the heap, by the JVM and by each Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 _SHIPPING = Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need not have it installed."""
+    """Send this library to the executors, once per application, so that they need not have it installed.
+
+    The batches that their Python workers get are also made small, unless the session has chosen their size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-code.zip")
     with _SHIPPING:
