@@ -16,14 +16,14 @@ is still apart meets under the finest partition, one shingle to a segment, so no
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm import corpus
-from talentlake.llm.segments import Similarity, band_of
+from talentlake.llm.segments import ALL_BANDS, Similarity, band_of
 from talentlake.operators.components import connected_components, follow_leaders
 from talentlake.operators.joins import lookup, without
 from talentlake.operators.ranking import top_per_key
@@ -32,6 +32,7 @@ from talentlake.sources.parquet import Workspace
 
 # A set's lookups in one segment are crowded if they find more sets than this. It does not affect the components.
 _CROWD = 8
+_TURNS = 2
 
 
 def _digest() -> Column:
@@ -63,20 +64,30 @@ def _describe(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.groupBy("digest", "text_key", "set.size", "set.bands").agg(F.min("doc_id").alias("first_id"))
 
 
-def _suspects(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that may have a partner.
+def _cleared(documents: DataFrame, similarity: Similarity, bands: range) -> DataFrame:
+    """A `text_key` for each of the bands in which that text neither finds another nor is found.
 
-    A text differs from every other in each segment whose subset it alone holds. Once those are more than a
-    partner could differ in, in each of its bands, it neither finds a text nor is found.
+    A text differs from every other in each segment whose subset it alone holds, and is cleared once those are more
+    than a partner could differ in.
     """
     rows = documents.select(corpus.text_key(), corpus.text_bytes())
-    segments = corpus.expand_texts(rows, similarity.sieve_rows, "band int, signature bigint, differences int")
+    fields = "band int, signature bigint, differences int"
+    segments = corpus.expand_texts(rows, partial(similarity.sieve_rows, bands), fields)
     subsets = segments.groupBy("signature").agg(
         *[F.min(name).alias(name) for name in ("text_key", "band", "differences")], F.max("text_key").alias("last_key")
     )
     private = subsets.where(F.col("text_key") == F.col("last_key")).groupBy("text_key", "band", "differences").count()
-    cleared = private.where(F.col("count") > F.col("differences")).groupBy("text_key").agg(F.count("*").alias("bands"))
-    return without(texts.where(F.col("size") > 0), cleared, ["text_key", "bands"]).select("digest", "size", "first_id")
+    return private.where(F.col("count") > F.col("differences")).select("text_key")
+
+
+def _suspects(documents: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The texts that may have a partner. Bands are independent, and are sieved in turns to bound the disk in use."""
+    turns = [work.store(_cleared(documents, similarity, ALL_BANDS[turn::_TURNS])) for turn in range(_TURNS)]
+    cleared = union_all(turns).groupBy("text_key").agg(F.count("*").alias("bands"))
+    # Texts that happen to share a key are cleared together or not at all.
+    keyed = texts.withColumn("bands", F.sum("bands").over(Window.partitionBy("text_key")))
+    suspects = without(keyed.where(F.col("size") > 0), cleared, ["text_key", "bands"])
+    return work.store(suspects.select("digest", "size", "first_id"))
 
 
 def _with_text(documents: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -101,7 +112,8 @@ def _allocate(segments: DataFrame, subsets: DataFrame, neighbours: DataFrame) ->
     A lookup costs as many sets as it finds, and a set leaves out its dearest. A second lookup needs the first, so
     it is priced at no less. `typical` is high for a set that shares its subsets with many others.
     """
-    own = subsets.where(F.col("holders") > 1).select("signature", (F.col("holders") - 1).alias("same"))
+    own = subsets.where((F.col("holders") > 1) & F.col("asked"))
+    own = own.select("signature", (F.col("holders") - 1).alias("same"))
     near = neighbours.select("signature", F.col("holders").alias("near"))
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("same", "near")]
     costs = own.unionByName(near, allowMissingColumns=True).groupBy("signature").agg(*totals)
@@ -223,9 +235,8 @@ def _link(nodes: DataFrame, similarity: Similarity, work: Workspace) -> tuple[Da
     """Verified links that connect all similar nodes, and the leader of each linked node's component."""
     fields = "signature bigint, shingles array<bigint>, spare int"
     segments = corpus.expand_texts(nodes.select("node", "size", "text"), similarity.index_rows, fields)
-    subsets = work.store(
-        segments.groupBy("signature").agg(F.count("*").alias("holders"), F.first("shingles").alias("shingles"))
-    )
+    holders, asked = F.count("*").alias("holders"), F.max(F.col("spare") >= 0).alias("asked")
+    subsets = work.store(segments.groupBy("signature").agg(holders, asked, F.first("shingles").alias("shingles")))
     neighbours = work.store(_neighbours(subsets))
     index = work.store(_allocate(segments, subsets, neighbours))
     work.free(subsets)
@@ -251,7 +262,7 @@ def similar_texts(documents: DataFrame, similarity: Similarity = Similarity()) -
     """Join the different texts of `documents` with each other, and group them into connected components."""
     with Workspace(documents.sparkSession) as work:
         texts = work.store(_describe(documents, similarity))
-        nodes = work.store(_with_text(documents, work.store(_suspects(documents, texts, similarity))))
+        nodes = work.store(_with_text(documents, _suspects(documents, texts, similarity, work)))
         links, leaders = _link(nodes, similarity, work)
 
         members = lookup(nodes.select("node", "digest", "first_id"), leaders, ["node"], "inner")

@@ -9,6 +9,8 @@ import numpy as np
 from talentlake.llm.arrays import GOLDEN, list_column, mix, offsets_of, owners_of, ranges, run_starts
 from talentlake.llm.words import gram_hashes, split_words
 
+ALL_BANDS = range(64)
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -75,8 +77,8 @@ class Similarity:
         distinct = run_starts(text, shingles)
         return shingles[distinct], np.bincount(text[distinct], minlength=len(texts))
 
-    def segments(self, texts: Sequence[bytes]) -> Segments:
-        """Cut each set for its own band, and for every higher band in which it could have a partner.
+    def segments(self, texts: Sequence[bytes], bands: range = ALL_BANDS) -> Segments:
+        """Cut each set for its own band, and for every higher band in which it could have a partner, if in `bands`.
 
         A segment is a range of hash values. Its signature is the exclusive or of its shingles and of a salt for
         its place, so that one more exclusive or deletes a shingle.
@@ -84,6 +86,7 @@ class Similarity:
         shingles, sizes = self.hashed_sets(texts)
         band_counts = np.where(sizes > 0, band_of(self.largest_partner(sizes)) - band_of(sizes) + 1, 0)
         text, band = owners_of(band_counts), ranges(band_of(sizes), band_counts)
+        text, band = text[np.isin(band, bands)], band[np.isin(band, bands)]
         size, counts = sizes[text], self.segment_count(band)
         shingles = shingles[ranges(offsets_of(sizes)[text], size)]
         place = (shingles >> 33).astype(np.int64) * np.repeat(counts, size) >> 31
@@ -98,9 +101,9 @@ class Similarity:
         shingles, sizes = self.hashed_sets(texts)
         return owners_of(sizes), shingles.view(np.int64)
 
-    def sieve_rows(self, texts: Sequence[bytes]) -> tuple:
+    def sieve_rows(self, bands: range, texts: Sequence[bytes]) -> tuple:
         """Per segment that is not empty: its text, band and signature, and the most segments a partner differs in."""
-        cut = self.segments(texts)
+        cut = self.segments(texts, bands)
         partner = np.minimum(self.largest_partner(cut.size), (1 << cut.band) - 1)
         columns = (cut.text, cut.band, cut.signature, self.most_differences(cut.size, partner))
         filled = np.flatnonzero(cut.length)
