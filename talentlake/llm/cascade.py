@@ -99,13 +99,13 @@ def apply_cascade(
     so repeated rows agree. Null text has no words, which the default rules reject.
     """
 
-    def judge(data: bytes) -> tuple:
+    def decide(data: bytes) -> tuple:
         text = Text(data)
         reason = next((step.rule.name for step in steps if step.rule.rejects(text)), None)
         return *[getattr(text, name) for name in measures], reason is None, reason
 
-    def judge_all(batch: Sequence[bytes]) -> dict:
-        return dict(zip((*measures, "kept", "rejected_by"), zip(*map(judge, batch))))
+    def decide_all(batch: Sequence[bytes]) -> dict:
+        return dict(zip((*measures, "kept", "rejected_by"), zip(*map(decide, batch))))
 
     fields = "".join(f"{name} bigint, " for name in measures) + "kept boolean, rejected_by string"
-    return documents.withColumn(into, corpus.per_text(documents.sparkSession, judge_all, fields))
+    return documents.withColumn(into, corpus.per_text(documents.sparkSession, decide_all, fields))

@@ -28,7 +28,7 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 *
 _SHIPPING = Lock()
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed.
 
     The batches that their Python workers get are also made small, unless the session has chosen their size.
@@ -107,7 +107,7 @@ def per_text(spark: SparkSession, measure: Callable[[list[bytes]], dict], fields
 
     Only the text goes to Python, and nothing is shuffled.
     """
-    ship_code(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(fields)
     kind = to_arrow_type(struct)
 
@@ -128,7 +128,7 @@ def expand_texts(
 
     `expand` returns the number of the text that each new row comes from, and then one array per field.
     """
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(fields)
     kinds = list(to_arrow_type(added))
 

@@ -183,7 +183,7 @@ def score_cross_entropy(
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
     spark = documents.sparkSession
-    corpus.ship_code(spark)
+    corpus.prepare_workers(spark)
     rows = documents.select(corpus.doc_id(), corpus.text_key(), corpus.text_bytes())
     with Workspace(spark) as work:
         members = work.store(_members(rows, {"target": target, "background": background}))

@@ -32,6 +32,8 @@ from talentlake.sources.parquet import Workspace
 
 # A set's lookups in one segment are crowded if they find more sets than this. It does not affect the components.
 _CROWD = 8
+
+# The sieve reads the corpus this many times, and shuffles the signatures of a share of the bands each time.
 _TURNS = 2
 
 

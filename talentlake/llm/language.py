@@ -64,7 +64,7 @@ def learn_profiles(examples: DataFrame, size: int = 1000) -> DataFrame:
 
     They are counted over all `text` of the examples whose `lang` is not null, repeated rows as often as they occur.
     """
-    corpus.ship_code(examples.sparkSession)
+    corpus.prepare_workers(examples.sparkSession)
     labelled = examples.select(F.col("lang").cast("string"), corpus.text_bytes()).where(F.col("lang").isNotNull())
     partial = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))

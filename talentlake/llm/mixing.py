@@ -68,7 +68,7 @@ def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     Source `n` gets exactly `blocks[n]` slots. Points beyond the last source are skipped. Ranks follow from a point's
     bits, so no source is sorted in one task, however large it is.
     """
-    corpus.ship_code(spark)
+    corpus.prepare_workers(spark)
     bounds = offsets_of(blocks)
     bits = int(bounds[-1]).bit_length()
 

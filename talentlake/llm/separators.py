@@ -79,7 +79,7 @@ def count_tokens(files: DataFrame, end_id: int, dtype: str = "<u2", block_tokens
     kind = np.dtype(dtype)
     if block_tokens < 1 or not np.iinfo(kind).min <= end_id <= np.iinfo(kind).max:
         raise ValueError("block_tokens must be positive, and end_id must fit dtype")
-    corpus.ship_code(files.sparkSession)
+    corpus.prepare_workers(files.sparkSession)
     with Workspace(files.sparkSession) as work:
         ends = work.keep(_find_ends(_blocks(files, kind.itemsize, block_tokens), end_id, kind, block_tokens))
         summaries = ends.groupBy("path", "block").agg(F.count("*").alias("documents"), F.max("end").alias("last_end"))

@@ -92,7 +92,7 @@ class TokenStore:
         documents, and is closed once it has `shard_tokens`. A table without rows gives a store without shards.
         """
         store = cls(documents.sparkSession, path)
-        corpus.ship_code(store.spark)
+        corpus.prepare_workers(store.spark)
         # The source partition breaks ties, so that even a mass of equal rows is spread over many tasks.
         rows = documents.select(corpus.doc_id(), corpus.text_key(), corpus.text_bytes())
         order = [F.asc_nulls_last("doc_id"), "text_key", "origin"]
@@ -107,7 +107,7 @@ class TokenStore:
         return store
 
     def _shards(self) -> DataFrame:
-        corpus.ship_code(self.spark)
+        corpus.prepare_workers(self.spark)
         return read_table(self.spark, f"{self.path}/shards")
 
     def index(self) -> DataFrame:

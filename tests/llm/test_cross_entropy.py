@@ -53,6 +53,7 @@ def assert_like_brute_force(spark, rows: list[tuple], order: int = 2, **options)
     assert_rows(scored.select("doc_id", "cross_entropy.*"), brute_force(rows, order, 3.0))
 
 
+@pytest.mark.usefixtures("in_tiny_batches")
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 2**20), (2, 500), (3, 2**20)])
 def test_entropies_are_those_of_models_without_the_document(spark, order, shard_bytes):
     rows = [(n, text_of(prose(n, 3 * n, "aa" if n % 3 else "bb")), n % 4 == 1, n % 5 > 0) for n in range(40)]

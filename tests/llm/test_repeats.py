@@ -43,7 +43,7 @@ def test_texts_of_two_words_full_of_partial_matches(spark, min_words, crowd):
     assert summary(found) == brute_force(rows, min_words)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.usefixtures("as_on_a_cluster", "in_tiny_batches")
 def test_fifty_words_repeat_and_forty_nine_do_not(spark):
     passage, short, common = prose(1, 50), prose(2, 49), prose(3, 80)
     rows = [(n, text_of([f"before{n}"], passage if n < 2 else short, [f"after{n}"])) for n in range(4)]

@@ -65,7 +65,7 @@ def test_a_tokenizer_that_keeps_white_space_is_run_on_whole_texts_only(spark):
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text).ids, 50256]
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.usefixtures("as_on_a_cluster", "in_tiny_batches")
 def test_a_store_of_many_shards_answers_like_the_plain_sequence(spark, encoder, plain, tmp_path):
     rows = [(3 * n - 50, text_of(prose(n, n % 30), ["#"] * (n % 2))) for n in range(90)]
     store = TokenStore.write(table_of(spark, rows[::-1]), encoder, str(tmp_path / "store"), shard_tokens=100)
