@@ -1,6 +1,7 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,10 @@ from tokenizers import Tokenizer
 from talentlake.llm.arrays import binary_column, mix, offsets_of, ranges
 from talentlake.llm.words import WHITE_SPACE, byte_flags
 
+# The letters of Latin-1, none of which combines with its neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
+
 _PROBE = "A word,  two\twords.\nIt's 3.14... naïve, OK.\r\n"
 
 
@@ -85,18 +90,27 @@ class _Loaded:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_special_tokens
         self._cache = _WordCache()
-        self._model, letters = self._tokenizer.model, ascii_letters.encode()
-        has_added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._only_lowers_letters = not has_added_words and [self._model_ids(letters)] == self._ids([letters])
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _PLAIN_LETTERS}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        agrees = [self._model_ids(_PLAIN_LETTERS)] == self._ids([_PLAIN_LETTERS.encode()])
+        self._spells_by_letter = agrees and not any(token.content.isalpha() for token in added)
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
-    def _model_ids(self, word: bytes) -> bytes:
-        """The ids of a word that needs nothing but lower-casing, at a quarter of the cost of the whole pipeline."""
-        return array("I", [token.id for token in self._model.tokenize(word.lower().decode())]).tobytes()
+    def _model_ids(self, word: str) -> bytes:
+        """The ids of a word of plain letters, at a quarter of the cost of the tokenizer's whole pipeline."""
+        return array("I", [token.id for token in self._model.tokenize(word.translate(self._spelling))]).tobytes()
 
     def _word_ids(self, words: Sequence[bytes]) -> list[bytes]:
-        plain = [self._only_lowers_letters and word.isalpha() for word in words]
-        others = iter(self._ids([word for word, is_plain in zip(words, plain) if not is_plain]))
-        return [self._model_ids(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]
+        if not self._spells_by_letter:
+            return self._ids(words)
+        plain = [_PLAIN_WORD.fullmatch(word.decode(errors="replace")) for word in words]
+        others = iter(self._ids([word for word, match in zip(words, plain) if not match]))
+        return [self._model_ids(match.string) if match else next(others) for match in plain]
 
     def _ids(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = (text.decode(errors="replace") for text in texts)

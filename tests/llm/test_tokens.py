@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, prose, table_of, text_of
 from tests.support import assert_rows, rows_of
 
 # Pieces at whose borders the tokenizer's normalising, splitting and special tokens interact.
-PARTS = (*"aJsé'.,#1 \t\n\x0b\x1c\x85 ́̌Σİ😀<", "'re", "<|endoftext|>", "<|ENDOFTEXT|>")
+PARTS = (*"aJsÉßµªé'.,#1 \t\n\x0b\x1c\x85 ́̌Σİ😀<", "'re", "<|endoftext|>", "<|ENDOFTEXT|>")
 
 
 @pytest.fixture(scope="module")
