@@ -21,12 +21,15 @@ from talentlake.llm import corpus, tallies
 from talentlake.llm.arrays import GOLDEN, factorize, flattened, mix, offsets_of, owners_of, ranges, runs
 from talentlake.llm.words import split_words
 from talentlake.operators.joins import lookup
-from talentlake.operators.shaping import stack
+from talentlake.operators.shaping import stack, union_all
 from talentlake.sources.parquet import Workspace
 
 # Stand-ins for the hash of the unknown word, of the mark between documents, and of the n-gram without words.
 _UNKNOWN, _BOUNDARY, _EMPTY = mix(np.array([1, 2, 3], np.uint64))
 
+# N-gram counts outweigh the text. They are added up a share of the buckets at a time, to bound the disk in use.
+_TURNS = 2
+
 _MIN_DOCUMENTS = 2
 _ROW_BYTES = 32
 _SCORES = "doc_id bigint, text_key bigint, n_tokens bigint, target_entropy double, background_entropy double"
@@ -94,7 +97,7 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class _Passes:
-    """What a task does with one shard in each of the three passes over the corpus."""
+    """What a task does with one shard in each of the passes over the corpus."""
 
     order: int
     smoothing: float
@@ -202,7 +205,8 @@ def score_cross_entropy(
 
         holders = over_shards(passes.count_words, tallies.COUNTS)
         facts["words"] = work.store(tallies.add_up(holders, lambda total: total >= _MIN_DOCUMENTS))
-        facts["grams"] = work.store(tallies.add_up(over_shards(passes.count_grams, tallies.COUNTS)))
+        grams, turn = over_shards(passes.count_grams, tallies.COUNTS), F.col("bucket") % _TURNS
+        facts["grams"] = union_all(work.store(tallies.add_up(grams.where(turn == n))) for n in range(_TURNS))
         scores = work.keep(over_shards(passes.score, _SCORES))
     scores = scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
     return corpus.attach(documents, scores, into, doc_id=corpus.doc_id(), text_key=corpus.text_key())
