@@ -38,16 +38,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def rank_by_count(rows: DataFrame, count: str) -> DataFrame:
-    """Add `count_rank`: 1 plus the number of rows with a larger `count`, so ties share a rank.
+def rank_by_count(rows: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add `count_rank`: 1 plus the number of rows, equal in `within`, with a larger `count`. Ties share a rank.
 
     Only the different counts are ranked; counts that sum to n take at most sqrt(2n) values. They are
     ranked apart for each number of digits, behind one null entry that stands for all longer counts.
     """
     digits = F.length(F.col(count).cast("string"))
-    listed = rows.select(count, F.explode(F.sequence(F.lit(1), digits)).alias("_digits"))
+    listed = rows.select(*within, count, F.explode(F.sequence(F.lit(1), digits)).alias("_digits"))
     own_count = F.when(digits == F.col("_digits"), F.col(count)).alias(count)
-    levels = listed.groupBy("_digits", own_count).agg(F.count("*").alias("_rows"))
-    so_far = F.sum("_rows").over(Window.partitionBy("_digits").orderBy(F.desc_nulls_first(count)))
-    ranks = levels.select(count, (so_far - F.col("_rows") + 1).alias("count_rank"))
-    return lookup(rows, ranks.where(F.col(count).isNotNull()), [count])
+    levels = listed.groupBy(*within, "_digits", own_count).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*within, "_digits").orderBy(F.desc_nulls_first(count)))
+    ranks = levels.select(*within, count, (so_far - F.col("_rows") + 1).alias("count_rank"))
+    return lookup(rows, ranks.where(F.col(count).isNotNull()), [*within, count])

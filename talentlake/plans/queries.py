@@ -244,14 +244,11 @@ def events_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank event types and repositories by their all-time number of events."""
-    events = read_input(spark, data_dir, "event_log")
-
-    def ranking(column: str) -> DataFrame:
-        counts = events.groupBy(F.col(column).alias("group_name")).agg(F.count("*").alias("event_count"))
-        return rank_by_count(counts, "event_count")
-
-    both = stack({"event_types": ranking("event_type"), "repositories": ranking("repo_name")}, "ranking")
-    return both.orderBy(*ascending("ranking", "count_rank", "group_name"))
+    rankings = {"event_type": "event_types", "repo_name": "repositories"}
+    events = read_input(spark, data_dir, "event_log").withColumnsRenamed(rankings)
+    names = events.unpivot([], list(rankings.values()), "ranking", "group_name")
+    counts = names.groupBy("ranking", "group_name").agg(F.count("*").alias("event_count"))
+    return rank_by_count(counts, "event_count", ["ranking"]).orderBy(*ascending("ranking", "count_rank", "group_name"))
 
 
 def latest_adverts(spark: SparkSession, data_dir: str) -> DataFrame:

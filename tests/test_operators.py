@@ -95,6 +95,12 @@ def test_counts_of_different_lengths_rank_together_and_ties_share(spark):
     assert_rows(ranked, [(count, 1 + sum(other > count for other in counts)) for count in counts])
 
 
+def test_groups_are_ranked_apart_and_null_is_a_group(spark):
+    expected = [("a", 10, 1), ("a", 9, 2), ("b", 200, 1), ("b", 200, 1), ("b", 10, 3), (None, 9, 1)]
+    counts = small_table(spark, [row[:2] for row in expected], "kind string, n bigint")
+    assert_rows(rank_by_count(counts, "n", ["kind"]), expected)
+
+
 def test_row_numbers_have_no_gaps_even_for_equal_rows_in_split_files(spark, skewed, settings, lake):
     skewed.select("key").write.option("parquet.block.size", 256).parquet(lake.root)
     settings({"spark.sql.files.maxPartitionBytes": "700"})

@@ -64,6 +64,11 @@ def test_a_page_of_jobs_pushes_its_last_id_into_the_scan(spark, small_dir):
     assert len([pushed for pushed in filters if "LessThanOrEqual(job_id" in pushed]) == 1
 
 
+def test_both_event_rankings_come_from_one_scan(spark, small_dir):
+    plan = final_plan(QUERIES["ranked_event_counts"](spark, small_dir))
+    assert scan_details(plan, "ReadSchema") == ["struct<event_type:string,repo_name:string>"]
+
+
 def test_an_indicator_reads_only_its_columns_and_rows_of_silver(spark, small_dir, lake):
     jobs = silver.write_silver(spark, read_bronze_inputs(spark, small_dir), lake.silver)["jobs"]
     plan = final_plan(gold.salary_by_category(jobs))
