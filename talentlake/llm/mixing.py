@@ -176,6 +176,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the `documents` that `mix` was planned for, each as many times as the mix takes it.
 
     The one document at which a source reaches its target ends at that word, and so does its `n_chars`, if it has any.
+    Rows equal in source, id and text count separately, but all get the other columns of the same one among them.
     """
     uses = mix.pieces.groupBy(*_ROW, "epoch").agg(F.sum("n_words").alias("n_words")).select(*_CONTENT, "n_words")
     keys = [F.col("source").cast("string"), corpus.doc_id(), corpus.text_key()]

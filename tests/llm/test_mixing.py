@@ -77,6 +77,13 @@ def test_odd_rows_are_repeated_as_often_as_they_are_taken(spark):
     assert_rows(mixed.select("doc_id", "text", "n_chars"), [*twice, *[(None, "a b  c d", 8)] * 3, (None, "a b  c", 6)])
 
 
+def test_rows_that_differ_only_in_other_columns_count_separately_and_come_back_alike(spark):
+    rows = [(1, "a b", "web", "aa"), (1, "a b", "web", "bb")]
+    documents = table_of(spark, rows, f"{SOURCED}, lang string")
+    mixed = mixed_documents(documents, plan_mix(documents, {"web": 1}))
+    assert rows_of(mixed.select("doc_id", "text", "source", "lang")) in ([row] * 2 for row in rows)
+
+
 def test_no_documents_and_too_many_sources(spark):
     nothing = table_of(spark, [], SOURCED)
     assert mixed_documents(nothing, plan_mix(nothing, WEIGHTS)).isEmpty()
