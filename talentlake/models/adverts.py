@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.numbers import is_amount
 from talentlake.functions.text import words
+from talentlake.models.ridge import apply_weights, fit_weights
 from talentlake.operators.joins import lookup
 from talentlake.operators.shaping import spread
+from talentlake.sources import files
 from talentlake.sources.parquet import materialize, read_table, replace_table
 
 _log = logging.getLogger(__name__)
@@ -109,7 +111,11 @@ class AdvertModel(ABC):
 
 
 class SalaryModel(AdvertModel):
-    """Ridge regression of the logarithm of minimum pay, in local money, on title, place, employer and contract."""
+    """Ridge regression of the logarithm of minimum pay, in local money, on title, place, employer and contract.
+
+    MLlib keeps dozens of vectors as long as the weights in one process, so it fits only small vocabularies. Employers
+    and places grow with the adverts; beyond that size the same regression is solved with its weights in a table.
+    """
 
     target, prediction, prediction_type = "salary_min", "predicted_salary", "double"
 
@@ -119,12 +125,15 @@ class SalaryModel(AdvertModel):
 
     # Terms are hashed into this many slots each, so that equally few collide however many there are.
     _SLOTS_PER_TERM = 16
+    # The longest vector of weights that is left to MLlib: 2 MiB.
+    _VECTOR_SLOTS = 2**18
     # The fit ends when the loss has settled to this share, after however many iterations.
     _TOLERANCE, _NO_LIMIT = 1e-4, 2**31 - 1
 
     @classmethod
     def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(f"{path}/model"))
+        spark, saved = SparkSession.active(), f"{path}/model"
+        return cls(PipelineModel.load(saved) if files.exists(spark, f"{saved}/metadata") else read_table(spark, saved))
 
     @staticmethod
     def _target() -> Column:
@@ -140,12 +149,16 @@ class SalaryModel(AdvertModel):
         return F.concat(_title_terms(), F.array(*[_term(name, F.lower(name)) for name in facts]))
 
     @staticmethod
-    def _fit(train: DataFrame, path: str) -> PipelineModel:
+    def _fit(train: DataFrame, path: str) -> PipelineModel | DataFrame:
         pay, reach = F.log("salary_min"), math.log(SalaryModel.PLAUSIBLE_FACTOR)
         usual = materialize(train.groupBy("search_country").agg(F.percentile_approx(pay, 0.5).alias("usual")))
         label = F.least(F.greatest(pay, F.col("usual") - reach), F.col("usual") + reach)
         examples = materialize(lookup(train, usual, ["search_country"]).select("terms", label.alias("label")))
         slots = SalaryModel._SLOTS_PER_TERM * examples.select(F.explode("terms")).distinct().count()
+        if slots > SalaryModel._VECTOR_SLOTS:
+            # MLlib divides its penalty by the labels' standard deviation, so this is the same loss as below.
+            penalty = 1 / (examples.agg(F.stddev("label")).first()[0] or 1)
+            return replace_table(fit_weights(examples, penalty, SalaryModel._TOLERANCE), path)
         features = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
         regression = LinearRegression(solver="l-bfgs", regParam=1 / examples.count(), standardization=False)
         regression.setTol(SalaryModel._TOLERANCE).setMaxIter(SalaryModel._NO_LIMIT)
@@ -156,7 +169,9 @@ class SalaryModel(AdvertModel):
     def _apply(self, examples: DataFrame) -> DataFrame:
         bound = F.lit(self._LARGEST_EXPONENT)
         salary = F.exp(F.least(F.greatest("prediction", -bound), bound))
-        return self.learnt.transform(examples).withColumn(self.prediction, salary)
+        is_table = isinstance(self.learnt, DataFrame)
+        scored = apply_weights(examples, self.learnt) if is_table else self.learnt.transform(examples)
+        return scored.withColumn(self.prediction, salary)
 
     @staticmethod
     def _quality() -> Column:

@@ -9,12 +9,14 @@ from itertools import permutations
 import numpy
 import pandas
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.catalog import QUERIES
 from talentlake.definitions import definition
 from talentlake.models import developers, queries, recommendations
 from talentlake.models.adverts import CategoryModel, SalaryModel
+from talentlake.models.ridge import apply_weights, fit_weights
 from talentlake.models.titles import title_families
 from talentlake.plans.queries import latest_adverts
 from talentlake.sources.parquet import read_table, small_table
@@ -228,6 +230,64 @@ def test_the_salary_fit_has_room_for_its_terms_and_ends_because_it_has_settled(s
     assert before - last < 1e-4 * last
 
 
+def adverts_of(spark, companies: int):
+    """Five like adverts per company, one of them held out. Every other company pays twice as much."""
+    company = F.floor(F.col("id") / 5)
+    shared = ("job_title", "search_country", "location", "category", "contract_type", "contract_time")
+    return spark.range(5 * companies).select(
+        F.col("id").alias("advert_id"),
+        company.cast("string").alias("company"),
+        (30_000.0 * (1 + company % 2)).alias("salary_min"),
+        *[F.lit("same").alias(name) for name in shared],
+    )
+
+
+def test_each_of_very_many_employers_gets_its_own_weight_in_a_table(spark, lake):
+    adverts = adverts_of(spark, 20_000)
+    scored = SalaryModel.train_and_score(adverts, lake.models)
+    labels = numpy.log([30_000, 60_000] * 40_000)
+    shrunk = labels.mean() + (labels[:2] - labels.mean()) * 4 / (4 + 1 / labels.std(ddof=1))
+    low, high = numpy.exp(shrunk).tolist()
+    ranges = scored.groupBy("salary_min").agg(F.count("*"), F.min("predicted_salary"), F.max("predicted_salary"))
+    assert_rows(ranges, [(30_000.0, 50_000, low, low), (60_000.0, 50_000, high, high)])
+
+    saved = SalaryModel.load(lake.models)
+    assert saved.learnt.count() == 20_000 + 7
+    first = adverts.where("advert_id = 0").drop("salary_min")
+    again = saved.predict(first.union(first).union(first.withColumn("company", F.lit("new"))))
+    expected = [("0", low), ("0", low), ("new", math.exp(labels.mean()))]
+    assert_rows(again.select("company", "predicted_salary"), expected)
+
+
+def test_salary_weights_agree_as_vector_and_as_table_and_replace_each_other(spark, lake, monkeypatch):
+    adverts, columns = adverts_of(spark, 3), ("advert_id", "predicted_salary")
+    expected = rows_of(SalaryModel.train_and_score(adverts, lake.models).select(*columns))
+    for slots in (0, SalaryModel._VECTOR_SLOTS):
+        monkeypatch.setattr(SalaryModel, "_VECTOR_SLOTS", slots)
+        SalaryModel.train_and_score(adverts, lake.models)
+        saved = SalaryModel.load(lake.models)
+        assert isinstance(saved.learnt, DataFrame) == (slots == 0)
+        assert_rows(saved.predict(adverts).select(*columns), expected, tolerance=1e-4)
+
+
+def test_weights_fitted_over_many_blocks_solve_the_ridge_equations(spark, as_on_a_cluster):
+    chance, terms = random.Random(3), list("abcdefg")
+    rows = [(number, chance.choices(terms, k=chance.randint(0, 5)), chance.gauss(10, 1)) for number in range(200)]
+    examples = small_table(spark, rows, "id int, terms array<string>, label double")
+    matrix = numpy.array([[1, *(term in own for term in terms)] for _, own, _ in rows], float)
+    penalty = numpy.diag([0, *[2.0] * len(terms)])
+    weights = numpy.linalg.solve(matrix.T @ matrix + penalty, matrix.T @ [label for *_, label in rows])
+    scored = apply_weights(examples, fit_weights(examples, penalty=2.0, tolerance=1e-12, block_terms=20))
+    assert_rows(scored.select("id", "prediction"), enumerate((matrix @ weights).tolist()))
+
+
+@pytest.mark.parametrize("labels", [[2.0], [2.0, 2.0], [1.0, 3.0]])
+def test_terms_that_explain_nothing_leave_the_mean(spark, labels):
+    examples = small_table(spark, [(["a"], label) for label in labels], "terms array<string>, label double")
+    scored = apply_weights(examples, fit_weights(examples, penalty=1.0, tolerance=1e-4))
+    assert_rows(scored, [(label, 2.0) for label in labels])
+
+
 def test_a_join_without_a_readable_time_is_still_a_join(spark):
     rows = [("ann", "a", "soon"), ("bob", "a", "2025-05-05"), ("bob", "b", None), ("cy", "c", "2025-05-05")]
     events = small_table(spark, rows, "actor_login string, repo_name string, created_at string")
