@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from talentlake.llm.arrays import GOLDEN, list_column, mix, offsets_of, owners_of, ranges, run_starts
+from talentlake.llm.arrays import GOLDEN, list_column, mix, offsets_of, owners_of, ranges, run_starts, runs
 from talentlake.llm.words import gram_hashes, split_words
 
 ALL_BANDS = range(64)
@@ -102,12 +102,20 @@ class Similarity:
         return owners_of(sizes), shingles.view(np.int64)
 
     def sieve_rows(self, bands: range, texts: Sequence[bytes]) -> tuple:
-        """Per segment that is not empty: its text, band and signature, and the most segments a partner differs in."""
-        cut = self.segments(texts, bands)
-        partner = np.minimum(self.largest_partner(cut.size), (1 << cut.band) - 1)
-        columns = (cut.text, cut.band, cut.signature, self.most_differences(cut.size, partner))
+        """Per segment that is not empty: its text, its signature, how many a partner must share, and if it is surplus.
+
+        Exact copies among the texts are cut once. Two holders show that a subset is shared, and any more are surplus.
+        """
+        numbers = {text: number for number, text in enumerate(texts)}
+        cut = self.segments(list(numbers), bands)
         filled = np.flatnonzero(cut.length)
-        return tuple(column[filled] for column in columns)
+        text, size, band, signature = (column[filled] for column in (cut.text, cut.size, cut.band, cut.signature))
+        _, counts = runs(text, band)
+        partner = np.minimum(self.largest_partner(size), (1 << band) - 1)
+        needed = np.repeat(counts, counts) - self.most_differences(size, partner)
+        order, surplus = np.argsort(signature), np.zeros(len(signature), bool)
+        surplus[order[2:]] = signature[order[2:]] == signature[order[:-2]]
+        return np.array(list(numbers.values()))[text], signature, needed, surplus
 
     def index_rows(self, texts: Sequence[bytes]) -> tuple:
         """Per segment: its text, signature and shingles, and how many of its set's lookups can be left out.

@@ -1,15 +1,18 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentlake.inputs import read_input
-from talentlake.llm import jaccard, queries
-from talentlake.llm.segments import Similarity
+from talentlake.llm import corpus, jaccard, queries
+from talentlake.llm.segments import ALL_BANDS, Similarity
+from talentlake.sources.parquet import Workspace, materialize
 from tests.llm.corpora import ODD_TEXTS, assert_passes_through, prose, table_of, text_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffled_rows
 
 
 def shingle_set(text: str | None, width: int) -> set:
@@ -86,6 +89,52 @@ def test_a_large_group_of_near_copies_is_joined_without_all_its_pairs(spark, mon
         assert (intersection, union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_cleared_texts_and_exact_copies_stay_out_of_the_shuffle(spark, monkeypatch):
+    shuffled, store = [], Workspace.store
+
+    def counting(work, rows):
+        if "text" in rows.columns:
+            shuffled.extend(shuffled_rows(rows))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    texts = [text_of(prose(seed, 60)) for seed in range(1000)]
+    rows = list(enumerate([*texts, *[f"{text} more" for text in texts[:10]], *[texts[0]] * 300]))
+    found = jaccard.near_duplicate_groups(materialize(table_of(spark, rows)))
+    assert_rows(found.select("doc_id", "duplicates.component_id"), enumerate([*range(1000), *range(10), *[0] * 300]))
+    assert 20 <= sum(shuffled) < 200
+
+
+def suspects_of(documents) -> list[int]:
+    with Workspace(documents.sparkSession) as work:
+        suspects = jaccard._suspects(documents, jaccard._describe(documents, Similarity()), Similarity(), work)
+        return sorted(row.first_id for row in suspects.collect())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_sieve_shuffles_no_counts_for_texts_that_share_nothing(spark, written):
+    texts = [text_of(prose(seed, 150)) for seed in range(300)]
+    documents = materialize(table_of(spark, enumerate([*texts, f"{texts[0]} more", texts[1], texts[1], None, " "])))
+    assert suspects_of(documents) == [0, 300]
+    turns = [table for table in written if table.columns == ["text_key"]]
+    assert 0 < sum(counts for turn in turns for counts in shuffled_rows(turn)[:1]) < len(texts) / 10
+
+
+def test_a_common_subset_is_sent_to_one_place_by_only_two_holders_of_a_portion(spark):
+    texts = [text_of(prose(1, 150), [f"end{number % 100}"]) for number in range(300)]
+    text, signature, _, surplus = Similarity().sieve_rows(ALL_BANDS, [text.encode() for text in texts])
+    assert len(set(text)) == len({texts[number] for number in text}) == 100
+    assert max(Counter(signature[~surplus]).values()) == 2
+    assert suspects_of(table_of(spark, enumerate(texts))) == list(range(100))
+
+
+def test_texts_that_share_a_key_are_not_cleared(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "text_key", lambda: F.length(corpus.text_bytes()).cast("bigint").alias("text_key"))
+    texts = [text_of(prose(1, 150), [end]) for end in ("one", "two")]
+    assert suspects_of(table_of(spark, enumerate([*texts, text_of(prose(2, 90))]))) == [0, 1]
+
+
 @pytest.fixture
 def odd_documents(spark):
     long = prose(7, 60_000)

@@ -1,7 +1,7 @@
 """Comparing tables regardless of row order, and running SQL definitions."""
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
@@ -73,6 +73,23 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """Run the table, and give the number of rows that each of its shuffles wrote, the last shuffle first."""
+
+    def walk(step) -> Iterator[int]:
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            yield from walk(step.plan())
+        for place in range(step.children().size()):
+            yield from walk(step.children().apply(place))
+
+    table.collect()
+    return list(walk(table._jdf.queryExecution().executedPlan()))
+
+
 def run_ahead(checks: Mapping[Hashable, Callable[[], None]]) -> dict[Hashable, Future]:
     """Run independent checks several at a time, as tiny Spark jobs leave most cores idle.
 
