@@ -316,6 +316,36 @@ def test_a_repeat_is_not_stored_again_and_an_earlier_delivery_corrects_the_store
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "events")).select("event_id"), zip("123"))
 
 
+def deliveries(spark, *rows: tuple):
+    filled = [(event_id, event_type, None, None, None, None, offset) for event_id, event_type, offset in rows]
+    return small_table(spark, filled, f"{schemas.EVENTS}, message_offset bigint")
+
+
+def test_a_new_table_of_first_deliveries_is_filled_by_one_write_without_a_cache(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(events, "cached", MagicMock(wraps=events.cached))
+    table = events.FirstDeliveries(spark, str(tmp_path))
+    table.merge(deliveries(spark, ("1", "PushEvent", 2), ("1", "ForkEvent", 1)), 1)
+    assert_rows(table.read().select("event_id", "event_type"), [("1", "ForkEvent")])
+    assert len(written) == 1
+    events.cached.assert_not_called()
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_first_deliveries_with_nulls_and_repeats_last_through_a_replay_and_a_restart(spark, tmp_path, starts_empty):
+    def merged(version: int, *rows: tuple):
+        table = events.FirstDeliveries(spark, str(tmp_path))
+        table.merge(deliveries(spark, *rows), version + starts_empty)
+        return table.read().select("event_id", "event_type", "message_offset")
+
+    if starts_empty:
+        assert_rows(merged(0), [])
+    firsts = [("1", None, 5), ("2", "ForkEvent", 7), ("3", "PushEvent", None)]
+    repeats = [("1", None, 5), ("1", "PushEvent", 6), ("2", "PushEvent", 7), ("2", "ForkEvent", None)]
+    for _ in range(2):
+        assert_rows(merged(1, *repeats, *firsts), firsts)
+    assert_rows(merged(2, ("1", "PushEvent", 9), ("3", None, 8)), [*firsts[:2], ("3", None, 8)])
+
+
 @pytest.mark.parametrize(
     ("job", "days"),
     [
