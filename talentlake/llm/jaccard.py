near_duplicates: index a text only where it may have a partner

Symptom: Near copies just under a size band's limit were indexed, priced and joined a second time in the next band, where no larger text was similar to them.
Evidence: On 0.51 GB, building and probing the index took 1,464 of 2,778 shuffled MB. The index held 5.9 million rows, where 4.2 million give the join all it needs.
Fix: The sieve counts a subset as shared only if a text of that band holds it, and the index leaves out the bands in which a text was cleared. The join stays exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1483 -> 1189 s, shuffle 3.97 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.95 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 377 -> 302 MB; at 6 GB of input CPU 8396 -> 5590 s, shuffle 52.69 -> 33.48 GB, spill 0.00 -> 0.00 GB, read 41.39 -> 39.04 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 0.6 GB of input CPU 1063 -> 1087 s, shuffle 1.33 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.26 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 411 -> 340 MB.

@@ -6,7 +6,8 @@ first lookup finds the sets that hold the same subset there, its second those wh
 Each set spends its lookups where they find the fewest sets (Deng, Li, Wen and Feng, VLDB 2015).
 
 1. A sieve clears the texts that have enough segments to themselves, which is most of a corpus.
-2. The rest are indexed by subset and by one-deletion neighbourhood, and allocate their lookups by cost.
+2. The rest are indexed by subset and by one-deletion neighbourhood, in the bands where they were not cleared, and
+   allocate their lookups by cost.
 3. What the lookups find is verified on the words themselves, not on their hashes.
 
 Inside a large group of near copies even the cheapest lookups find a crowd, and pairing it up would be quadratic.
@@ -76,27 +77,37 @@ def _uncleared(documents: DataFrame, similarity: Similarity, bands: range) -> Da
     A text differs from every other in each segment whose subset it alone holds, and is cleared if it shares fewer
     than are `needed` for a partner. Few subsets are shared, and only those are shuffled again to be counted. Exact
     copies can make a count too high, which clears no text wrongly.
+
+    A subset counts as shared only if a holder `asks` in its band. Two smaller sets meet in a lower band.
     """
     rows = documents.select(corpus.text_key(), corpus.text_bytes())
-    fields = "signature bigint, needed int, surplus boolean"
+    fields = "signature bigint, needed int, asks boolean, surplus boolean"
     segments = corpus.expand_texts(rows, partial(similarity.sieve_rows, bands), fields)
     # Surplus holders need not meet the others. Scattering them keeps a very common subset from filling one task.
     scattered = F.when(F.col("surplus"), F.xxhash64("signature", "text_key")).otherwise(F.col("signature"))
+    # They count as shared whoever asks, so a null in `asks` marks them and the sorted rows need no column for that.
+    asks = F.when(~F.col("surplus"), F.col("asks"))
+    sent = segments.select(scattered.alias("signature"), "text_key", "needed", asks.alias("asks"))
     holders = Window.partitionBy("signature")
-    is_shared = F.col("surplus") | (F.min("text_key").over(holders) != F.max("text_key").over(holders))
-    marked = segments.withColumn("signature", scattered).withColumn("shared", is_shared)
+    is_met = F.bool_or("asks").over(holders) & (F.min("text_key").over(holders) != F.max("text_key").over(holders))
+    marked = sent.withColumn("shared", F.col("asks").isNull() | is_met)
     telling = marked.where(F.col("shared") | (F.col("needed") <= 0))
     sets = telling.groupBy("text_key", "needed").agg(F.count_if("shared").alias("shared"))
     return sets.where(F.col("shared") >= F.col("needed")).select("text_key")
 
 
 def _suspects(documents: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The texts that may have a partner. Bands are independent, and are sieved in turns to bound the disk in use."""
+    """The texts that may have a partner, with the `turns` that did not clear them.
+
+    Bands are independent, and are sieved in turns to bound the disk in use.
+    """
     turns = [work.store(_uncleared(documents, similarity, ALL_BANDS[turn::_TURNS])) for turn in range(_TURNS)]
     # The sieve takes texts that happen to share a key for one text, so none of them is cleared.
     alike = texts.groupBy("text_key").count().where(F.col("count") > 1).select("text_key")
-    suspects = texts.join(union_all([*turns, alike]), "text_key", "left_semi")
-    return work.store(suspects.select("digest", "size", "first_id"))
+    alike = alike.withColumn("turn", F.explode(F.lit(list(range(_TURNS)))))
+    uncleared = union_all([*(keys.withColumn("turn", F.lit(turn)) for turn, keys in enumerate(turns)), alike])
+    suspects = texts.join(uncleared.groupBy("text_key").agg(F.collect_set("turn").alias("turns")), "text_key")
+    return work.store(suspects.select("digest", "size", "first_id", "turns"))
 
 
 def _with_text(documents: DataFrame, suspects: DataFrame, work: Workspace) -> DataFrame:
@@ -247,8 +258,9 @@ def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
 def _link(nodes: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Verified links that connect all similar nodes, and the leader of each linked node's component."""
-    fields = "signature bigint, shingles array<bigint>, spare int"
-    segments = corpus.expand_texts(nodes.select("node", "size", "text"), similarity.index_rows, fields)
+    fields = "band int, signature bigint, shingles array<bigint>, spare int"
+    segments = corpus.expand_texts(nodes.select("node", "size", "turns", "text"), similarity.index_rows, fields)
+    segments = segments.where(F.array_contains("turns", F.col("band") % _TURNS)).drop("turns", "band")
     holders, asked = F.count("*").alias("holders"), F.max(F.col("spare") >= 0).alias("asked")
     subsets = work.store(segments.groupBy("signature").agg(holders, asked, F.first("shingles").alias("shingles")))
     neighbours = work.store(_neighbours(subsets))

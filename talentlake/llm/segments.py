@@ -102,9 +102,10 @@ class Similarity:
         return owners_of(sizes), shingles.view(np.int64)
 
     def sieve_rows(self, bands: range, texts: Sequence[bytes]) -> tuple:
-        """Per segment that is not empty: its text, its signature, how many a partner must share, and if it is surplus.
+        """Per filled segment: its text, signature, how many a partner must share, if it asks, and if it is surplus.
 
-        Exact copies among the texts are cut once. Two holders show that a subset is shared, and any more are surplus.
+        A set asks in its own band, and is only looked up in a higher one. Exact copies among the texts are cut once.
+        Two holders of either kind show that a subset is shared, and any more of that kind are surplus.
         """
         numbers = {text: number for number, text in enumerate(texts)}
         cut = self.segments(list(numbers), bands)
@@ -113,12 +114,14 @@ class Similarity:
         _, counts = runs(text, band)
         partner = np.minimum(self.largest_partner(size), (1 << band) - 1)
         needed = np.repeat(counts, counts) - self.most_differences(size, partner)
-        order, surplus = np.argsort(signature), np.zeros(len(signature), bool)
-        surplus[order[2:]] = signature[order[2:]] == signature[order[:-2]]
-        return np.array(list(numbers.values()))[text], signature, needed, surplus
+        asks, surplus = band == band_of(size), np.zeros(len(signature), bool)
+        for kind in (np.flatnonzero(asks), np.flatnonzero(~asks)):
+            order = kind[np.argsort(signature[kind])]
+            surplus[order[2:]] = signature[order[2:]] == signature[order[:-2]]
+        return np.array(list(numbers.values()))[text], signature, needed, asks, surplus
 
     def index_rows(self, texts: Sequence[bytes]) -> tuple:
-        """Per segment: its text, signature and shingles, and how many of its set's lookups can be left out.
+        """Per segment: its text, band, signature and shingles, and how many of its set's lookups can be left out.
 
         A set has two lookups per segment of its own band, and needs one more than it can have differences from
         a set no larger than itself. In a higher band it is only looked up, which -1 stands for.
@@ -126,7 +129,7 @@ class Similarity:
         cut = self.segments(texts)
         spare = 2 * self.segment_count(cut.band) - self.most_differences(cut.size, cut.size) - 1
         shingles = list_column(offsets_of(cut.length), cut.shingles.view(np.int64))
-        return cut.text, cut.signature, shingles, np.where(cut.band == band_of(cut.size), spare, -1)
+        return cut.text, cut.band, cut.signature, shingles, np.where(cut.band == band_of(cut.size), spare, -1)
 
 
 def band_of(size: np.ndarray) -> np.ndarray:

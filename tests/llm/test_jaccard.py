@@ -123,7 +123,7 @@ def test_the_sieve_shuffles_no_counts_for_texts_that_share_nothing(spark, writte
 
 def test_a_common_subset_is_sent_to_one_place_by_only_two_holders_of_a_portion(spark):
     texts = [text_of(prose(1, 150), [f"end{number % 100}"]) for number in range(300)]
-    text, signature, _, surplus = Similarity().sieve_rows(ALL_BANDS, [text.encode() for text in texts])
+    text, signature, _, _, surplus = Similarity().sieve_rows(ALL_BANDS, [text.encode() for text in texts])
     assert len(set(text)) == len({texts[number] for number in text}) == 100
     assert max(Counter(signature[~surplus]).values()) == 2
     assert suspects_of(table_of(spark, enumerate(texts))) == list(range(100))
@@ -135,6 +135,24 @@ def test_texts_that_share_a_key_are_not_cleared(spark, monkeypatch):
     assert suspects_of(table_of(spark, enumerate([*texts, text_of(prose(2, 90))]))) == [0, 1]
 
 
+def test_copies_within_a_band_are_not_indexed_in_the_next_one(spark, monkeypatch, written):
+    monkeypatch.setattr(Workspace, "free", lambda *_: None)
+    texts = [text_of([f"w{seed}-{place}" for place in range(120)], [end]) for seed in range(20) for end in "ab"]
+    found = jaccard.near_duplicate_groups(table_of(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "duplicates.component_id"), [(n, n - n % 2) for n in range(40)])
+    (subsets,) = [table for table in written if "asked" in table.columns]
+    assert subsets.agg(F.sum("holders")).first()[0] == len(texts) * Similarity().segment_count(7)
+
+
+def test_a_larger_text_finds_a_crowd_of_smaller_ones_in_the_band_below(spark):
+    words = [f"w{place}" for place in range(140)]
+    rows = [(number, text_of(words[:125], [f"end{number}"])) for number in range(1, 6)]
+    rows += [(0, text_of(words)), rows[0], (None, rows[1][1]), (7, None)]
+    found = jaccard.near_duplicate_groups(table_of(spark, rows).coalesce(1))
+    expected = [(doc_id, 0 if text else doc_id) for doc_id, text in rows]
+    assert_rows(found.select("doc_id", "duplicates.component_id"), expected)
+
+
 @pytest.fixture
 def odd_documents(spark):
     long = prose(7, 60_000)
